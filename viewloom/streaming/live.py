@@ -1,0 +1,193 @@
+"""Streams that keep exact summaries. Their tables are partitioned by ``week``.
+
+Every job reduces its input to facts that it has not seen before. Counts simply grow by those. A
+summary that a late fact can revise keeps its facts in a log, and recomputes the weeks they touch.
+"""
+
+from collections.abc import Callable
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from viewloom.functions import ColumnOrName
+from viewloom.functions.dates import hour_start, period_start, utc_date
+from viewloom.functions.viewing import BINGE_EPISODES
+from viewloom.operators.joins import lookup
+from viewloom.operators.ordered import with_run_number
+from viewloom.operators.ranking import top_per_group
+from viewloom.session import materialise
+from viewloom.storage.tables import Table, partitions_of
+from viewloom.streaming.events import first_seen, timely_mentions, timely_sessions
+from viewloom.streaming.runner import discard, holds_batch, start
+
+VISIT_GAP_MINUTES = 60
+
+HOURLY_AUDIENCE = "hour_start timestamp, device_type string, week date, sessions long, viewers long"
+BINGE_ALERTS = (
+    "user_id string, series_name string, viewing_date date, week date, "
+    "episodes long, reached_at timestamp"
+)
+BUZZ_AND_VIEWS = (
+    "content_id string, event_date date, week date, sessions long, mentions long, likes long"
+)
+USER_VISITS = (
+    "user_id string, first_start timestamp, last_start timestamp, "
+    "sessions long, episodes long, week date"
+)
+
+_DATED = ("event_day", "event_date")
+
+# From the fact log and the weeks with new facts: the new rows, and the weeks that they replace.
+Refresh = Callable[[Table, list[str]], tuple[DataFrame, list[str]]]
+
+
+def hourly_audience(logs: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+    """Different sessions and viewers per clock hour and type of device."""
+    cell = ["hour_start", "device_type"]
+    ids = _with_user_id(logs).withColumn("hour_start", hour_start("start_timestamp"))
+    ids = ids.selectExpr(
+        "event_day", *cell, "stack(2, true, session_id, false, user_id) AS (is_session, id)"
+    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = materialise(
+            batch.groupBy(*cell, _week(utc_date("hour_start"))).agg(
+                F.expr("count_if(is_session) AS sessions"),
+                F.expr("count_if(NOT is_session) AS viewers"),
+            )
+        )
+        weeks = [row.week for row in counts.select("week").distinct().collect()]
+        both = table.read(weeks).unionByName(counts).groupBy(*cell, "week")
+        totals = both.agg(F.sum("sessions").alias("sessions"), F.sum("viewers").alias("viewers"))
+        table.replace_partitions(totals, weeks, batch=batch_id)
+
+    table.create_if_absent(HOURLY_AUDIENCE)
+    return start(first_seen(ids), table, add, every)
+
+
+def binge_alerts(
+    logs: DataFrame, contents: DataFrame, table: Table, every: str | None = None
+) -> StreamingQuery:
+    """Each user, series and day with a binge's worth of episodes, and when that was reached."""
+    series = contents.select("content_id", "series_name").dropna()
+    sitting = ["user_id", "series_name", "viewing_date", "week"]
+
+    def refresh(log: Table, weeks: list[str]) -> tuple[DataFrame, list[str]]:
+        starts = lookup(log.read(weeks), series, "content_id", "inner")
+        episodes = (
+            starts.withColumnRenamed("event_date", "viewing_date")
+            .groupBy(*sitting, "content_id")
+            .agg(F.min("start_timestamp").alias("reached_at"))
+        )
+        earliest = top_per_group(episodes, sitting, ["reached_at"], BINGE_EPISODES, "nth")
+        counts = episodes.groupBy(*sitting).agg(F.count("reached_at").alias("episodes"))
+        alerts = earliest.where(F.col("nth") == BINGE_EPISODES).join(counts, sitting)
+        return alerts.select(*sitting, "episodes", "reached_at"), weeks
+
+    facts = _with_user_id(logs).select(*_DATED, "user_id", "content_id", "start_timestamp")
+    table.create_if_absent(BINGE_ALERTS)
+    return _start_logged(facts, table, refresh, every)
+
+
+def buzz_and_views(
+    logs: DataFrame, mentions: DataFrame, table: Table, every: str | None = None
+) -> StreamingQuery:
+    """Sessions, mentions and likes per episode and day.
+
+    The streams are stacked rather than joined, so neither waits for the other, and the watermark
+    follows the slower one.
+    """
+    cell = ["content_id", "event_date", "week"]
+
+    def refresh(log: Table, weeks: list[str]) -> tuple[DataFrame, list[str]]:
+        items = log.read(weeks).groupBy(*cell, "session_id", "mention_id")
+        totals = (
+            items.agg(F.max("likes_count").alias("likes"))
+            .groupBy(*cell)
+            .agg(
+                F.expr("count(session_id) AS sessions"),
+                F.expr("count(mention_id) AS mentions"),
+                F.expr("coalesce(try_sum(likes), 0) AS likes"),
+            )
+        )
+        return totals, weeks
+
+    watched = timely_sessions(logs).select(*_DATED, "content_id", "session_id")
+    posted = timely_mentions(mentions).select(*_DATED, "content_id", "mention_id", "likes_count")
+    facts = watched.unionByName(posted, allowMissingColumns=True).where("content_id IS NOT NULL")
+    table.create_if_absent(BUZZ_AND_VIEWS)
+    return _start_logged(facts, table, refresh, every)
+
+
+def user_visits(logs: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+    """Each user's visits: sessions that start less than ``VISIT_GAP_MINUTES`` apart.
+
+    A visit is filed under the week of its last start. New facts cannot change one that ended
+    before the week ahead of theirs, so only later weeks are recomputed: from those weeks' facts,
+    and from the older facts of the visits that reach into them, however far back those go.
+    """
+
+    def refresh(log: Table, weeks: list[str]) -> tuple[DataFrame, list[str]]:
+        if not weeks:
+            return table.read(weeks), weeks
+        boundary = date.fromisoformat(weeks[0]) - timedelta(weeks=1)
+        logged = partitions_of(log.current().folders)
+        reopened = [week for week in logged if week >= str(boundary)]
+        facts = log.read(reopened)
+        ongoing = table.read(reopened).where(utc_date("first_start") < boundary)
+        (since,) = ongoing.select(F.min(_week(utc_date("first_start")))).first()
+        if since:
+            older = log.read(week for week in logged if str(since) <= week < str(boundary))
+            older = lookup(older, ongoing.select("user_id", "first_start"), "user_id", "inner")
+            facts = facts.unionByName(older.where("start_timestamp >= first_start")[facts.columns])
+        return _visits(facts), reopened
+
+    columns = ["user_id", "start_timestamp", "session_id", "content_id"]
+    table.create_if_absent(USER_VISITS)
+    return _start_logged(_with_user_id(logs).select(*_DATED, *columns), table, refresh, every)
+
+
+def _visits(facts: DataFrame) -> DataFrame:
+    continues = F.expr(
+        f"start_timestamp < previous.start_timestamp + INTERVAL {VISIT_GAP_MINUTES} MINUTES"
+    )
+    order = ["start_timestamp", "session_id"]
+    return (
+        with_run_number(facts, ["user_id"], order, ["start_timestamp"], continues)
+        .groupBy("user_id", "run_no")
+        .agg(
+            F.expr("min(start_timestamp) AS first_start"),
+            F.expr("max(start_timestamp) AS last_start"),
+            F.expr("count(DISTINCT session_id) AS sessions"),
+            F.expr("count(DISTINCT content_id) AS episodes"),
+        )
+        .select("*", _week(utc_date("last_start")))
+        .drop("run_no")
+    )
+
+
+def _start_logged(
+    facts: DataFrame, table: Table, refresh: Refresh, every: str | None
+) -> StreamingQuery:
+    """Append new facts to a log inside the table's folder, then refresh the weeks they touch."""
+    log = Table(table.location / "facts", partition_by="week")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if holds_batch(log, batch_id):
+            discard(batch)
+        else:
+            log.append(batch, batch=batch_id)
+        rows, weeks = refresh(log, partitions_of(log.current().written))
+        table.replace_partitions(rows, weeks, batch=batch_id)
+
+    return start(first_seen(facts).select("*", _week("event_date")), table, apply, every)
+
+
+def _with_user_id(logs: DataFrame) -> DataFrame:
+    return timely_sessions(logs).where("user_id IS NOT NULL")
+
+
+def _week(day: ColumnOrName) -> Column:
+    return period_start(day, "week").alias("week")
