@@ -15,7 +15,7 @@ from viewloom.sources.feeds import FEEDS, GENRES
 
 DELIVERIES = [date(2025, 9, 7), date(2025, 9, 14), date(2025, 10, 19), date(2025, 11, 29), TODAY]
 SERIES = ["Renard", "L'Île, à nous", 'Le "Grand" Zoo', "Mission: Océan", "Studio s22", "Étoile 🎉"]
-PADDING = [" ", "\t", "\n", "\r\n", "\xa0", " ", "\x85", "　 "]
+PADDING = [" ", "\t", "\n", "\r\n", "\xa0", "\u2003", "\x85", "\u3000 "]
 ODD_NUMBERS = [0.0, 0.4, 0.5, 2.5, -2.5, 100_000.0, math.nan, math.inf, 1e19]
 ODD_TIMES = [
     at(text)
@@ -30,7 +30,7 @@ ODD_TIMES = [
 PHRASES = [
     "on adore",
     "DÉÇU",
-    "déçu",
+    "de\u0301c\u0327u",
     "goûter annulé",
     "super nul",
     "<b>la\nmusique</b>",
@@ -50,14 +50,19 @@ def messy_tables(seed):
     users = _users(rng)
     records = [episodes, users, _sessions(rng, users, episodes), _mentions(rng, episodes)]
     tables = {feed.table_name: _deliver(rng, rows) for feed, rows in zip(FEEDS, records)}
-    mappings = [("os", "linux", "Linux"), ("country", "france", "FR"), ("genre", "docu", "Documentaire")]
+    mappings = [
+        ("os", "linux", "Linux"),
+        ("country", "france", "FR"),
+        ("genre", "docu", "Documentaire"),
+    ]
     return tables | {
         "feed_lines": _feed_lines(rng, records),
         "label_mappings": [
             dict(zip(("label_kind", "raw_label", "standard_label"), row)) for row in mappings * 2
         ],
         "mention_labels": [
-            {"mention_id": f"m{number}", "sentiment_label": rng.randrange(4)} for number in range(60)
+            {"mention_id": f"m{number}", "sentiment_label": rng.randrange(4)}
+            for number in range(60)
         ],
         "stop_words": [{"stop_word": "les"}, {"stop_word": "on"}],
         "title_list": [
@@ -161,7 +166,9 @@ def _deliver(rng, records):
 
 
 def _spoil(rng, record):
-    return {name: _odd(rng, value) if rng.random() < 0.06 else value for name, value in record.items()}
+    return {
+        name: _odd(rng, value) if rng.random() < 0.06 else value for name, value in record.items()
+    }
 
 
 def _odd(rng, value):
@@ -181,12 +188,19 @@ def _feed_lines(rng, records):
     files = [(date(2025, 12, 4), "users.csv.tmp", ["user_id"]), (date(2025, 12, 4), "../x", ["1"])]
     for feed, rows in zip(FEEDS, records):
         for day, share in [(1, rows[:10]), (4, rows[::2]), (4, rows[1::2])]:
-            lines = [_line(rng, feed, _spoil(rng, row)) for row in share] + [*BAD_LINES, feed.header]
+            lines = [_line(rng, feed, _spoil(rng, row)) for row in share]
+            lines += [*BAD_LINES, feed.header]
             rng.shuffle(lines)
-            header = ["﻿" + feed.header] if feed.file_format == "csv" else []
+            header = ["\ufeff" + feed.header] if feed.file_format == "csv" else []
             files.append((date(2025, 12, day), feed.file_name, header + lines))
     rows = [
-        {"ingestion_date": day, "file_name": name, "file_id": file_id, "line_no": no, "line_text": text}
+        {
+            "ingestion_date": day,
+            "file_name": name,
+            "file_id": file_id,
+            "line_no": no,
+            "line_text": text,
+        }
         for file_id, (day, name, lines) in enumerate(files)
         for no, text in enumerate(lines, start=1)
     ]
@@ -195,12 +209,17 @@ def _feed_lines(rng, records):
 
 
 def _line(rng, feed, record):
-    record = {name: "n/a" if value in (math.nan, math.inf) else value for name, value in record.items()}
+    record = {
+        name: "n/a" if value in (math.nan, math.inf) else value for name, value in record.items()
+    }
     if feed.file_format == "json":
-        text = json.dumps(record, default=lambda time: time.isoformat(), ensure_ascii=rng.random() < 0.5)
+        text = json.dumps(
+            record, default=lambda time: time.isoformat(), ensure_ascii=rng.random() < 0.5
+        )
         text = text.replace("+00:00", rng.choice(["", "Z", "+02:00"]))
     else:
         buffer = io.StringIO()
-        csv.writer(buffer, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record.values())
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(buffer, quoting=quoting).writerow(record.values())
         text = buffer.getvalue().replace("\r", "").replace("\n", "")
     return rng.choices([text, text[: rng.randrange(len(text))], text + ",x"], [20, 1, 1])[0]

@@ -88,7 +88,9 @@ def test_tables_can_be_held_back_until_their_tests_pass(spark, warehouse, tmp_pa
 
 
 def test_the_commands_take_a_day_from_tables_to_reports(spark, tmp_path):
-    tables = clean_tables(tmp_path / "in", raw_contents=[episode("e1", title='Deux\n"lignes", oui')])
+    tables = clean_tables(
+        tmp_path / "in", raw_contents=[episode("e1", title='Deux\n"lignes", oui')]
+    )
     lake = ["--env", "prod", "--lake", str(tmp_path / "lake")]
     target = ["--env", "prod", "--warehouse", str(tmp_path / "warehouse")]
     today = [*target, "--run-date", str(TODAY)]
@@ -102,7 +104,11 @@ def test_the_commands_take_a_day_from_tables_to_reports(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "prod")
     top = warehouse.table("kpis", "top_programmes").read()
     assert set(rows_of(top, "title")) == {('Deux\n"lignes", oui',)}
-    stored = [("live", "viewing_logs"), ("incremental", "users"), ("backfill", "fct_viewings_20251130")]
+    stored = [
+        ("live", "viewing_logs"),
+        ("incremental", "users"),
+        ("backfill", "fct_viewings_20251130"),
+    ]
     assert [warehouse.table(*name).read().count() for name in stored] == [1, 1, 1]
 
 

@@ -28,7 +28,9 @@ def test_series_reach_is_close_in_every_period(spark, folder):
     viewers = defaultdict(list)
     for view in defined_rows(folder, "views_per_period"):
         if view["series_name"] is not None:
-            viewers[view["series_name"], view["grain"], view["period_start"]].append(view["user_id"])
+            viewers[view["series_name"], view["grain"], view["period_start"]].append(
+                view["user_id"]
+            )
             if view["grain"] == "day":
                 viewers[view["series_name"], "all", None].append(view["user_id"])
     found = {row[:3]: row[3:] for row in rows_of(queries.approx_series_reach(spark, folder))}
@@ -44,9 +46,12 @@ def test_rolling_windows_count_calendar_days(spark, folder):
         window = (viewers.get((device, day - timedelta(back)), []) for back in range(days))
         return close_to(len(set().union(*window)))
 
-    found = {row[:2]: row[2:] for row in rows_of(queries.approx_rolling_active_users(spark, folder))}
+    found = {
+        row[:2]: row[2:] for row in rows_of(queries.approx_rolling_active_users(spark, folder))
+    }
     assert found == {
-        key: (len(ids), *(active(*key, days) for days in (1, 7, 28))) for key, ids in viewers.items()
+        key: (len(ids), *(active(*key, days) for days in (1, 7, 28)))
+        for key, ids in viewers.items()
     }
 
 
@@ -89,7 +94,9 @@ def assert_heavy_hitters(result, counts):
 
 
 def test_frequent_terms_include_every_dominant_one(spark, folder):
-    terms = Counter((row["platform"], row["term"]) for row in defined_rows(folder, "term_occurrences"))
+    terms = Counter(
+        (row["platform"], row["term"]) for row in defined_rows(folder, "term_occurrences")
+    )
     assert_heavy_hitters(approx_frequent_terms(spark, folder), terms)
 
 
@@ -126,7 +133,9 @@ def test_a_sample_holds_only_shows_and_all_of_them_if_there_are_few(spark, messy
 
 
 def test_a_sample_is_even_and_depends_on_the_seed_but_not_the_layout(spark):
-    titles = spark.range(20_000).selectExpr("id AS title_id", "'t' AS title", "'SHOW' AS title_type")
+    titles = spark.range(20_000).selectExpr(
+        "id AS title_id", "'t' AS title", "'SHOW' AS title_type"
+    )
     drawn = by_key(sample_shows(titles, 2_000, seed=42), "draw_no", "title_id")
     assert drawn == by_key(sample_shows(titles.repartition(7), 2_000, 42), "draw_no", "title_id")
     assert drawn != by_key(sample_shows(titles, 2_000, seed=43), "draw_no", "title_id")

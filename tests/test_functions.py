@@ -34,18 +34,18 @@ def test_white_space_is_the_unicode_property():
 def test_trim_removes_every_kind_of_white_space_and_nothing_else(check):
     cases = {f"{space}a b": "a b" for space in text.WHITE_SPACE}
     cases |= {f"a b{space}": "a b" for space in text.WHITE_SPACE}
-    cases |= {value: value for value in ("", "~", "voilà", "​x﻿", "\x00x\x1f", None)}
+    cases |= {value: value for value in ("", "~", "voilà", "\u200bx\ufeff", "\x00x\x1f", None)}
     check(text.trim_space, "string", cases | {text.WHITE_SPACE: "", "\xa0à\xa0": "à"})
 
 
 def test_compose_agrees_with_python(check):
-    samples = ["déçu", "Å", "한", "q̣̇", "🎉", ""]
+    samples = ["de\u0301c\u0327u", "\u212b", "\u1112\u1161\u11ab", "q\u0307\u0323", "🎉", ""]
     cases = {sample: unicodedata.normalize("NFC", sample) for sample in samples}
     check(text.compose, "string", cases | {None: None})
 
 
 def test_titles_lose_case_and_punctuation_but_keep_accents(check):
-    cases = {"L'Île - S01E02!": "l île s01e02", "__½ ²": "", "ŒUF\t٣": "œuf ٣", None: None}
+    cases = {"L'I\u0302le - S01E02!": "l île s01e02", "__½ ²": "", "ŒUF\t٣": "œuf ٣", None: None}
     check(text.normalise_title, "string", cases)
 
 
@@ -106,7 +106,7 @@ def test_a_null_gets_a_key_of_its_own(check):
 
 
 def test_praise_outweighs_criticism_and_fragments_match_inside_words(check):
-    cases = {"Super mais nul": 1.0, "DÉÇU": -1.0, "annulé": -1.0, "déçu": 0.0, "": 0.0}
+    cases = {"Super mais nul": 1.0, "DÉÇU": -1.0, "annulé": -1.0, "de\u0301c\u0327u": 0.0, "": 0.0}
     check(sentiment.sentiment_score, "string", cases)
 
 

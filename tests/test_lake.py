@@ -38,7 +38,7 @@ def test_every_row_survives_landing(spark, lake, messy_dir, compression):
 
 def test_any_text_survives_csv_and_other_readers_agree(spark, lake, tmp_path):
     rng = random.Random(5)
-    texts = ["".join(rng.choices('a,"\\ \n\r\t#é🎉﻿', k=rng.randint(0, 5))) for _ in range(900)]
+    texts = ["".join(rng.choices('a,"\\ \n\r\t#é🎉\ufeff', k=rng.randint(0, 5))) for _ in range(900)]
     rows = [user(first, subscription_type=last) for first, last in zip(texts, reversed(texts))]
     source = Dataset(spark, write_tables(tmp_path / "in", raw_users=rows)).read(USERS)
     lake.land(USERS, source)
@@ -87,7 +87,8 @@ def test_the_archive_reports_the_figures_of_its_source(spark, messy_dir):
     expected = " UNION ALL ".join(
         f"""SELECT '{feed.table_name}' AS feed, ingestion_date, count(*) AS row_count,
                 count(DISTINCT t) AS distinct_rows,
-                sum(strlen(concat({", ".join(feed.columns_of_type("string"))})))::BIGINT AS text_bytes,
+                sum(strlen(concat({", ".join(feed.columns_of_type("string"))})))::BIGINT
+                    AS text_bytes,
                 min({time}) AS first_time, max({time}) AS last_time
             FROM {feed.table_name} AS t GROUP BY 2"""
         for feed, time in [(VIEWING_LOGS, "start_timestamp"), (MENTIONS, "publication_timestamp")]
@@ -105,13 +106,19 @@ def test_an_archive_that_loses_a_copy_fails(spark, lake, tmp_path, monkeypatch):
 
 
 def test_bad_lines_are_quarantined_with_their_date_and_text(lake, warehouse):
-    lines = ["﻿" + USERS.header, "u1,,FR,12,Gratuit", "", '"u2,,', "u3,,,,", USERS.header]
+    lines = ["\ufeff" + USERS.header, "u1,,FR,12,Gratuit", "", '"u2,,', "u3,,,,", USERS.header]
     drop_file(lake, TODAY, "users.csv", "\r\n".join(lines))
     drop_file(lake, TODAY, "users.csv.tmp", "stray,,,,")
     records = ingest.ingest_feed(lake, warehouse, USERS)
-    assert set(rows_of(records, "user_id", "subscription_type")) == {("u1", "Gratuit"), ("u3", None)}
+    assert set(rows_of(records, "user_id", "subscription_type")) == {
+        ("u1", "Gratuit"),
+        ("u3", None),
+    }
     rejected = ingest.quarantine_table(warehouse, USERS).read()
-    assert rows_of(rejected, "ingestion_date", "line_text") == [(TODAY, '"u2,,'), (TODAY, USERS.header)]
+    assert rows_of(rejected, "ingestion_date", "line_text") == [
+        (TODAY, '"u2,,'),
+        (TODAY, USERS.header),
+    ]
 
 
 def test_ingestion_reads_only_new_and_replaced_deliveries(lake, warehouse):

@@ -8,7 +8,15 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key, defined_rows, episode, mention, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    defined_rows,
+    episode,
+    mention,
+    rows_of,
+    write_tables,
+)
 from viewloom.ml import churn, forecast, queries, recommend, segments, sentiment, topics
 from viewloom.ml.queries import LABELS_CUT_OFF, VIEWS_CUT_OFF
 from viewloom.ml.store import model_path
@@ -34,7 +42,9 @@ def reported(spark, job):
 
 def test_learned_sentiment_beats_the_keyword_rule(spark, sample_dir):
     result = rows_of(queries.sentiment_classifier(spark, sample_dir))
-    keyword = {r["mention_id"]: r["sentiment_class"] for r in defined_rows(sample_dir, "mention_sentiment")}
+    keyword = {
+        r["mention_id"]: r["sentiment_class"] for r in defined_rows(sample_dir, "mention_sentiment")
+    }
     assert len(result) == len(keyword)
     held_out = [row for row in result if row[1] is not None and not row[2]]
     accuracy = np.mean([label == predicted for _, label, _, predicted in held_out])
@@ -145,8 +155,11 @@ def test_segments_are_tight_and_their_profiles_stored(spark, folder):
     centres = np.array([shares[assigned == segment].mean(axis=0) for segment in range(6)])
     distances = ((shares[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == assigned) >= 0.95
-    assert ((shares - centres[assigned]) ** 2).sum() <= ((shares - shares.mean(axis=0)) ** 2).sum() / 2
-    _, sizes, stored = zip(*rows_of(session_warehouse(spark).table("ml", "segment_profiles").read()))
+    spread = ((shares - shares.mean(axis=0)) ** 2).sum()
+    assert ((shares - centres[assigned]) ** 2).sum() <= spread / 2
+    _, sizes, stored = zip(
+        *rows_of(session_warehouse(spark).table("ml", "segment_profiles").read())
+    )
     assert list(sizes) == list(np.bincount(assigned)) and np.allclose(stored, centres)
 
 
@@ -177,7 +190,9 @@ def test_the_forecast_follows_trend_and_weekend_but_not_strays_or_the_future(spa
 
     rows = [("Action", VIEWS_CUT_OFF + timedelta(day), hours(day) * 3600) for day in range(-70, 0)]
     rows += [("Action", date(2020, 1, 1), 60), ("Comédie", VIEWS_CUT_OFF, 10**9)]
-    views = spark.createDataFrame(rows, "genre string, viewing_date date, watch_duration_seconds long")
+    views = spark.createDataFrame(
+        rows, "genre string, viewing_date date, watch_duration_seconds long"
+    )
     result = forecast.forecast_genre_hours(views, VIEWS_CUT_OFF, warehouse.run_log("forecast"))
     for genre, day, predicted in rows_of(result, "genre", "forecast_date", "forecast_hours"):
         expected = hours((day - VIEWS_CUT_OFF).days) if genre == "Action" else 0

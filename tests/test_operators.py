@@ -50,14 +50,21 @@ def test_running_totals_continue_across_slices(spark, events, keys):
 
 
 def test_runs_continue_across_slices(spark, events):
-    last, runs, expected = {}, defaultdict(int), {}
+    runs, open_run = [], {}
     for key, position, _ in events:
-        runs[key] += key not in last or position - last[key] > 8
-        last[key], expected[position] = position, runs[key]
-    close = F.expr("position - previous.position <= 8")
-    rows = as_frame(spark, events)
-    result = ordered.with_run_number(rows, ["key"], ["position"], ["position"], close)
-    assert by_key(result, "position", "run_no") == expected
+        if key not in open_run or position - open_run[key][-1] > 8:
+            open_run[key] = []
+            runs.append((open_run[key],))
+        open_run[key].append(position)
+    result = ordered.summarise_runs(
+        as_frame(spark, events),
+        keys=["key"],
+        order=["position"],
+        remember=["position"],
+        continues=F.expr("position - previous.position <= 8"),
+        aggregates=[F.expr("sort_array(collect_list(position)) AS positions")],
+    )
+    assert rows_of(result, "positions") == runs
 
 
 def test_a_heavy_key_is_windowed_in_several_tasks(spark, set_conf):
@@ -73,7 +80,8 @@ def test_a_heavy_key_is_windowed_in_several_tasks(spark, set_conf):
 def test_overlaps_equal_set_intersections(spark, min_shared, min_similarity):
     rng = random.Random(2)
     groups = defaultdict(set)
-    for member, load in enumerate([40, 40, 30, 25, 20, 18] + [rng.randint(1, 9) for _ in range(50)]):
+    loads = [40, 40, 30, 25, 20, 18] + [rng.randint(1, 9) for _ in range(50)]
+    for member, load in enumerate(loads):
         for group in rng.sample(range(40), load):
             groups[f"g{group}"].add(f"m{member}")
     expected = [
@@ -135,7 +143,9 @@ def test_pagerank_is_within_its_tolerance(spark, edges):
         spark.range(9).toDF("node"),
         spark.createDataFrame(edges, "source long, target long, weight long"),
     )
-    assert by_key(scores, "node", "score") == pytest.approx(exact_pagerank(range(9), edges), rel=1e-4)
+    assert by_key(scores, "node", "score") == pytest.approx(
+        exact_pagerank(range(9), edges), rel=1e-4
+    )
 
 
 def test_components_span_long_chains_and_stars(spark):

@@ -19,7 +19,9 @@ def check(spark):
     """Assert what ``column`` each line gives, or that the line is rejected."""
 
     def run(feed, column, cases):
-        lines = spark.createDataFrame([(line, line) for line in cases], "line_text string, line string")
+        lines = spark.createDataFrame(
+            [(line, line) for line in cases], "line_text string, line string"
+        )
         parsed = parse_lines(feed, lines).toArrow().to_pylist()
         assert {r["line"]: REJECTED if r["bad_line"] else r[column] for r in parsed} == cases
 
@@ -65,7 +67,14 @@ def test_csv_dates_must_exist(check):
 
 def test_json_must_be_exactly_one_object(check):
     record = '{"session_id": "s"}'
-    bad = [record[:-1], record * 2, f"{record},{record}", f"{record} x", f"[{record}]", f"{record}]}}"]
+    bad = [
+        record[:-1],
+        record * 2,
+        f"{record},{record}",
+        f"{record} x",
+        f"[{record}]",
+        f"{record}]}}",
+    ]
     bad += ["null", "42", '"text"', '""', "{'session_id': 's'}", '{"session_id": "s",}', "\t"]
     good = {f" {record} ": "s", "{}": None, '{"x": [{}], "session_id": "\\u00e9\\n"}': "é\n"}
     good |= {'{"session_id": ""}': "", '{"SESSION_ID": "s", "unreadable": "no"}': None}

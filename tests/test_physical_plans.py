@@ -33,7 +33,9 @@ def test_only_the_newest_partition_is_read(spark, sample_dir, tmp_path):
     logs = Dataset(spark, sample_dir).read(VIEWING_LOGS)
     logs.write.partitionBy("ingestion_date").parquet(str(tmp_path / "raw_viewing_logs.parquet"))
     newest = newest_delivery(Dataset(spark, str(tmp_path)).read(VIEWING_LOGS))
-    assert re.search(r"PartitionFilters: \[[^\]]*ingestion_date#\d+ = \w*Subquery", final_plan(newest))
+    assert re.search(
+        r"PartitionFilters: \[[^\]]*ingestion_date#\d+ = \w*Subquery", final_plan(newest)
+    )
 
 
 def test_copies_are_dropped_before_the_one_shuffle(models):

@@ -6,7 +6,16 @@ from collections import Counter
 
 import pytest
 
-from tests.support import by_key, defined_rows, episode, rows_of, run_sql, session, user, write_tables
+from tests.support import (
+    by_key,
+    defined_rows,
+    episode,
+    rows_of,
+    run_sql,
+    session,
+    user,
+    write_tables,
+)
 from viewloom.definitions import sql_definition
 from viewloom.quality import queries, rules
 from viewloom.quality.suites import BASE, MARTS, STAGING

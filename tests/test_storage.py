@@ -15,7 +15,9 @@ def test_a_failed_write_leaves_the_earlier_version(spark, warehouse):
     table = warehouse.table("marts", "numbers")
     table.replace(spark.range(3), step=1)
     with pytest.raises(PySparkException):
-        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"), step=2)
+        table.replace(
+            spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"), step=2
+        )
     assert table.read().count() == 3
     assert table.current().progress == {"step": 1}
 

@@ -52,7 +52,10 @@ def test_late_rows_join_visits_and_extend_one_that_began_weeks_ago(tmp_path, rep
         for minute in ("00", "30")
     ]
     apart = [session(name, f"2025-11-28 {hour}:00") for name, hour in zip("abc", (10, 11, 12))]
-    late = [session("bridge", "2025-11-28 10:30"), session("on", "2025-11-29 00:10", user_id="guest")]
+    late = [
+        session("bridge", "2025-11-28 10:30"),
+        session("on", "2025-11-29 00:10", user_id="guest"),
+    ]
     rows = [row | {"ingestion_date": first} for row in nonstop + apart]
     rows += [row | {"ingestion_date": second} for row in late]
     logs = replay(write_tables(tmp_path / "in", raw_viewing_logs=rows), waves=2)

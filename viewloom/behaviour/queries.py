@@ -8,7 +8,7 @@ from viewloom.workspace import open_models
 
 def binge_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sitting with three or more episodes of one series in a row."""
-    return binge.binge_runs(open_models(spark, data_dir).views)
+    return binge.binge_runs(binge.viewing_timeline(open_models(spark, data_dir).views))
 
 
 def episode_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:

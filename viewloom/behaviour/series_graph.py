@@ -24,7 +24,9 @@ def similar_series(
     )
     order = [F.desc("similarity"), F.desc("shared_viewers"), "other_series"]
     best = top_per_group(both_ways, ["series_name"], order, count, "overlap_rank")
-    return best.select("series_name", "overlap_rank", "other_series", "shared_viewers", "similarity")
+    return best.select(
+        "series_name", "overlap_rank", "other_series", "shared_viewers", "similarity"
+    )
 
 
 def series_communities(

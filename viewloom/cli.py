@@ -114,7 +114,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 def _reader(spark: SparkSession, args: argparse.Namespace) -> FeedReader:
     if args.data_dir:
         return Dataset(spark, args.data_dir).read
-    return lambda feed: ingest.raw_table(_warehouse(spark, args), feed).read()
+    return lambda feed: ingest.ingested_rows(_warehouse(spark, args), feed)
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> Models:

@@ -32,7 +32,9 @@ def standard_viewing_labels(enriched: DataFrame, mappings: DataFrame) -> DataFra
     for kind in VIEWING_LABELS:
         labels = standardise(labels, mappings, kind)
     gaps = (f"bigint({kind} IS NOT NULL AND NOT {kind}_mapped)" for kind in VIEWING_LABELS)
-    return labels.selectExpr("session_id", *VIEWING_LABELS, f"{' + '.join(gaps)} AS unmapped_labels")
+    return labels.selectExpr(
+        "session_id", *VIEWING_LABELS, f"{' + '.join(gaps)} AS unmapped_labels"
+    )
 
 
 def standard_catalogue(contents: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -45,4 +47,6 @@ def standard_catalogue(contents: DataFrame, mappings: DataFrame) -> DataFrame:
         "coalesce(series_name, '') = '' AS series_filled",
     )
     genres = episodes.groupBy("series_name").agg(F.expr("count(DISTINCT genre) AS series_genres"))
-    return lookup(episodes, genres, "series_name", "left").select(*episodes.columns, "series_genres")
+    return lookup(episodes, genres, "series_name", "left").select(
+        *episodes.columns, "series_genres"
+    )

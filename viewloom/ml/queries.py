@@ -23,7 +23,9 @@ def sentiment_classifier(
     return sentiment.classify_mentions(mentions, labels, cut_off, log)
 
 
-def recommend_series(spark: SparkSession, data_dir: str, cut_off: date = VIEWS_CUT_OFF) -> DataFrame:
+def recommend_series(
+    spark: SparkSession, data_dir: str, cut_off: date = VIEWS_CUT_OFF
+) -> DataFrame:
     """Five series that each viewer has not seen and is likely to take up."""
     views = open_models(spark, data_dir).views
     return recommend.publish_recommendations(session_warehouse(spark), views, cut_off)

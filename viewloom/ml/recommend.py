@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.operators.joins import lookup, union_all
-from viewloom.operators.ordered import with_previous, with_running_total
+from viewloom.operators.ordered import Ordering, in_key_order, with_running_total
 from viewloom.operators.ranking import top_per_group
 from viewloom.session import materialise
 from viewloom.storage.warehouse import Warehouse
@@ -40,7 +40,7 @@ def publish_recommendations(
             (F.min("viewing_date") < cut_off).alias("in_history"),
         )
     )
-    history = first_views.where("in_history")
+    history = materialise(in_starting_order(first_views.where("in_history")))
     popular = materialise(most_watched_unseen(history, count))
     stored = warehouse.publish("ml", "series_recommendations", recommend(history, popular, count))
     later = first_views.where("NOT in_history")
@@ -48,38 +48,58 @@ def publish_recommendations(
     return stored
 
 
+def in_starting_order(first_views: DataFrame) -> DataFrame:
+    """Each viewer's series, with its number ``nth`` and the series they started ``before`` it."""
+
+    def number(rows: DataFrame, by: Ordering) -> DataFrame:
+        rows = by.with_running_total(rows, "nth", F.lit(1))
+        return by.with_previous(rows, "before", "series_name").select(*_PAIR, "nth", "before")
+
+    return in_key_order(first_views, ["user_id"], ["first_start", "series_name"], number)
+
+
 def recommend(history: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """Each viewer's best unseen series by their neighbours' votes, topped up from ``popular``."""
-    votes = lookup(history, neighbours(history), "series_name", "inner")
-    votes = votes.selectExpr("user_id", "neighbour AS series_name", "weight AS score")
+    votes = (
+        lookup(history, neighbours(history), "series_name", "left")
+        .selectExpr("user_id", "all_links", "inline(closest)")
+        .selectExpr(
+            "user_id", "neighbour AS series_name", f"links / (all_links + {SHRINKAGE}) AS score"
+        )
+    )
     return _best_unseen(votes.unionByName(popular.select(*votes.columns)), history, count)
 
 
 def neighbours(history: DataFrame) -> DataFrame:
-    """The model: for each series, the ``weight`` of the series most often started next to it."""
-    steps = with_previous(history, ["user_id"], ["first_start", "series_name"], "before", "series_name")
+    """The model: each series' ``closest`` ones, by how often they were started next to it."""
     links = (
-        steps.where("before IS NOT NULL")
-        .selectExpr("stack(2, before, series_name, series_name, before) AS (series_name, neighbour)")
+        history.where("before IS NOT NULL")
+        .selectExpr(
+            "stack(2, before, series_name, series_name, before) AS (series_name, neighbour)"
+        )
         .groupBy("series_name", "neighbour")
-        .count()
+        .agg(F.count("*").alias("links"))
     )
-    totals = links.groupBy("series_name").agg(F.sum("count").alias("total"))
-    closest = top_per_group(links, ["series_name"], [F.desc("count"), "neighbour"], NEIGHBOURS, "n")
-    return closest.join(totals, "series_name").selectExpr(
-        "series_name", "neighbour", f"count / (total + {SHRINKAGE}) AS weight"
+    totals = links.groupBy("series_name").agg(F.sum("links").alias("all_links"))
+    return (
+        top_per_group(links, ["series_name"], [F.desc("links"), "neighbour"], NEIGHBOURS, "n")
+        .groupBy("series_name")
+        .agg(F.collect_list(F.struct("neighbour", "links")).alias("closest"))
+        .join(totals, "series_name")
     )
 
 
 def most_watched_unseen(history: DataFrame, count: int) -> DataFrame:
     """Each viewer's unseen series with the most viewers.
 
-    Someone who has seen n series finds them among the first n + ``count`` of the chart.
+    Someone who has seen n series finds them among the first n + ``count`` of the chart, so
+    each seen series opens one more place.
     """
     audiences = history.groupBy("series_name").agg(F.expr("-count(*) AS fewer_viewers"))
     chart = with_running_total(audiences, [], ["fewer_viewers", "series_name"], "place", F.lit(1))
-    places = history.groupBy("user_id").agg(F.expr(f"count(*) + {count} AS depth"))
-    places = places.selectExpr("user_id", "explode(sequence(1, depth)) AS place")
+    places = history.selectExpr(
+        "user_id", f"explode(sequence(if(nth = 1, 1, nth + {count}), nth + {count})) AS place"
+    )
     offers = lookup(places, chart, "place", "inner")
     offers = offers.select(*_PAIR, (POPULARITY_WEIGHT / F.col("place")).alias("score"))
     return _best_unseen(offers, history, count)

@@ -94,5 +94,4 @@ def star_report(
     spark: SparkSession, data_dir: str, attributes: Sequence[str] = MONTHLY_BREAKDOWN
 ) -> DataFrame:
     """A pivot table of the star schema: views, viewers and hours by attributes of any dimension."""
-    models = open_models(spark, data_dir).compute(*LAYERS["base"])
-    return star.star_report(models, *attributes)
+    return star.star_report(open_models(spark, data_dir).compute(*LAYERS["base"]), *attributes)

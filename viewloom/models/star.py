@@ -22,7 +22,7 @@ def star_join(tables: Mapping[str, DataFrame], *attributes: str) -> DataFrame:
 
     Only the dimensions that hold one of the attributes are joined. A series that is listed twice
     repeats its fact rows and would repeat them again in the join, so copies are removed and every
-    key is described by its first row.
+    key takes the smallest of its attribute values.
     """
     facts = tables["fct_viewings"]
     joined = facts.distinct()
@@ -30,7 +30,7 @@ def star_join(tables: Mapping[str, DataFrame], *attributes: str) -> DataFrame:
         key, *described_by = tables[name].columns
         wanted = [column for column in described_by if column in attributes]
         if wanted:
-            rows = keep_first(tables[name], [key], [F.asc_nulls_last(c) for c in described_by])
+            rows = keep_first(tables[name], [key], list(map(F.asc_nulls_last, wanted)))
             keyed = rows.select(F.col(key).alias(foreign_key), *wanted)
             joined = lookup(joined, keyed, foreign_key, "inner")
     return joined.select(*facts.columns, *attributes)

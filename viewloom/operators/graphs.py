@@ -86,11 +86,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         if edges.isEmpty():
             return labels.select("node", "component")
-        ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("into")) for end in edges.columns]
+        ends = ", ".join(f"struct(xxhash64({end}, {seed}), {end} AS node)" for end in edges.columns)
         merges = materialise(
-            edges.select(F.explode(F.array("source", "target")).alias("old"), F.least(*ends).alias("best"))
+            edges.selectExpr("explode(array(source, target)) AS old", f"least({ends}) AS smallest")
             .groupBy("old")
-            .agg(F.min("best")["into"].alias("new"))
+            .agg(F.expr("min(smallest).node AS new"))
         )
         labels = materialise(_relabel(labels, "component", merges))
         edges = _relabel(_relabel(edges, "source", merges), "target", merges)

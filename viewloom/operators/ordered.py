@@ -119,22 +119,23 @@ def with_running_total(
     )
 
 
-def with_run_number(
+def summarise_runs(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     remember: Sequence[str],
     continues: Column,
+    aggregates: Sequence[Column],
 ) -> DataFrame:
-    """Number each key's unbroken runs of rows from 1, as ``run_no``.
+    """A row per key and unbroken run of its rows, with the ``aggregates`` over that run.
 
     ``continues`` says whether a row extends the run of the row before, whose ``remember`` columns
     it reads as ``previous.<name>``. Null counts as a break.
     """
 
-    def number(part: DataFrame, by: Ordering) -> DataFrame:
+    def summarise(part: DataFrame, by: Ordering) -> DataFrame:
         part = by.with_previous(part, "previous", F.struct(*remember))
-        breaks = F.when(continues, 0).otherwise(1)
-        return by.with_running_total(part, "run_no", breaks).drop("previous")
+        part = by.with_running_total(part, "_run", F.when(continues, 0).otherwise(1))
+        return part.groupBy(*keys, "_run").agg(*aggregates).drop("_run")
 
-    return in_key_order(rows, keys, order, number)
+    return in_key_order(rows, keys, order, summarise)

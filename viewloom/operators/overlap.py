@@ -1,4 +1,11 @@
-"""Exact overlaps between groups that share members."""
+"""Exact overlaps between groups that share members.
+
+The danger is a member that is in very many groups, such as a shared guest account: on its own it
+would connect every group to every other. Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006)
+avoids that without losing a pair. Each group sets aside its busiest members, fewer than a pair must
+share, as its *tail*. The least busy member of a large enough overlap is then in neither tail, so
+only the *heads* propose pairs. Tails are looked up afterwards, to complete the counts.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +14,7 @@ from viewloom.operators.joins import lookup
 from viewloom.operators.ranking import top_per_group
 from viewloom.session import materialise
 
+# A member of more groups than this is busy.
 TILE_SIZE = 64
 
 
@@ -15,84 +23,75 @@ def overlapping_groups(
 ) -> DataFrame:
     """Every pair of groups with ``min_shared`` common members and that Jaccard similarity or more.
 
-    ``memberships`` has one row per ``group`` and ``member``. Each pair comes once, as ``first``
-    and ``second`` in ascending order, with its ``shared`` count and its ``similarity``.
-
-    Candidates come from prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Members are ordered
-    by how many groups they are in, and each group sets its ``min_shared - 1`` busiest aside as its
-    tail. The least busy member of a large enough overlap is in neither tail, so tails need not
-    propose pairs: an account that is in every group proposes none. Tails are only looked up
-    afterwards, to complete the counts of the pairs that others proposed.
+    ``memberships`` has one row per ``group`` and ``member``, and is read several times. Each pair
+    comes once, as ``first`` and ``second`` in ascending order, with ``shared`` and ``similarity``.
     """
-    if min_shared < 2:
-        raise ValueError("min_shared must be at least 2")
-    loads = memberships.groupBy("member").agg(F.count("*").alias("load")).where("load > 1")
-    loaded = materialise(lookup(memberships, loads, "member", "inner"))
-    busyness = F.struct("load", "member")
-    tails = (
-        top_per_group(loaded, ["group"], [F.desc("load"), F.desc("member")], min_shared - 1, "rank")
-        .groupBy("group")
-        .agg(F.collect_list("member").alias("tail"), F.min(busyness).alias("tail_from"))
+    loads = memberships.groupBy("member").agg(F.count("*").alias("load"))
+    busy = materialise(
+        lookup(memberships, loads.where(F.col("load") > tile_size), "member", "inner")
     )
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    profiles = materialise(tails.join(sizes.where(F.col("size") >= min_shared), "group"))
+    tails = top_per_group(busy, ["group"], [F.desc("load"), F.desc("member")], min_shared - 1, "n")
+    roles = busy.join(tails.drop("load"), ["group", "member"], "left")
+    members = materialise(lookup(memberships, roles, ["group", "member"], "left"))
 
-    heads = lookup(loaded, profiles, "group", "inner").where(busyness < F.col("tail_from"))
-    pairs = _shared_in_heads(heads, min_similarity, tile_size)
+    pairs = _shared_in_heads(members.where("n IS NULL"), tile_size)
+    profiles = members.groupBy("group").agg(
+        F.expr("count(*) AS size"),
+        F.expr("collect_list(member) FILTER (WHERE n IS NOT NULL) AS tail"),
+        F.expr("min(struct(load, member)) FILTER (WHERE n IS NOT NULL) AS tail_from"),
+    )
     for side in ("first", "second"):
         profile = profiles.select(F.col("group").alias(side), F.struct("*").alias(f"of_{side}"))
         pairs = lookup(pairs, profile, side, "inner")
 
-    pairs = pairs.withColumn("sizes", F.col("of_first.size") + F.col("of_second.size"))
-    at_most = F.col("in_heads") + (min_shared - 1)
-    promising = pairs.where(at_most >= F.floor((F.col("sizes") - at_most) * min_similarity))
+    # Shared members that are not counted yet are all in the tail that reaches further down.
+    pairs = pairs.selectExpr(
+        "first",
+        "second",
+        "in_heads",
+        "of_first.size + of_second.size AS sizes",
+        "of_second.tail_from IS NULL OR of_first.tail_from <= of_second.tail_from AS use_first",
+        "if(use_first, of_first.tail, of_second.tail) AS tail",
+        "if(use_first, second, first) AS group",
+    )
+    at_most = F.col("in_heads") + F.size("tail")
+    needed = F.greatest(F.lit(min_shared), F.floor((F.col("sizes") - at_most) * min_similarity))
+    probes = pairs.where(at_most >= needed).withColumn("member", F.explode_outer("tail"))
     return (
-        _with_tails(promising, loaded)
+        lookup(probes, busy, ["group", "member"], "left")
+        .groupBy("first", "second", "sizes", "in_heads")
+        .agg(F.expr("in_heads + count(load) AS shared"))
         .selectExpr("first", "second", "shared", "shared / (sizes - shared) AS similarity")
         .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
     )
 
 
-def _shared_in_heads(heads: DataFrame, min_similarity: float, tile_size: int) -> DataFrame:
-    """Count the members that two groups share outside their tails.
+def _shared_in_heads(heads: DataFrame, tile_size: int) -> DataFrame:
+    """Count the members that two groups share outside their tails: a blocked sparse product.
 
-    A member's groups are packed in tiles of about ``tile_size``. Nearly all members have one tile.
-    The tiles of the others are paired and dealt out over the cluster, so no row expands by more
-    than about ``tile_size`` squared, and counts are combined before they are shuffled.
+    A member's groups are packed in tiles of about ``tile_size``, so only busy members have several.
+    Theirs are dealt out over the cluster two at a time. No row expands by more than about
+    ``tile_size`` squared, and counts are combined before they are shuffled.
     """
-    tile_count = F.ceil(F.col("load") / tile_size)
-    tiles = heads.groupBy("member", "load", F.pmod(F.xxhash64("group"), tile_count).alias("tile"))
-    tiles = tiles.agg(F.collect_list(F.struct("group", "size")).alias("groups"))
-    split = tiles.where(F.col("load") > tile_size)
+    tile = F.pmod(F.xxhash64("group"), F.ceil(F.col("load") / tile_size)).alias("tile")
+
+    def packed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("member", tile).agg(F.collect_list("group").alias("groups"))
+
+    split = packed(heads.where("load IS NOT NULL"))
     across = (
         split.alias("a")
-        .join(split.alias("b").hint("merge"), F.expr("a.member = b.member AND a.tile != b.tile"))
+        .join(split.alias("b"), F.expr("a.member = b.member AND a.tile != b.tile"))
         .repartition("a.member", "a.tile", "b.tile")
         .selectExpr("a.groups AS firsts", "b.groups AS seconds")
     )
-    comparable = F.least("a.size", "b.size") >= F.floor(
-        F.greatest("a.size", "b.size") * min_similarity
-    )
     return (
-        tiles.selectExpr("groups AS firsts", "groups AS seconds")
+        packed(heads)
+        .selectExpr("groups AS firsts", "groups AS seconds")
         .unionByName(across)
-        .select(F.explode("firsts").alias("a"), "seconds")
-        .select("a", F.explode("seconds").alias("b"))
-        .where((F.col("a.group") < F.col("b.group")) & comparable)
-        .groupBy(F.col("a.group").alias("first"), F.col("b.group").alias("second"))
+        .selectExpr("explode(firsts) AS first", "seconds")
+        .selectExpr("first", "explode(seconds) AS second")
+        .where("first < second")
+        .groupBy("first", "second")
         .agg(F.count("*").alias("in_heads"))
     )
-
-
-def _with_tails(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Complete each count. Shared members not yet counted are all in the tail that starts first."""
-    first_starts = F.col("of_first.tail_from") <= F.col("of_second.tail_from")
-    tail = F.when(first_starts, F.col("of_first.tail")).otherwise(F.col("of_second.tail"))
-    other = F.when(first_starts, F.col("second")).otherwise(F.col("first"))
-    pair = ["first", "second", "sizes", "in_heads"]
-    probes = pairs.select(*pair, other.alias("group"), F.explode(tail).alias("member"))
-    return (
-        lookup(probes, memberships, ["group", "member"], "left")
-        .groupBy(*pair)
-        .agg((F.col("in_heads") + F.count("load")).alias("shared"))
-    )

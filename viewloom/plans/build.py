@@ -134,7 +134,9 @@ def _test_then_publish(warehouse: Warehouse, models: Models, log: RunLog) -> Dat
 
 
 def _summary(test_results: DataFrame) -> DataFrame:
-    kinds = [(name, layer, "table" if name in TABLES else "view") for name, layer in LAYER_OF.items()]
+    kinds = [
+        (name, layer, "table" if name in TABLES else "view") for name, layer in LAYER_OF.items()
+    ]
     per_model = test_results.groupBy("model").agg(
         F.expr("max(tested_rows) AS row_count"),
         F.expr("count(*) AS test_count"),

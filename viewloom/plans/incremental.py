@@ -111,7 +111,9 @@ def _session_changes(changes: Table, logs: DataFrame, day: date) -> DataFrame:
     delivered = delivered.select("session_id", "ingestion_date", counted.alias("after"))
     history = changes.read() if changes.exists() else delivered.limit(0)
     known = keep_first(history, ["session_id"], [F.desc("ingestion_date")])
-    compared = delivered.join(known.selectExpr("session_id", "after AS before"), "session_id", "left")
+    compared = delivered.join(
+        known.selectExpr("session_id", "after AS before"), "session_id", "left"
+    )
     return compared.where("after IS DISTINCT FROM before")
 
 

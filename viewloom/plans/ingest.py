@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from viewloom.models.base import staging_model
 from viewloom.operators.joins import union_all
-from viewloom.session import materialise
 from viewloom.sources.feeds import FEEDS, Feed
 from viewloom.sources.lake import Lake
 from viewloom.sources.parsing import accepted_rows, rejected_lines
@@ -70,13 +69,18 @@ def _view_names(feed: Feed, env: str) -> tuple[str, str, str]:
 
 
 def raw_table(warehouse: Warehouse, feed: Feed) -> Table:
-    """The stored, typed records of a feed."""
-    return warehouse.table("raw", feed.table_name, partition_by="ingestion_date")
+    """The stored, parsed lines of a feed, good and bad."""
+    return warehouse.table("raw", feed.table_name, "ingestion_date", rebalance=False)
+
+
+def ingested_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The valid records of all ingested deliveries of a feed."""
+    return accepted_rows(feed, raw_table(warehouse, feed).read())
 
 
 def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
     """The stored lines of a feed that could not be read."""
-    return warehouse.table("quarantine", f"rejected_{feed.name}", partition_by="ingestion_date")
+    return warehouse.table("quarantine", f"rejected_{feed.name}", "ingestion_date")
 
 
 def ingest_feed(lake: Lake, warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -84,16 +88,16 @@ def ingest_feed(lake: Lake, warehouse: Warehouse, feed: Feed) -> DataFrame:
 
     Text is parsed once: a later run reads only the deliveries that are new or were replaced.
     """
-    table = raw_table(warehouse, feed)
-    ingested = table.current().progress.get("deliveries", {})
+    table, quarantine = raw_table(warehouse, feed), quarantine_table(warehouse, feed)
+    ingested = quarantine.current().progress.get("deliveries", {})
     landed = {
         str(row.ingestion_date): [row.file_count, row.size_bytes, row.modified_millis]
         for row in lake.inventory([feed]).collect()
     }
     due = [date.fromisoformat(day) for day, state in landed.items() if ingested.get(day) != state]
-    if due or not table.exists():
-        parsed = materialise(lake.scan(feed, due))
-        # Progress is stored with the records, last, so a stop in between only repeats work.
-        quarantine_table(warehouse, feed).replace_partitions(rejected_lines(feed, parsed), due)
-        table.replace_partitions(accepted_rows(feed, parsed), due, deliveries=ingested | landed)
-    return table.read()
+    if due or not quarantine.exists():
+        table.replace_partitions(lake.scan(feed, due), due)
+        # Progress goes with the second write, so a stop in between only repeats work.
+        rejected = rejected_lines(feed, table.read(due))
+        quarantine.replace_partitions(rejected, due, deliveries=ingested | landed)
+    return ingested_rows(warehouse, feed)

@@ -7,13 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.operators.joins import lookup, union_all
+from viewloom.sources.parsing import LOSSLESS_JSON
 
 TEST_KEY = ["model", "column_name", "test_name"]
-_RECORD_AS_JSON = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
 
 
 @dataclass(frozen=True)
@@ -126,7 +122,9 @@ def _key_failures(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     )
 
 
-def _failing_records(models: Mapping[str, DataFrame], name: str, rules: Sequence[Rule]) -> DataFrame:
+def _failing_records(
+    models: Mapping[str, DataFrame], name: str, rules: Sequence[Rule]
+) -> DataFrame:
     rows = flagged = models[name]
     outcomes = []
     for number, rule in enumerate(rules):
@@ -140,7 +138,7 @@ def _failing_records(models: Mapping[str, DataFrame], name: str, rules: Sequence
     return failed.where("_test IS NOT NULL").select(
         "_test.*",
         F.col(rows.columns[0]).cast("string").alias("record_id"),
-        F.to_json(F.struct(*rows.columns), _RECORD_AS_JSON).alias("record"),
+        F.to_json(F.struct(*rows.columns), LOSSLESS_JSON).alias("record"),
     )
 
 

@@ -4,6 +4,7 @@ import json
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_materialised: WeakSet[DataFrame] = WeakSet()
+
 
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -45,7 +48,10 @@ def start_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings, leaving alone any that the session's owner has chosen."""
-    for name, value in RUNTIME_SETTINGS.items():
+    settings = dict(RUNTIME_SETTINGS)
+    if _is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -60,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="viewloom-"))
     return context.getCheckpointDir()
@@ -68,10 +74,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
+    if rows in _materialised:
+        return rows
     spark = rows.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _materialised.add(stored)
+    return stored
 
 
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
@@ -87,3 +97,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows], default=str)
     parsed = F.from_json(F.lit(text), ArrayType(row_type), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

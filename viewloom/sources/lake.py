@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewloom.operators.joins import union_all
 from viewloom.session import literal_rows
 from viewloom.sources.feeds import FEEDS, Feed
-from viewloom.sources.parsing import BYTE_ORDER_MARK, accepted_rows, parse_lines
+from viewloom.sources.parsing import BYTE_ORDER_MARK, LOSSLESS_JSON, accepted_rows, parse_lines
 from viewloom.storage.files import Location, unique_name
 from viewloom.storage.warehouse import environment_folder
 
@@ -35,7 +35,7 @@ _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 _JSON = {"encoding": "UTF-8", "lineSep": "\n", "timeZone": "UTC"}
 _WRITE_OPTIONS = {
     "csv": _CSV | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    "json": _JSON | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
+    "json": _JSON | LOSSLESS_JSON,
 }
 # With a null marker that no text equals, a bare empty field is null and a quoted one stays empty.
 _READ_OPTIONS = {
@@ -140,8 +140,9 @@ class Lake:
             rows = reader.load(typed, format=feed.file_format)
             scans.append(rows.selectExpr("*", *_LINE_ORIGIN, "string(NULL) AS bad_line"))
         if foreign:
-            lines = self._reader("line_text string, ingestion_date date").text(foreign, lineSep="\n")
-            scans.append(parse_lines(feed, lines.selectExpr("*", *_LINE_ORIGIN)))
+            reader = self._reader("line_text string, ingestion_date date")
+            lines = reader.text(foreign, lineSep="\n").selectExpr("*", *_LINE_ORIGIN)
+            scans.append(parse_lines(feed, lines))
         return union_all(scans)
 
     def read(self, feed: Feed, dates: Iterable[date] | None = None) -> DataFrame:
@@ -179,7 +180,7 @@ class Lake:
         return self.spark.read.schema(schema).option("basePath", self.raw_data.uri)
 
     def _deliver(self, finished: Location, day: date, file_name: str) -> None:
-        """Move a finished delivery into place. The one that it replaces is kept under ``replaced``."""
+        """Move a finished delivery into place. An earlier one is kept under ``replaced``."""
         target = self.delivery(day, file_name)
         if target.exists():
             target.move_to(self.location / "replaced" / unique_name(f"{day}-") / file_name)

@@ -12,6 +12,13 @@ from viewloom.sources.feeds import Feed
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# Options under which JSON keeps nulls and microseconds.
+LOSSLESS_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CSV_TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _CSV_VALUES = {"bigint": r"[+-]?\d++", "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)", "date": _DATE}
@@ -90,7 +97,8 @@ def _parse_csv(feed: Feed, lines: DataFrame) -> DataFrame:
 def _parse_json(feed: Feed, lines: DataFrame) -> DataFrame:
     # Inside an envelope, anything after the object is a syntax error or an extra array element.
     fields = ", ".join(
-        f"{name}: {'string' if kind == 'timestamp' else kind}" for name, kind in feed.columns.items()
+        f"{name}: {'string' if kind == 'timestamp' else kind}"
+        for name, kind in feed.columns.items()
     )
     envelope = F.from_json(
         F.concat(F.lit('{"items": ['), "line_text", F.lit(", null]}")),

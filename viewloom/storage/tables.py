@@ -31,6 +31,12 @@ class Version:
         """All folders that hold this version's rows."""
         return self.kept + self.written
 
+    def successor(
+        self, schema: StructType, kept: list[str], written: list[str], progress: dict
+    ) -> "Version":
+        """The next version. It inherits the progress entries that it does not set."""
+        return Version(self.number + 1, schema.jsonValue(), kept, written, self.progress | progress)
+
 
 def partitions_of(folders: Iterable[str]) -> list[str]:
     """The partition values, as text, that some folders of a partitioned table hold."""
@@ -42,11 +48,16 @@ def _partition(folder: str) -> str:
 
 
 class Table:
-    """A stored table, optionally partitioned by one non-null date or integer column."""
+    """A stored table, optionally partitioned by one non-null date or integer column.
+
+    Before a partitioned write, ``rebalance`` gathers each small partition in one file and splits a
+    large one over tasks. Rows that already come grouped by partition can skip that shuffle.
+    """
 
-    def __init__(self, location: Location, partition_by: str | None = None):
+    def __init__(self, location: Location, partition_by: str | None = None, rebalance: bool = True):
         self.location = location
         self.partition_by = partition_by
+        self._rebalance = rebalance
         self._data = location / "data"
         self._versions = location / "versions"
 
@@ -94,29 +105,18 @@ class Table:
 
     def append(self, rows: DataFrame, **progress) -> Version:
         """Add ``rows``, leaving stored files as they are."""
-        return self.commit(self.draft(rows, self.current().folders, **progress))
+        return self.replace_partitions(rows, [], **progress)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **progress) -> Version:
         """Put ``rows`` in place of the given partitions, also of those that they leave empty."""
-        replaced = set(map(str, partitions))
-        kept = [folder for folder in self.current().folders if _partition(folder) not in replaced]
-        return self.commit(self.draft(rows, kept, **progress))
+        before, replaced = self.current(), set(map(str, partitions))
+        kept = [folder for folder in before.folders if _partition(folder) not in replaced]
+        return self.commit(before.successor(rows.schema, kept, self._write(rows), progress))
 
-    def draft(self, rows: DataFrame, kept: Iterable[str] = (), **progress) -> Version:
-        """Write the files of a new version. Readers don't see it until it is committed."""
-        name = unique_name("write=w")
-        target = self._data / name
-        if self.partition_by:
-            # Rebalancing gathers a small partition in one file and splits a large one over tasks.
-            balanced = rows.hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(target.uri)
-            written = [f"{name}/{partition}" for partition in target.names()]
-        else:
-            rows.write.parquet(target.uri)
-            written = [name]
-        before = self.current()
-        schema = rows.schema.jsonValue()
-        return Version(before.number + 1, schema, list(kept), written, before.progress | progress)
+    def draft(self, rows: DataFrame, **progress) -> Version:
+        """Write a replacement for the whole table. Readers don't see it until it is committed."""
+        written = self._write(rows)
+        return self.current().successor(rows.schema, [], written, progress)
 
     def commit(self, version: Version) -> Version:
         """Show a draft to readers. Fails if another version was committed since it was written."""
@@ -127,3 +127,15 @@ class Table:
         """Folders that the current version no longer uses, for a retention policy to expire."""
         in_use = {folder.partition("/")[0] for folder in self.current().folders}
         return [(self._data / name).uri for name in self._data.names() if name not in in_use]
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write to a new folder. It is named like a partition, so all writes scan together."""
+        name = unique_name("write=w")
+        target = self._data / name
+        if not self.partition_by:
+            rows.write.parquet(target.uri)
+            return [name]
+        if self._rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.partitionBy(self.partition_by).parquet(target.uri)
+        return [f"{name}/{partition}" for partition in target.names()]

@@ -37,9 +37,11 @@ class Warehouse:
         self.location = environment_folder(spark, root, env)
         self.use_catalog = use_catalog
 
-    def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
+    def table(
+        self, layer: str, name: str, partition_by: str | None = None, rebalance: bool = True
+    ) -> Table:
         """A table of this warehouse, whether or not it has been written yet."""
-        return Table(self.location / layer / name, partition_by)
+        return Table(self.location / layer / name, partition_by, rebalance)
 
     def register(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a view. Nothing is computed until it is read."""

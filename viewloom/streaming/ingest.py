@@ -20,7 +20,7 @@ from viewloom.streaming.runner import holds_batch, start
 def streamed_tables(warehouse: Warehouse, feed: Feed) -> tuple[Table, Table]:
     """The tables of a feed's streamed records and of its rejected lines."""
     return (
-        warehouse.table("live", feed.name, partition_by="ingestion_date"),
+        warehouse.table("live", feed.name, partition_by="ingestion_date", rebalance=False),
         warehouse.table("quarantine", f"live_{feed.name}", partition_by="ingestion_date"),
     )
 
@@ -48,13 +48,14 @@ def upsert_enriched_sessions(
 
     A correction can change anything but the session id, so buckets are hashes of the id, and a
     batch rewrites those it touches. Their number is fixed at the table's first batch. Stored and
-    arriving rows compete by one total order, so the order of arrival does not matter.
+    arriving rows compete by one total order, so the order of arrival does not matter. Only the
+    arrivals are joined to users and episodes.
     """
     spark = logs.sparkSession
     buckets = table.current().progress.get("buckets")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = clean_rows(VIEWING_LOGS, logs)
-    arrivals = arrivals.withColumn("bucket", F.pmod(F.xxhash64("session_id"), F.lit(buckets)))
+    arrivals = arrivals.withColumn("bucket", F.expr(f"int(pmod(xxhash64(session_id), {buckets}))"))
     newest_first = [F.desc("ingestion_date"), *preference(VIEWING_LOGS)]
     rate = completion_rate("watch_duration_seconds", "duration_minutes")
     details = [
@@ -70,8 +71,10 @@ def upsert_enriched_sessions(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         touched = [row.bucket for row in batch.select("bucket").distinct().collect()]
-        rivals = table.read(touched).select(*arrivals.columns).unionByName(batch)
-        rows = enrich(keep_first(rivals, ["session_id"], newest_first))
+        arrived = enrich(keep_first(batch, ["session_id"], newest_first))
+        # With at most two rows per session left, one shuffle serves both the choice and the write.
+        rivals = table.read(touched).unionByName(arrived).repartitionById(buckets, "bucket")
+        rows = keep_first(rivals, ["bucket", "session_id"], newest_first)
         table.replace_partitions(rows, touched, batch=batch_id, buckets=buckets)
 
     table.create_if_absent(enrich(arrivals).schema)

@@ -15,7 +15,7 @@ from viewloom.functions import ColumnOrName
 from viewloom.functions.dates import hour_start, period_start, utc_date
 from viewloom.functions.viewing import BINGE_EPISODES
 from viewloom.operators.joins import lookup
-from viewloom.operators.ordered import with_run_number
+from viewloom.operators.ordered import summarise_runs
 from viewloom.operators.ranking import top_per_group
 from viewloom.session import materialise
 from viewloom.storage.tables import Table, partitions_of
@@ -150,22 +150,22 @@ def user_visits(logs: DataFrame, table: Table, every: str | None = None) -> Stre
 
 
 def _visits(facts: DataFrame) -> DataFrame:
-    continues = F.expr(
-        f"start_timestamp < previous.start_timestamp + INTERVAL {VISIT_GAP_MINUTES} MINUTES"
-    )
-    order = ["start_timestamp", "session_id"]
-    return (
-        with_run_number(facts, ["user_id"], order, ["start_timestamp"], continues)
-        .groupBy("user_id", "run_no")
-        .agg(
+    visits = summarise_runs(
+        facts,
+        keys=["user_id"],
+        order=["start_timestamp", "session_id"],
+        remember=["start_timestamp"],
+        continues=F.expr(
+            f"start_timestamp < previous.start_timestamp + INTERVAL {VISIT_GAP_MINUTES} MINUTES"
+        ),
+        aggregates=[
             F.expr("min(start_timestamp) AS first_start"),
             F.expr("max(start_timestamp) AS last_start"),
             F.expr("count(DISTINCT session_id) AS sessions"),
             F.expr("count(DISTINCT content_id) AS episodes"),
-        )
-        .select("*", _week(utc_date("last_start")))
-        .drop("run_no")
+        ],
     )
+    return visits.select("*", _week(utc_date("last_start")))
 
 
 def _start_logged(

@@ -29,9 +29,10 @@ def _replayed(
     job: Callable[..., StreamingQuery],
     feeds: Sequence[Feed] = (VIEWING_LOGS,),
     partition_by: str = "week",
+    rebalance: bool = True,
 ) -> DataFrame:
     dataset = Dataset(spark, data_dir)
-    table = new_warehouse(spark).table("live", name, partition_by)
+    table = new_warehouse(spark).table("live", name, partition_by, rebalance)
 
     def hold_back(feed: Feed) -> Replay:
         return Replay(feed, dataset.read(feed), Location(spark, new_folder(spark, "replay")), WAVES)
@@ -64,7 +65,7 @@ def stream_enriched_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(
         ingest.upsert_enriched_sessions, users=models.base_users, contents=models.base_contents
     )
-    sessions = _replayed(spark, data_dir, "enriched_sessions", job, partition_by="bucket")
+    sessions = _replayed(spark, data_dir, "sessions", job, partition_by="bucket", rebalance=False)
     return sessions.drop("end_timestamp", "device_type", "os")
 
 

@@ -16,7 +16,7 @@ def in_waves(items: Sequence, waves: int) -> list[Sequence]:
 
 
 class Replay:
-    """Holds back a copy of a feed's deliveries, and lets them into a watched folder wave by wave."""
+    """Holds back a copy of a feed's deliveries, and lets them into a watched folder in waves."""
 
     def __init__(self, feed: Feed, rows: DataFrame, folder: Location, waves: int):
         self._feed = feed
