@@ -58,7 +58,7 @@ def test_html_is_stripped_and_decoded_once(check):
         "<a <b> c <d": "c <d",
         "<!-- -->": "",
     }
-    check(text.strip_html, "string", cases)
+    check(lambda value: text.squeeze_space(text.strip_html(value)), "string", cases)
     check(text.count_tags, "string", dict(zip(cases, [3, 0, 0, 0, 1, 1])))
 
 

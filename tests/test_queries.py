@@ -1,5 +1,7 @@
 """Every ready-made query that has a SQL definition returns exactly what that definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import PACKAGE, assert_same_rows, run_sql
@@ -11,18 +13,36 @@ DEFINED = sorted(QUERIES.keys() & {path.stem for path in PACKAGE.glob("*/sql/*.s
 ORDER_DEPENDENT = ["binge_runs", "episode_drop_off", "stream_user_visits", "views_around_mentions"]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The outcome of each selected case. Small queries mostly wait, so they run a few at a time."""
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    cases = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (data, name): pool.submit(run, name, request.getfixturevalue(data))
+            for data, name in sorted((case["data"], case["name"]) for case in cases)
+        }
+
+
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir", "empty_dir"])
-def test_query_equals_its_definition(spark, request, data, name):
-    folder = request.getfixturevalue(data)
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, sql_definition(name)))
+def test_query_equals_its_definition(results, request, data, name):
+    expected = run_sql(request.getfixturevalue(data), sql_definition(name))
+    assert_same_rows(results[data, name].result(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINED))
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_other_queries_accept_empty_tables(results, data, name):
+    assert results[data, name].result().column_names
 
 
 @pytest.mark.parametrize("name", ORDER_DEPENDENT)
 def test_slicing_heavy_keys_changes_no_result(spark, messy_dir, tiny_slices, name):
     assert_same_rows(QUERIES[name](spark, messy_dir), run_sql(messy_dir, sql_definition(name)))
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINED))
-def test_other_queries_accept_empty_tables(spark, empty_dir, name):
-    QUERIES[name](spark, empty_dir).collect()

@@ -11,7 +11,7 @@ from viewloom.definitions import sql_definition
 from viewloom.sources.dataset import Dataset
 from viewloom.sources.feeds import MENTIONS, VIEWING_LOGS
 from viewloom.storage.files import Location
-from viewloom.streaming import ingest, live
+from viewloom.streaming import counters, ingest, summaries
 from viewloom.streaming.replay import Replay
 
 
@@ -29,7 +29,7 @@ def table(warehouse):
     return warehouse.table("live", "result", partition_by="week")
 
 
-@pytest.mark.parametrize("job", [live.hourly_audience, live.user_visits])
+@pytest.mark.parametrize("job", [counters.hourly_audience, summaries.user_visits])
 @pytest.mark.parametrize("after", [False, True], ids=["before commit", "after commit"])
 def test_a_crash_loses_and_repeats_nothing(messy_dir, replay, table, fail_commit, job, after):
     logs = replay(messy_dir, waves=2)
@@ -61,7 +61,7 @@ def test_late_rows_join_visits_and_extend_one_that_began_weeks_ago(tmp_path, rep
     logs = replay(write_tables(tmp_path / "in", raw_viewing_logs=rows), waves=2)
     for _ in range(2):
         logs.release_next_wave()
-        live.user_visits(logs.stream(), table).awaitTermination()
+        summaries.user_visits(logs.stream(), table).awaitTermination()
     assert rows_of(table.read(), "user_id", "first_start", "last_start", "sessions") == [
         ("guest", at("2025-11-01 00:00"), at("2025-11-29 00:10"), len(nonstop) + 1),
         ("u1", at("2025-11-28 10:00"), at("2025-11-28 11:00"), 3),
@@ -80,7 +80,7 @@ def test_a_stream_far_ahead_does_not_make_the_other_late(tmp_path, replay, table
     logs, mentions = replay(folder, 1), replay(folder, 3, MENTIONS)
     for source in (mentions, mentions, mentions, logs):
         source.release_next_wave()
-        live.buzz_and_views(logs.stream(), mentions.stream(), table).awaitTermination()
+        summaries.buzz_and_views(logs.stream(), mentions.stream(), table).awaitTermination()
     assert rows_of(table.read().where("sessions > 0"), "event_date") == [(date(2025, 9, 1),)]
 
 

@@ -36,7 +36,7 @@ def trim_space(text: ColumnOrName) -> Column:
 
 def squeeze_space(text: ColumnOrName) -> Column:
     """Turn each run of white space into one space, and trim."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}{2,}|[\p{IsWhite_Space}&&[^ ]]", " "))
 
 
 def compose(text: ColumnOrName) -> Column:
@@ -52,11 +52,11 @@ def normalise_title(title: ColumnOrName) -> Column:
 
 
 def strip_html(text: ColumnOrName) -> Column:
-    """Plain text: tags become spaces, common entities are decoded, white space is squeezed."""
+    """Plain text: tags become spaces, then the common entities are decoded."""
     plain = F.regexp_replace(text, HTML_TAG, " ")
     for entity, character in HTML_ENTITIES.items():
         plain = F.replace(plain, F.lit(entity), F.lit(character))
-    return squeeze_space(plain)
+    return F.when(contains_any(text, ["<", "&"]), plain).otherwise(column(text))
 
 
 def count_tags(text: ColumnOrName) -> Column:

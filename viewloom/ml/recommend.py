@@ -19,8 +19,8 @@ from viewloom.storage.warehouse import Warehouse
 NEIGHBOURS = 20
 # Added to a series' number of links, so that one with few viewers has little say.
 SHRINKAGE = 10
-# Small enough that popularity orders only the series for which there is no other evidence.
-POPULARITY_WEIGHT = 1e-9
+# Votes are whole numbers, so that equal sums tie exactly in whatever order they are added.
+VOTES_PER_SERIES = 1_000_000
 
 _PAIR = ["user_id", "series_name"]
 
@@ -64,10 +64,15 @@ def recommend(history: DataFrame, popular: DataFrame, count: int) -> DataFrame:
         lookup(history, neighbours(history), "series_name", "left")
         .selectExpr("user_id", "all_links", "inline(closest)")
         .selectExpr(
-            "user_id", "neighbour AS series_name", f"links / (all_links + {SHRINKAGE}) AS score"
+            "user_id",
+            "neighbour AS series_name",
+            f"links * {VOTES_PER_SERIES} div (all_links + {SHRINKAGE}) AS votes",
         )
     )
-    return _best_unseen(votes.unionByName(popular.select(*votes.columns)), history, count)
+    offers = votes.unionByName(popular.select(*_PAIR, "votes", "place"), allowMissingColumns=True)
+    return _best_unseen(offers, history, count).selectExpr(
+        "user_id", "recommendation_rank", "series_name", f"votes / {VOTES_PER_SERIES} AS score"
+    )
 
 
 def neighbours(history: DataFrame) -> DataFrame:
@@ -100,26 +105,24 @@ def most_watched_unseen(history: DataFrame, count: int) -> DataFrame:
     places = history.selectExpr(
         "user_id", f"explode(sequence(if(nth = 1, 1, nth + {count}), nth + {count})) AS place"
     )
-    offers = lookup(places, chart, "place", "inner")
-    offers = offers.select(*_PAIR, (POPULARITY_WEIGHT / F.col("place")).alias("score"))
+    offers = lookup(places, chart, "place", "inner").selectExpr(*_PAIR, "0L AS votes", "place")
     return _best_unseen(offers, history, count)
 
 
 def _best_unseen(offers: DataFrame, history: DataFrame, count: int) -> DataFrame:
-    """Add up the offers. What was seen joins them without a score, which rules its series out."""
+    """Add up the offers. What was seen joins them without votes, which rules its series out."""
     unseen = (
         offers.unionByName(history.select(*_PAIR), allowMissingColumns=True)
         .groupBy(*_PAIR)
-        # Summing decimals makes equal votes tie exactly, in whatever order they are added.
         .agg(
-            F.expr("double(sum(CAST(score AS decimal(22, 20)))) AS score"),
-            F.expr("every(score IS NOT NULL) AS is_unseen"),
+            F.expr("sum(votes) AS votes"),
+            F.expr("min(place) AS place"),
+            F.expr("every(votes IS NOT NULL) AS is_unseen"),
         )
         .where("is_unseen")
     )
-    rank = "recommendation_rank"
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "series_name"], count, rank)
-    return best.select("user_id", rank, "series_name", "score")
+    order = [F.desc("votes"), F.asc_nulls_last("place"), "series_name"]
+    return top_per_group(unseen, ["user_id"], order, count, "recommendation_rank")
 
 
 def _hits(history: DataFrame, later: DataFrame, offered: DataFrame, popular: DataFrame) -> dict:

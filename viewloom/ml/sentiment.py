@@ -48,9 +48,10 @@ def classify_mentions(
     else:
         scored = predict(save_and_reload(train(training), log), examples)
 
-    scored = scored.withColumn("keyword_class", sentiment_class(sentiment_score("mention_text")))
-    scored = materialise(scored.drop("mention_text"))
-    report = scored.where("sentiment_label IS NOT NULL AND NOT is_training").selectExpr(
+    held_out = F.expr("sentiment_label IS NOT NULL AND NOT is_training")
+    keyword_class = F.when(held_out, sentiment_class(sentiment_score("mention_text")))
+    scored = materialise(scored.withColumn("keyword_class", keyword_class).drop("mention_text"))
+    report = scored.where(held_out).selectExpr(
         "count(*) AS held_out",
         "avg(double(predicted_class = sentiment_label)) AS accuracy",
         "avg(double(keyword_class = sentiment_label)) AS keyword_accuracy",
@@ -63,6 +64,8 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a classifier to ``mention_text`` and ``sentiment_label``."""
     regression = LogisticRegression(
         labelCol="sentiment_label",
+        probabilityCol="",
+        rawPredictionCol="",
         family="multinomial",
         regParam=0.01,
         standardization=False,

@@ -14,6 +14,7 @@ from viewloom.functions.dates import utc_date
 from viewloom.models.base import clean_delivery
 from viewloom.operators.ranking import keep_first
 from viewloom.operators.snapshots import delivered_on, delivery_dates
+from viewloom.session import materialise
 from viewloom.sources.feeds import USERS, VIEWING_LOGS
 from viewloom.storage.tables import Table
 from viewloom.storage.warehouse import Warehouse
@@ -93,8 +94,8 @@ def refresh_daily_totals(warehouse: Warehouse, logs: DataFrame, day: date) -> Ta
     if day not in logged:
         changes.append(_session_changes(changes, logs, day), deliveries=[*logged, day])
 
-    movements = _movements(changes.read_last_write())
-    days = [row.viewing_date for row in movements.select("viewing_date").distinct().collect()]
+    movements = materialise(_movements(changes.read_last_write()))
+    days = totals.partitions_in(movements)
     if applied:
         movements = _add_up(movements.unionByName(totals.read(days)))
     totals.replace_partitions(movements.where("sessions > 0"), days, deliveries=[*applied, day])

@@ -51,6 +51,7 @@ def tune(spark: SparkSession) -> SparkSession:
     settings = dict(RUNTIME_SETTINGS)
     if _is_single_machine(spark):
         settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -1,9 +1,9 @@
-"""Turning streams of repeated, late and dirty rows into streams of new facts."""
+"""The streamed rows that count: cleaned, and with a believable time."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from viewloom.functions.dates import midnight, utc_date
+from viewloom.functions import ColumnOrName
+from viewloom.functions.dates import period_start, utc_date
 from viewloom.models.base import clean_rows, cleaned_columns
 from viewloom.sources.feeds import MENTIONS, VIEWING_LOGS
 
@@ -16,37 +16,22 @@ def timely_sessions(logs: DataFrame) -> DataFrame:
     return _timely(clean_rows(VIEWING_LOGS, logs), "start_timestamp")
 
 
+def timely_user_sessions(logs: DataFrame) -> DataFrame:
+    """The ``timely_sessions`` that name a user, known or not."""
+    return timely_sessions(logs).where("user_id IS NOT NULL")
+
+
 def timely_mentions(mentions: DataFrame) -> DataFrame:
     """The cleaned mentions with an id and a plausible ``event_date``."""
     cleaned = mentions.select(*cleaned_columns(MENTIONS), "ingestion_date")
     return _timely(cleaned.where("mention_id IS NOT NULL"), "publication_timestamp")
 
 
+def week_of(day: ColumnOrName) -> Column:
+    """The ``week`` under which live tables file a date."""
+    return period_start(day, "week").alias("week")
+
+
 def _timely(rows: DataFrame, event_time: str) -> DataFrame:
-    """Drop wrong clocks, then set a watermark on ``event_day`` just beyond the horizon.
-
-    In that order, a clock in the future cannot push the watermark, and no plausible row is ever
-    behind it as long as deliveries arrive oldest first.
-    """
-    return (
-        rows.withColumn("event_date", utc_date(event_time))
-        .where(f"datediff(ingestion_date, event_date) BETWEEN 0 AND {HORIZON_DAYS}")
-        .withColumn("event_day", midnight("event_date"))
-        .withWatermark("event_day", f"{HORIZON_DAYS + 1} days")
-    )
-
-
-def first_seen(facts: DataFrame) -> DataFrame:
-    """Each different row once, in the batch in which it first arrives. Needs ``event_day``.
-
-    Deliveries repeat nearly everything, so this is what keeps later steps proportional to the news.
-    Unlike ``dropDuplicates``, an aggregation merges the copies of a row before they are shuffled.
-    A row is new if it was seen at one batch time only. The watermark evicts old state.
-    """
-    return (
-        facts.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*facts.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new", "event_day")
-    )
+    dated = rows.withColumn("event_date", utc_date(event_time))
+    return dated.where(f"datediff(ingestion_date, event_date) BETWEEN 0 AND {HORIZON_DAYS}")

@@ -70,7 +70,7 @@ def upsert_enriched_sessions(
         return enriched.select(*arrivals.columns, *details)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = [row.bucket for row in batch.select("bucket").distinct().collect()]
+        touched = table.partitions_in(batch)
         arrived = enrich(keep_first(batch, ["session_id"], newest_first))
         # With at most two rows per session left, one shuffle serves both the choice and the write.
         rivals = table.read(touched).unionByName(arrived).repartitionById(buckets, "bucket")

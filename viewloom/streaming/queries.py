@@ -15,7 +15,7 @@ from viewloom.session import in_parallel
 from viewloom.sources.dataset import Dataset
 from viewloom.sources.feeds import MENTIONS, VIEWING_LOGS, Feed
 from viewloom.storage.files import Location
-from viewloom.streaming import ingest, live
+from viewloom.streaming import counters, ingest, summaries
 from viewloom.streaming.replay import Replay
 from viewloom.workspace import new_folder, new_lake, new_warehouse, open_models
 
@@ -71,21 +71,22 @@ def stream_enriched_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and viewers per hour and device, as a live dashboard would show them."""
-    return _replayed(spark, data_dir, "hourly_audience", live.hourly_audience)
+    return _replayed(spark, data_dir, "hourly_audience", counters.hourly_audience)
 
 
 def stream_binge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who reached a third episode of a series in a day, for screen-time reminders."""
     contents = open_models(spark, data_dir).compute("base_contents").base_contents
-    return _replayed(spark, data_dir, "binge_alerts", partial(live.binge_alerts, contents=contents))
+    job = partial(summaries.binge_alerts, contents=contents)
+    return _replayed(spark, data_dir, "binge_alerts", job)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits to the service, extended and joined as late sessions come in."""
-    return _replayed(spark, data_dir, "user_visits", live.user_visits)
+    return _replayed(spark, data_dir, "user_visits", summaries.user_visits)
 
 
 def stream_buzz_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewing and social buzz side by side, per episode and day."""
     feeds = (VIEWING_LOGS, MENTIONS)
-    return _replayed(spark, data_dir, "buzz_and_views", live.buzz_and_views, feeds)
+    return _replayed(spark, data_dir, "buzz_and_views", summaries.buzz_and_views, feeds)

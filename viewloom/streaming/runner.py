@@ -24,11 +24,6 @@ def holds_batch(table: Table, batch_id: int) -> bool:
     return table.current().progress.get("batch", -1) >= batch_id
 
 
-def discard(batch: DataFrame) -> None:
-    """Compute a batch for nothing but its state, which Spark saves only when a batch is read."""
-    batch.write.format("noop").mode("append").save()
-
-
 def start(
     stream: DataFrame,
     table: Table,
@@ -45,7 +40,8 @@ def start(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if holds_batch(table, batch_id):
-            discard(batch)
+            # Spark saves a batch's state only when the batch is read.
+            batch.write.format("noop").mode("append").save()
         else:
             apply_batch(batch, batch_id)
 
