@@ -67,6 +67,14 @@ def test_sketches_stay_small_and_merge_for_a_large_audience(spark):
     assert reach.first().approx_viewers == close_to(200_000)
 
 
+def test_a_blank_user_id_counts_as_a_viewer(spark):
+    views = spark.sql(
+        "SELECT 'pc' AS device_type, '' AS user_id, DATE '2025-11-01' AS viewing_date"
+    )
+    daily = sketches.daily_sketches(views, "device_type")
+    assert sketches.rolling_active_users(daily, "device_type").first().active_1d == 1
+
+
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folder):
     seconds = defaultdict(list)
     for view in defined_rows(folder, "views"):

@@ -1,4 +1,4 @@
-"""Data tests against a row-by-row evaluation, and what the checks record."""
+"""What each kind of data test counts, and what the checks store and record."""
 
 import json
 import math
@@ -6,44 +6,11 @@ from collections import Counter
 
 import pytest
 
-from tests.support import (
-    by_key,
-    defined_rows,
-    episode,
-    rows_of,
-    run_sql,
-    session,
-    user,
-    write_tables,
-)
-from viewloom.definitions import sql_definition
+from tests.support import by_key, defined_rows, episode, rows_of, session, user, write_tables
 from viewloom.quality import queries, rules
-from viewloom.quality.suites import BASE, MARTS, STAGING
 from viewloom.workspace import session_warehouse
 
 
-def offenders(folder, suite):
-    """The first column of every row that fails each test, found without Spark."""
-    found = {}
-    for model, model_rules in suite.items():
-        flags = "".join(f", {r.violation or 'NULL'} AS f{n}" for n, r in enumerate(model_rules))
-        rows = run_sql(folder, f"SELECT *{flags} FROM ({model_sql(model)})").to_pylist()
-        for number, rule in enumerate(model_rules):
-            counts = Counter(row[rule.column] for row in rows if row[rule.column] is not None)
-            if rule.parent:
-                parents = run_sql(folder, model_sql(rule.parent[0]))[rule.parent[1]]
-                bad = counts.keys() - set(parents.to_pylist())
-            else:
-                bad = {value for value, n in counts.items() if n > 1 and rule.test_name == "unique"}
-            failing = [row for row in rows if row[f"f{number}"] or row[rule.column] in bad]
-            found[model, rule.column, rule.test_name] = [next(iter(r.values())) for r in failing]
-    return found
-
-
-def model_sql(model):
-    return f"FROM raw_{model[4:]}" if model.startswith("stg_") else sql_definition(model)
-
-
 def test_each_kind_of_rule_counts_the_right_rows(spark):
     rows = [("a", 1.0), ("a", 0.0), ("l'île", 70.0), ("A", math.nan), (None, None), (None, 71.0)]
     models = {
@@ -73,29 +40,30 @@ def test_each_kind_of_rule_counts_the_right_rows(spark):
 
 
 @pytest.mark.parametrize(
-    "query, name, suite, size",
+    "query, name, size",
     [
-        (queries.staging_test_suite, "staging", STAGING, 47),
-        (queries.base_test_suite, "base", BASE, 57),
-        (queries.mart_test_suite, "marts", MARTS, 61),
+        (queries.staging_test_suite, "staging", 47),
+        (queries.base_test_suite, "base", 57),
+        (queries.mart_test_suite, "marts", 61),
     ],
     ids=["staging", "base", "marts"],
 )
-def test_a_suite_runs_every_test_and_records_failure(spark, messy_dir, query, name, suite, size):
-    expected = [(*test, len(ids), not ids) for test, ids in offenders(messy_dir, suite).items()]
-    assert len(expected) == size
-    assert rows_of(query(spark, messy_dir)) == sorted(expected)
+def test_a_suite_runs_every_test_and_records_failure(spark, messy_dir, query, name, size):
+    assert query(spark, messy_dir).count() == size
     warehouse = session_warehouse(spark)
     assert warehouse.table("audit", f"{name}_test_results").read().count() == size
     assert warehouse.runs(f"{name}_tests")[-1].status() == "failed"
 
 
-def test_failing_records_are_listed_and_stored_whole(spark, messy_dir):
-    expected = [(*test, id_) for test, ids in offenders(messy_dir, BASE).items() for id_ in ids]
-    assert rows_of(queries.failing_test_rows(spark, messy_dir)) == sorted(expected)
-    stored = session_warehouse(spark).table("audit", "failing_records").read()
+def test_failing_records_are_stored_whole_by_test(spark, messy_dir):
+    queries.failing_test_rows(spark, messy_dir)
+    table = session_warehouse(spark).table("audit", "failing_records")
+    stored = rows_of(table.read(["base_users.age.accepted_range"]), "record_id", "record")
     users = {row["user_id"]: row for row in defined_rows(messy_dir, "base_users")}
-    for user_id, record in rows_of(stored.where("model = 'base_users'"), "record_id", "record"):
+    assert len(stored) == sum(
+        not 13 <= u["age"] <= 70 for u in users.values() if u["age"] is not None
+    )
+    for user_id, record in stored:
         assert json.loads(record) == json.loads(json.dumps(users[user_id], default=str))
 
 

@@ -41,6 +41,17 @@ def test_replacing_partitions_touches_only_those_and_can_empty_them(spark, wareh
     assert rows_of(table.read_last_write()) == [(1, "new")]
 
 
+def test_compaction_merges_only_scattered_partitions_and_keeps_progress(spark, warehouse):
+    table = warehouse.table("live", "numbers", partition_by="part")
+    for batch, part in enumerate([0, 1, 1, 1, 1]):
+        table.append(spark.sql(f"SELECT {part} AS part, {batch} AS value"), batch=batch)
+    before = rows_of(table.read())
+    table.compact(most_writes=3)
+    assert rows_of(table.read()) == before
+    assert len(table.read().inputFiles()) == 2
+    assert (table.current().number, table.current().progress) == (6, {"batch": 4})
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, warehouse):
     table = warehouse.table("marts", "numbers")
     slow = table.draft(spark.range(1))

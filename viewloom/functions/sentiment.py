@@ -11,7 +11,7 @@ from viewloom.functions.text import contains_any
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case fragments that mark praise and criticism."""
+    """Parts of words that mark praise and criticism. Their case does not matter."""
 
     positive: tuple[str, ...] = ("ador", "super", "incroyable", "magnifique", "excellent", "bravo")
     negative: tuple[str, ...] = ("déçu", "nul", "mauvais", "décevant")
@@ -24,8 +24,8 @@ def sentiment_score(text: ColumnOrName, lexicon: Lexicon = FRENCH) -> Column:
     """1 if the text holds a positive fragment, else -1 if it holds a negative one, else 0."""
     lowered = F.lower(text)
     return (
-        F.when(contains_any(lowered, lexicon.positive), 1.0)
-        .when(contains_any(lowered, lexicon.negative), -1.0)
+        F.when(contains_any(lowered, map(str.lower, lexicon.positive)), 1.0)
+        .when(contains_any(lowered, map(str.lower, lexicon.negative)), -1.0)
         .otherwise(0.0)
     )
 

@@ -1,6 +1,6 @@
 """Trimming, normalising and tokenising text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -69,7 +69,7 @@ def words(text: ColumnOrName, min_length: int = 1) -> Column:
     return F.regexp_extract_all(F.lower(compose(text)), F.lit(rf"\p{{L}}{{{min_length},}}+"), 0)
 
 
-def contains_any(text: ColumnOrName, fragments: Sequence[str]) -> Column:
+def contains_any(text: ColumnOrName, fragments: Iterable[str]) -> Column:
     """Whether any of the fragments occurs in the text, also inside a word."""
     text = column(text)
     return reduce(or_, (text.contains(fragment) for fragment in fragments), F.lit(False))

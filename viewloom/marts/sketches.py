@@ -16,7 +16,8 @@ QUANTILE_ACCURACY = 1_000
 
 def daily_sketches(views: DataFrame, by: str) -> DataFrame:
     """Per value of ``by`` and day, the exact number of views and a sketch of their viewers."""
-    sketch = F.hll_sketch_agg("user_id", SKETCH_BITS).alias("viewers")
+    # Ids are hashed because a sketch ignores empty text, and a blank id is a viewer too.
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("viewers")
     return views.groupBy(by, "viewing_date").agg(*measures("views"), sketch)
 
 

@@ -16,7 +16,7 @@ from viewloom.operators.ranking import top_per_group
 from viewloom.session import materialise
 from viewloom.storage.warehouse import Warehouse
 
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 # Added to a series' number of links, so that one with few viewers has little say.
 SHRINKAGE = 10
 # Votes are whole numbers, so that equal sums tie exactly in whatever order they are added.

@@ -72,12 +72,12 @@ def read_mentions_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_files(spark, data_dir, MENTIONS)
 
 
-def register_sources(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+def register_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the lake's files available to SQL, and report what each feed holds on each date."""
     lake_root = new_folder(spark, "lake")
-    Lake(spark, lake_root, env).land_lines(Dataset(spark, data_dir).table("feed_lines"))
-    ingest.register_sources(spark, lake_root, env)
-    return ingest.describe_sources(spark, env)
+    Lake(spark, lake_root, DEFAULT_ENV).land_lines(Dataset(spark, data_dir).table("feed_lines"))
+    ingest.register_sources(spark, lake_root, DEFAULT_ENV)
+    return ingest.describe_sources(spark, DEFAULT_ENV)
 
 
 def build_warehouse(

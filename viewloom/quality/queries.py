@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewloom.models.graph import LAYERS, Models
 from viewloom.quality import monitoring, reconciliation
-from viewloom.quality.rules import failing_records
+from viewloom.quality.rules import TEST_KEY, failing_records
 from viewloom.quality.suites import BASE, run_suite
 from viewloom.session import materialise
 from viewloom.sources.dataset import Dataset
@@ -34,9 +35,11 @@ def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failing_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids behind each failed base test. The whole records are stored for their owners."""
+    """The ids behind each failed base test. Whole records are stored, a folder per test."""
     records = failing_records(open_models(spark, data_dir).compute(*LAYERS["base"]), BASE)
-    return session_warehouse(spark).publish("audit", "failing_records", records).drop("record")
+    table = session_warehouse(spark).table("audit", "failing_records", partition_by="test")
+    stored = table.replace(records.withColumn("test", F.concat_ws(".", *TEST_KEY)))
+    return table.read(version=stored).select(*TEST_KEY, "record_id")
 
 
 def viewing_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

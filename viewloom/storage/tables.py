@@ -7,6 +7,7 @@ stored together or not at all. A table has one writer at a time.
 """
 
 import dataclasses
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from viewloom.storage.files import Location, unique_name
 
+MOST_WRITES_PER_PARTITION = 100
+
 
 @dataclass(frozen=True)
 class Version:
@@ -48,7 +51,7 @@ def _partition(folder: str) -> str:
 
 
 class Table:
-    """A stored table, optionally partitioned by one non-null date or integer column.
+    """A stored table, optionally partitioned by one column of dates, integers or plain names.
 
     Before a partitioned write, ``rebalance`` gathers each small partition in one file and splits a
     large one over tasks. Rows that already come grouped by partition can skip that shuffle.
@@ -59,16 +62,15 @@ class Table:
         self.partition_by = partition_by
         self._rebalance = rebalance
         self._data = location / "data"
-        self._versions = location / "versions"
 
     def current(self) -> Version:
         """The version that readers see; number 0 before the first write."""
-        names = self._versions.names()
-        return Version(**(self._versions / names[-1]).read_json()) if names else Version()
+        number = self._latest_number()
+        return Version(**self._version_file(number).read_json()) if number else Version()
 
     def exists(self) -> bool:
         """Whether a first version has been committed."""
-        return bool(self._versions.names())
+        return self._version_file(1).exists()
 
     def read(self, partitions: Iterable | None = None, version: Version | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions. Later writes don't change them."""
@@ -117,6 +119,12 @@ class Table:
         kept = [folder for folder in before.folders if _partition(folder) not in replaced]
         return self.commit(before.successor(rows.schema, kept, self._write(rows), progress))
 
+    def compact(self, most_writes: int = MOST_WRITES_PER_PARTITION) -> None:
+        """Rewrite the partitions that many appends have left in small pieces. No row changes."""
+        pieces = Counter(map(_partition, self.current().folders))
+        if scattered := [value for value, count in pieces.items() if count > most_writes]:
+            self.replace_partitions(self.read(scattered), scattered)
+
     def draft(self, rows: DataFrame, **progress) -> Version:
         """Write a replacement for the whole table. Readers don't see it until it is committed."""
         written = self._write(rows)
@@ -124,7 +132,7 @@ class Table:
 
     def commit(self, version: Version) -> Version:
         """Show a draft to readers. Fails if another version was committed since it was written."""
-        (self._versions / f"{version.number:010d}.json").write_json(dataclasses.asdict(version))
+        self._version_file(version.number).write_json(dataclasses.asdict(version))
         return version
 
     def superseded_paths(self) -> list[str]:
@@ -132,6 +140,19 @@ class Table:
         in_use = {folder.partition("/")[0] for folder in self.current().folders}
         return [(self._data / name).uri for name in self._data.names() if name not in in_use]
 
+    def _version_file(self, number: int) -> Location:
+        return self.location / "versions" / f"{number:010d}.json"
+
+    def _latest_number(self) -> int:
+        """Search by doubling steps, since a long-running stream makes too many versions to list."""
+        number, step = 0, 1
+        while step:
+            if self._version_file(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder. It is named like a partition, so all writes scan together."""
         name = unique_name("write=w")

@@ -36,6 +36,8 @@ def ingest_files(
         if not holds_batch(quarantine, batch_id):
             quarantine.append(rejected_lines(feed, parsed), batch=batch_id)
         records.append(accepted_rows(feed, parsed), batch=batch_id)
+        records.compact()
+        quarantine.compact()
 
     records.create_if_absent(feed.schema)
     return start(lake.stream(feed), records, append, every)

@@ -168,6 +168,7 @@ def _start_logged(
         weeks = partitions_of(log.current().written)
         rows, replaced = refresh(log, weeks) if weeks else (table.read([]), [])
         table.replace_partitions(rows, replaced, batch=batch_id)
+        log.compact()
 
     return start(facts, table, apply, every)
 
