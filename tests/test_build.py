@@ -97,6 +97,8 @@ def test_the_commands_take_a_day_from_tables_to_reports(spark, tmp_path):
     assert main(["land", *lake, "--data-dir", tables, "--gzip"]) == 0
     assert main(["load", *lake, *today]) == 0
     assert main(["stream", *lake, *target]) == 0
+    assert main(["live", "enriched_sessions", *lake, *today]) == 0
+    assert main(["archive", *today, "--archive", str(tmp_path / "archive")]) == 0
     assert main(["reports", *today, "--only", "top_programmes"]) == 0
     assert [main([name, *today]) for name in ("freshness", "increment", "backfill")] == [0, 0, 0]
     assert main(["freshness", *target, "--run-date", str(date(2025, 12, 1))]) == 1
@@ -106,10 +108,11 @@ def test_the_commands_take_a_day_from_tables_to_reports(spark, tmp_path):
     assert set(rows_of(top, "title")) == {('Deux\n"lignes", oui',)}
     stored = [
         ("live", "viewing_logs"),
+        ("live", "enriched_sessions"),
         ("incremental", "users"),
         ("backfill", "fct_viewings_20251130"),
     ]
-    assert [warehouse.table(*name).read().count() for name in stored] == [1, 1, 1]
+    assert [warehouse.table(*name).read().count() for name in stored] == [1, 1, 1, 1]
 
 
 def test_a_failed_data_test_gives_exit_status_one(spark, tmp_path):

@@ -15,6 +15,8 @@ from tests.support import (
     episode,
     mention,
     rows_of,
+    session,
+    user,
     write_tables,
 )
 from viewloom.ml import churn, forecast, queries, recommend, segments, sentiment, topics
@@ -32,7 +34,7 @@ def folder(request):
 
 @pytest.fixture
 def views_with_and_without_future(spark, messy_dir):
-    views = open_models(spark, messy_dir).compute("views").views
+    views = open_models(spark, messy_dir).compute("viewing_enriched").views
     return views, views.where(F.col("viewing_date") < VIEWS_CUT_OFF)
 
 
@@ -101,7 +103,7 @@ def test_recommendations_are_unseen_complete_and_beat_the_chart(spark, folder):
     hit_rate, baseline = np.mean(outcomes, axis=0)
     assert hit_rate >= baseline
     assert reported(spark, "recommend_series") == pytest.approx(
-        {"judged_users": len(outcomes), "hit_rate": hit_rate, "baseline_hit_rate": baseline}
+        {"evaluated_users": len(outcomes), "hit_rate": hit_rate, "baseline_hit_rate": baseline}
     )
 
 
@@ -150,7 +152,7 @@ def test_segments_are_tight_and_their_profiles_stored(spark, folder):
             seconds[view["user_id"]][GENRES.index(view["genre"])] += view["watch_duration_seconds"]
     users, shares, assigned = map(np.array, zip(*rows_of(queries.audience_segments(spark, folder))))
     assert list(users) == sorted(seconds)
-    assert np.allclose(shares, [seconds[user] / seconds[user].sum() for user in users])
+    assert np.allclose(shares, [seconds[name] / seconds[name].sum() for name in users])
 
     centres = np.array([shares[assigned == segment].mean(axis=0) for segment in range(6)])
     distances = ((shares[:, None] - centres) ** 2).sum(axis=2)
@@ -226,3 +228,11 @@ def test_topic_shares_add_up_for_each_series(spark, folder):
     result = queries.mention_topics(spark, folder)
     totals = by_key(result.groupBy("series_name").sum("share"), "series_name", "sum(share)")
     assert totals and all(total == pytest.approx(1) for total in totals.values())
+
+
+@pytest.mark.parametrize("starts", [["2025-11-10"], ["2025-10-01"], ["2025-10-01", "2025-11-10"]])
+def test_churn_copes_with_no_training_outcome_or_one(spark, tmp_path, starts):
+    logs = [session(day, f"{day} 10:00") for day in starts]
+    tables = {"raw_users": [user("u1")], "raw_contents": [episode("e1")], "raw_viewing_logs": logs}
+    (viewer,) = queries.predict_churn(spark, write_tables(tmp_path, **tables)).collect()
+    assert 0 <= viewer.churn_probability <= 1

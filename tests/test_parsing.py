@@ -51,6 +51,12 @@ def test_a_very_long_quoted_field_is_read_whole(check):
     check(USERS, "user_id", {'"' + 'a,""' * 100_000 + '",,,,': 'a,"' * 100_000})
 
 
+def test_monstrous_lines_are_rejected_without_failing_the_job(check):
+    check(USERS, "user_id", {"," * 50_000: REJECTED, "\x00u,,,,": "\x00u"})
+    deep, long_number = '{"x": ' + "[" * 50_000, '{"likes_count": ' + "9" * 50_000 + "}"
+    check(MENTIONS, "mention_id", {deep: REJECTED, long_number: REJECTED})
+
+
 def test_csv_numbers_are_plain_decimals(check):
     ages = {"12": 12.0, "-1.5": -1.5, '"7"': 7.0, '""': None}
     ages |= dict.fromkeys(['"12,5"', "12d", "NaN", " 12", "0x10", "douze", "-"], REJECTED)

@@ -14,11 +14,12 @@ from viewloom.quality import monitoring
 from viewloom.queries import ready_made_queries
 from viewloom.session import start_session
 from viewloom.sources.dataset import Dataset
-from viewloom.sources.feeds import FEEDS, USERS, VIEWING_LOGS, Feed, FeedReader
+from viewloom.sources.feeds import FEEDS, MENTIONS, USERS, VIEWING_LOGS, Feed, FeedReader
 from viewloom.sources.lake import Lake
 from viewloom.storage.runs import SUCCEEDED
 from viewloom.storage.warehouse import ENVIRONMENTS, Warehouse
 from viewloom.streaming.ingest import ingest_files
+from viewloom.streaming.jobs import LIVE_JOBS
 
 SHOWN_ROWS = 50
 
@@ -82,6 +83,13 @@ def _increment(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Store the logs and the mentions with gzip, and check them row for row."""
+    archive = Lake(spark, args.archive, args.env)
+    _show(landing.archive_feeds(archive, _reader(spark, args), [VIEWING_LOGS, MENTIONS]))
+    return True
+
+
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check that every feed was delivered on --run-date."""
     report = monitoring.freshness(monitoring.delivery_sizes(_reader(spark, args)), args.run_date)
@@ -97,6 +105,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _live(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Keep one live table up to date from the files that land in the lake."""
+    job, lake = LIVE_JOBS[args.table], Lake(spark, args.lake, args.env)
+    models = _models(spark, args).compute(*job.lookups)
+    job.start(_warehouse(spark, args), lake.read_stream, models, args.every).awaitTermination()
+    return True
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run one ready-made query, and show its first rows or store all of them."""
     result = ready_made_queries()[args.name](spark, args.data_dir)
@@ -137,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     tables = option("--data-dir", required=True, help="folder of Parquet tables")
     run_date = option("--run-date", type=date.fromisoformat, default=today, help="default: today")
     run_id = option("--run-id", help="name of the run; give it again to resume a stopped run")
+    every = option("--every", help="such as '1 minute'; default: take what has landed, then end")
     target = [
         env,
         option("--warehouse", required=True, help="root folder of the warehouses"),
@@ -163,13 +180,15 @@ def _parser() -> argparse.ArgumentParser:
         ],
         _backfill: from_raw,
         _increment: from_raw,
+        _archive: [*from_raw, option("--archive", required=True, help="root folder of archives")],
         _freshness: from_raw,
         _stream: [
             *target,
             lake,
             option("--feed", choices=[feed.name for feed in FEEDS], default=VIEWING_LOGS.name),
-            option("--every", help="such as '1 minute'; default: take what has landed, then end"),
+            every,
         ],
+        _live: [option("table", choices=LIVE_JOBS), *from_raw, lake, every],
         _query: [
             option("name", choices=ready_made_queries(), metavar="NAME", help="one of %(choices)s"),
             tables,

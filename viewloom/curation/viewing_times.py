@@ -19,7 +19,7 @@ _END_STATUS = """
 
 
 def repair_viewing_times(sessions: DataFrame, minimum: int = MINIMUM_WATCH_SECONDS) -> DataFrame:
-    """Raise watch time to ``minimum``, derive the end from it, and judge the logged end."""
+    """Raise watch time to ``minimum``, derive the end from it, and check the logged end."""
     end = add_seconds("start_timestamp", "watch_seconds")
     return (
         sessions.withColumn("watch_seconds", F.greatest("watch_duration_seconds", F.lit(minimum)))

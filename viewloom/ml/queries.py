@@ -8,7 +8,7 @@ from viewloom.ml import churn, forecast, recommend, segments, sentiment, topics
 from viewloom.sources.dataset import Dataset
 from viewloom.workspace import open_models, session_warehouse
 
-# Models learn from what happened before these dates and are judged on the rest.
+# Models learn from what happened before these dates and are evaluated on the rest.
 LABELS_CUT_OFF = date(2025, 11, 2)
 VIEWS_CUT_OFF = date(2025, 11, 16)
 

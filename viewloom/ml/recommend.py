@@ -135,13 +135,13 @@ def _hits(history: DataFrame, later: DataFrame, offered: DataFrame, popular: Dat
         .agg(*(F.expr(f"any(list = '{name}') AS {name}") for name in lists))
         .groupBy("user_id")
         .agg(
-            F.expr("any(taken_up) AND any(offered) AS is_judged"),
+            F.expr("any(taken_up) AND any(offered) AS is_evaluated"),
             F.expr("any(taken_up AND offered) AS hit"),
             F.expr("any(taken_up AND popular) AS baseline_hit"),
         )
-        .where("is_judged")
+        .where("is_evaluated")
         .selectExpr(
-            "count(*) AS judged_users",
+            "count(*) AS evaluated_users",
             "avg(double(hit)) AS hit_rate",
             "avg(double(baseline_hit)) AS baseline_hit_rate",
         )

@@ -1,5 +1,6 @@
 """How the models feed one another."""
 
+from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import cached_property
 
@@ -19,8 +20,8 @@ LAYERS = {
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 
-class Models:
-    """Every model as a lazy DataFrame over one source of raw feeds.
+class Models(Mapping[str, DataFrame]):
+    """Every model as a lazy DataFrame over one source of raw feeds, by attribute or by name.
 
     With ``as_of``, deliveries after that date are invisible. ``use`` puts a stored copy in a
     model's place, and models that are first asked for afterwards build on that copy.
@@ -36,8 +37,16 @@ class Models:
         self._stored: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in LAYER_OF:
+            raise KeyError(name)
         return getattr(self, name)
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(LAYER_OF)
+
+    def __len__(self) -> int:
+        return len(LAYER_OF)
+
     def use(self, name: str, rows: DataFrame) -> None:
         """Read a model from ``rows`` instead of computing it."""
         setattr(self, name, rows)
@@ -93,8 +102,9 @@ class Models:
             self.base_viewing_logs, self.base_users, self.base_contents
         )
 
-    @cached_property
+    @property
     def views(self) -> DataFrame:
+        """The enriched sessions that reports count."""
         return facts.countable_views(self.viewing_enriched)
 
     @cached_property

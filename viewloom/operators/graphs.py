@@ -1,6 +1,5 @@
 """Iterative graph algorithms on DataFrames. Progress is checkpointed in the shared folder."""
 
-import itertools
 import math
 
 from pyspark.sql import DataFrame, Observation
@@ -81,22 +80,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     removes a quarter of the nodes or more on average, even along a chain.
     """
     edges = materialise(edges.select("source", "target"))
-    labels = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    labels = labels.withColumn("component", F.col("node"))
-    for seed in itertools.count():
-        if edges.isEmpty():
-            return labels.select("node", "component")
-        ends = ", ".join(f"struct(xxhash64({end}, {seed}), {end} AS node)" for end in edges.columns)
-        merges = materialise(
-            edges.selectExpr("explode(array(source, target)) AS old", f"least({ends}) AS smallest")
-            .groupBy("old")
-            .agg(F.expr("min(smallest).node AS new"))
-        )
-        labels = materialise(_relabel(labels, "component", merges))
+    passes = []
+    while not edges.isEmpty():
+        merges = materialise(_smallest_neighbours(edges, seed=len(passes)))
         edges = _relabel(_relabel(edges, "source", merges), "target", merges)
         edges = materialise(edges.where("source != target").distinct())
+        passes.append(merges)
+
+    # Going back from the last and smallest pass, each join is only as large as that pass was.
+    labels = edges.selectExpr("source AS node", "target AS component")
+    for merges in reversed(passes):
+        labels = _relabel(merges, "component", labels)
+    return labels.select("node", "component")
+
+
+def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one with the smallest hash among itself and its neighbours."""
+    ends = ", ".join(f"struct(xxhash64({end}, {seed}), {end} AS id)" for end in edges.columns)
+    return (
+        edges.selectExpr("explode(array(source, target)) AS node", f"least({ends}) AS smallest")
+        .groupBy("node")
+        .agg(F.expr("min(smallest).id AS component"))
+    )
 
 
 def _relabel(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
-    merged = lookup(rows, merges.withColumnRenamed("old", name), name, "left")
-    return merged.withColumn(name, F.coalesce("new", name)).drop("new")
+    """Replace each node in the column ``name`` by the one that it was merged into, if any."""
+    merged = lookup(rows, merges.selectExpr(f"node AS {name}", "component AS into"), name, "left")
+    return merged.withColumn(name, F.coalesce("into", name)).drop("into")

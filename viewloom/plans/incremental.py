@@ -22,6 +22,7 @@ from viewloom.storage.warehouse import Warehouse
 # Applies the raw rows of one delivery date to the warehouse, and returns the table it keeps.
 Load = Callable[[Warehouse, DataFrame, date], Table]
 
+# Loading a date on which nothing was delivered creates the table, empty.
 _NO_DELIVERY = date(1970, 1, 1)
 
 

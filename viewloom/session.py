@@ -16,7 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Joins are planned from measured sizes: a small side is broadcast, a hot key is split over tasks.
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -25,12 +25,19 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Smaller tasks keep a few cores evenly busy, and a local disk is listed faster without a job.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 # Above 2,000 partitions Spark averages shuffle block sizes, which hides a hot key, unless it is
 # told to keep the sizes of outsized blocks.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -50,8 +57,8 @@ def tune(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings, leaving alone any that the session's owner has chosen."""
     settings = dict(RUNTIME_SETTINGS)
     if _is_single_machine(spark):
+        settings |= SINGLE_MACHINE_SETTINGS
         settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
-        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

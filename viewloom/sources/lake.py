@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from viewloom.operators.joins import union_all
 from viewloom.session import literal_rows
 from viewloom.sources.feeds import FEEDS, Feed
-from viewloom.sources.parsing import BYTE_ORDER_MARK, LOSSLESS_JSON, accepted_rows, parse_lines
+from viewloom.sources.parsing import (
+    BYTE_ORDER_MARK,
+    LOSSLESS_JSON,
+    UNLIMITED_TEXT,
+    accepted_rows,
+    parse_lines,
+)
 from viewloom.storage.files import Location, unique_name
 from viewloom.storage.warehouse import environment_folder
 
@@ -40,7 +46,7 @@ _WRITE_OPTIONS = {
 # With a null marker that no text equals, a bare empty field is null and a quoted one stays empty.
 _READ_OPTIONS = {
     "csv": _CSV | {"mode": "FAILFAST", "multiLine": "true", "nullValue": "\uffff\ufffe"},
-    "json": _JSON | {"mode": "FAILFAST"},
+    "json": _JSON | UNLIMITED_TEXT | {"mode": "FAILFAST"},
 }
 
 
@@ -149,7 +155,7 @@ class Lake:
         """A feed's valid records, with the ``ingestion_date`` of their folder."""
         return accepted_rows(feed, self.scan(feed, dates))
 
-    def stream(self, feed: Feed, max_files_per_batch: int = 10_000) -> DataFrame:
+    def scan_stream(self, feed: Feed, max_files_per_batch: int = 10_000) -> DataFrame:
         """Like ``scan``, as a stream that picks up line-per-record files as they land."""
         self.raw_data.make_folder()
         lines = (
@@ -162,6 +168,10 @@ class Lake:
         day = F.regexp_extract("source_file", f".*/{_DATE_PREFIX}([^/]+)/", 1).cast("date")
         return parse_lines(feed, lines.withColumn("ingestion_date", day))
 
+    def read_stream(self, feed: Feed) -> DataFrame:
+        """Like ``read``, as a stream."""
+        return accepted_rows(feed, self.scan_stream(feed))
+
     def inventory(self, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
         """Files, bytes and last change per delivery, from the listing alone: no file is opened."""
         paths = [self.delivery(day, f.file_name).uri for f in feeds for day in self.dates(f)]

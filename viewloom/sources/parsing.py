@@ -18,6 +18,8 @@ LOSSLESS_JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# By default the JSON parser refuses texts of over 20 million characters.
+UNLIMITED_TEXT = {"maxStringLen": str(2**31 - 1)}
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CSV_TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
@@ -25,7 +27,7 @@ _CSV_VALUES = {"bigint": r"[+-]?\d++", "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)",
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _TIMESTAMP = rf"\A{_DATE}[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?{_ZONE}?\z"
 _MINUTES_END = len("2025-01-01T00:00")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = UNLIMITED_TEXT | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_lines(feed: Feed, lines: DataFrame) -> DataFrame:
@@ -90,8 +92,10 @@ def _parse_csv(feed: Feed, lines: DataFrame) -> DataFrame:
     well_formed = F.col("line_text").rlike(rf"\A{','.join(fields)}\z")
     options = {"escape": '"', "columnNameOfCorruptRecord": "unreadable"}
     record = F.from_csv("line_text", f"{feed.record_schema}, unreadable string", options)
-    is_valid = well_formed & F.col("unreadable").isNull()
-    return _with_fields(lines, record).withColumn("is_valid", is_valid)
+    # Only well-formed lines reach the parser, which would fail the task on thousands of commas.
+    records = _with_fields(lines, F.struct(F.when(well_formed, record).alias("record")))
+    is_valid = "record IS NOT NULL AND record.unreadable IS NULL"
+    return records.selectExpr("*", "record.*", f"{is_valid} AS is_valid")
 
 
 def _parse_json(feed: Feed, lines: DataFrame) -> DataFrame:

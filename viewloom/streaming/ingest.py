@@ -40,7 +40,7 @@ def ingest_files(
         quarantine.compact()
 
     records.create_if_absent(feed.schema)
-    return start(lake.stream(feed), records, append, every)
+    return start(lake.scan_stream(feed), records, append, every)
 
 
 def upsert_enriched_sessions(

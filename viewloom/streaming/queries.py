@@ -4,46 +4,32 @@ Deliveries arrive oldest first, in waves. After each wave the job stops, and for
 restarted from its checkpoint. The result is the stored table at the end.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from viewloom.session import in_parallel
 from viewloom.sources.dataset import Dataset
-from viewloom.sources.feeds import MENTIONS, VIEWING_LOGS, Feed
+from viewloom.sources.feeds import VIEWING_LOGS, Feed
 from viewloom.storage.files import Location
-from viewloom.streaming import counters, ingest, summaries
+from viewloom.streaming import ingest, jobs
 from viewloom.streaming.replay import Replay
 from viewloom.workspace import new_folder, new_lake, new_warehouse, open_models
 
 WAVES = 3
 
 
-def _replayed(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    job: Callable[..., StreamingQuery],
-    feeds: Sequence[Feed] = (VIEWING_LOGS,),
-    partition_by: str = "week",
-    rebalance: bool = True,
-) -> DataFrame:
-    dataset = Dataset(spark, data_dir)
-    table = new_warehouse(spark).table("live", name, partition_by, rebalance)
+def _replayed(spark: SparkSession, data_dir: str, job: jobs.LiveJob) -> DataFrame:
+    warehouse, models = new_warehouse(spark), open_models(spark, data_dir).compute(*job.lookups)
 
     def hold_back(feed: Feed) -> Replay:
-        return Replay(feed, dataset.read(feed), Location(spark, new_folder(spark, "replay")), WAVES)
+        return Replay(feed, models.raw(feed), Location(spark, new_folder(spark, "replay")), WAVES)
 
-    replays = in_parallel(spark, hold_back, feeds)
-    streams = [replay.stream() for replay in replays]
+    replays = dict(zip(job.feeds, in_parallel(spark, hold_back, job.feeds), strict=True))
     for _ in range(WAVES):
-        for replay in replays:
+        for replay in replays.values():
             replay.release_next_wave()
-        job(*streams, table=table).awaitTermination()
-    return table.read().drop(partition_by)
+        job.start(warehouse, lambda feed: replays[feed].stream(), models).awaitTermination()
+    return job.table(warehouse).read().drop(job.partition_by)
 
 
 def stream_ingest_viewing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,32 +47,25 @@ def stream_ingest_viewing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enriched_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session ever delivered, with its latest corrections, its user and its episode."""
-    models = open_models(spark, data_dir).compute("base_users", "base_contents")
-    job = partial(
-        ingest.upsert_enriched_sessions, users=models.base_users, contents=models.base_contents
-    )
-    sessions = _replayed(spark, data_dir, "sessions", job, partition_by="bucket", rebalance=False)
+    sessions = _replayed(spark, data_dir, jobs.ENRICHED_SESSIONS)
     return sessions.drop("end_timestamp", "device_type", "os")
 
 
 def stream_hourly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and viewers per hour and device, as a live dashboard would show them."""
-    return _replayed(spark, data_dir, "hourly_audience", counters.hourly_audience)
+    return _replayed(spark, data_dir, jobs.HOURLY_AUDIENCE)
 
 
 def stream_binge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who reached a third episode of a series in a day, for screen-time reminders."""
-    contents = open_models(spark, data_dir).compute("base_contents").base_contents
-    job = partial(summaries.binge_alerts, contents=contents)
-    return _replayed(spark, data_dir, "binge_alerts", job)
+    return _replayed(spark, data_dir, jobs.BINGE_ALERTS)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits to the service, extended and joined as late sessions come in."""
-    return _replayed(spark, data_dir, "user_visits", summaries.user_visits)
+    return _replayed(spark, data_dir, jobs.USER_VISITS)
 
 
 def stream_buzz_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewing and social buzz side by side, per episode and day."""
-    feeds = (VIEWING_LOGS, MENTIONS)
-    return _replayed(spark, data_dir, "buzz_and_views", summaries.buzz_and_views, feeds)
+    return _replayed(spark, data_dir, jobs.BUZZ_AND_VIEWS)
