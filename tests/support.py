@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -130,10 +131,21 @@ def assert_same_rows(actual, expected):
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
 
+def exact_pagerank(nodes, edges):
+    """Solve the linear system directly."""
+    place, count = {node: index for index, node in enumerate(nodes)}, len(nodes)
+    flow = np.zeros((count, count))
+    for source, target, weight in edges:
+        flow[place[target], place[source]] += weight
+    flow[:, flow.sum(axis=0) == 0] = 1
+    system = np.eye(count) - 0.85 * flow / flow.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(count, 0.15 / count))))
+
+
 def final_plan(rows):
     """The physical plan as it was in the end executed."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
 
 
 def _columns(table):

@@ -5,8 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import by_key, defined_rows, rows_of
-from tests.test_operators import exact_pagerank
+from tests.support import by_key, defined_rows, exact_pagerank, rows_of
 from viewloom.behaviour.queries import series_flow_rank
 from viewloom.curation.catalogue import sample_shows
 from viewloom.curation.queries import sample_show_titles

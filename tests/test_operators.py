@@ -4,11 +4,10 @@ import itertools
 import random
 from collections import defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, rows_of
+from tests.support import by_key, exact_pagerank, rows_of
 from viewloom.operators import ordered
 from viewloom.operators.graphs import connected_components, pagerank
 from viewloom.operators.near_text import one_edit_apart
@@ -119,17 +118,6 @@ def test_every_single_edit_is_found_wherever_it_lies(spark):
     assert rows_of(pairs) == sorted((t, k) for t in typed for k in known if is_one_edit(t, k))
 
 
-def exact_pagerank(nodes, edges):
-    """Solve the linear system directly."""
-    place, count = {node: index for index, node in enumerate(nodes)}, len(nodes)
-    flow = np.zeros((count, count))
-    for source, target, weight in edges:
-        flow[place[target], place[source]] += weight
-    flow[:, flow.sum(axis=0) == 0] = 1
-    system = np.eye(count) - 0.85 * flow / flow.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(count, 0.15 / count))))
-
-
 @pytest.mark.parametrize(
     "edges",
     [

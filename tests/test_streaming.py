@@ -11,8 +11,9 @@ from viewloom.definitions import sql_definition
 from viewloom.sources.dataset import Dataset
 from viewloom.sources.feeds import MENTIONS, VIEWING_LOGS
 from viewloom.storage.files import Location
-from viewloom.streaming import counters, ingest, summaries
+from viewloom.streaming import counters, ingest, jobs, summaries
 from viewloom.streaming.replay import Replay
+from viewloom.workspace import open_models
 
 
 @pytest.fixture
@@ -43,6 +44,37 @@ def test_a_crash_loses_and_repeats_nothing(messy_dir, replay, table, fail_commit
     assert_same_rows(table.read().drop("week"), expected)
 
 
+def test_old_state_is_evicted_but_the_latest_plausible_row_still_counts(tmp_path, replay, table):
+    rows = [
+        session("winter", "2025-01-01 10:00", ingestion_date=date(2025, 1, 1)),
+        session("wrong clock", "2030-01-01 10:00", ingestion_date=date(2025, 11, 29)),
+        session("recent", "2025-11-29 23:59", ingestion_date=date(2025, 11, 29)),
+        session("ninety days late", "2025-09-01 00:00"),
+    ]
+    logs = replay(write_tables(tmp_path / "in", raw_viewing_logs=rows), waves=3)
+    for _ in range(3):
+        logs.release_next_wave()
+        run = counters.hourly_audience(logs.stream(), table)
+        run.awaitTermination()
+    assert run.lastProgress.stateOperators[0].numRowsRemoved == 2
+    hours = ["2025-01-01 10:00", "2025-09-01 00:00", "2025-11-29 23:00"]
+    assert rows_of(table.read(), "hour_start") == [(at(hour),) for hour in hours]
+
+
+def test_an_older_delivery_never_replaces_a_streamed_session(spark, warehouse, messy_dir, tmp_path):
+    models, inbox = open_models(spark, messy_dir), str(tmp_path / "inbox")
+    job = jobs.ENRICHED_SESSIONS
+
+    def stream(feed):
+        return spark.readStream.schema(feed.schema).parquet(inbox)
+
+    for part in (f"ingestion_date = '{TODAY}'", "hash(os) % 2 = 0", "hash(os) % 2 != 0"):
+        models.stg_viewing_logs.where(part).write.mode("append").parquet(inbox)
+        job.start(warehouse, stream, models).awaitTermination()
+    expected = run_sql(messy_dir, sql_definition("stream_enriched_upsert"))
+    assert_same_rows(job.table(warehouse).read().select(expected.column_names), expected)
+
+
 def test_late_rows_join_visits_and_extend_one_that_began_weeks_ago(tmp_path, replay, table):
     first, second = date(2025, 11, 29), TODAY
     nonstop = [

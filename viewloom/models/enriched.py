@@ -16,10 +16,10 @@ MENTION_COUNTS = ["total_mentions", "positive_mentions", "negative_mentions", "n
 
 def viewing_enriched(sessions: DataFrame, users: DataFrame, contents: DataFrame) -> DataFrame:
     """Clean sessions of a known user and episode, with watch time and completion."""
+    contents = contents.withColumn("series_sk", surrogate_key("series_name"))
     joined = _with_user_and_episode(sessions, users, contents, "inner")
     rate = completion_rate("watch_duration_seconds", "duration_minutes")
     derived = {
-        "series_sk": surrogate_key("series_name"),
         "completion_rate": rate,
         "is_completed_view": is_completed(rate),
         "viewing_date": utc_date("start_timestamp"),

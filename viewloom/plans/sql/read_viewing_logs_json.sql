@@ -5,3 +5,5 @@ SELECT j ->> 'session_id' AS session_id, j ->> 'user_id' AS user_id, j ->> 'cont
 FROM {{ json_records }}
 WHERE file_name = 'viewing_logs.json'
     AND coalesce(json_type(j, 'watch_duration_seconds'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+    -- DuckDB reads NaN and Infinity, which are not JSON.
+    AND coalesce(isfinite(watch_duration_seconds), true)

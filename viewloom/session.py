@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LARGEST_MEASURED_BROADCAST = "64m"
 
 # Joins are planned from measured sizes: a small side is broadcast, a hot key is split over tasks.
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,6 +28,7 @@ RUNTIME_SETTINGS = {
 # Smaller tasks keep a few cores evenly busy, and a local disk is listed faster without a job.
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
@@ -56,6 +57,8 @@ def start_session(master: str | None = None, settings: dict | None = None) -> Sp
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings, leaving alone any that the session's owner has chosen."""
     settings = dict(RUNTIME_SETTINGS)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        settings["spark.sql.adaptive.autoBroadcastJoinThreshold"] = LARGEST_MEASURED_BROADCAST
     if _is_single_machine(spark):
         settings |= SINGLE_MACHINE_SETTINGS
         settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)

@@ -38,15 +38,14 @@ _LISTING_SCHEMA = (
 _LINE_ORIGIN = ("_metadata.file_path AS source_file", "_metadata.file_block_start AS block_start")
 
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
-_JSON = {"encoding": "UTF-8", "lineSep": "\n", "timeZone": "UTC"}
 _WRITE_OPTIONS = {
     "csv": _CSV | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    "json": _JSON | LOSSLESS_JSON,
+    "json": LOSSLESS_JSON,
 }
 # With a null marker that no text equals, a bare empty field is null and a quoted one stays empty.
 _READ_OPTIONS = {
     "csv": _CSV | {"mode": "FAILFAST", "multiLine": "true", "nullValue": "\uffff\ufffe"},
-    "json": _JSON | UNLIMITED_TEXT | {"mode": "FAILFAST"},
+    "json": UNLIMITED_TEXT | {"mode": "FAILFAST"},
 }
 
 

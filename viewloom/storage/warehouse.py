@@ -58,7 +58,7 @@ class Warehouse:
         table.commit(draft)
         if self.use_catalog:
             database = f"{self.env}_{layer}"
-            (path,) = table.paths(draft)
+            path = Location(self.spark, table.paths(draft)[0]).absolute_uri()
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS FROM parquet.`{path}`")
         return self.register(layer, name, table.read(version=draft))
