@@ -106,3 +106,10 @@ def test_tuning_respects_chosen_settings(spark):
     other.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1m")
     assert tune(other).conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") == "1m"
     assert other.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert other.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_tuning_does_not_switch_broadcasts_back_on(spark):
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert tune(other).conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None

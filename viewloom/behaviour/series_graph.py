@@ -22,7 +22,7 @@ def similar_series(
         "shared AS shared_viewers",
         "similarity",
     )
-    order = [F.desc("similarity"), F.desc("shared_viewers"), "other_series"]
+    order = ["similarity DESC", "shared_viewers DESC", "other_series"]
     best = top_per_group(both_ways, ["series_name"], order, count, "overlap_rank")
     return best.select(
         "series_name", "overlap_rank", "other_series", "shared_viewers", "similarity"

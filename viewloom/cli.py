@@ -50,7 +50,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Ingest the lake's new files, rebuild the star schema and test it."""
     warehouse = _warehouse(spark, args)
     log = warehouse.run_log("load", args.run_id)
-    build.load_from_lake(Lake(spark, args.lake, args.env), warehouse, args.run_date, log)
+    lake = Lake(spark, args.lake, args.env)
+    build.load_from_lake(lake, warehouse, args.run_date, log, as_of=args.run_date)
     return log.status() == SUCCEEDED
 
 
@@ -134,7 +135,7 @@ def _reader(spark: SparkSession, args: argparse.Namespace) -> FeedReader:
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> Models:
-    return Models(spark, _reader(spark, args), args.run_date)
+    return Models(spark, _reader(spark, args), args.run_date, as_of=args.run_date)
 
 
 def _show(rows: DataFrame) -> None:

@@ -47,6 +47,5 @@ def standard_catalogue(contents: DataFrame, mappings: DataFrame) -> DataFrame:
         "coalesce(series_name, '') = '' AS series_filled",
     )
     genres = episodes.groupBy("series_name").agg(F.expr("count(DISTINCT genre) AS series_genres"))
-    return lookup(episodes, genres, "series_name", "left").select(
-        *episodes.columns, "series_genres"
-    )
+    counted = lookup(episodes, genres, "series_name", "left")
+    return counted.select(*episodes.columns, "series_genres")

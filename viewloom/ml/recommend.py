@@ -87,7 +87,7 @@ def neighbours(history: DataFrame) -> DataFrame:
     )
     totals = links.groupBy("series_name").agg(F.sum("links").alias("all_links"))
     return (
-        top_per_group(links, ["series_name"], [F.desc("links"), "neighbour"], NEIGHBOURS, "n")
+        top_per_group(links, ["series_name"], ["links DESC", "neighbour"], NEIGHBOURS, "n")
         .groupBy("series_name")
         .agg(F.collect_list(F.struct("neighbour", "links")).alias("closest"))
         .join(totals, "series_name")
@@ -121,7 +121,7 @@ def _best_unseen(offers: DataFrame, history: DataFrame, count: int) -> DataFrame
         )
         .where("is_unseen")
     )
-    order = [F.desc("votes"), F.asc_nulls_last("place"), "series_name"]
+    order = ["votes DESC", "place NULLS LAST", "series_name"]
     return top_per_group(unseen, ["user_id"], order, count, "recommendation_rank")
 
 

@@ -85,13 +85,12 @@ def cleaned_columns(feed: Feed) -> tuple[Column, ...]:
     return tuple(value.alias(name) for name, value in values.items())
 
 
-@cache
-def preference(feed: Feed) -> tuple[Column, ...]:
+def preference(feed: Feed) -> list[str]:
     """The order of an id's cleaned rows, best first. All values take part, so chance never does."""
     rule = CLEANING[feed]
-    direction = F.desc_nulls_last if rule.latest_wins else F.asc_nulls_last
+    first = f"{rule.decided_by} DESC" if rule.latest_wins else rule.decided_by
     others = (name for name in feed.columns if name not in (feed.id_column, rule.decided_by))
-    return (direction(rule.decided_by), *map(F.asc_nulls_last, others))
+    return [f"{term} NULLS LAST" for term in (first, *others)]
 
 
 def with_loaded_at(rows: DataFrame) -> DataFrame:

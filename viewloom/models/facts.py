@@ -20,7 +20,8 @@ def in_calendar(day: ColumnOrName) -> Column:
 
 def countable_views(enriched: DataFrame) -> DataFrame:
     """The enriched sessions that reach the fact table, each once: what the reports call views."""
-    return enriched.where(F.expr(HAS_DEVICE) & in_calendar("viewing_date"))
+    calendar = f"DATE '{CALENDAR_FIRST_DAY}' AND DATE '{CALENDAR_LAST_DAY}'"
+    return enriched.where(f"{HAS_DEVICE} AND viewing_date BETWEEN {calendar}")
 
 
 def fct_viewings(enriched: DataFrame, series: DataFrame) -> DataFrame:

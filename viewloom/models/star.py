@@ -30,7 +30,7 @@ def star_join(tables: Mapping[str, DataFrame], *attributes: str) -> DataFrame:
         key, *described_by = tables[name].columns
         wanted = [column for column in described_by if column in attributes]
         if wanted:
-            rows = keep_first(tables[name], [key], list(map(F.asc_nulls_last, wanted)))
+            rows = keep_first(tables[name], [key], [f"{column} NULLS LAST" for column in wanted])
             keyed = rows.select(F.col(key).alias(foreign_key), *wanted)
             joined = lookup(joined, keyed, foreign_key, "inner")
     return joined.select(*facts.columns, *attributes)

@@ -17,9 +17,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str)
     key's hash as well keeps the shuffle, at the price of moving the smaller side once more.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*keys).alias("_route")
-    joined = rows.select("*", route).join(table.select("*", route), ["_route", *keys], how)
-    return joined.drop("_route")
+    route = F.expr(f"xxhash64({', '.join(keys)})")
+    rows, table = rows.withColumn("_route", route), table.withColumn("_route", route)
+    return rows.join(table, ["_route", *keys], how).drop("_route")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

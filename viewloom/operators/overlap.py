@@ -30,7 +30,7 @@ def overlapping_groups(
     busy = materialise(
         lookup(memberships, loads.where(F.col("load") > tile_size), "member", "inner")
     )
-    tails = top_per_group(busy, ["group"], [F.desc("load"), F.desc("member")], min_shared - 1, "n")
+    tails = top_per_group(busy, ["group"], ["load DESC", "member DESC"], min_shared - 1, "n")
     roles = busy.join(tails.drop("load"), ["group", "member"], "left")
     members = materialise(lookup(memberships, roles, ["group", "member"], "left"))
 

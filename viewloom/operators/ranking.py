@@ -9,24 +9,30 @@ from viewloom.functions import ColumnOrName
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every map task before the shuffle, so a group sends at most
-    ``count`` rows per task however large it is.
+    ``order`` holds SQL sort terms, such as ``"hours DESC"``. Spark applies the limit in every map
+    task before the shuffle, so a group sends at most ``count`` rows per task however large it is.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    best = rows.withColumn(rank, position).where(f"{rank} <= {count}")
-    return best.withColumn(rank, F.expr(f"bigint({rank})"))
+    return _numbered(rows, keys, order, count, rank).withColumn(rank, F.expr(f"bigint({rank})"))
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key. The choice is repeatable if ``order`` tells all different rows apart."""
-    return top_per_group(rows, keys, order, 1, "_position").drop("_position")
+    return _numbered(rows, keys, order, 1, "_position").drop("_position")
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows overall, numbered from 1. Only those rows meet in one task."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).withColumn(rank, position.cast("long"))
+
+
+def _numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str
+) -> DataFrame:
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
+    return numbered.where(f"{rank} <= {count}")

@@ -42,14 +42,20 @@ def build_warehouse(
     return _summary(results)
 
 
-def load_from_lake(lake: Lake, warehouse: Warehouse, run_date: date, log: RunLog) -> Models:
-    """The whole daily load: ingest the lake's files, store the star schema and test it."""
+def load_from_lake(
+    lake: Lake, warehouse: Warehouse, run_date: date, log: RunLog, as_of: date | None = None
+) -> Models:
+    """The whole daily load: ingest the lake's files, store the star schema and test it.
+
+    With ``as_of``, the models ignore later deliveries, so a run that is resumed on another day
+    builds its remaining tables from the same ones.
+    """
     newest = max(lake.dates(), default=run_date)
     missing = lake.missing_feeds(newest)
     log.record("feeds_landed", FAILED if missing else SUCCEEDED, date=newest, missing=missing)
 
-    raw = in_parallel(lake.spark, lambda feed: (feed, ingest_feed(lake, warehouse, feed)), FEEDS)
-    models = Models(lake.spark, dict(raw).__getitem__, run_date)
+    raw = in_parallel(lake.spark, lambda feed: ingest_feed(lake, warehouse, feed), FEEDS)
+    models = Models(lake.spark, dict(zip(FEEDS, raw, strict=True)).get, run_date, as_of)
     build_tables(warehouse, models, log)
     run_suite(warehouse, models, "marts", log)
     return models

@@ -112,7 +112,7 @@ def _session_changes(changes: Table, logs: DataFrame, day: date) -> DataFrame:
     delivered = clean_delivery(VIEWING_LOGS, delivered_on(logs, day))
     delivered = delivered.select("session_id", "ingestion_date", counted.alias("after"))
     history = changes.read() if changes.exists() else delivered.limit(0)
-    known = keep_first(history, ["session_id"], [F.desc("ingestion_date")])
+    known = keep_first(history, ["session_id"], ["ingestion_date DESC"])
     compared = delivered.join(
         known.selectExpr("session_id", "after AS before"), "session_id", "left"
     )

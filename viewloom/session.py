@@ -14,11 +14,13 @@ from pyspark.sql.types import ArrayType, StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LARGEST_MEASURED_BROADCAST = "64m"
 
-# Joins are planned from measured sizes: a small side is broadcast, a hot key is split over tasks.
+# Joins are planned from measured sizes: a small side is broadcast, one with small partitions is
+# hashed so that the other need not be sorted, and a hot key is split over tasks.
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
@@ -28,6 +30,7 @@ RUNTIME_SETTINGS = {
 # Smaller tasks keep a few cores evenly busy, and a local disk is listed faster without a job.
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }

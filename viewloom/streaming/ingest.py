@@ -58,7 +58,7 @@ def upsert_enriched_sessions(
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = clean_rows(VIEWING_LOGS, logs)
     arrivals = arrivals.withColumn("bucket", F.expr(f"int(pmod(xxhash64(session_id), {buckets}))"))
-    newest_first = [F.desc("ingestion_date"), *preference(VIEWING_LOGS)]
+    newest_first = ["ingestion_date DESC", *preference(VIEWING_LOGS)]
     rate = completion_rate("watch_duration_seconds", "duration_minutes")
     details = [
         F.expr("user_known AND content_known AS is_matched"),

@@ -101,9 +101,8 @@ def user_visits(logs: DataFrame, table: Table, every: str | None = None) -> Stre
         boundary = date.fromisoformat(weeks[0]) - timedelta(weeks=1)
         logged = partitions_of(log.current().folders)
         reopened = [week for week in logged if week >= str(boundary)]
-        facts, stored = lookup(log.read(reopened), users, "user_id", "left_semi"), table.read(
-            reopened
-        )
+        facts = lookup(log.read(reopened), users, "user_id", "left_semi")
+        stored = table.read(reopened)
 
         ongoing = stored.where(utc_date("first_start") < boundary).join(users, "user_id")
         (since,) = ongoing.select(F.min(events.week_of(utc_date("first_start")))).first()
