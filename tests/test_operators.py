@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import by_key, exact_pagerank, rows_of
 from viewloom.operators import ordered
 from viewloom.operators.graphs import connected_components, pagerank
-from viewloom.operators.near_text import one_edit_apart
+from viewloom.operators.near_text import SEGMENTS, one_edit_apart
 from viewloom.operators.overlap import overlapping_groups
 
 
@@ -101,7 +101,8 @@ def is_one_edit(first, second):
     return any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
 
 
-def test_every_single_edit_is_found_wherever_it_lies(spark):
+@pytest.mark.parametrize("segments", [16, SEGMENTS])
+def test_every_single_edit_is_found_wherever_it_lies(spark, segments):
     rng, alphabet = random.Random(3), "abé🎉"
     known = {"".join(rng.choices(alphabet, k=length)) for length in [1, 2, 3, 15, 16, 17, 70] * 3}
     typed = {
@@ -114,6 +115,7 @@ def test_every_single_edit_is_found_wherever_it_lies(spark):
     pairs = one_edit_apart(
         spark.createDataFrame([(text,) for text in typed], "typed string"),
         spark.createDataFrame([(text,) for text in known], "known string"),
+        segments,
     )
     assert rows_of(pairs) == sorted((t, k) for t in typed for k in known if is_one_edit(t, k))
 
@@ -144,3 +146,9 @@ def test_components_span_long_chains_and_stars(spark):
     for node, component in rows_of(connected_components(edges)):
         members[component].append(node)
     assert sorted(members.values()) == [list(range(200)), list(range(200, 300)), [300, 301]]
+
+
+def test_planning_stays_fast_over_the_many_passes_of_a_very_long_chain(spark):
+    chain = spark.range(200_000).selectExpr("id AS source", "id + 1 AS target")
+    sizes = connected_components(chain).groupBy("component").count()
+    assert rows_of(sizes, "count") == [(200_001,)]

@@ -1,13 +1,16 @@
 """The properties of the physical plans that large inputs depend on."""
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import final_plan, rows_of
 from viewloom.curation.catalogue import episodes_by_series_key
 from viewloom.kpis import production
 from viewloom.models import base, enriched, facts
+from viewloom.models.queries import fct_viewings
 from viewloom.operators.snapshots import newest_delivery
 from viewloom.sources.dataset import Dataset
 from viewloom.sources.feeds import VIEWING_LOGS
@@ -67,6 +70,12 @@ def test_the_fact_is_built_without_shuffling_the_sessions(models, warehouse):
     assert "Exchange" not in plan.split("BroadcastQueryStage")[0]
 
 
+def test_stored_facts_are_sorted_by_date_within_each_file(spark, sample_dir):
+    for path in fct_viewings(spark, sample_dir).inputFiles():
+        dates = pq.ParquetFile(urlparse(path).path).read()["date_fk"].to_pylist()
+        assert dates == sorted(dates)
+
+
 def test_a_top_list_is_not_a_full_sort(models):
     plan = final_plan(production.top_original_series(models.views))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewloom.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, add_seconds, midnight
+from viewloom.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, add_seconds, midnight
 
-_SLICE_MICROS = 5 * MICROS_PER_MINUTE
+# However many views start together, a slice has at most this many different instants.
+_SLICE_MICROS = 10 * MICROS_PER_SECOND
 
 
 def peak_concurrency(views: DataFrame) -> DataFrame:
     """Per day on which a view starts, the most views playing at once, and when that first was.
 
     This is a sweep over starts (+1) and ends (-1), in three levels so that no task sees the whole
-    timeline: each five minutes find their own peak, each day the best of its 288 slices, and the
+    timeline: each ten seconds find their own peak, each day the best of its slices, and the
     days, a row each, then add what was still playing at their midnight.
     """
     steps = [

@@ -1 +1 @@
-"""Models learned from the warehouse. Each job reports its held-out quality in its run log."""
+"""Models learned from the warehouse. Predictive jobs log their quality on held-out data."""

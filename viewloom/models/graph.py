@@ -19,6 +19,10 @@ LAYERS = {
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
+# Sorting each file by date lets a date filter skip most of it, without the shuffle or the many
+# small files that partitioning these tables would cost.
+SORTED_BY = {"viewing_enriched": "viewing_date", "fct_viewings": "date_fk"}
+
 
 class Models(Mapping[str, DataFrame]):
     """Every model as a lazy DataFrame over one source of raw feeds, by attribute or by name.
@@ -47,6 +51,10 @@ class Models(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(LAYER_OF)
 
+    def for_storage(self, name: str) -> DataFrame:
+        """A model's rows, in the order in which its files should hold them."""
+        return self[name].sortWithinPartitions(SORTED_BY[name]) if name in SORTED_BY else self[name]
+
     def use(self, name: str, rows: DataFrame) -> None:
         """Read a model from ``rows`` instead of computing it."""
         setattr(self, name, rows)

@@ -23,7 +23,7 @@ def _as_view(models: Models, name: str) -> DataFrame:
 
 
 def _as_table(models: Models, name: str) -> DataFrame:
-    return session_warehouse(models.spark).publish(LAYER_OF[name], name, models[name])
+    return session_warehouse(models.spark).publish(LAYER_OF[name], name, models.for_storage(name))
 
 
 def base_contents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from viewloom.operators.joins import lookup
-from viewloom.session import materialise
+from viewloom.session import materialise, through_files
 
 STEPS_PER_CHECKPOINT = 5
 MAX_CHECKPOINTS = 200
@@ -84,7 +84,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merges = materialise(_smallest_neighbours(edges, seed=len(passes)))
         edges = _relabel(_relabel(edges, "source", merges), "target", merges)
-        edges = materialise(edges.where("source != target").distinct())
+        edges = through_files(edges.where("source != target").distinct())
         passes.append(merges)
 
     # Going back from the last and smallest pass, each join is only as large as that pass was.

@@ -3,32 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEGMENTS = 16
+SEGMENTS = 512
 
 
-def one_edit_apart(typed: DataFrame, known: DataFrame) -> DataFrame:
+def one_edit_apart(typed: DataFrame, known: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """All pairs of a ``typed`` and a ``known`` text that differ by one code point.
 
     Each input has one column, of that name, with distinct non-empty texts. A known text is cut
-    into up to ``SEGMENTS`` segments. One edit touches one segment and leaves all that is before
+    into up to ``segments`` segments. One edit touches one segment and leaves all that is before
     and after it intact, so the two texts meet in an equi-join on "the text without segment i".
-    Texts that merely share a long prefix never meet, and the work is linear in a text's length.
+    In all but very long texts a segment is one code point, and then only true matches meet,
+    however many texts are alike.
     """
     typed_length = F.length("typed")
     lengths = F.sequence(F.greatest(typed_length - 1, F.lit(1)), typed_length + 1)
-    probes = _signatures(typed.withColumn("length", F.explode(lengths)), F.col("typed"))
-    entries = _signatures(known.withColumn("length", F.length("known")), F.col("known"))
+    probes = _signatures(typed.withColumn("length", F.explode(lengths)), F.col("typed"), segments)
+    entries = _signatures(known.withColumn("length", F.length("known")), F.col("known"), segments)
     # Spark's size estimate ignores the explosion into signatures, so it must not pick a broadcast.
     candidates = probes.join(entries.hint("merge"), "signature").select("typed", "known")
     return candidates.where(F.levenshtein("typed", "known", 1) == 1).distinct()
 
 
-def _signatures(texts: DataFrame, text: Column) -> DataFrame:
+def _signatures(texts: DataFrame, text: Column, segments: int) -> DataFrame:
     """Hash what surrounds each segment, cutting as for a known text of ``length`` code points."""
     length, segment = F.col("length").cast("long"), F.col("segment")
-    count = F.least(length, F.lit(SEGMENTS))
+    count = F.least(length, F.lit(segments))
     before = F.floor(segment * length / count).cast("int")
     after = (length - F.floor((segment + 1) * length / count)).cast("int")
     signature = F.xxhash64(length, segment, F.left(text, before), F.right(text, after))
-    segments = texts.withColumn("segment", F.explode(F.sequence(F.lit(0), count - 1)))
-    return segments.select(text, signature.alias("signature"))
+    cuts = texts.withColumn("segment", F.explode(F.sequence(F.lit(0), count - 1)))
+    return cuts.select(text, signature.alias("signature"))

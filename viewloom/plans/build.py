@@ -105,7 +105,7 @@ def _build_unfinished(
     warehouse: Warehouse, models: Models, log: RunLog, only: Collection[str]
 ) -> None:
     def store(name: str) -> None:
-        models.use(name, warehouse.publish(LAYER_OF[name], name, models[name]))
+        models.use(name, warehouse.publish(LAYER_OF[name], name, models.for_storage(name)))
         log.record(name)
 
     finished = log.finished_steps().intersection(TABLES)
@@ -125,7 +125,7 @@ def _test_then_publish(warehouse: Warehouse, models: Models, log: RunLog) -> Dat
 
     def draft(name: str) -> None:
         table = warehouse.table(LAYER_OF[name], name)
-        drafts[name] = table.draft(models[name])
+        drafts[name] = table.draft(models.for_storage(name))
         models.use(name, table.read(version=drafts[name]))
 
     models.compute(*LAYERS["base"])

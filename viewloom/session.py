@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from weakref import WeakSet
@@ -98,6 +99,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def through_files(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, but as Parquet in the shared folder, so Spark learns the true size.
+
+    A checkpoint inherits its plan's size estimate. In a loop that joins a result to itself, the
+    digits of that estimate multiply with each pass, until planning takes longer than the work.
+    """
+    path = f"{shared_folder(rows.sparkSession).rstrip('/')}/viewloom-rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Submit independent Spark jobs together, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:

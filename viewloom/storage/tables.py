@@ -87,9 +87,10 @@ class Table:
         """The rows that the latest commit added."""
         return self.read(version=dataclasses.replace(self.current(), kept=[]))
 
-    def partitions_in(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` belong to."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+    def partitions_in(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to, as text."""
+        values = rows.select(self.partition_by).distinct()
+        return [text for (text,) in values.selectExpr(f"string({self.partition_by})").collect()]
 
     def paths(self, version: Version, partitions: Iterable | None = None) -> list[str]:
         """Where a version's Parquet files lie."""
