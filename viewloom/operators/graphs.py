@@ -45,7 +45,8 @@ def pagerank(
             F.expr("max(is_sink) AS is_sink"),
         ]
         for _ in range(STEPS_PER_CHECKPOINT):
-            passed = lookup(links, scores.select("node", "score"), "node", "inner")
+            # Every link finds a score. The left join only stops Spark from broadcasting the links.
+            passed = lookup(links, scores.select("node", "score"), "node", "left")
             scores = passed.groupBy(F.expr("target AS node")).agg(*received)
         progress = Observation()
         scores = materialise(
