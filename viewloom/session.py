@@ -2,9 +2,9 @@
 
 import json
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from viewloom.storage.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LARGEST_MEASURED_BROADCAST = "64m"
 
@@ -99,17 +101,35 @@ def materialise(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new folder inside the shared one. It lasts until the application ends."""
+    return Location(spark, shared_folder(spark)).scratch("viewloom-scratch-")
+
+
 def through_files(rows: DataFrame) -> DataFrame:
-    """Like ``materialise``, but as Parquet in the shared folder, so Spark learns the true size.
+    """Like ``materialise``, but as Parquet, so Spark learns the true size and can prune columns.
 
     A checkpoint inherits its plan's size estimate. In a loop that joins a result to itself, the
     digits of that estimate multiply with each pass, until planning takes longer than the work.
     """
-    path = f"{shared_folder(rows.sparkSession).rstrip('/')}/viewloom-rows-{uuid.uuid4().hex}"
+    path = (scratch_folder(rows.sparkSession) / "rows").uri
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, within the block, those ``settings`` that the session's owner has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Submit independent Spark jobs together, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:

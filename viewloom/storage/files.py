@@ -48,16 +48,27 @@ class Location:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
-    def write_json(self, document: dict) -> None:
-        """Create a small JSON file. It appears whole or not at all."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It appears whole or not at all."""
         draft = Location(self.spark, self.uri.rpartition("/")[0]) / unique_name("_draft-")
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(json.dumps(document, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
 
+    def write_json(self, document: dict) -> None:
+        """Create a small JSON file."""
+        self.write_bytes(json.dumps(document, default=str).encode())
+
+    def scratch(self, prefix: str) -> "Location":
+        """Make a new folder inside this one, which is removed when the application ends."""
+        folder = self / unique_name(prefix)
+        folder.make_folder()
+        folder._file_system.deleteOnExit(folder._path)
+        return folder
+
     def read_json(self) -> dict:
         """Read a file made by ``write_json``."""
         stream = self._file_system.open(self._path)

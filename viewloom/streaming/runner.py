@@ -1,11 +1,11 @@
 """Starting streams whose batches reach a stored table exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from viewloom.session import default_settings
 from viewloom.storage.tables import Table
 
 # State lives in RocksDB, off the heap, and only its changes are copied to the checkpoint.
@@ -51,18 +51,5 @@ def start(
         .option("checkpointLocation", (table.location / "checkpoint").uri)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _stream_settings(stream.sparkSession):
+    with default_settings(stream.sparkSession, STREAM_SETTINGS):
         return writer.start()
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Set the unset ``STREAM_SETTINGS`` just long enough for a starting stream to copy them."""
-    unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STREAM_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
