@@ -1,11 +1,8 @@
 """The terms that mark toxic text: a few general insults, and those learned from labelled texts.
 
-A term is a lower-case word, or a stem followed by ``*``, which stands for every word that begins so.
+Terms are lower-case words and stems, as a ``WordList`` takes them.
 """
 
-from collections.abc import Iterable
-
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,21 +27,6 @@ VOTES_PER_TEXT = 3
 MOST_TERMS = 20_000
 
 
-class Lexicon:
-    """Finds the words that match any of some terms."""
-
-    def __init__(self, terms: Iterable[str]):
-        terms = set(terms)
-        self._words = {term for term in terms if not term.endswith("*")}
-        self._stems = regex.compile(r" (\L<stems>\S*)", stems=[t[:-1] for t in terms - self._words])
-        self._has_stems = len(terms) > len(self._words)
-
-    def matches(self, words: set[str]) -> set[str]:
-        """Those of the lower-case ``words`` that are in the lexicon."""
-        by_stem = self._stems.findall(" " + " ".join(words)) if self._has_stems else []
-        return self._words.intersection(words).union(by_stem)
-
-
 def learn_terms(texts: DataFrame, folds: int, most_terms: int = MOST_TERMS) -> list[set[str]]:
     """For each fold, the terms learned without that fold; and last, those learned from all.
 

@@ -2,11 +2,12 @@
 
 import string
 from bisect import bisect_left
+from functools import cache
 
 import numpy as np
 import regex
 
-from viewloom.llm.lexicon import Lexicon
+from viewloom.llm.words import WordList, Words, character_class, code_points
 
 # Second-person pronouns in English, French, German and Spanish.
 SECOND_PERSON = frozenset(
@@ -29,54 +30,49 @@ FEATURES = (
     "obfuscated_hits",
 )
 
-_SEPARATORS = (string.punctuation + string.digits).encode()
-_AS_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
-_OTHER_SEPARATORS = regex.compile(r"[^\p{L}\p{M} \n]")
 _AS_LETTERS = str.maketrans(dict.fromkeys(string.punctuation) | LOOKALIKES)
-_DISGUISE = regex.compile(r"[013457@$*._-](?=\p{L})")
+_DISGUISE = f"[{''.join(LOOKALIKES)}*._-]"
 _STRETCHED = regex.compile(r"(\p{L})\1{2,}")
-_CAPITALS = regex.compile(r"\p{Lu}")
 
 
-def toxic_features(data: bytes, lexicon: Lexicon) -> list[float]:
+def toxic_features(data: bytes, lexicon: WordList) -> list[float]:
     """The ``FEATURES`` of a whole UTF-8 text; all 0 for an empty one."""
     text = data.decode(errors="replace")
-    lower = text.lower()
-    words = _OTHER_SEPARATORS.sub(" ", lower.encode().translate(_AS_SPACES).decode()).split()
-    vocabulary = set(words)
-    insults = lexicon.matches(vocabulary)
-    hits = _positions(words, insults)
-    addresses = _positions(words, vocabulary & SECOND_PERSON)
+    codes, lower = code_points(text), text.lower()
+    words = Words(lower)
+    hits, addresses = lexicon.find(words), _second_person().find(words)
 
-    unmasked = [_STRETCHED.sub(r"\1", word.translate(_AS_LETTERS)) for word in _disguised(lower)]
-    hidden = lexicon.matches(set(unmasked) - vocabulary)
-    hidden_hits = len(_positions(unmasked, hidden))
+    disguised = _disguised(lower)
+    unmasked = ((word, _STRETCHED.sub(r"\1", word.translate(_AS_LETTERS))) for word in disguised)
+    hidden = [plain for word, plain in unmasked if plain in lexicon and plain not in word]
 
-    hit_count, word_count, size = len(hits) + hidden_hits, len(words) or 1, len(text) or 1
+    hit_count, word_count, size = len(hits) + len(hidden), len(words) or 1, len(text) or 1
     return [
         hit_count,
-        len(insults | hidden),
+        len({words[at] for at in hits}.union(hidden)),
         hit_count / word_count,
         len(addresses) / word_count,
         _proximity(hits, addresses),
-        _CAPITALS.subn("", text)[1] / size,
+        np.count_nonzero(character_class(r"\p{Lu}")[codes]) / size,
         (data.count(b"!") + data.count(b"?")) / size,
-        (len(data) - len(data.translate(None, string.punctuation.encode()))) / size,
-        len(unmasked) / word_count,
-        hidden_hits,
+        np.count_nonzero(character_class(r"[\p{P}\p{S}]")[codes]) / size,
+        len(disguised) / word_count,
+        len(hidden),
     ]
 
 
-def _positions(words: list[str], wanted: set[str]) -> list[int]:
-    return [at for at, word in enumerate(words) if word in wanted] if wanted else []
+@cache
+def _second_person() -> WordList:
+    return WordList(SECOND_PERSON)
 
 
 def _disguised(text: str) -> list[str]:
     """The words with a digit or sign before a letter, or with a letter three times in a row."""
-    text, words, end = text.replace("\n", " ") + " ", [], 0
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    thrice = (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (codes[2:] >= ord("a"))
-    for at in sorted([*np.flatnonzero(thrice).tolist(), *(m.start() for m in _DISGUISE.finditer(text))]):
+    text, words, end = text.replace("\n", " ") + "  ", [], 0
+    codes = code_points(text)
+    this, following = codes[:-2], codes[1:-1]
+    is_odd = character_class(_DISGUISE)[this] | (this == following) & (this == codes[2:])
+    for at in (is_odd & character_class(r"\p{L}")[following]).nonzero()[0].tolist():
         if at >= end:
             end = text.index(" ", at)
             words.append(text[text.rfind(" ", 0, at) + 1 : end])

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from viewloom.llm.frames import free_name, stored, stored_with_count, utf8
 from viewloom.llm.labelled import labelled_texts
-from viewloom.llm.lexicon import GENERAL_INSULTS, Lexicon, learn_terms
+from viewloom.llm.lexicon import GENERAL_INSULTS, learn_terms
 from viewloom.llm.tasks import per_row, spread
 from viewloom.llm.toxic_features import toxic_features
+from viewloom.llm.words import WordList
 from viewloom.session import literal_rows
 from viewloom.storage.files import Location
 
@@ -70,7 +71,7 @@ def train_toxicity(
         return ToxicityModel(frozenset(known_terms), None)
 
     *without_fold, terms = (learned.union(known_terms) for learned in learn_terms(texts, FOLDS))
-    lexicons = [Lexicon(some) for some in without_fold]
+    lexicons = [WordList(some) for some in without_fold]
     features = per_row(lambda text, fold: toxic_features(text, lexicons[fold]), "array<double>")
     rows = stored(texts.withColumn("features", features("text", "fold")).drop("text"))
     tasks = math.ceil(count / ROWS_PER_TASK)
@@ -97,7 +98,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     """
     if model.stages is None:
         return docs.withColumn(column, F.lit(0.0))
-    measure = per_row(partial(toxic_features, lexicon=Lexicon(model.terms)), "array<double>")
+    measure = per_row(partial(toxic_features, lexicon=WordList(model.terms)), "array<double>")
     features = array_to_vector(measure(utf8("text")))
     rows = spread(docs).select(F.struct("*").alias("row"), features.alias("features"))
     scored = F.col("row").withField(column, F.col("score")).alias("row")
