@@ -84,13 +84,14 @@ def estimate_prior(sizes: np.ndarray, histograms: np.ndarray) -> float:
     """Best-bin estimation (Garg and others, 2021) from the score histograms of both tables.
 
     Above a score that no negative reaches, the unlabelled share is the prior times the positives'
-    share. The threshold with the lowest upper confidence bound on that ratio is taken.
+    share. The threshold with the lowest upper confidence bound on that ratio is taken. Each half of
+    the rows chooses it for the other, because a minimum of noisy ratios is itself too low.
     """
-    positive, unlabelled = np.cumsum(histograms[:, ::-1], axis=1)
-    positive, unlabelled = positive[positive > 0], unlabelled[positive > 0]
-    error = np.sqrt(math.log(4 / (1 - PRIOR_CONFIDENCE)) / (2 * sizes)).sum()
-    best = np.argmin((unlabelled + error) / positive)
-    return float(np.clip(unlabelled[best] / positive[best], 0.001, 0.999))
+    above = np.cumsum(histograms.reshape(2, 2, SCORE_BINS)[:, :, ::-1], axis=2)
+    positive, unlabelled = (above + 1e-9) / (above[:, :, -1:] + 1e-9)
+    error = np.sqrt(math.log(4 / (1 - PRIOR_CONFIDENCE)) / sizes).sum()
+    chosen = [1, 0], np.argmin((unlabelled + error) / positive, axis=1)
+    return float(np.clip(unlabelled[chosen].sum() / positive[chosen].sum(), 0.001, 0.999))
 
 
 def _newton_step(
@@ -130,7 +131,10 @@ def _means(
 
 
 def _histogram(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.histogram(np.arctan(x @ weights), SCORE_BINS, (-math.pi / 2, math.pi / 2))[0]
+    """The scores' counts per bin, for two halves of the rows that a far decimal place tells apart."""
+    scores = np.arctan(x @ weights)
+    half = np.floor(x.sum(axis=1) * 1e9) % 2
+    return np.histogram2d(half, scores, (2, SCORE_BINS), [(0, 2), (-math.pi / 2, math.pi / 2)])[0]
 
 
 def _losses(x: np.ndarray, trials: np.ndarray) -> np.ndarray:
