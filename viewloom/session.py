@@ -112,9 +112,17 @@ def through_files(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate. In a loop that joins a result to itself, the
     digits of that estimate multiply with each pass, until planning takes longer than the work.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").uri
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _reread(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_files(rows: DataFrame) -> Iterator[DataFrame]:
+    """``through_files`` for a job that never ends: the files last only as long as the block."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _reread(rows, folder)
+    finally:
+        folder.discard()
 
 
 @contextmanager
@@ -145,5 +153,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def _reread(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet((folder / "rows").uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").uri)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# The only paths that the library ever removes.
+_made_in_this_run: set[str] = set()
+
 
 def unique_name(prefix: str) -> str:
     """A name that no other run uses."""
@@ -62,13 +65,28 @@ class Location:
         """Create a small JSON file."""
         self.write_bytes(json.dumps(document, default=str).encode())
 
+    def new_child(self, prefix: str) -> "Location":
+        """A path inside this folder that belongs to this run, which may ``discard`` it."""
+        child = self / unique_name(prefix)
+        _made_in_this_run.add(child.uri)
+        return child
+
     def scratch(self, prefix: str) -> "Location":
         """Make a new folder inside this one, which is removed when the application ends."""
-        folder = self / unique_name(prefix)
+        folder = self.new_child(prefix)
         folder.make_folder()
         folder._file_system.deleteOnExit(folder._path)
         return folder
 
+    def discard(self) -> bool:
+        """Remove this path if ``new_child`` made it in this run, and say whether it did."""
+        if self.uri not in _made_in_this_run:
+            return False
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)
+        _made_in_this_run.remove(self.uri)
+        return not self.exists()
+
     def read_json(self) -> dict:
         """Read a file made by ``write_json``."""
         stream = self._file_system.open(self._path)

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from viewloom.storage.files import Location, unique_name
+from viewloom.storage.files import Location
 
 MOST_WRITES_PER_PARTITION = 100
 
@@ -141,6 +141,11 @@ class Table:
         in_use = {folder.partition("/")[0] for folder in self.current().folders}
         return [(self._data / name).uri for name in self._data.names() if name not in in_use]
 
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return those of other runs."""
+        spark = self.location.spark
+        return [path for path in self.superseded_paths() if not Location(spark, path).discard()]
+
     def _version_file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 
@@ -156,8 +161,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder. It is named like a partition, so all writes scan together."""
-        name = unique_name("write=w")
-        target = self._data / name
+        target = self._data.new_child("write=w")
+        name = target.uri.rpartition("/")[2]
         if not self.partition_by:
             rows.write.parquet(target.uri)
             return [name]

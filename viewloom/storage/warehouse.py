@@ -43,24 +43,40 @@ class Warehouse:
         """A table of this warehouse, whether or not it has been written yet."""
         return Table(self.location / layer / name, partition_by, rebalance)
 
+    def tables(self) -> dict[tuple[str, str], Table]:
+        """Every stored table, by layer and name, partitioned as its folders show."""
+        found = {}
+        for layer in self.location.names():
+            for name in (self.location / layer).names():
+                if (table := self.table(layer, name)).exists():
+                    folder = next(iter(table.current().folders), "")
+                    column = folder.partition("/")[2].partition("=")[0]
+                    found[layer, name] = self.table(layer, name, column or None)
+        return found
+
+    def define_view(self, layer: str, name: str, query: str) -> str:
+        """Create or replace a view in the metastore, and return the name that it has there."""
+        database, folder = f"{self.env}_{layer}", (self.location / layer).absolute_uri()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {folder!r}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+        return f"{database}.{name}"
+
     def register(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a view. Nothing is computed until it is read."""
         rows.createOrReplaceTempView(sql_name(self.env, layer, name))
         return rows
 
-    def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, layer: str, name: str, rows: DataFrame, **progress) -> DataFrame:
         """Store ``rows`` in place of the table's earlier version, and return them as stored."""
-        return self.release(layer, name, self.table(layer, name).draft(rows))
+        return self.release(layer, name, self.table(layer, name).draft(rows, **progress))
 
     def release(self, layer: str, name: str, draft: Version) -> DataFrame:
         """Commit a drafted replacement and point the table's SQL names at it."""
         table = self.table(layer, name)
         table.commit(draft)
         if self.use_catalog:
-            database = f"{self.env}_{layer}"
             path = Location(self.spark, table.paths(draft)[0]).absolute_uri()
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS FROM parquet.`{path}`")
+            self.define_view(layer, name, f"FROM parquet.`{path}`")
         return self.register(layer, name, table.read(version=draft))
 
     def run_log(self, job: str, run_id: str | None = None) -> RunLog:
