@@ -40,6 +40,15 @@ PHRASES = [
     "les dessins 🎉 dessins",
     "",
 ]
+ERASURE_REQUESTS = [
+    ("u0", TODAY),
+    ("\tu1\xa0", None),
+    ("u1", date(2025, 12, 4)),
+    ("u2", date(2025, 12, 5)),
+    ("U3", TODAY),
+    (" ", TODAY),
+    (None, TODAY),
+]
 BAD_LINES = ["", "   ", "\t", "42", "null", "[]", "export interrompu", '"open,quote', "a,b"]
 
 
@@ -57,6 +66,10 @@ def messy_tables(seed):
     ]
     return tables | {
         "feed_lines": _feed_lines(rng, records),
+        "erasure_requests": [
+            {"request_id": number, "user_id": user_id, "requested_on": day}
+            for number, (user_id, day) in enumerate(ERASURE_REQUESTS)
+        ],
         "label_mappings": [
             dict(zip(("label_kind", "raw_label", "standard_label"), row)) for row in mappings * 2
         ],

@@ -121,6 +121,13 @@ def test_bad_lines_are_quarantined_with_their_date_and_text(lake, warehouse):
     ]
 
 
+@pytest.mark.parametrize("first", ['"user_id","registration_date"', "u0,,,,", ""])
+def test_only_the_first_line_of_a_csv_file_is_skipped_whatever_it_says(lake, set_conf, first):
+    set_conf("spark.sql.files.maxPartitionBytes", "200")
+    drop_file(lake, TODAY, "users.csv", "\n".join([first, *(f"u{n},,,," for n in range(60))]))
+    assert rows_of(lake.scan(USERS), "user_id") == sorted((f"u{n}",) for n in range(60))
+
+
 def test_ingestion_reads_only_new_and_replaced_deliveries(lake, warehouse):
     table = ingest.raw_table(warehouse, USERS)
     drop_file(lake, YESTERDAY, "users.csv", f"{USERS.header}\nu1,,,,")

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 from datetime import date
 
@@ -80,6 +81,9 @@ def test_json_must_be_exactly_one_object(check):
         f"{record} x",
         f"[{record}]",
         f"{record}]}}",
+        '{"session_id":"a"},{"session_id":"b"}]}',
+        '{"session_id":"c"},null]} junk',
+        '{"session_id":"d"}],"items":[{"session_id":"e"}',
     ]
     bad += ["null", "42", '"text"', '""', "{'session_id': 's'}", '{"session_id": "s",}', "\t"]
     good = {f" {record} ": "s", "{}": None, '{"x": [{}], "session_id": "\\u00e9\\n"}': "é\n"}
@@ -87,6 +91,21 @@ def test_json_must_be_exactly_one_object(check):
     check(VIEWING_LOGS, "session_id", good | dict.fromkeys(bad, REJECTED))
 
 
+def test_json_acceptance_agrees_with_a_strict_parser(check):
+    rng, cases = random.Random(6), {}
+    parts = [*'{}[],:" ', "null", "1", '"items":', '"x":', "]}", "{}", *['{"session_id":"s"}'] * 4]
+    for _ in range(8000):
+        middle = "".join(rng.choices(parts, k=rng.randint(0, 6)))
+        line = rng.choice(['{"session_id":"s"}', '{"x":', "["]) + middle + rng.choice(["", "}"])
+        try:
+            value = json.loads(line)
+        except ValueError:
+            value = None
+        cases[line] = value.get("session_id") if isinstance(value, dict) else REJECTED
+    assert set(cases.values()) == {"s", None, REJECTED}
+    check(VIEWING_LOGS, "session_id", cases)
+
+
 def test_json_numbers_must_be_numbers(check):
     bad = dict.fromkeys(['"12"', '""', '"NaN"', "NaN", "true", "[1]", "{}"], REJECTED)
     seconds = {"12": 12.0, "1.5e2": 150.0, "null": None} | bad

@@ -1,15 +1,16 @@
 """Streams under crashes, late rows and uneven progress."""
 
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import TODAY, assert_same_rows, at, rows_of, run_sql, session, write_tables
+from tests.support import TODAY, assert_same_rows, at, rows_of, run_sql, session, user, write_tables
 from viewloom.definitions import sql_definition
 from viewloom.sources.dataset import Dataset
-from viewloom.sources.feeds import MENTIONS, VIEWING_LOGS
+from viewloom.sources.feeds import MENTIONS, USERS, VIEWING_LOGS
 from viewloom.storage.files import Location
 from viewloom.streaming import counters, ingest, jobs, summaries
 from viewloom.streaming.replay import Replay
@@ -61,18 +62,83 @@ def test_old_state_is_evicted_but_the_latest_plausible_row_still_counts(tmp_path
     assert rows_of(table.read(), "hour_start") == [(at(hour),) for hour in hours]
 
 
-def test_an_older_delivery_never_replaces_a_streamed_session(spark, warehouse, messy_dir, tmp_path):
+@pytest.fixture
+def merge_sessions(spark, warehouse, messy_dir, tmp_path):
+    """Let the log rows that meet a condition arrive, and run the live sessions' job."""
     models, inbox = open_models(spark, messy_dir), str(tmp_path / "inbox")
-    job = jobs.ENRICHED_SESSIONS
+    models.compute(*jobs.ENRICHED_SESSIONS.lookups)
 
     def stream(feed):
         return spark.readStream.schema(feed.schema).parquet(inbox)
 
-    for part in (f"ingestion_date = '{TODAY}'", "hash(os) % 2 = 0", "hash(os) % 2 != 0"):
-        models.stg_viewing_logs.where(part).write.mode("append").parquet(inbox)
-        job.start(warehouse, stream, models).awaitTermination()
-    expected = run_sql(messy_dir, sql_definition("stream_enriched_upsert"))
-    assert_same_rows(job.table(warehouse).read().select(expected.column_names), expected)
+    def run(condition):
+        models.stg_viewing_logs.where(condition).write.mode("append").parquet(inbox)
+        jobs.ENRICHED_SESSIONS.start(warehouse, stream, models).awaitTermination()
+
+    return run
+
+
+def assert_holds_every_session(warehouse, folder):
+    expected = run_sql(folder, sql_definition("stream_enriched_upsert"))
+    assert_same_rows(jobs.ENRICHED_SESSIONS.read(warehouse).select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("after", [False, True], ids=["before commit", "after commit"])
+def test_an_older_delivery_never_replaces_a_streamed_session_despite_a_crash(
+    warehouse, messy_dir, merge_sessions, fail_commit, after
+):
+    merge_sessions(f"ingestion_date = '{TODAY}' AND hash(os) % 2 = 0")
+    table = jobs.ENRICHED_SESSIONS.table(warehouse)
+    with fail_commit(table, after), pytest.raises(StreamingQueryException):
+        merge_sessions("hash(os) % 2 != 0")
+    merge_sessions("hash(os) % 2 = 0")
+    assert_holds_every_session(warehouse, messy_dir)
+
+
+def test_a_small_batch_writes_only_its_changes_and_merges_follow_the_size(
+    warehouse, messy_dir, merge_sessions, monkeypatch
+):
+    table = jobs.ENRICHED_SESSIONS.table(warehouse)
+    merge_sessions("session_id < 's2'")
+    files = set(table.read().inputFiles())
+    merge_sessions("session_id IN ('s10', 's11', 's3')")
+    assert files < set(table.read().inputFiles())
+    assert rows_of(table.read_last_write(), "session_id") == [("s3",)]
+
+    monkeypatch.setattr(ingest, "SESSIONS_PER_TASK", 25)
+    merge_sessions("true")
+    assert len(table.current().folders) == 1
+    assert len(table.read().inputFiles()) >= table.read().count() / 25
+    assert_holds_every_session(warehouse, messy_dir)
+
+
+def assert_stream_catches_up(lake, warehouse, feed):
+    ingest.ingest_files(lake, warehouse, feed).awaitTermination()
+    records, quarantine = ingest.streamed_tables(warehouse, feed)
+    assert_same_rows(records.read(), lake.read(feed))
+    assert not records.read().isEmpty() and quarantine.read().isEmpty()
+
+
+def test_a_file_with_an_old_modification_time_is_streamed(lake, warehouse):
+    for name, modified in [("new.json", None), ("late [1] 100%.json", (1, 1))]:
+        path = Path(lake.delivery(TODAY, VIEWING_LOGS.file_name).uri, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f'{{"session_id": "{name}"}}\n')
+        os.utime(path, modified)
+        assert_stream_catches_up(lake, warehouse, VIEWING_LOGS)
+
+
+def test_a_delivery_that_is_landed_again_replaces_its_streamed_rows(spark, lake, warehouse, messy_dir):
+    logs = Dataset(spark, messy_dir).read(VIEWING_LOGS)
+    for rows in (logs, logs.where(f"ingestion_date = '{TODAY}' AND os = 'ios'")):
+        lake.land(VIEWING_LOGS, rows)
+        assert_stream_catches_up(lake, warehouse, VIEWING_LOGS)
+
+
+def test_csv_records_with_line_breaks_are_streamed_whole(spark, lake, warehouse, tmp_path):
+    folder = write_tables(tmp_path / "in", raw_users=[user("u1", country="F\nR"), user('"\r\n')])
+    lake.land(USERS, Dataset(spark, folder).read(USERS))
+    assert_stream_catches_up(lake, warehouse, USERS)
 
 
 def test_late_rows_join_visits_and_extend_one_that_began_weeks_ago(tmp_path, replay, table):

@@ -7,6 +7,7 @@ from viewloom.sources.feeds import FEEDS, Feed
 
 SCHEMAS = {
     **{feed.table_name: feed.schema for feed in FEEDS},
+    "erasure_requests": "request_id bigint, user_id string, requested_on date",
     "feed_lines": (
         "line_id bigint, ingestion_date date, file_name string, "
         "file_id bigint, line_no bigint, line_text string"

@@ -5,7 +5,8 @@ checked line by line. Deliveries that ``Lake.land`` wrote from typed rows carry
 read back as they were written, line breaks inside CSV fields included.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -20,6 +21,7 @@ from viewloom.sources.parsing import (
     UNLIMITED_TEXT,
     accepted_rows,
     parse_lines,
+    without_first_lines,
 )
 from viewloom.storage.files import Location, unique_name
 from viewloom.storage.warehouse import environment_folder
@@ -27,15 +29,18 @@ from viewloom.storage.warehouse import environment_folder
 # Gzip and multi-line CSV files cannot be split, so their size limits the work of a reading task.
 ROWS_PER_FILE = 500_000
 LINES_PER_CHUNK = 50_000
+FILES_PER_BATCH = 10_000
 
 _DATE_PREFIX = "ingestion_date="
 _TYPED_MARKER = "_typed.json"
 _PLAIN_FILE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
-_PARSED_EXTRAS = "source_file string, block_start bigint, bad_line string"
-_LISTING_SCHEMA = (
-    "path string, modificationTime timestamp, length bigint, content binary, ingestion_date date"
-)
-_LINE_ORIGIN = ("_metadata.file_path AS source_file", "_metadata.file_block_start AS block_start")
+_PARSED_EXTRAS = "source_file string, bad_line string"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = f"{_FILE_SCHEMA}, ingestion_date date"
+_SOURCE_FILE = "_metadata.file_path AS source_file"
+# By default a stream overlooks files that are a week older than the newest it has seen. A file
+# can also vanish after it was listed, when its delivery is landed again.
+_STREAM_OPTIONS = {"maxFileAge": "365000d", "ignoreMissingFiles": "true"}
 
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
@@ -134,42 +139,40 @@ class Lake:
         Only the files of the chosen ``dates`` are listed and read.
         """
         days = self.dates(feed) if dates is None else sorted(set(dates) & set(self.dates(feed)))
-        deliveries = [self.delivery(day, feed.file_name) for day in days]
-        if not deliveries:
-            return literal_rows(self.spark, [], f"{feed.schema}, {_PARSED_EXTRAS}")
-        typed = [folder.uri for folder in deliveries if (folder / _TYPED_MARKER).exists()]
-        foreign = [folder.uri for folder in deliveries if folder.uri not in typed]
+        return self.scan_files(feed, {day: [self.delivery(day, feed.file_name).uri] for day in days})
+
+    def scan_files(self, feed: Feed, files: Mapping[date, Iterable[str]]) -> DataFrame:
+        """Like ``scan``, for some ``files`` of each date's delivery."""
+        typed, foreign = [], []
+        for day, paths in files.items():
+            is_typed = (self.delivery(day, feed.file_name) / _TYPED_MARKER).exists()
+            (typed if is_typed else foreign).extend(map(_without_wildcards, paths))
         scans = []
         if typed:
             reader = self._reader(feed.schema).options(**_READ_OPTIONS[feed.file_format])
             rows = reader.load(typed, format=feed.file_format)
-            scans.append(rows.selectExpr("*", *_LINE_ORIGIN, "string(NULL) AS bad_line"))
+            scans.append(rows.selectExpr("*", _SOURCE_FILE, "string(NULL) AS bad_line"))
         if foreign:
             reader = self._reader("line_text string, ingestion_date date")
-            lines = reader.text(foreign, lineSep="\n").selectExpr("*", *_LINE_ORIGIN)
-            scans.append(parse_lines(feed, lines))
-        return union_all(scans)
+            lines = reader.text(foreign, lineSep="\n").selectExpr("*", _SOURCE_FILE)
+            is_csv = feed.file_format == "csv"
+            scans.append(parse_lines(feed, without_first_lines(lines) if is_csv else lines))
+        return union_all(scans or [literal_rows(self.spark, [], f"{feed.schema}, {_PARSED_EXTRAS}")])
 
     def read(self, feed: Feed, dates: Iterable[date] | None = None) -> DataFrame:
         """A feed's valid records, with the ``ingestion_date`` of their folder."""
         return accepted_rows(feed, self.scan(feed, dates))
 
-    def scan_stream(self, feed: Feed, max_files_per_batch: int = 10_000) -> DataFrame:
-        """Like ``scan``, as a stream that picks up line-per-record files as they land."""
-        self.raw_data.make_folder()
-        lines = (
-            self.spark.readStream.schema("line_text string")
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            .text(self.delivery("*", feed.file_name).uri, lineSep="\n")
-            .selectExpr("line_text", *_LINE_ORIGIN)
-        )
-        # Partition discovery would need a file to be there already when the stream is defined.
-        day = F.regexp_extract("source_file", f".*/{_DATE_PREFIX}([^/]+)/", 1).cast("date")
-        return parse_lines(feed, lines.withColumn("ingestion_date", day))
+    def new_files(self, feed: Feed) -> DataFrame:
+        """A stream of the ``path`` and ``ingestion_date`` of a feed's files, as they land."""
+        return self._stream(feed, "binaryFile", _FILE_SCHEMA).select("path", "ingestion_date")
 
     def read_stream(self, feed: Feed) -> DataFrame:
-        """Like ``read``, as a stream."""
-        return accepted_rows(feed, self.scan_stream(feed))
+        """Like ``read``, as a stream, for the feeds that have a record per line."""
+        if feed.file_format != "json":
+            raise ValueError(f"records of {feed.file_name} can span lines; stream its new_files")
+        lines = self._stream(feed, "text", "line_text string", lineSep="\n")
+        return accepted_rows(feed, parse_lines(feed, lines))
 
     def inventory(self, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
         """Files, bytes and last change per delivery, from the listing alone: no file is opened."""
@@ -188,6 +191,15 @@ class Lake:
     def _reader(self, schema: str) -> DataFrameReader:
         return self.spark.read.schema(schema).option("basePath", self.raw_data.uri)
 
+    def _stream(self, feed: Feed, source: str, schema: str, **options: str) -> DataFrame:
+        self.raw_data.make_folder()
+        options |= _STREAM_OPTIONS | {"maxFilesPerTrigger": FILES_PER_BATCH}
+        pattern = self.delivery("*", feed.file_name).uri
+        # Partition discovery would need a file to be there already when the stream is defined.
+        day = F.regexp_extract("_metadata.file_path", f".*/{_DATE_PREFIX}([^/]+)/", 1)
+        rows = self.spark.readStream.load(pattern, source, schema, **options)
+        return rows.withColumn("ingestion_date", day.cast("date"))
+
     def _deliver(self, finished: Location, day: date, file_name: str) -> None:
         """Move a finished delivery into place. An earlier one is kept under ``replaced``."""
         target = self.delivery(day, file_name)
@@ -199,3 +211,7 @@ class Lake:
 def _dates_in(folder: Location) -> list[date]:
     names = folder.names(_DATE_PREFIX)
     return [date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names]
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -5,6 +5,8 @@ what follows a JSON object, and cannot return the text of a line that fails a la
 are read as lines, and each line is parsed by itself against the feed's declared columns.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _TIMESTAMP = rf"\A{_DATE}[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?{_ZONE}?\z"
 _MINUTES_END = len("2025-01-01T00:00")
 _STRICT_JSON = UNLIMITED_TEXT | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNGUESSABLE = uuid.uuid4().hex
 
 
 def parse_lines(feed: Feed, lines: DataFrame) -> DataFrame:
@@ -51,15 +54,8 @@ def accepted_rows(feed: Feed, parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(feed: Feed, parsed: DataFrame) -> DataFrame:
-    """The parsed lines that are neither a record nor the header of their CSV file."""
-    rejected = parsed.where("bad_line IS NOT NULL")
-    if feed.file_format == "csv":
-        is_header = F.col("bad_line").isin(feed.header, BYTE_ORDER_MARK + feed.header)
-        # A block is what one task read, so a large damaged file stays spread over tasks.
-        in_block = Window.partitionBy("source_file", "block_start").orderBy(is_header.desc())
-        opens_file = is_header & (F.col("block_start") == 0) & (F.row_number().over(in_block) == 1)
-        rejected = rejected.withColumn("opens_file", opens_file).where("NOT opens_file")
-    return rejected.select(
+    """The parsed lines that are no record."""
+    return parsed.where("bad_line IS NOT NULL").select(
         F.lit(feed.file_name).alias("file_name"),
         "source_file",
         F.col("bad_line").alias("line_text"),
@@ -67,6 +63,18 @@ def rejected_lines(feed: Feed, parsed: DataFrame) -> DataFrame:
     )
 
 
+def without_first_lines(lines: DataFrame) -> DataFrame:
+    """Drop each file's first line, whatever it says, from the result of a text reader.
+
+    Lines are numbered within the block that one task read, so a large file stays spread over tasks.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    placed = lines.withColumns({"block": block, "position": F.monotonically_increasing_id()})
+    number = F.row_number().over(Window.partitionBy("block").orderBy("position"))
+    numbered = placed.withColumn("position", number)
+    return numbered.where("position > 1 OR block.file_block_start > 0").select(*lines.columns)
+
+
 def parse_timestamp(text: Column) -> Column:
     """ISO-8601 text as an instant, taken as UTC if it names no zone; null if it is unreadable."""
     rest = F.substr(text, F.lit(_MINUTES_END + 1))
@@ -99,18 +107,22 @@ def _parse_csv(feed: Feed, lines: DataFrame) -> DataFrame:
 
 
 def _parse_json(feed: Feed, lines: DataFrame) -> DataFrame:
-    # Inside an envelope, anything after the object is a syntax error or an extra array element.
+    # The line is one JSON value only if an array ends up with it alone between two markers. It
+    # cannot fake a marker, so closing or reopening the array itself is noticed.
+    marker = f'{{"{feed.id_column}": "{_UNGUESSABLE}"}}'
     fields = ", ".join(
         f"{name}: {'string' if kind == 'timestamp' else kind}"
         for name, kind in feed.columns.items()
     )
     envelope = F.from_json(
-        F.concat(F.lit('{"items": ['), "line_text", F.lit(", null]}")),
+        F.concat(F.lit(f'{{"items": [{marker}, '), "line_text", F.lit(f", {marker}]}}")),
         f"items array<struct<{fields}>>, unreadable string",
         _STRICT_JSON | {"columnNameOfCorruptRecord": "unreadable"},
     )
-    records = _with_fields(lines, envelope).withColumn("record", F.get("items", 0))
-    is_valid = F.expr("unreadable IS NULL AND size(items) = 2 AND record IS NOT NULL")
+    records = _with_fields(lines, envelope).withColumn("record", F.get("items", 1))
+    is_valid = F.expr("unreadable IS NULL AND size(items) = 3 AND record IS NOT NULL")
+    for end in (0, 2):
+        is_valid &= F.get("items", end)[feed.id_column].eqNullSafe(_UNGUESSABLE)
     values = {name: F.col(f"record.{name}") for name in feed.columns}
     for name in feed.columns_of_type("timestamp"):
         is_valid &= values[name].isNull() | F.col(name).isNotNull()

@@ -1,5 +1,8 @@
 """Streams that store rows: typed records from landing files, and enriched sessions."""
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,14 +11,20 @@ from viewloom.functions.viewing import completion_rate
 from viewloom.models.base import clean_rows, preference
 from viewloom.models.enriched import with_any_user_and_episode
 from viewloom.operators.ranking import keep_first
-from viewloom.session import materialise
+from viewloom.session import materialise, temporary_files
 from viewloom.sources.feeds import VIEWING_LOGS, Feed
 from viewloom.sources.lake import Lake
 from viewloom.sources.parsing import accepted_rows, rejected_lines
+from viewloom.storage.files import Location
 from viewloom.storage.tables import Table
 from viewloom.storage.warehouse import Warehouse
 from viewloom.streaming.runner import holds_batch, start
 
+# The changes of the live sessions are merged into the rest once they are as many as the rest, or
+# lie in this many batches. So a row is rewritten only a few times, however the table grows.
+MOST_PENDING_BATCHES = 500
+SESSIONS_PER_TASK = 2_000_000
+
 
 def streamed_tables(warehouse: Warehouse, feed: Feed) -> tuple[Table, Table]:
     """The tables of a feed's streamed records and of its rejected lines."""
@@ -28,37 +37,45 @@ def streamed_tables(warehouse: Warehouse, feed: Feed) -> tuple[Table, Table]:
 def ingest_files(
     lake: Lake, warehouse: Warehouse, feed: Feed, every: str | None = None
 ) -> StreamingQuery:
-    """Append the valid records of each file that lands to a table, and quarantine its bad lines."""
+    """Append the valid records of each file that lands to a table, and quarantine its bad lines.
+
+    New files are parsed exactly as ``Lake.read`` parses them. The table remembers one file of each
+    date. If that file is gone, the delivery was landed again, and its new files replace the date's
+    rows. A file that is overwritten under its own name is not new to a stream.
+    """
     records, quarantine = streamed_tables(warehouse, feed)
 
+    def exists(path: str) -> bool:
+        return Location(lake.spark, path).exists()
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialise(batch)
-        if not holds_batch(quarantine, batch_id):
-            quarantine.append(rejected_lines(feed, parsed), batch=batch_id)
-        records.append(accepted_rows(feed, parsed), batch=batch_id)
-        records.compact()
-        quarantine.compact()
+        files = defaultdict(list)
+        for path, day in batch.collect():
+            if exists(path):
+                files[day].append(path)
+        parsed = materialise(lake.scan_files(feed, files))
+        for table, rows in ((quarantine, rejected_lines), (records, accepted_rows)):
+            if not holds_batch(table, batch_id):
+                known = table.current().progress.get("witnesses", {})
+                replaced = [day for day in map(str, files) if day in known and not exists(known[day])]
+                known |= {str(day): paths[0] for day, paths in files.items()}
+                table.replace_partitions(rows(feed, parsed), replaced, batch=batch_id, witnesses=known)
+                table.compact()
 
     records.create_if_absent(feed.schema)
-    return start(lake.scan_stream(feed), records, append, every)
+    return start(lake.new_files(feed), records, append, every)
 
 
 def upsert_enriched_sessions(
     logs: DataFrame, users: DataFrame, contents: DataFrame, table: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each session's newest row, enriched, in a table partitioned by ``bucket``.
+    """Keep each session's newest row, enriched, in a table that ``current_sessions`` reads.
 
-    A correction can change anything but the session id, so buckets are hashes of the id, and a
-    batch rewrites those it touches. Their number is fixed at the table's first batch. Stored and
-    arriving rows compete by one total order, so the order of arrival does not matter. Only the
-    arrivals are joined to users and episodes.
+    Stored and arriving rows compete by one total order, so the order of arrival does not matter.
+    A batch enriches and appends only the arrivals that win, as a partition ``batch`` of its own.
     """
-    spark = logs.sparkSession
-    buckets = table.current().progress.get("buckets")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = clean_rows(VIEWING_LOGS, logs)
-    arrivals = arrivals.withColumn("bucket", F.expr(f"int(pmod(xxhash64(session_id), {buckets}))"))
-    newest_first = ["ingestion_date DESC", *preference(VIEWING_LOGS)]
+    newest_first = ["ingestion_date DESC", *preference(VIEWING_LOGS), "batch"]
     rate = completion_rate("watch_duration_seconds", "duration_minutes")
     details = [
         F.expr("user_known AND content_known AS is_matched"),
@@ -69,15 +86,46 @@ def upsert_enriched_sessions(
 
     def enrich(sessions: DataFrame) -> DataFrame:
         enriched = with_any_user_and_episode(sessions, users, contents)
-        return enriched.select(*arrivals.columns, *details)
+        return enriched.select(*arrivals.columns, *details, "batch")
+
+    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch", F.lit(batch_id).cast("long"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = table.partitions_in(batch)
-        arrived = enrich(keep_first(batch, ["session_id"], newest_first))
-        # With at most two rows per session left, one shuffle serves both the choice and the write.
-        rivals = table.read(touched).unionByName(arrived).repartitionById(buckets, "bucket")
-        rows = keep_first(rivals, ["bucket", "session_id"], newest_first)
-        table.replace_partitions(rows, touched, batch=batch_id, buckets=buckets)
-
-    table.create_if_absent(enrich(arrivals).schema)
+        progress = table.current().progress
+        # Stored with their true size, few arrivals are broadcast and the table is not shuffled.
+        with temporary_files(numbered(batch, batch_id)) as arrived:
+            rivals = table.read().select(*arrived.columns).join(arrived, "session_id", "left_semi")
+            winners = keep_first(rivals.union(arrived), ["session_id"], newest_first)
+            changes = materialise(winners.where(F.col("batch") == batch_id))
+        pending = progress.get("pending_rows", 0) + changes.count()
+        version = table.append(enrich(changes), batch=batch_id, pending_rows=pending)
+        merged = progress.get("merged_rows", 0)
+        if pending > merged or len(version.folders) > MOST_PENDING_BATCHES:
+            _merge_changes(table, batch_id, merged + pending)
+
+    table.create_if_absent(enrich(numbered(arrivals, 0)).schema)
     return start(arrivals, table, merge, every)
+
+
+def current_sessions(table: Table) -> DataFrame:
+    """A row per session of ``upsert_enriched_sessions``: the merged one, unless it has changed."""
+    version = table.current()
+    rows = table.read(version=version)
+    is_pending = F.col("batch") > version.progress.get("merged_batch", -1)
+    changed = rows.where(is_pending)
+    unchanged = rows.where(~is_pending).join(changed.select("session_id"), "session_id", "left_anti")
+    return unchanged.unionByName(keep_first(changed, ["session_id"], ["batch DESC"]))
+
+
+def _merge_changes(table: Table, batch_id: int, most_rows: int) -> None:
+    """Leave one row per session. The only batch of a new table is that already."""
+    version = table.current()
+    if version.kept:
+        rows = current_sessions(table).withColumn("batch", F.lit(batch_id).cast("long"))
+        tasks = math.ceil(most_rows / SESSIONS_PER_TASK)
+        tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+        version = table.draft(rows.repartition(tasks, "session_id"))
+    merged = table.read(version=version)
+    progress = {"merged_batch": batch_id, "merged_rows": merged.count(), "pending_rows": 0}
+    table.commit(table.current().successor(merged.schema, [], version.written, progress))

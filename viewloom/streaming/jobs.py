@@ -22,11 +22,16 @@ class LiveJob:
     lookups: tuple[str, ...] = ()
     partition_by: str = "week"
     rebalance: bool = True
+    rows_of: Callable[[Table], DataFrame] = Table.read
 
     def table(self, warehouse: Warehouse) -> Table:
         """The table that the job keeps up to date."""
         return warehouse.table("live", self.name, self.partition_by, self.rebalance)
 
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The job's current result."""
+        return self.rows_of(self.table(warehouse)).drop(self.partition_by)
+
     def start(
         self,
         warehouse: Warehouse,
@@ -43,8 +48,9 @@ ENRICHED_SESSIONS = LiveJob(
     "enriched_sessions",
     ingest.upsert_enriched_sessions,
     lookups=("base_users", "base_contents"),
-    partition_by="bucket",
+    partition_by="batch",
     rebalance=False,
+    rows_of=ingest.current_sessions,
 )
 HOURLY_AUDIENCE = LiveJob("hourly_audience", counters.hourly_audience)
 BINGE_ALERTS = LiveJob("binge_alerts", summaries.binge_alerts, lookups=("base_contents",))

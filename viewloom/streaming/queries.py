@@ -29,7 +29,7 @@ def _replayed(spark: SparkSession, data_dir: str, job: jobs.LiveJob) -> DataFram
         for replay in replays.values():
             replay.release_next_wave()
         job.start(warehouse, lambda feed: replays[feed].stream(), models).awaitTermination()
-    return job.table(warehouse).read().drop(job.partition_by)
+    return job.read(warehouse)
 
 
 def stream_ingest_viewing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
