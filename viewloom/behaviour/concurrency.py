@@ -26,6 +26,7 @@ def peak_concurrency(views: DataFrame) -> DataFrame:
     instants = (
         views.where("watch_duration_seconds > 0")
         .select(F.inline(F.array(*events)))
+        .where("at IS NOT NULL")
         .groupBy("at")
         .agg(F.expr("sum(step) AS net"), F.expr("count_if(step = 1) AS started"))
         .withColumn("peak", F.col("net"))

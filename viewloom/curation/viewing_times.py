@@ -1,11 +1,9 @@
 """Repairing the logged times of sessions."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.functions.dates import add_seconds, utc_date
+from viewloom.functions.dates import add_seconds
 
 MINIMUM_WATCH_SECONDS = 30
 
@@ -23,7 +21,7 @@ def repair_viewing_times(sessions: DataFrame, minimum: int = MINIMUM_WATCH_SECON
     end = add_seconds("start_timestamp", "watch_seconds")
     return (
         sessions.withColumn("watch_seconds", F.greatest("watch_duration_seconds", F.lit(minimum)))
-        .withColumn("computed_end", F.when(F.year(utc_date(end)) <= date.max.year, end))
+        .withColumn("computed_end", end)
         .selectExpr(
             "session_id",
             "watch_seconds",

@@ -12,8 +12,7 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
-# Some 30,000 years: later than any date, and still far from overflowing a timestamp.
-_LONGEST_SECONDS = 10**12
+_MICROS_AT_YEAR_10000 = 253_402_300_800 * MICROS_PER_SECOND
 
 
 def utc_date(instant: ColumnOrName) -> Column:
@@ -37,10 +36,9 @@ def midnight(day: ColumnOrName) -> Column:
 
 
 def add_seconds(instant: ColumnOrName, seconds: ColumnOrName) -> Column:
-    """A timestamp plus a duration. An absurd duration gives a far future instead of an error."""
-    seconds = column(seconds)
-    bounded = F.when(seconds > _LONGEST_SECONDS, _LONGEST_SECONDS).otherwise(seconds)
-    return F.timestamp_micros(F.unix_micros(instant) + bounded * MICROS_PER_SECOND)
+    """A timestamp plus a duration; null if that is after the year 9999."""
+    micros = F.try_add(F.unix_micros(instant), F.try_multiply(seconds, F.lit(MICROS_PER_SECOND)))
+    return F.when(micros < _MICROS_AT_YEAR_10000, F.timestamp_micros(micros))
 
 
 def period_start(day: ColumnOrName, grain: str) -> Column:

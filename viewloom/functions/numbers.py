@@ -31,3 +31,13 @@ def min_max_scale(value: ColumnOrName, lowest: Column, highest: Column) -> Colum
     """Where a value lies between two extremes, from 0 to 1; 0 if they are equal."""
     lowest = lowest.cast("double")
     return F.coalesce(F.try_divide(column(value) - lowest, highest - lowest), F.lit(0.0))
+
+
+def exact_sum(amount: ColumnOrName) -> Column:
+    """The sum of integers as a decimal that cannot overflow; 0 without any."""
+    return F.zeroifnull(F.sum(column(amount).cast("decimal(20, 0)")))
+
+
+def total(amount: ColumnOrName) -> Column:
+    """The sum of integers: 0 without any, and null only if it is itself beyond 64 bits."""
+    return exact_sum(amount).try_cast("long")

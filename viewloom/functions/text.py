@@ -43,7 +43,9 @@ def compose(text: ColumnOrName) -> Column:
     """Unicode form NFC, through the ICU library that ships with Spark."""
     text = column(text)
     normaliser = F.lit("com.ibm.icu.text.Normalizer")
-    return F.when(text.isNotNull(), F.java_method(normaliser, F.lit("compose"), text, F.lit(False)))
+    composed = F.java_method(normaliser, F.lit("compose"), text, F.lit(False))
+    # Nothing below U+0300 can change, so most French text skips the slow reflective call.
+    return F.when(text.rlike(r"[^\x00-\u02FF]"), composed).otherwise(text)
 
 
 def normalise_title(title: ColumnOrName) -> Column:

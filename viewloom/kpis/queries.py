@@ -9,7 +9,7 @@ from viewloom.social.buzz import episode_buzz
 from viewloom.social.terms import top_terms
 from viewloom.sources.dataset import Dataset
 from viewloom.sources.feeds import IN_HOUSE
-from viewloom.workspace import open_models
+from viewloom.workspace import OBSERVED_PERIOD, open_models
 
 IN_HOUSE_ON_MOBILE_IN_OCTOBER = audience.Slicers(
     first_day=date(2025, 10, 1),
@@ -118,10 +118,12 @@ def kpi_cost_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.cost_per_hour(models.base_contents, models.viewing_enriched)
 
 
-def kpi_launch_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each episode did in the first days after its release."""
+def kpi_launch_audience(
+    spark: SparkSession, data_dir: str, observed: tuple[date, date] = OBSERVED_PERIOD
+) -> DataFrame:
+    """How each episode did in the first days after its release, where the logs cover those."""
     models = open_models(spark, data_dir)
-    return production.launch_audience(models.base_contents, models.views)
+    return production.launch_audience(models.base_contents, models.views, *observed)
 
 
 def _episode_buzz(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewloom.functions.dates import utc_date
+from viewloom.functions.numbers import total
 from viewloom.functions.viewing import BINGE_EPISODES
 from viewloom.operators.joins import lookup
 from viewloom.operators.ordered import summarise_runs
@@ -77,7 +78,7 @@ def buzz_and_views(
             .agg(
                 F.expr("count(session_id) AS sessions"),
                 F.expr("count(mention_id) AS mentions"),
-                F.expr("coalesce(try_sum(likes), 0) AS likes"),
+                total("likes").alias("likes"),
             )
         )
 

@@ -17,6 +17,8 @@ from viewloom.storage.warehouse import Warehouse
 
 DEFAULT_ENV = "dev"
 DEFAULT_RUN_DATE = date(2025, 11, 30)
+# The first and last day of which the viewing logs are complete.
+OBSERVED_PERIOD = (date(2025, 9, 1), date(2025, 11, 29))
 
 
 def open_models(
