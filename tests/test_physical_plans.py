@@ -9,7 +9,7 @@ import pytest
 from tests.support import final_plan, rows_of
 from viewloom.curation.catalogue import episodes_by_series_key
 from viewloom.kpis import production
-from viewloom.models import base, enriched, facts
+from viewloom.models import base, dimensions, enriched, facts
 from viewloom.models.queries import fct_viewings
 from viewloom.operators.snapshots import newest_delivery
 from viewloom.sources.dataset import Dataset
@@ -62,14 +62,20 @@ def test_a_hot_user_and_a_hot_episode_are_split_over_tasks(models, as_if_large):
     assert plan.count("Join(skew=true)") == 2
 
 
-def test_the_fact_is_built_without_shuffling_the_sessions(models, warehouse):
+def test_the_fact_is_built_without_shuffling_the_sessions(models, warehouse, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "4k")
+    set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     sessions = warehouse.publish("intermediate", "viewing_enriched", models.viewing_enriched)
-    series = warehouse.publish("marts", "dim_series", models.dim_series)
-    plan = final_plan(facts.fct_viewings(sessions, series))
+    plan = final_plan(facts.fct_viewings(sessions, dimensions.series_listings(models.base_contents)))
     assert plan.count("Join") == 1
     assert "Exchange" not in plan.split("BroadcastQueryStage")[0]
 
 
+def test_computed_models_are_reread_with_pruned_columns(models):
+    plan = final_plan(models.compute("base_viewing_logs").dim_devices)
+    assert "ReadSchema: struct<device_type:string,os:string>" in plan
+
+
 def test_stored_facts_are_sorted_by_date_within_each_file(spark, sample_dir):
     for path in fct_viewings(spark, sample_dir).inputFiles():
         dates = pq.ParquetFile(urlparse(path).path).read()["date_fk"].to_pylist()

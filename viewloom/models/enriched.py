@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewloom.functions.dates import utc_date
 from viewloom.functions.keys import surrogate_key
+from viewloom.functions.numbers import exact_sum, total
 from viewloom.functions.sentiment import FRENCH, Lexicon, sentiment_class, sentiment_score
 from viewloom.functions.viewing import completion_rate, is_completed
 from viewloom.operators.joins import lookup
@@ -133,3 +134,15 @@ def content_sentiment(mentions: DataFrame, lexicon: Lexicon = FRENCH) -> DataFra
             F.expr("avg(sentiment_score) AS avg_sentiment_score"),
         )
     )
+
+
+def social_engagement(mentions: DataFrame) -> DataFrame:
+    """Per ``content_id`` and platform, nulls included: mentions, authors, likes and shares."""
+    both = exact_sum("likes_count") + exact_sum("shares_count")
+    return mentions.groupBy("content_id", "platform").agg(
+        F.expr("count(*) AS mentions"),
+        F.expr("count(DISTINCT author_id) AS authors"),
+        total("likes_count").alias("likes"),
+        total("shares_count").alias("shares"),
+        both.try_cast("long").alias("total_engagement"),
+    )

@@ -9,6 +9,7 @@ from viewloom.functions.keys import surrogate_key
 from viewloom.functions.numbers import rounded_quotient
 from viewloom.models.dimensions import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
 from viewloom.operators.joins import lookup
+from viewloom.session import through_files
 
 HAS_DEVICE = "device_type IS NOT NULL AND os IS NOT NULL"
 
@@ -24,6 +25,15 @@ def countable_views(enriched: DataFrame) -> DataFrame:
     return enriched.where(f"{HAS_DEVICE} AND viewing_date BETWEEN {calendar}")
 
 
+def relisted_series(series: DataFrame) -> DataFrame:
+    """Each ``series_sk`` with several listings, and their ``count``.
+
+    They are stored, so that a join to them is planned from their true size. Estimated from the
+    whole catalogue, they would seem too many to broadcast, and every session would be shuffled.
+    """
+    return through_files(series.groupBy("series_sk").count().where("count > 1").hint("rebalance"))
+
+
 def fct_viewings(enriched: DataFrame, series: DataFrame) -> DataFrame:
     """A row per view and per row of ``series`` with its ``series_sk``.
 
@@ -31,8 +41,7 @@ def fct_viewings(enriched: DataFrame, series: DataFrame) -> DataFrame:
     five dimensions. Only the few series that are listed more than once are looked up: their views
     repeat, as they would in a join to the dimension, and the uniqueness test reports them.
     """
-    relisted = series.groupBy("series_sk").count().where("count > 1")
-    views = lookup(countable_views(enriched), relisted, "series_sk", "left")
+    views = lookup(countable_views(enriched), relisted_series(series), "series_sk", "left")
     return views.withColumn("listing", F.expr("explode(sequence(1, coalesce(count, 1)))")).select(
         surrogate_key("session_id").alias("viewing_sk"),
         surrogate_key("user_id").alias("user_fk"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewloom.models import base, dimensions, enriched, facts
 from viewloom.operators.snapshots import delivered_by
-from viewloom.session import in_parallel, materialise
+from viewloom.session import in_parallel, through_files
 from viewloom.sources.feeds import CONTENTS, MENTIONS, USERS, VIEWING_LOGS, Feed, FeedReader
 
 LAYERS = {
@@ -37,7 +37,7 @@ class Models(Mapping[str, DataFrame]):
         self.spark = spark
         self.run_date = run_date
         self._read = read
-        self._as_of = as_of
+        self.as_of = as_of
         self._stored: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -51,6 +51,10 @@ class Models(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(LAYER_OF)
 
+    def on(self, as_of: date) -> "Models":
+        """The same models as they were on another date."""
+        return Models(self.spark, self._read, self.run_date, as_of)
+
     def for_storage(self, name: str) -> DataFrame:
         """A model's rows, in the order in which its files should hold them."""
         return self[name].sortWithinPartitions(SORTED_BY[name]) if name in SORTED_BY else self[name]
@@ -63,14 +67,14 @@ class Models(Mapping[str, DataFrame]):
     def compute(self, *names: str) -> "Models":
         """Compute some models once, side by side, for a job that reads them several times."""
         due = [name for name in names if name not in self._stored]
-        computed = in_parallel(self.spark, materialise, (self[name] for name in due))
+        computed = in_parallel(self.spark, through_files, (self[name] for name in due))
         for name, rows in zip(due, computed, strict=True):
             self.use(name, rows)
         return self
 
     def raw(self, feed: Feed) -> DataFrame:
         """The visible raw rows of a feed."""
-        return delivered_by(self._read(feed), self._as_of)
+        return delivered_by(self._read(feed), self.as_of)
 
     @cached_property
     def stg_contents(self) -> DataFrame:
@@ -115,6 +119,10 @@ class Models(Mapping[str, DataFrame]):
         """The enriched sessions that reports count."""
         return facts.countable_views(self.viewing_enriched)
 
+    @cached_property
+    def social_engagement(self) -> DataFrame:
+        return enriched.social_engagement(self.base_social_media)
+
     @cached_property
     def dim_users(self) -> DataFrame:
         return dimensions.dim_users(self.base_users, self.run_date)

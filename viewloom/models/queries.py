@@ -94,4 +94,5 @@ def star_report(
     spark: SparkSession, data_dir: str, attributes: Sequence[str] = MONTHLY_BREAKDOWN
 ) -> DataFrame:
     """A pivot table of the star schema: views, viewers and hours by attributes of any dimension."""
-    return star.star_report(open_models(spark, data_dir).compute(*LAYERS["base"]), *attributes)
+    models = open_models(spark, data_dir).compute(*LAYERS["base"]).compute("fct_viewings")
+    return star.star_report(models, *attributes)

@@ -1,45 +1,51 @@
 """Reading the star schema the way a dashboard does."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewloom.functions.keys import surrogate_key
+from viewloom.models.facts import relisted_series
 from viewloom.operators.joins import lookup
-from viewloom.operators.ranking import keep_first
 
 DIMENSION_OF = {
     "user_fk": "dim_users",
     "content_fk": "dim_content",
-    "series_fk": "dim_series",
     "date_fk": "dim_date",
     "device_fk": "dim_devices",
 }
+LISTING = ("series_name", "genre", "target_age_group")
 
 
-def star_join(tables: Mapping[str, DataFrame], *attributes: str) -> DataFrame:
-    """The fact table with some attributes of its dimensions, each view exactly once.
+def star_join(
+    tables: Mapping[str, DataFrame], measures: Sequence[str], attributes: Sequence[str]
+) -> DataFrame:
+    """Some ``measures`` of the fact table with ``attributes`` of its dimensions, each view once.
 
     Only the dimensions that hold one of the attributes are joined. A series that is listed twice
-    repeats its fact rows and would repeat them again in the join, so copies are removed and every
-    key takes the smallest of its attribute values.
+    repeats its fact rows. Those rows alone are deduplicated, and take their episode's own listing.
     """
-    facts = tables["fct_viewings"]
-    joined = facts.distinct()
-    for foreign_key, name in DIMENSION_OF.items():
-        key, *described_by = tables[name].columns
-        wanted = [column for column in described_by if column in attributes]
-        if wanted:
-            rows = keep_first(tables[name], [key], [f"{column} NULLS LAST" for column in wanted])
-            keyed = rows.select(F.col(key).alias(foreign_key), *wanted)
-            joined = lookup(joined, keyed, foreign_key, "inner")
-    return joined.select(*facts.columns, *attributes)
+    dimensions = [(key, tables[name]) for key, name in DIMENSION_OF.items()]
+    dimensions.append(("content_fk", _listing_of_each_episode(tables)))
+    needed = [
+        (key, rows.select(F.col(rows.columns[0]).alias(key), *wanted))
+        for key, rows in dimensions
+        if (wanted := [name for name in rows.columns[1:] if name in attributes])
+    ]
+    columns = dict.fromkeys(["viewing_sk", *measures, *(key for key, _ in needed)])
+    facts, relisted = tables["fct_viewings"], relisted_series(tables["dim_series"])
+    repeated = lookup(facts, relisted, "series_fk", "left_semi").select(*columns).distinct()
+    joined = lookup(facts, relisted, "series_fk", "left_anti").select(*columns).union(repeated)
+    for key, rows in needed:
+        joined = lookup(joined, rows, key, "inner")
+    return joined.select(*measures, *attributes)
 
 
 def star_report(tables: Mapping[str, DataFrame], *attributes: str) -> DataFrame:
     """The fact table's measures, grouped by any attributes of its dimensions."""
     return (
-        star_join(tables, *attributes)
+        star_join(tables, ["user_fk", "view_duration_minutes", "completion_rate"], attributes)
         .groupBy(*attributes)
         .agg(
             F.expr("count(*) AS views"),
@@ -48,3 +54,11 @@ def star_report(tables: Mapping[str, DataFrame], *attributes: str) -> DataFrame:
             F.expr("avg(completion_rate) AS avg_completion_rate"),
         )
     )
+
+
+def _listing_of_each_episode(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The series dimension, keyed by ``content_sk``."""
+    listing, series = F.struct(*LISTING).alias("listing"), tables["dim_series"].drop("series_sk")
+    episodes = tables["base_contents"].select(surrogate_key("content_id").alias("content_sk"), listing)
+    joined = lookup(episodes, series.select("*", listing), "listing", "inner")
+    return joined.select("content_sk", *series.columns)
