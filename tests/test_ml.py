@@ -217,17 +217,36 @@ def test_topics_separate_two_subjects_and_ignore_series_names(spark, tmp_path):
     )
     models, stop_words = open_models(spark, folder), Dataset(spark, folder).table("stop_words")
     result = topics.series_topics(models.base_social_media, models.base_contents, stop_words, 2)
-    found = rows_of(result, "series_name", "topic_terms", "mentions", "share", "lift")
+    *found, themeless = rows_of(result, "series_name", "topic_terms", "mentions", "share", "lift")
+    assert themeless == ("Taupe", None, 30, 1.0, 5.0)
     assert [(name, set(terms[:3]), *figures) for name, terms, *figures in found] == [
-        (name, set(subjects[name].split()), 30, 1.0, 2.0)
+        (name, set(subjects[name].split()), 30, 1.0, 2.5)
         for name in ("Baleine", "Hibou", "Loutre", "Renard")
     ]
 
 
-def test_topic_shares_add_up_for_each_series(spark, folder):
-    result = queries.mention_topics(spark, folder)
-    totals = by_key(result.groupBy("series_name").sum("share"), "series_name", "sum(share)")
-    assert totals and all(total == pytest.approx(1) for total in totals.values())
+def test_topics_count_every_mention_of_each_series(spark, messy_dir):
+    result = queries.mention_topics(spark, messy_dir).groupBy("series_name").sum("mentions")
+    series = {row["content_id"]: row["series_name"] for row in defined_rows(messy_dir, "base_contents")}
+    expected = Counter(series.get(row["content_id"]) for row in defined_rows(messy_dir, "base_social_media"))
+    del expected[None]
+    assert by_key(result, "series_name", "sum(mentions)") == expected
+
+
+def test_planted_themes_are_recovered_from_many_mentions_and_terms(spark):
+    # The posts are made up: each of three series has 4,000 words of its own, some of them common.
+    rank = "if(slot = 0, id div 3 % 4000, int(pow(4000, pmod(hash(id, slot), 1000) / 1000)))"
+    word = f"translate('mot' || id % 3 || 'x' || {rank}, '0123456789', 'abcdefghij')"
+    mentions = spark.range(42_000).selectExpr(
+        "string(id) AS mention_id",
+        "string(id % 3) AS content_id",
+        f"array_join(transform(sequence(0, 5), slot -> {word}), ' ') AS mention_text",
+    )
+    contents = spark.range(3).selectExpr("string(id) AS content_id", "string(id) AS series_name")
+    stop_words = spark.range(0).selectExpr("'' AS stop_word")
+    found = rows_of(topics.series_topics(mentions, contents, stop_words, 3), "topic_rank", "topic", "mentions")
+    assert sum(count for *_, count in found) == 42_000 and None not in {topic for _, topic, _ in found}
+    assert [(topic, count > 13_300) for _, topic, count in found[:3]] == [(0, True), (1, True), (2, True)]
 
 
 @pytest.mark.parametrize("starts", [["2025-11-10"], ["2025-10-01"], ["2025-10-01", "2025-11-10"]])

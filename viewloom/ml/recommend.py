@@ -1,8 +1,9 @@
 """Series recommendations from what other viewers took up next.
 
 Two series are neighbours when viewers start one right after the other, and a viewer is offered the
-neighbours of what they have seen. All work is linear in the viewing history: there is no pairing
-of all of a viewer's series, and no scoring of every viewer against every series.
+neighbours of what they have seen. The model keeps every link. A viewer consults only as many of
+each series' closest neighbours as are sure to fill their list with unseen ones, so no viewer is
+scored against every series.
 """
 
 from datetime import date
@@ -16,7 +17,6 @@ from viewloom.operators.ranking import top_per_group
 from viewloom.session import materialise
 from viewloom.storage.warehouse import Warehouse
 
-NEIGHBOURS = 10
 # Added to a series' number of links, so that one with few viewers has little say.
 SHRINKAGE = 10
 # Votes are whole numbers, so that equal sums tie exactly in whatever order they are added.
@@ -59,15 +59,19 @@ def in_starting_order(first_views: DataFrame) -> DataFrame:
 
 
 def recommend(history: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Each viewer's best unseen series by their neighbours' votes, topped up from ``popular``."""
-    votes = (
-        lookup(history, neighbours(history), "series_name", "left")
-        .selectExpr("user_id", "all_links", "inline(closest)")
-        .selectExpr(
-            "user_id",
-            "neighbour AS series_name",
-            f"links * {VOTES_PER_SERIES} div (all_links + {SHRINKAGE}) AS votes",
-        )
+    """Each viewer's best unseen series by their neighbours' votes, topped up from ``popular``.
+
+    For someone who has seen n series, each of those votes for its n + ``count`` closest.
+    """
+    links, totals = neighbours(history)
+    seen = history.groupBy("user_id").agg(F.count("*").alias("seen"))
+    ballots = lookup(lookup(history, seen, "user_id", "inner"), totals, "series_name", "inner")
+    places = f"explode(sequence(1L, least(seen + {count}, degree))) AS place"
+    ballots = ballots.selectExpr(*_PAIR, "all_links", places)
+    votes = lookup(ballots, links, ["series_name", "place"], "inner").selectExpr(
+        "user_id",
+        "neighbour AS series_name",
+        f"links * {VOTES_PER_SERIES} div (all_links + {SHRINKAGE}) AS votes",
     )
     offers = votes.unionByName(popular.select(*_PAIR, "votes", "place"), allowMissingColumns=True)
     return _best_unseen(offers, history, count).selectExpr(
@@ -75,23 +79,22 @@ def recommend(history: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     )
 
 
-def neighbours(history: DataFrame) -> DataFrame:
-    """The model: each series' ``closest`` ones, by how often they were started next to it."""
+def neighbours(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The model: each series' neighbours by ``place``, closest first, and each series' totals."""
     links = (
         history.where("before IS NOT NULL")
         .selectExpr(
             "stack(2, before, series_name, series_name, before) AS (series_name, neighbour)"
         )
         .groupBy("series_name", "neighbour")
-        .agg(F.count("*").alias("links"))
+        .agg(F.expr("count(*) AS links"), F.expr("-count(*) AS fewer_links"))
     )
-    totals = links.groupBy("series_name").agg(F.sum("links").alias("all_links"))
-    return (
-        top_per_group(links, ["series_name"], ["links DESC", "neighbour"], NEIGHBOURS, "n")
-        .groupBy("series_name")
-        .agg(F.collect_list(F.struct("neighbour", "links")).alias("closest"))
-        .join(totals, "series_name")
+    order = ["fewer_links", "neighbour"]
+    ranked = with_running_total(links, ["series_name"], order, "place", F.lit(1))
+    totals = ranked.groupBy("series_name").agg(
+        F.sum("links").alias("all_links"), F.count("*").alias("degree")
     )
+    return ranked, totals
 
 
 def most_watched_unseen(history: DataFrame, count: int) -> DataFrame:

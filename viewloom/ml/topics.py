@@ -1,100 +1,99 @@
 """The themes of social mentions, found by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewloom.functions.text import words
-from viewloom.session import literal_rows, materialise
+from viewloom.operators.joins import lookup
+from viewloom.operators.ranking import keep_first
+from viewloom.session import literal_rows, materialise, through_files
 from viewloom.social.terms import series_mentions, term_occurrences
 
 TOPICS = 12
 TERMS_PER_TOPIC = 5
-VOCABULARY_SIZE = 10_000
+# Terms are hashed, so the model has this size whatever the vocabulary.
+TERM_BUCKETS = 1 << 15
 # A term that is in more mentions than this many themes would have is part of no theme.
 MOST_THEMES_PER_TERM = 5
-# Online training sees this many mentions per iteration, however many there are to label after it.
-MENTIONS_PER_ITERATION = 2_000
-ITERATIONS = 20
+# Each iteration reads every mention.
+ITERATIONS = 15
 
 _TOPIC_SCHEMA = "topic bigint, topic_terms array<string>"
-_RESULT_SCHEMA = (
-    f"series_name string, topic_rank bigint, {_TOPIC_SCHEMA}, "
-    "mentions bigint, share double, lift double"
-)
 
 
 def series_topics(
-    mentions: DataFrame, contents: DataFrame, stop_words: DataFrame, topics: int = TOPICS
+    mentions: DataFrame,
+    contents: DataFrame,
+    stop_words: DataFrame,
+    topics: int = TOPICS,
+    term_buckets: int = TERM_BUCKETS,
+    iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Per series and theme, the mentions that are mainly about it.
 
     ``topic_terms`` names the theme. ``share`` is its part of the series' mentions, and ``lift``
-    says how many times larger that is than its part of all mentions.
+    says how many times larger that is than its part of all mentions. Mentions without a telling
+    term are counted under a null theme, ranked last, so every mention is in exactly one row.
     """
-    spark = mentions.sparkSession
-    documents = materialise(_documents(series_mentions(mentions, contents), stop_words))
-    document_count = documents.count()
-    vocabulary = _vocabulary(documents, MOST_THEMES_PER_TERM * document_count // topics)
-    if not vocabulary:
-        return literal_rows(spark, [], _RESULT_SCHEMA)
+    about = through_files(series_mentions(mentions, contents))
+    occurrences = through_files(_occurrences(about, stop_words))
+    most = max(2, MOST_THEMES_PER_TERM * about.count() // topics)
+    usage = occurrences.groupBy("term").count()
+    telling = through_files(usage.where(F.col("count").between(2, most)))
 
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counts = vectors.transform(documents)
-    model = LDA(
-        k=topics,
-        seed=1,
-        maxIter=ITERATIONS,
-        subsamplingRate=min(1.0, MENTIONS_PER_ITERATION / document_count),
-        learningOffset=1.0,
-    ).fit(counts)
+    labels, names = literal_rows(about.sparkSession, [], "mention_id string, topic bigint"), []
+    if not telling.isEmpty():
+        hashing = HashingTF(numFeatures=term_buckets, binary=True, inputCol="terms", outputCol="features")
+        per_mention = lookup(occurrences, telling, "term", "left_semi").groupBy("mention_id")
+        documents = hashing.transform(per_mention.agg(F.collect_list("term").alias("terms")))
+        documents = materialise(documents.drop("terms"))
+        lda = LDA(k=topics, seed=1, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0)
+        model = lda.fit(documents)
+        names = _topic_names(model, hashing, telling)
+        labels = (
+            model.transform(documents)
+            .withColumn("weights", vector_to_array(F.col("topicDistribution")))
+            .selectExpr("mention_id", "array_position(weights, array_max(weights)) - 1 AS topic")
+        )
+
+    labelled = about.join(labels, "mention_id", "left")
+    cells = materialise(labelled.groupBy("series_name", "topic").agg(F.count("*").alias("mentions")))
+    return _with_shares(cells, literal_rows(about.sparkSession, names, _TOPIC_SCHEMA))
+
+
+def _occurrences(mentions: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each mention's different terms, but for those of its series' name, which tell no theme."""
+    terms = term_occurrences(mentions.withColumn("name_terms", words("series_name")), stop_words)
+    return terms.where("NOT array_contains(name_terms, term)").select("mention_id", "term").distinct()
+
+
+def _topic_names(model: LDAModel, hashing: HashingTF, usage: DataFrame) -> list[tuple]:
+    """Each topic with the most used term of each of its heaviest buckets."""
     described = model.describeTopics(TERMS_PER_TOPIC).collect()
-    names = [(row.topic, [vocabulary[index] for index in row.termIndices]) for row in described]
+    wanted = [bucket for row in described for bucket in row.termIndices]
+    hashed = hashing.transform(usage.withColumn("terms", F.array("term")))
+    hashed = hashed.withColumn("bucket", F.unwrap_udt("features")["indices"][0])
+    leaders = keep_first(hashed.where(F.col("bucket").isin(wanted)), ["bucket"], ["count DESC", "term"])
+    terms = dict(leaders.select("bucket", "term").collect())
+    return [(row.topic, [terms[at] for at in row.termIndices if at in terms]) for row in described]
 
-    cells = materialise(
-        model.transform(counts)
-        .select("series_name", vector_to_array(F.col("topicDistribution")).alias("weights"))
-        .groupBy(
-            "series_name",
-            F.expr("array_position(weights, nullif(array_max(weights), 0)) - 1 AS topic"),
-        )
-        .agg(F.count("*").alias("mentions"))
-    ).dropna()
+
+def _with_shares(cells: DataFrame, names: DataFrame) -> DataFrame:
     # A series has at most a row per topic, and so has the table of totals that is broadcast.
     of_series = Window.partitionBy("series_name")
-    totals = cells.groupBy("topic").agg(F.sum("mentions").alias("total"))
-    totals = totals.selectExpr("topic", "total / sum(total) OVER () AS overall_share")
+    totals = cells.groupBy("topic").agg(F.sum("mentions").alias("total")).join(names, "topic", "left")
+    totals = totals.selectExpr("topic AS theme", "topic_terms", "total / sum(total) OVER () AS overall")
     share = F.col("mentions") / F.sum("mentions").over(of_series)
-    rank = F.row_number().over(of_series.orderBy(F.desc("mentions"), "topic"))
-    return cells.join(
-        F.broadcast(totals.join(literal_rows(spark, names, _TOPIC_SCHEMA), "topic")), "topic"
-    ).select(
+    rank = F.row_number().over(of_series.orderBy(F.isnull("topic"), F.desc("mentions"), "topic"))
+    return cells.join(F.broadcast(totals), F.expr("topic <=> theme")).select(
         "series_name",
         rank.cast("long").alias("topic_rank"),
         "topic",
         "topic_terms",
         "mentions",
         share.alias("share"),
-        (share / F.col("overall_share")).alias("lift"),
+        (share / F.col("overall")).alias("lift"),
     )
-
-
-def _documents(mentions: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Each mention's different terms, but for those of its series' name, which tell no theme."""
-    named = mentions.withColumn("name_terms", words("series_name"))
-    return (
-        term_occurrences(named, stop_words)
-        .where("NOT array_contains(name_terms, term)")
-        .groupBy("mention_id", "series_name")
-        .agg(F.collect_set("term").alias("terms"))
-    )
-
-
-def _vocabulary(documents: DataFrame, most_mentions: int) -> list[str]:
-    """The most used terms, without one-offs and those too widespread to tell themes apart."""
-    usage = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = usage.where(F.col("count").between(2, max(2, most_mentions)))
-    common = telling.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE)
-    return [row.term for row in common.collect()]
