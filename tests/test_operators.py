@@ -11,7 +11,7 @@ from tests.support import by_key, exact_pagerank, rows_of
 from viewloom.operators import ordered
 from viewloom.operators.graphs import connected_components, pagerank
 from viewloom.operators.near_text import SEGMENTS, one_edit_apart
-from viewloom.operators.overlap import overlapping_groups
+from viewloom.operators.overlap import Overlaps
 
 
 @pytest.fixture(params=["plain", "sliced"])
@@ -91,7 +91,41 @@ def test_overlaps_equal_set_intersections(spark, min_shared, min_similarity):
     memberships = [(group, member) for group, members in groups.items() for member in members]
     rows = spark.createDataFrame(memberships, "group string, member string")
     assert expected
-    assert rows_of(overlapping_groups(rows, min_shared, min_similarity, tile_size=4)) == expected
+    overlaps = Overlaps(rows, min_shared, tile_size=4, most_busy=8)
+    assert rows_of(overlaps.at_least(min_similarity)) == expected
+    assert rows_of(overlaps.closest(3), "first", "rank", "second") == closest(groups, min_shared, 3)
+
+
+def closest(groups, min_shared, count):
+    best = []
+    for name, members in sorted(groups.items()):
+        rivals = [
+            (-len(members & others) / len(members | others), -len(members & others), other)
+            for other, others in groups.items()
+            if other != name and len(members & others) >= min_shared
+        ]
+        best += [(name, rank, rival[2]) for rank, rival in enumerate(sorted(rivals)[:count], 1)]
+    return best
+
+
+def test_accounts_that_watch_everything_do_not_pair_everything(spark):
+    rng, size = random.Random(3), 400
+    groups = {f"g{n:03}": {f"everywhere{m}" for m in range(20)} for n in range(size)}
+    for member in range(14_000):
+        favourite = rng.randrange(size)
+        for group in {favourite, favourite // 4 * 4 + rng.randrange(4)}:
+            groups[f"g{group:03}"].add(f"m{member}")
+    memberships = [(group, member) for group, members in groups.items() for member in members]
+    overlaps = Overlaps(spark.createDataFrame(memberships, "group string, member string"), 5)
+
+    assert overlaps.candidates_for(0.2).count() < size**2 / 2 / 10
+    assert overlaps.candidates_for_closest(5).count() < size**2 / 2 / 10
+    assert rows_of(overlaps.closest(5), "first", "rank", "second") == closest(groups, 5, 5)
+    assert rows_of(overlaps.at_least(0.2), "first", "second") == [
+        (first, second)
+        for (first, one), (second, other) in itertools.combinations(sorted(groups.items()), 2)
+        if 5 * len(one & other) >= len(one | other)
+    ]
 
 
 def is_one_edit(first, second):

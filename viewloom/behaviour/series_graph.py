@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewloom.operators.graphs import connected_components, pagerank
 from viewloom.operators.joins import lookup
 from viewloom.operators.ordered import with_previous
-from viewloom.operators.overlap import overlapping_groups
+from viewloom.operators.overlap import Overlaps
 from viewloom.operators.ranking import top_per_group
 from viewloom.session import materialise
 
@@ -17,16 +17,14 @@ def similar_series(
     views: DataFrame, count: int = 5, min_shared: int = MIN_SHARED_VIEWERS
 ) -> DataFrame:
     """For each series, the ``count`` others whose audiences are most like its own (Jaccard)."""
-    both_ways = overlapping_groups(_audiences(views), min_shared).selectExpr(
-        "stack(2, first, second, second, first) AS (series_name, other_series)",
+    best = Overlaps(_audiences(views), min_shared).closest(count)
+    return best.selectExpr(
+        "first AS series_name",
+        "rank AS overlap_rank",
+        "second AS other_series",
         "shared AS shared_viewers",
         "similarity",
     )
-    order = ["similarity DESC", "shared_viewers DESC", "other_series"]
-    best = top_per_group(both_ways, ["series_name"], order, count, "overlap_rank")
-    return best.select(
-        "series_name", "overlap_rank", "other_series", "shared_viewers", "similarity"
-    )
 
 
 def series_communities(
@@ -34,7 +32,7 @@ def series_communities(
 ) -> DataFrame:
     """Each watched series with its family: all series reached by chains of similar audiences."""
     audiences = _audiences(views)
-    pairs = overlapping_groups(audiences, min_shared, min_similarity)
+    pairs = Overlaps(audiences, min_shared).at_least(min_similarity)
     edges = materialise(pairs.selectExpr("first AS source", "second AS target"))
     degrees = edges.selectExpr("explode(array(source, target)) AS node").groupBy("node").count()
     series = materialise(

@@ -1,75 +1,145 @@
 """Exact overlaps between groups that share members.
 
 The danger is a member that is in very many groups, such as a shared guest account: on its own it
-would connect every group to every other. Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006)
-avoids that without losing a pair. Each group sets aside its busiest members, fewer than a pair must
-share, as its *tail*. The least busy member of a large enough overlap is then in neither tail, so
-only the *heads* propose pairs. Tails are looked up afterwards, to complete the counts.
+would pair every group with every other. So the busiest members propose no pairs. Each group keeps
+them as a bit mask, which completes the count of any pair. Groups that share busy members only can
+still be alike, but only if both are small: with b busy members, a group of size s reaches the
+similarity t only with partners of up to b / t + b - s members. Just those are paired with it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.operators.joins import lookup
-from viewloom.operators.ranking import top_per_group
-from viewloom.session import materialise
+from viewloom.operators.ordered import with_running_total
+from viewloom.operators.ranking import top_per_group, top_rows
+from viewloom.session import materialise, through_files
 
-# A member of more groups than this is busy.
+# A member of more groups than this is busy, if it is among the ``MOST_BUSY`` such members. The
+# others are paired in tiles, so neither number affects a result.
 TILE_SIZE = 64
+MOST_BUSY = 256
 
+_BEST_FIRST = ["similarity DESC", "shared DESC", "second"]
 
-def overlapping_groups(
-    memberships: DataFrame, min_shared: int, min_similarity: float = 0.0, tile_size: int = TILE_SIZE
-) -> DataFrame:
-    """Every pair of groups with ``min_shared`` common members and that Jaccard similarity or more.
 
-    ``memberships`` has one row per ``group`` and ``member``, and is read several times. Each pair
-    comes once, as ``first`` and ``second`` in ascending order, with ``shared`` and ``similarity``.
+class Overlaps:
+    """The overlaps among ``memberships``: one row per ``group`` and ``member``, read many times.
+
+    Results have the groups ``first`` and ``second``, the members ``shared``, at least
+    ``min_shared``, and the Jaccard ``similarity``.
     """
-    loads = memberships.groupBy("member").agg(F.count("*").alias("load"))
-    busy = materialise(
-        lookup(memberships, loads.where(F.col("load") > tile_size), "member", "inner")
-    )
-    tails = top_per_group(busy, ["group"], ["load DESC", "member DESC"], min_shared - 1, "n")
-    roles = busy.join(tails.drop("load"), ["group", "member"], "left")
-    members = materialise(lookup(memberships, roles, ["group", "member"], "left"))
-
-    pairs = _shared_in_heads(members.where("n IS NULL"), tile_size)
-    profiles = members.groupBy("group").agg(
-        F.expr("count(*) AS size"),
-        F.expr("collect_list(member) FILTER (WHERE n IS NOT NULL) AS tail"),
-        F.expr("min(struct(load, member)) FILTER (WHERE n IS NOT NULL) AS tail_from"),
-    )
-    for side in ("first", "second"):
-        profile = profiles.select(F.col("group").alias(side), F.struct("*").alias(f"of_{side}"))
-        pairs = lookup(pairs, profile, side, "inner")
-
-    # Shared members that are not counted yet are all in the tail that reaches further down.
-    pairs = pairs.selectExpr(
-        "first",
-        "second",
-        "in_heads",
-        "of_first.size + of_second.size AS sizes",
-        "of_second.tail_from IS NULL OR of_first.tail_from <= of_second.tail_from AS use_first",
-        "if(use_first, of_first.tail, of_second.tail) AS tail",
-        "if(use_first, second, first) AS group",
-    )
-    at_most = F.col("in_heads") + F.size("tail")
-    needed = F.greatest(F.lit(min_shared), F.floor((F.col("sizes") - at_most) * min_similarity))
-    probes = pairs.where(at_most >= needed).withColumn("member", F.explode_outer("tail"))
-    return (
-        lookup(probes, busy, ["group", "member"], "left")
-        .groupBy("first", "second", "sizes", "in_heads")
-        .agg(F.expr("in_heads + count(load) AS shared"))
-        .selectExpr("first", "second", "shared", "shared / (sizes - shared) AS similarity")
-        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
-    )
+
+    def __init__(
+        self,
+        memberships: DataFrame,
+        min_shared: int,
+        tile_size: int = TILE_SIZE,
+        most_busy: int = MOST_BUSY,
+    ):
+        loads = memberships.groupBy("member").agg(F.count("*").alias("load"))
+        loads = through_files(loads.where(F.col("load") > tile_size))
+        busiest = top_rows(loads, [F.desc("load"), "member"], most_busy, "bit").drop("load")
+        members = lookup(memberships, loads.join(busiest, "member", "left"), "member", "left")
+        members = materialise(members)
+        self._min_shared, self._words = min_shared, range(most_busy // 64 + 1)
+        masks = (f"bit_or(if(bit div 64 = {n}, shiftleft(1L, int(bit)), 0L))" for n in self._words)
+        self._profiles = through_files(
+            members.groupBy("group").agg(
+                F.expr("count(*) AS size"),
+                F.expr("count(bit) AS busy"),
+                F.expr(f"array({', '.join(masks)}) AS mask"),
+            )
+        )
+        able = self._profiles.where(F.col("busy") >= min_shared).drop("mask")
+        self._busy = materialise(lookup(members.where("bit IS NOT NULL"), able, "group", "inner"))
+        self._light = _shared_in_tiles(members.where("bit IS NULL"), tile_size)
+
+    def at_least(self, similarity: float) -> DataFrame:
+        """Every pair with that similarity or more, once, in ascending order."""
+        pairs = self._measured(self.candidates_for(similarity))
+        return pairs.where(F.col("similarity") >= similarity).drop("either")
+
+    def closest(self, count: int) -> DataFrame:
+        """For each ``first`` group its ``count`` best, by ``rank``: more shared, then name, wins a tie."""
+        pairs = self._measured(self.candidates_for_closest(count))
+        return top_per_group(pairs, ["first"], _BEST_FIRST, count, "rank").drop("either")
+
+    def candidates_for(self, similarity: float) -> DataFrame:
+        """The pairs that ``at_least`` has to measure."""
+        if self._busy.isEmpty():
+            return self._light
+        largest = f"least(size, ceil(try_divide(busy, {similarity!r}D)) + busy - size)"
+        limits = self._busy.selectExpr("member", "group", f"{largest} + 1 AS size", "'' AS name")
+        pairs = self._through_busy(limits.where("size > 1"))
+        ordered = pairs.selectExpr("least(first, second) AS first", "greatest(first, second) AS second")
+        return _merged(self._light, ordered)
+
+    def candidates_for_closest(self, count: int) -> DataFrame:
+        """The pairs that ``closest`` has to measure.
+
+        Pairs that share an ordinary member, and each busy member's smallest groups, give every
+        group a provisional last place. Only partners small enough to beat that one are added.
+        """
+        light = self._light.selectExpr("stack(2, first, second, second, first) AS (first, second)", "light")
+        if self._busy.isEmpty():
+            return light
+        smallest = top_per_group(self._busy, ["member"], ["size", "group"], count + 1, "place")
+        seeds = lookup(
+            self._busy.selectExpr("member", "group AS first"),
+            smallest.selectExpr("member", "group AS second"),
+            "member",
+            "inner",
+        )
+        known = materialise(_merged(light, seeds.drop("member")))
+        last = top_per_group(self._measured(known), ["first"], _BEST_FIRST, count, "rank")
+        last = last.where(F.col("rank") == count).withColumnRenamed("first", "group")
+        limits = lookup(self._busy, last, "group", "left").selectExpr(
+            "member",
+            "group",
+            f"coalesce(busy * either div shared + busy - size + int(busy != shared), {2**62}) AS size",
+            "if(busy = shared, second, '') AS name",
+        )
+        return _merged(known, self._through_busy(limits))
+
+    def _through_busy(self, limits: DataFrame) -> DataFrame:
+        """Pair each ``group`` with its busy ``member``'s groups that precede a ``size`` and ``name``."""
+        listed = self._busy.selectExpr("member", "size", "group AS name", "1 AS is_listed")
+        both = listed.unionByName(limits.selectExpr("*", "0 AS is_listed"), allowMissingColumns=True)
+        order = ["size", "name", "is_listed", "group"]
+        placed = materialise(with_running_total(both, ["member"], order, "place", "is_listed"))
+        wanted = placed.where("is_listed = 0 AND place > 0").repartition("group")
+        return lookup(
+            wanted.selectExpr("member", "group AS first", "explode(sequence(1L, place)) AS place"),
+            placed.where("is_listed = 1").selectExpr("member", "place", "name AS second"),
+            ["member", "place"],
+            "inner",
+        ).select("first", "second")
+
+    def _measured(self, pairs: DataFrame) -> DataFrame:
+        for side in ("first", "second"):
+            profile = self._profiles.selectExpr(f"group AS {side}", f"struct(size, mask) AS of_{side}")
+            pairs = lookup(pairs, profile, side, "inner")
+        busy = " + ".join(f"bit_count(of_first.mask[{n}] & of_second.mask[{n}])" for n in self._words)
+        return pairs.selectExpr(
+            "first",
+            "second",
+            f"light + {busy} AS shared",
+            "of_first.size + of_second.size - shared AS either",
+            "shared / either AS similarity",
+        ).where(F.col("shared") >= self._min_shared)
+
+
+def _merged(counted: DataFrame, more: DataFrame) -> DataFrame:
+    """The ``counted`` pairs, and those of ``more`` that are not among them with a count of 0."""
+    both = counted.unionByName(more.where("first != second").withColumn("light", F.lit(0)))
+    return both.groupBy("first", "second").agg(F.max("light").alias("light"))
 
 
-def _shared_in_heads(heads: DataFrame, tile_size: int) -> DataFrame:
-    """Count the members that two groups share outside their tails: a blocked sparse product.
+def _shared_in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Count, as ``light``, the ``members`` that two groups share: a blocked sparse product.
 
-    A member's groups are packed in tiles of about ``tile_size``, so only busy members have several.
+    A member's groups are packed in tiles of about ``tile_size``, so few members have several.
     Theirs are dealt out over the cluster two at a time. No row expands by more than about
     ``tile_size`` squared, and counts are combined before they are shuffled.
     """
@@ -78,7 +148,7 @@ def _shared_in_heads(heads: DataFrame, tile_size: int) -> DataFrame:
     def packed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("member", tile).agg(F.collect_list("group").alias("groups"))
 
-    split = packed(heads.where("load IS NOT NULL"))
+    split = packed(members.where("load IS NOT NULL"))
     across = (
         split.alias("a")
         .join(split.alias("b"), F.expr("a.member = b.member AND a.tile != b.tile"))
@@ -86,12 +156,12 @@ def _shared_in_heads(heads: DataFrame, tile_size: int) -> DataFrame:
         .selectExpr("a.groups AS firsts", "b.groups AS seconds")
     )
     return (
-        packed(heads)
+        packed(members)
         .selectExpr("groups AS firsts", "groups AS seconds")
         .unionByName(across)
         .selectExpr("explode(firsts) AS first", "seconds")
         .selectExpr("first", "explode(seconds) AS second")
         .where("first < second")
         .groupBy("first", "second")
-        .agg(F.count("*").alias("in_heads"))
+        .agg(F.count("*").alias("light"))
     )
