@@ -20,8 +20,10 @@ from viewloom.cli import main
 from viewloom.definitions import sql_definition
 from viewloom.models.graph import LAYER_OF
 from viewloom.plans import build, reports
+from viewloom.queries import ready_made_queries
+from viewloom.sources.dataset import Dataset
 from viewloom.storage.warehouse import Warehouse
-from viewloom.workspace import open_models
+from viewloom.workspace import OBSERVED_PERIOD, open_models
 
 
 def clean_tables(folder, **changes):
@@ -46,24 +48,44 @@ def test_a_build_stores_every_model_although_tests_fail(spark, warehouse, messy_
         stored = warehouse.table(LAYER_OF[name], name).read()
         assert_same_rows(stored, run_sql(messy_dir, sql_definition(name)))
 
-    listed = reports.refresh_reports(warehouse, open_models(spark, messy_dir))
+    settings = reports.ReportSettings(Dataset(spark, messy_dir).table("stop_words"), OBSERVED_PERIOD)
+    listed = reports.refresh_reports(warehouse, open_models(spark, messy_dir), settings)
     assert by_key(listed, "report", "row_count").keys() == reports.REPORTS.keys()
-    for name in ("headline", "binge", "popularity"):
+    for name in ("headline", "binge", "popularity", "top_terms", "launch_audience"):
         stored = warehouse.table("kpis", name).read()
         assert_same_rows(stored, run_sql(messy_dir, sql_definition(f"kpi_{name}")))
 
 
+def test_every_indicator_is_among_the_refreshed_reports():
+    queries = ready_made_queries().items()
+    indicators = {name for name, query in queries if query.__module__ == "viewloom.kpis.queries"}
+    stored_as = {"kpi_buzz_corr": "buzz_correlation", "kpi_completion_device": "completion_by_device"}
+    stored_as |= {"kpi_dau_retention": "daily_retention", "kpi_genre_age": "genre_by_age"}
+    stored_as |= {"kpi_sliced": "daily_figures"}
+    assert {stored_as.get(name, name.removeprefix("kpi_")) for name in indicators} == reports.KPIS.keys()
+
+
+def test_reports_ignore_deliveries_that_came_after_the_build(spark, warehouse, tmp_path):
+    later = user("newcomer", ingestion_date=date(2025, 12, 1))
+    folder = clean_tables(tmp_path / "in", raw_users=[user("u1"), later])
+    built = open_models(spark, folder, as_of=TODAY)
+    build.build_tables(warehouse, built, warehouse.run_log("build"), only=["viewing_enriched"])
+    settings = reports.ReportSettings(Dataset(spark, folder).table("stop_words"), OBSERVED_PERIOD)
+    reports.refresh_reports(warehouse, open_models(spark, folder), settings, ["mart_users"])
+    assert by_key(warehouse.table("marts", "mart_users").read(), "user_id", "sessions") == {"u1": 1}
+
+
 @pytest.mark.parametrize("failures", [2, 3])
 def test_a_failed_build_is_retried_twice_without_redoing_tables(
     spark, warehouse, tmp_path, monkeypatch, failures
 ):
     publish, attempts = warehouse.publish, []
 
-    def flaky(layer, name, rows):
+    def flaky(layer, name, rows, **progress):
         attempts.append(name)
         if name == "dim_series" and attempts.count(name) <= failures:
             raise OSError("storage is away")
-        return publish(layer, name, rows)
+        return publish(layer, name, rows, **progress)
 
     monkeypatch.setattr(warehouse, "publish", flaky)
     models, log = open_models(spark, clean_tables(tmp_path / "in")), warehouse.run_log("build")
@@ -96,6 +118,7 @@ def test_the_commands_take_a_day_from_tables_to_reports(spark, tmp_path):
     today = [*target, "--run-date", str(TODAY)]
     assert main(["land", *lake, "--data-dir", tables, "--gzip"]) == 0
     assert main(["load", *lake, *today]) == 0
+    assert main(["load", *lake, *target, "--run-date", str(date(2025, 12, 10))]) == 1
     assert main(["stream", *lake, *target]) == 0
     assert main(["live", "enriched_sessions", *lake, *today]) == 0
     assert main(["archive", *today, "--archive", str(tmp_path / "archive")]) == 0
@@ -104,6 +127,7 @@ def test_the_commands_take_a_day_from_tables_to_reports(spark, tmp_path):
     assert main(["freshness", *target, "--run-date", str(date(2025, 12, 1))]) == 1
 
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "prod")
+    assert warehouse.table("audit", "all_test_results").read().count() == 165
     top = warehouse.table("kpis", "top_programmes").read()
     assert set(rows_of(top, "title")) == {('Deux\n"lignes", oui',)}
     stored = [

@@ -1,25 +1,27 @@
-"""The command line: one command per scheduled job. A failed data test gives exit status 1."""
+"""The command line: one command per scheduled job. A failed test or check gives exit status 1."""
 
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewloom.models.graph import Models
 from viewloom.operators.snapshots import delivered_on
-from viewloom.plans import build, incremental, ingest, landing, reports
+from viewloom.plans import build, daily, erasure, incremental, ingest, landing, reports
 from viewloom.quality import monitoring
 from viewloom.queries import ready_made_queries
-from viewloom.session import start_session
-from viewloom.sources.dataset import Dataset
+from viewloom.session import literal_rows, start_session
+from viewloom.sources.dataset import SCHEMAS, Dataset
 from viewloom.sources.feeds import FEEDS, MENTIONS, USERS, VIEWING_LOGS, Feed, FeedReader
 from viewloom.sources.lake import Lake
 from viewloom.storage.runs import SUCCEEDED
 from viewloom.storage.warehouse import ENVIRONMENTS, Warehouse
 from viewloom.streaming.ingest import ingest_files
 from viewloom.streaming.jobs import LIVE_JOBS
+from viewloom.workspace import OBSERVED_PERIOD
 
 SHOWN_ROWS = 50
 
@@ -47,12 +49,10 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Ingest the lake's new files, rebuild the star schema and test it."""
-    warehouse = _warehouse(spark, args)
-    log = warehouse.run_log("load", args.run_id)
-    lake = Lake(spark, args.lake, args.env)
-    build.load_from_lake(lake, warehouse, args.run_date, log, as_of=args.run_date)
-    return log.status() == SUCCEEDED
+    """Refuse an incomplete day, else ingest the new files, rebuild everything and test it all."""
+    lake, warehouse = Lake(spark, args.lake, args.env), _warehouse(spark, args)
+    run = daily.run_day(lake, warehouse, args.run_date, _stop_words(spark, args), run_id=args.run_id)
+    return run.status == daily.PASSED
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -65,10 +65,23 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Refresh the aggregate marts and KPI tables of a built warehouse."""
-    _show(reports.refresh_reports(_warehouse(spark, args), _models(spark, args), args.only))
+    observed = (args.logs_since, args.run_date - timedelta(days=1))
+    settings = reports.ReportSettings(_stop_words(spark, args), observed)
+    warehouse, models = _warehouse(spark, args), _models(spark, args)
+    _show(reports.refresh_reports(warehouse, models, settings, args.only))
     return True
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Remove from every table the users who asked for it by --run-date."""
+    warehouse, requests = _warehouse(spark, args), spark.read.parquet(args.requests)
+    log, salt = warehouse.run_log("erase"), Path(args.salt_file).read_text().rstrip("\n")
+    _show(erasure.erase_users(warehouse, requests, args.run_date, salt, log))
+    if args.catalog:
+        ingest.define_lasting_views(warehouse, args.run_date)
+    return log.status() == SUCCEEDED
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Store the fact table as a run on --run-date would have built it."""
     _show(build.backfill_facts(_warehouse(spark, args), _reader(spark, args), args.run_date))
@@ -128,6 +141,12 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.env, args.catalog)
 
 
+def _stop_words(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.stop_words:
+        return spark.read.parquet(args.stop_words)
+    return literal_rows(spark, [], SCHEMAS["stop_words"])
+
+
 def _reader(spark: SparkSession, args: argparse.Namespace) -> FeedReader:
     if args.data_dir:
         return Dataset(spark, args.data_dir).read
@@ -155,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     run_date = option("--run-date", type=date.fromisoformat, default=today, help="default: today")
     run_id = option("--run-id", help="name of the run; give it again to resume a stopped run")
     every = option("--every", help="such as '1 minute'; default: take what has landed, then end")
+    stop_words = option("--stop-words", help="Parquet table of the words that word clouds omit")
     target = [
         env,
         option("--warehouse", required=True, help="root folder of the warehouses"),
@@ -173,12 +193,25 @@ def _parser() -> argparse.ArgumentParser:
             option("--date", type=date.fromisoformat, help="land only this delivery"),
             option("--gzip", action="store_true"),
         ],
-        _load: [*target, lake, run_date, run_id],
+        _load: [*target, lake, run_date, run_id, stop_words],
         _build: [*from_raw, run_id, option("--publish-after-tests", action="store_true")],
         _reports: [
             *from_raw,
+            stop_words,
+            option(
+                "--logs-since",
+                type=date.fromisoformat,
+                default=OBSERVED_PERIOD[0],
+                help="first day that the viewing logs cover; default: %(default)s",
+            ),
             option("--only", nargs="+", choices=reports.REPORTS, default=list(reports.REPORTS)),
         ],
+        _erase: [
+            *target,
+            run_date,
+            option("--requests", required=True, help="Parquet table of user_id and requested_on"),
+            option("--salt-file", required=True, help="file with the salt of exported pseudonyms"),
+        ],
         _backfill: from_raw,
         _increment: from_raw,
         _archive: [*from_raw, option("--archive", required=True, help="root folder of archives")],

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.functions.numbers import nearest_integer
-from viewloom.functions.text import trim_space
+from viewloom.functions.text import WHITE_SPACE, trim_space
 from viewloom.operators.ranking import keep_first
 from viewloom.operators.snapshots import newest_delivery
 from viewloom.sources.feeds import CONTENTS, MENTIONS, USERS, VIEWING_LOGS, Feed
@@ -85,6 +85,30 @@ def cleaned_columns(feed: Feed) -> tuple[Column, ...]:
     return tuple(value.alias(name) for name, value in values.items())
 
 
+def base_view_sql(feed: Feed, staging_view: str) -> str:
+    """``base_model`` as the text of a view, which unlike a DataFrame can be kept in a metastore."""
+    rule, values = CLEANING[feed], {name: name for name in feed.columns}
+    spaces = "".join(f"\\u{ord(space):04x}" for space in WHITE_SPACE)
+    whole = "if({0} < power(2, 63), try_cast(round({0}) AS bigint), NULL)"
+    values |= {name: f"btrim({name}, '{spaces}')" for name in feed.columns_of_type("string")}
+    values |= {name: whole.format(name) for name in feed.columns_of_type("double")}
+    values |= {name: f"lower({values[name]})" for name in rule.lower_case}
+    values |= {name: f"upper({values[name]})" for name in rule.upper_case}
+    return f"""
+        WITH cleaned AS (
+            SELECT {", ".join(f"{value} AS {name}" for name, value in values.items())}, ingestion_date
+            FROM {staging_view}
+            WHERE {rule.usable} AND ingestion_date = (SELECT max(ingestion_date) FROM {staging_view})
+        ), numbered AS (
+            SELECT *, row_number() OVER (
+                PARTITION BY {feed.id_column} ORDER BY {", ".join(preference(feed))}) AS position
+            FROM cleaned
+        )
+        SELECT {", ".join(feed.columns)}, ingestion_date, current_timestamp() AS _loaded_at
+        FROM numbered
+        WHERE position = 1"""
+
+
 def preference(feed: Feed) -> list[str]:
     """The order of an id's cleaned rows, best first. All values take part, so chance never does."""
     rule = CLEANING[feed]

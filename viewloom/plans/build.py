@@ -45,7 +45,7 @@ def build_warehouse(
 def load_from_lake(
     lake: Lake, warehouse: Warehouse, run_date: date, log: RunLog, as_of: date | None = None
 ) -> Models:
-    """The whole daily load: ingest the lake's files, store the star schema and test it.
+    """Ingest the lake's files, store the star schema and test it, even if a feed is behind.
 
     With ``as_of``, the models ignore later deliveries, so a run that is resumed on another day
     builds its remaining tables from the same ones.
@@ -105,7 +105,8 @@ def _build_unfinished(
     warehouse: Warehouse, models: Models, log: RunLog, only: Collection[str]
 ) -> None:
     def store(name: str) -> None:
-        models.use(name, warehouse.publish(LAYER_OF[name], name, models.for_storage(name)))
+        rows = models.for_storage(name)
+        models.use(name, warehouse.publish(LAYER_OF[name], name, rows, as_of=models.as_of))
         log.record(name)
 
     finished = log.finished_steps().intersection(TABLES)
@@ -125,7 +126,7 @@ def _test_then_publish(warehouse: Warehouse, models: Models, log: RunLog) -> Dat
 
     def draft(name: str) -> None:
         table = warehouse.table(LAYER_OF[name], name)
-        drafts[name] = table.draft(models.for_storage(name))
+        drafts[name] = table.draft(models.for_storage(name), as_of=models.as_of)
         models.use(name, table.read(version=drafts[name]))
 
     models.compute(*LAYERS["base"])

@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewloom.models.base import staging_model
+from viewloom.models.base import base_view_sql, staging_model
+from viewloom.models.graph import LAYERS
 from viewloom.operators.joins import union_all
 from viewloom.sources.feeds import FEEDS, Feed
 from viewloom.sources.lake import Lake
 from viewloom.sources.parsing import accepted_rows, rejected_lines
+from viewloom.storage.files import Location
 from viewloom.storage.tables import Table
 from viewloom.storage.warehouse import ENVIRONMENTS, Warehouse, sql_name
 
@@ -101,3 +103,22 @@ def ingest_feed(lake: Lake, warehouse: Warehouse, feed: Feed) -> DataFrame:
         rejected = rejected_lines(feed, table.read(due))
         quarantine.replace_partitions(rejected, due, deliveries=ingested | landed)
     return ingested_rows(warehouse, feed)
+
+
+def define_lasting_views(warehouse: Warehouse, as_of: date = date.max) -> None:
+    """Enter the sources, staging views and base views of the ingested feeds in the metastore.
+
+    A source lists its deliveries up to ``as_of`` one by one, so a date filter skips the others.
+    """
+    for feed, staging, base in zip(FEEDS, LAYERS["staging"], LAYERS["base"], strict=True):
+        table, columns = raw_table(warehouse, feed), ", ".join(feed.columns)
+        deliveries = [f"SELECT inline(from_json('[]', 'array<struct<{feed.schema}>>'))"]
+        deliveries += [
+            f"SELECT {columns}, DATE '{day}' AS ingestion_date"
+            f" FROM parquet.`{Location(warehouse.spark, path).absolute_uri()}` WHERE bad_line IS NULL"
+            for path in table.paths(table.current())
+            if (day := date.fromisoformat(path.rpartition("=")[2])) <= as_of
+        ]
+        source = warehouse.define_view("raw", feed.table_name, " UNION ALL ".join(deliveries))
+        staged = warehouse.define_view("staging", staging, f"SELECT * FROM {source}")
+        warehouse.define_view("base", base, base_view_sql(feed, staged))

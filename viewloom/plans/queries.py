@@ -4,15 +4,19 @@ Each starts from an empty lake or table and returns what it stored. Several repe
 their job on purpose, so they also serve as recovery drills on a new cluster or file system.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewloom.curation import history, privacy
+from viewloom.curation.queries import DEMO_SALT
+from viewloom.marts.summaries import user_habits
 from viewloom.models.graph import LAYER_OF
 from viewloom.operators.joins import union_all
 from viewloom.operators.snapshots import newest_delivery
-from viewloom.plans import build, incremental, ingest, landing, reports
+from viewloom.plans import build, daily, erasure, incremental, ingest, landing, reports
+from viewloom.session import in_parallel, literal_rows
 from viewloom.sources.dataset import Dataset
 from viewloom.sources.feeds import CONTENTS, MENTIONS, USERS, VIEWING_LOGS, Feed
 from viewloom.sources.lake import Lake
@@ -20,6 +24,7 @@ from viewloom.storage.warehouse import Warehouse
 from viewloom.workspace import (
     DEFAULT_ENV,
     DEFAULT_RUN_DATE,
+    OBSERVED_PERIOD,
     new_folder,
     new_lake,
     new_warehouse,
@@ -31,6 +36,12 @@ BACKFILL_DATE = date(2025, 10, 25)
 FILE_LOAD_DATE = date(2025, 12, 4)
 EARLIER_BUILD_DATE = date(2025, 9, 14)
 
+_DAILY_RUNS = (
+    "run_date date, status string, missing_feeds long, rejected_lines long, test_count long, "
+    "failed_tests long, failing_rows long, staging_rows long, base_rows long, fact_rows long, "
+    "term_rows long"
+)
+
 
 def land_daily_feeds(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
     """Land all deliveries as files, land the newest ones again, and list what the lake holds."""
@@ -92,7 +103,8 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all aggregate marts and KPI tables from one cleaning of the logs, and list them."""
     warehouse, models = new_warehouse(spark), open_models(spark, data_dir)
     build.build_tables(warehouse, models, warehouse.run_log("build"), only=["viewing_enriched"])
-    return reports.refresh_reports(warehouse, models)
+    settings = reports.ReportSettings(Dataset(spark, data_dir).table("stop_words"), OBSERVED_PERIOD)
+    return reports.refresh_reports(warehouse, models, settings)
 
 
 def fct_viewings_as_of(
@@ -109,6 +121,43 @@ def files_to_star(spark: SparkSession, data_dir: str, run_date: date = FILE_LOAD
     return build.load_from_lake(lake, warehouse, run_date, warehouse.run_log("load")).fct_viewings
 
 
+def daily_run(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Run the scheduled job for each day of the received files, and report what each run left."""
+    dataset, lake = Dataset(spark, data_dir), new_lake(spark, env)
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), env, use_catalog=True)
+    lines = dataset.table("feed_lines")
+    day, last = lines.selectExpr("min(ingestion_date)", "max(ingestion_date)").first()
+    runs, stored = [], [0, 0, 0, 0]
+    while day and day <= last:
+        run = daily.run_day(lake, warehouse, day, dataset.table("stop_words"), lines)
+        if run.status != daily.FEED_MISSING:
+            stored = [run.rows_in("staging"), run.rows_in("base")]
+            stored += [run.model_rows["fct_viewings"], run.model_rows["top_terms"]]
+        tests = (run.test_count, len(run.failed_tests), run.failing_rows)
+        runs.append((day, run.status, len(run.missing_feeds), run.rejected_lines, *tests, *stored))
+        day += timedelta(days=1)
+    return warehouse.publish("audit", "daily_runs", literal_rows(spark, runs, _DAILY_RUNS))
+
+
+def erase_users(spark: SparkSession, data_dir: str, cut_off: date = FILE_LOAD_DATE) -> DataFrame:
+    """Store the tables that name users, erase those who asked for it, and count what went."""
+    dataset, models = Dataset(spark, data_dir), open_models(spark, data_dir)
+    warehouse = new_warehouse(spark)
+    sessions = warehouse.publish("intermediate", "viewing_enriched", models.viewing_enriched)
+    models.use("viewing_enriched", sessions)
+    tables = [
+        *(("raw", name, dataset.table(name)) for name in ("raw_users", "raw_viewing_logs", "feed_lines")),
+        ("marts", "dim_users", models.dim_users),
+        ("marts", "fct_viewings", models.fct_viewings),
+        ("marts", "mart_users", user_habits(models.base_users, models.views)),
+        ("history", "user_history", history.user_history(models.stg_users)),
+        ("exports", "pseudonymised_viewings", privacy.pseudonymised_viewings(models.views, DEMO_SALT)),
+    ]
+    in_parallel(spark, lambda table: warehouse.publish(*table), tables)
+    requests, log = dataset.table("erasure_requests"), warehouse.run_log("erase")
+    return erasure.erase_users(warehouse, requests, cut_off, DEMO_SALT, log)
+
+
 def resume_warehouse_build(
     spark: SparkSession,
     data_dir: str,

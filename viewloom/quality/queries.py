@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.models.graph import LAYERS, Models
-from viewloom.quality import monitoring, reconciliation
+from viewloom.quality import monitoring, profile, reconciliation
 from viewloom.quality.rules import TEST_KEY, failing_records
 from viewloom.quality.suites import BASE, run_suite
 from viewloom.session import materialise
@@ -56,6 +56,11 @@ def viewing_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.delivery_drift(open_models(spark, data_dir).stg_viewing_logs)
 
 
+def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every column of every delivery holds, and how its share of nulls has moved."""
+    return profile.profile_feeds(Dataset(spark, data_dir).read)
+
+
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files, lines and bytes each date's deliveries hold."""
     return monitoring.line_manifest(Dataset(spark, data_dir).table("feed_lines"))

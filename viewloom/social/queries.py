@@ -6,7 +6,7 @@ from viewloom.functions.sentiment import FRENCH, Lexicon
 from viewloom.models import enriched
 from viewloom.social import buzz, matching, terms
 from viewloom.sources.dataset import Dataset
-from viewloom.workspace import open_models
+from viewloom.workspace import open_models, session_warehouse
 
 
 def mention_sentiment(spark: SparkSession, data_dir: str, lexicon: Lexicon = FRENCH) -> DataFrame:
@@ -19,6 +19,12 @@ def episode_sentiment(spark: SparkSession, data_dir: str, lexicon: Lexicon = FRE
     return enriched.content_sentiment(open_models(spark, data_dir).base_social_media, lexicon)
 
 
+def social_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likes and shares that each episode drew on each platform, stored as a model."""
+    engagement = open_models(spark, data_dir).social_engagement
+    return session_warehouse(spark).publish("intermediate", "social_engagement", engagement)
+
+
 def strip_mention_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every mention as a reader saw it, without markup."""
     return terms.plain_text(open_models(spark, data_dir).base_social_media)
