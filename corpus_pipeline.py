@@ -16,8 +16,8 @@ from viewloom.llm.frames import free_name, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from the labelled documents rejects. Without labels, all stay."""
-    model = queries.toxicity_model(spark, docs, sf_dir)
+    """Drop what a model of the folder's labelled documents rejects. Without labels, all stay."""
+    model = queries.toxicity_model(spark, sf_dir)
     return toxicity.drop_toxic(docs, model, queries.SCORE_THRESHOLD)
 
 

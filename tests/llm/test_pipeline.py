@@ -13,6 +13,7 @@ from viewloom.llm.frames import stored
 
 
 def results_by_stage(spark, docs, folder):
+    docs.write.parquet(str(folder / "documents.parquet"))
     results = []
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, str(folder)))

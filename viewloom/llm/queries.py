@@ -39,8 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """A model learned from those of ``docs`` that are labelled and not held out."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learned from the documents that are labelled and not held out."""
+    docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
     return toxicity.train_toxicity(docs, labels.selectExpr("doc_id", "toxic AS label"))
 
@@ -78,7 +79,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, learned from the labels outside the held-out third."""
     docs = read_table(spark, data_dir, "documents")
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
     return _predictions(scored, in_fold(*TOXICITY_HOLDOUT))
 
 
