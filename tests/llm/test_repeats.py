@@ -36,11 +36,15 @@ def test_runs_cover_every_window_once_and_equal_windows_alike(width, anchor_widt
     pieces = [rng.randbytes(rng.randint(1, 60)) for _ in range(6)] + [b"a" * 700]
     texts = [b"".join(rng.choices(pieces, k=20)).ljust(width) for _ in range(5)] + [b"z" * width]
     anchor_of, places = {}, []
-    for text, first, windows, anchor, _ in zip(*anchors.anchor_runs(texts, width, anchor_width), strict=True):
+    for text, first, windows, anchor, _ in zip(
+        *anchors.anchor_runs(texts, width, anchor_width), strict=True
+    ):
         for start in range(first, first + windows):
             assert anchor_of.setdefault(texts[text][start : start + width], anchor) == anchor
             places.append((text, start))
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - width + 1)]
+    assert places == [
+        (n, at) for n, text in enumerate(texts) for at in range(len(text) - width + 1)
+    ]
 
 
 def test_removal_is_exact_on_hot_periodic_and_nearly_equal_texts(spark):
@@ -60,7 +64,9 @@ def test_removal_is_exact_on_hot_periodic_and_nearly_equal_texts(spark):
 
 def test_a_hot_passage_leaves_no_group_above_the_limit(spark):
     texts = [f"{prose(n, 20)} {prose('hot', 12)} {prose(-n - 1, 20)}" for n in range(600)]
-    rows = documents(spark, texts).selectExpr("doc_id AS doc", "0L AS twin", "binary(text) AS content")
+    rows = documents(spark, texts).selectExpr(
+        "doc_id AS doc", "0L AS twin", "binary(text) AS content"
+    )
     segments = anchors.candidate_segments(rows, sum(map(len, texts)), 100, group_bytes=3000)
     sizes = defaultdict(int)
     for route, content in set(rows_of(segments, "route", "content")):
@@ -71,6 +77,8 @@ def test_a_hot_passage_leaves_no_group_above_the_limit(spark):
 def test_groups_list_every_occurrence_not_only_neighbours(spark):
     inner, outer = prose("inner", 40), prose("outer", 60)
     texts = [f"1{inner}{outer}5", f"22{inner}6", f"333{inner}{outer}7", f"4{inner}8{inner}9"]
+    hot, long = prose("hot", 80), prose("long", 8000)
+    texts += [f"{chr(n)}{hot}{chr(n)}" for n in range(58, 128)] + [long, f"+{long}"]
     groups = defaultdict(set)
     for repeat_id, length, *place in rows_of(repeats.maximal_repeats(documents(spark, texts))):
         groups[repeat_id, length].add(tuple(place))
@@ -78,13 +86,21 @@ def test_groups_list_every_occurrence_not_only_neighbours(spark):
     assert {length: places for (_, length), places in groups.items()} == {
         size: {(0, 1), (1, 2), (2, 3), (3, 1), (3, size + 2)},
         size + len(outer.encode()): {(0, 1), (2, 3)},
+        len(hot.encode()): {(n, 1) for n in range(4, 74)},
+        len(long.encode()): {(74, 0), (75, 1)},
     }
 
 
 def test_removal_from_the_sample_equals_brute_force(spark, sample_dir, sample_documents):
     texts = [doc["text"].encode() for doc in sample_documents]
     expected = [
-        (doc["doc_id"], len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc["doc_id"],
+            len(text),
+            len(text) - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc, text, (kept, spans) in zip(
             sample_documents, texts, brute_force.without_repeats(texts, 100), strict=True
         )
@@ -98,7 +114,10 @@ def test_odd_rows_all_stay_and_only_later_copies_are_cut(odd_docs):
     assert result.column_names == odd_docs.columns
     assert_extras_kept(result)
     shared = odd_rows()[0][1]
-    expected = [(key, text if key == 1 else text and text.replace(shared, "")) for key, text, *_ in odd_rows()]
+    expected = [
+        (key, text if key == 1 else text and text.replace(shared, ""))
+        for key, text, *_ in odd_rows()
+    ]
     assert sorted(rows_of(result, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
 
 

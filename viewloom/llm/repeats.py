@@ -4,9 +4,8 @@
 segments are counted before they are shuffled, so a passage in a billion documents is sorted once.
 Each group gets an enhanced suffix array, whose stack scan gives its maximal repeats.
 
-A repeat is maximal within its group. It is reported as a chain of overlapping repeats where a part
-of it first occurs elsewhere, where its original crosses a multiple of 16 KiB, and where it occurs
-64 times or more. That changes nothing about the bytes that are covered.
+A repeat that runs through several groups is found as a chain of overlapping pieces, which cover
+the same bytes. ``maximal_repeats`` joins the pieces that have the same occurrences.
 
 Documents are ordered by ``doc_id``, null last, and different texts under one id by a hash. Rows
 that agree in id and text are one document. A null text is empty.
@@ -20,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewloom.llm.anchors import candidate_segments
@@ -49,12 +48,15 @@ def maximal_repeats(
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of at least ``min_length`` bytes.
 
-    The columns are ``repeat_id`` (a hash of the repeated bytes), ``length``, ``doc_id`` and
-    ``start``, in bytes. Periodic text has many overlapping repeats, and all are listed.
+    The columns are ``repeat_id``, ``length``, ``doc_id`` and ``start``, in bytes. Periodic text has
+    many overlapping repeats, and all are listed. If a repeat contains a passage that first occurs
+    elsewhere or is frequent, its parts before and after that passage are listed separately.
     """
     found, _ = _search(docs, min_length, group_bytes, _all_occurrences)
+    found = stored(found)
     doc_id = F.when(F.col("twin") >= 0, F.col("doc")).alias("doc_id")
-    return found.select("repeat_id", "length", doc_id, "start")
+    joined = lookup(found.drop("length"), _chains(found), "repeat_id", "inner")
+    return joined.select("repeat_id", "length", doc_id, "start")
 
 
 def remove_repeats(
@@ -85,6 +87,25 @@ def without_repeats(
     return rows.withColumn("text", F.coalesce(text, F.col("text"))).drop(spans)
 
 
+def _chains(pieces: DataFrame) -> DataFrame:
+    """The first ``repeat_id`` and the whole ``length`` of each chain of overlapping pieces.
+
+    Pieces have the same occurrences if those lie at the same distances from the first.
+    """
+    firsts = pieces.groupBy("repeat_id").agg(F.expr("min(struct(doc, twin, start)).start AS first"))
+    chain = Window.partitionBy("occurrences").orderBy("first", "repeat_id")
+    reach = F.max("end").over(chain.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.col("first") > reach), F.col("repeat_id"))
+    return (
+        lookup(pieces, firsts, "repeat_id", "inner")
+        .groupBy("repeat_id", "first", F.expr("first + length AS end"))
+        .agg(F.expr("bit_xor(xxhash64(doc, twin, start - first)) AS occurrences"))
+        .withColumn("repeat_id", F.last(opens, ignorenulls=True).over(chain))
+        .groupBy("repeat_id")
+        .agg(F.expr("max(end) - min(first) AS length"))
+    )
+
+
 def _with_spans(docs: DataFrame, min_length: int, group_bytes: int) -> tuple[DataFrame, str]:
     """``docs`` with a column of the spans to remove, null if there are none, and its name."""
     found, key = _search(docs, min_length, group_bytes, _later_occurrences)
