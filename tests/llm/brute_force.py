@@ -28,7 +28,9 @@ def smallest_reachable(fingerprints, distance=3):
         while frontier:
             if ids[at := frontier.pop()] not in label:
                 label[ids[at]] = ids[start]
-                frontier += np.flatnonzero(np.bitwise_count(prints ^ prints[at]) <= distance).tolist()
+                frontier += np.flatnonzero(
+                    np.bitwise_count(prints ^ prints[at]) <= distance
+                ).tolist()
     return label
 
 
@@ -55,10 +57,16 @@ def maximal_repeats(texts, width):
                 places[text[start:end]].add((number, start))
 
     def differ(found, shift):
-        around = {texts[n][at + shift] if 0 <= at + shift < len(texts[n]) else ~n for n, at in found}
+        around = {
+            texts[n][at + shift] if 0 <= at + shift < len(texts[n]) else ~n for n, at in found
+        }
         return len(around) > 1
 
-    return {text: found for text, found in places.items() if differ(found, -1) and differ(found, len(text))}
+    return {
+        text: found
+        for text, found in places.items()
+        if differ(found, -1) and differ(found, len(text))
+    }
 
 
 def text_counts(text):

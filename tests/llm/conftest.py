@@ -18,7 +18,9 @@ def sample_labels(sample_dir):
 def odd_docs(spark, tmp_path_factory):
     """The ``odd_rows``, with extra columns named like those that the operators use themselves."""
     path = str(tmp_path_factory.mktemp("corpus") / "odd")
-    with_clashing_columns(spark.createDataFrame(odd_rows(), DOCUMENTS)).coalesce(2).write.parquet(path)
+    with_clashing_columns(
+        spark.createDataFrame(odd_rows(), DOCUMENTS)
+    ).coalesce(2).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -24,7 +24,16 @@ LABELS = "doc_id long, label int"
     ],
 )
 def test_held_out_documents_are_classified_well(
-    spark, sample_dir, sample_documents, sample_labels, query, label, folds, fold, least_found, most_false
+    spark,
+    sample_dir,
+    sample_documents,
+    sample_labels,
+    query,
+    label,
+    folds,
+    fold,
+    least_found,
+    most_false,
 ):
     rows, predictions = rows_of(query(spark, sample_dir)), {0: [], 1: []}
     assert [row[0] for row in rows] == [doc["doc_id"] for doc in sample_documents]
@@ -43,9 +52,13 @@ def test_held_out_documents_are_classified_well(
         (queries.toxicity_scores, toxicity, "train_toxicity", 3, 1),
     ],
 )
-def test_held_out_labels_never_reach_training(spark, sample_dir, monkeypatch, query, module, trainer, folds, fold):
+def test_held_out_labels_never_reach_training(
+    spark, sample_dir, monkeypatch, query, module, trainer, folds, fold
+):
     def stop(_, labels):
-        raise LookupError({zlib.crc32(str(row.doc_id).encode()) % folds for row in labels.collect()})
+        raise LookupError(
+            {zlib.crc32(str(row.doc_id).encode()) % folds for row in labels.collect()}
+        )
 
     monkeypatch.setattr(module, trainer, stop)
     with pytest.raises(LookupError) as seen:
@@ -89,7 +102,9 @@ def test_unknown_insults_are_learned_by_their_stems_and_the_model_can_be_stored(
     toxicity.train_toxicity(docs, labels, known_terms=()).save(spark, str(tmp_path))
     model = toxicity.ToxicityModel.load(spark, str(tmp_path))
     assert model.terms == {"zorg*"}
-    assert rows_of(toxicity.drop_toxic(docs, model), "doc_id") == [(n,) for n in range(600) if n % 5]
+    assert rows_of(toxicity.drop_toxic(docs, model), "doc_id") == [
+        (n,) for n in range(600) if n % 5
+    ]
 
 
 def assert_scores_every_odd_row(scored):
@@ -101,13 +116,19 @@ def assert_scores_every_odd_row(scored):
 
 
 def test_odd_rows_and_labels_give_a_toxicity_model(spark, odd_docs):
-    labels = spark.createDataFrame([(1, 1), (1, 0), (3, 0), (6, None), (7, 0), (None, 1), (5, 7)], LABELS)
-    assert_scores_every_odd_row(toxicity.score_toxicity(odd_docs, toxicity.train_toxicity(odd_docs, labels)))
+    labels = spark.createDataFrame(
+        [(1, 1), (1, 0), (3, 0), (6, None), (7, 0), (None, 1), (5, 7)], LABELS
+    )
+    assert_scores_every_odd_row(
+        toxicity.score_toxicity(odd_docs, toxicity.train_toxicity(odd_docs, labels))
+    )
 
 
 def test_odd_rows_give_a_quality_model_that_can_be_stored(spark, odd_docs, tmp_path):
     trusted = spark.createDataFrame([(1,), (1,), (3,), (6,), (None,), (99,)], "doc_id long")
-    quality.save_quality_model(spark, quality.train_quality(odd_docs, trusted), str(tmp_path / "model.json"))
+    quality.save_quality_model(
+        spark, quality.train_quality(odd_docs, trusted), str(tmp_path / "model.json")
+    )
     model = quality.load_quality_model(spark, str(tmp_path / "model.json"))
     assert_scores_every_odd_row(quality.score_quality(odd_docs, model))
 

@@ -16,7 +16,9 @@ COUNTS = list(brute_force.text_counts(""))
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.text("aaé#🎉   \n\n\r\t\xa0\x1c", max_size=60))
 def test_counts_follow_their_definition(text):
-    assert list(line_rules.measure(text.encode())[:5]) == list(brute_force.text_counts(text).values())[:5]
+    assert list(line_rules.measure(text.encode())[:5]) == list(
+        brute_force.text_counts(text).values()
+    )[:5]
 
 
 def test_a_hosts_frequent_lines_go_and_depleted_documents_with_them(spark):
@@ -26,7 +28,9 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_with_them(spark):
     texts += [f"{menu}\n{prose('little', 39)}", *[prose("copied", 60)] * 20]
     sources = ["portal"] * len(texts) + ["blog"]
     texts.append(f"{menu}\n{prose('elsewhere', 12)}")
-    kept = by_key(line_rules.apply_line_rules(documents(spark, texts, source=sources)), "doc_id", "text")
+    kept = by_key(
+        line_rules.apply_line_rules(documents(spark, texts, source=sources)), "doc_id", "text"
+    )
     assert kept == {n: bodies[n] if n < 11 else text for n, text in enumerate(texts) if n != 80}
 
 
@@ -39,7 +43,9 @@ def test_a_small_host_is_judged_by_its_share(spark):
 
 def test_the_counts_of_the_sample_equal_brute_force(spark, sample_dir, sample_documents):
     verdicts = queries.line_rule_verdicts(spark, sample_dir).toArrow()
-    expected = [(doc["doc_id"], *brute_force.text_counts(doc["text"]).values()) for doc in sample_documents]
+    expected = [
+        (doc["doc_id"], *brute_force.text_counts(doc["text"]).values()) for doc in sample_documents
+    ]
     assert rows_of(verdicts, "doc_id", *COUNTS) == expected
     outcomes = Counter(rows_of(verdicts, "base_failed", "kept"))
     assert not outcomes[True, True] and outcomes[False, False] < 0.02 * outcomes[False, True]

@@ -20,17 +20,25 @@ def taken_per_source(plan):
 def test_the_excess_of_small_sources_is_shared_until_none_is_left(spark):
     # 1,000 words at 5:2:1 give "a" 625, over its 60. Then "b" gets 627, over its 540.
     sources = ["a"] * 2 + ["b"] * 18 + [None] * 80
-    plan = mixing.plan_mix(documents(spark, [prose(n, 10) for n in range(100)], source=sources), (5, 2, 1))
+    plan = mixing.plan_mix(
+        documents(spark, [prose(n, 10) for n in range(100)], source=sources), (5, 2, 1)
+    )
     assert not any(word in final_plan(plan) for word in ("Python", "Arrow", "Pandas"))
     plan = plan.toArrow()
     assert dict(rows_of(plan, "source", "target")) == {"a": 60, "b": 540, None: 400}
-    assert Counter(rows_of(plan, "source", "taken")) == {("a", 30): 2, ("b", 30): 18, (None, 10): 40, (None, 0): 40}
+    assert Counter(rows_of(plan, "source", "taken")) == {
+        ("a", 30): 2, ("b", 30): 18, (None, 10): 40, (None, 0): 40
+    }
 
 
-def test_the_sample_meets_each_budget_exactly_however_it_is_partitioned(spark, sample_dir, set_conf):
+def test_the_sample_meets_each_budget_exactly_however_it_is_partitioned(
+    spark, sample_dir, set_conf
+):
     plan = queries.source_mix(spark, sample_dir).toArrow()
     assert_same_rows(plan.drop(["taken", "source"]), defined(sample_dir, "source_targets"))
-    assert taken_per_source(plan) == {name: int(target + 0.5) for name, target in rows_of(plan, "source", "target")}
+    assert taken_per_source(plan) == {
+        name: int(target + 0.5) for name, target in rows_of(plan, "source", "target")
+    }
     rows = rows_of(plan, "source", "size", "taken")
     assert all(taken <= 3 * size for _, size, taken in rows)
     assert max(Counter(source for source, size, taken in rows if taken % size).values()) == 1

@@ -18,7 +18,9 @@ VECTORS = "vec_id long, embedding array<float>"
 
 def test_earlier_probes_find_more_neighbours():
     rng, tables = np.random.default_rng(0), HashTables.draw(64, 1, 8, seed=0)
-    points, noise = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 4000, 64)))
+    points, noise = (
+        x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 4000, 64))
+    )
     probes = tables.probes(0, points, 32, cosine=0.8)
     hits = (probes == tables.buckets(0, 0.8 * points + 0.6 * noise)[:, None]).mean(axis=0)
     assert all(len(set(row)) == 32 for row in probes)
@@ -30,7 +32,11 @@ def test_the_sample_is_searched_with_high_recall(spark, sample_dir):
     exact = rows_of(defined(sample_dir, "largest_inner_products"))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     scores = {(query, vec_id): score for query, _, vec_id, score in exact}
-    errors = [score - scores[query, vec_id] for query, _, vec_id, score in found if (query, vec_id) in scores]
+    errors = [
+        score - scores[query, vec_id]
+        for query, _, vec_id, score in found
+        if (query, vec_id) in scores
+    ]
     assert len(errors) >= 0.9 * len(exact) and np.abs(errors).max() < 1e-12
 
 
@@ -42,18 +48,24 @@ def test_tiles_unequal_norms_and_crowds_keep_recall_on_queries_not_tuned_on(spar
     rows = spark.createDataFrame(pa.table({"vec_id": range(3000), "embedding": list(matrix)}))
     limits = {"tuning_queries": 60, "vectors_per_tile": 700, "queries_per_tile": 100, "tables": 4}
     found = defaultdict(list)
-    for query, _, *result in rows_of(nearest_neighbours(rows, rows.where("vec_id % 19 = 0"), 10, **limits)):
+    for query, _, *result in rows_of(
+        nearest_neighbours(rows, rows.where("vec_id % 19 = 0"), 10, **limits)
+    ):
         found[query].append(tuple(result))
     vectors, hits = dict(enumerate(matrix)), 0
     for query, results in found.items():
-        assert len(results) == 10 and results == sorted(results, key=lambda pair: (-pair[1], pair[0]))
+        assert len(results) == 10 and results == sorted(
+            results, key=lambda pair: (-pair[1], pair[0])
+        )
         assert all(score == pytest.approx(matrix[query] @ matrix[key]) for key, score in results)
         hits += len(dict(results).keys() & dict(brute_force.nearest(vectors, query, 10)).keys())
     assert len(found) == 158 and hits >= 0.9 * 1580
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (9, [2.0, 5.0]), (7, [2.0]), (7, [2.0]), (8, [-1.0, 1.0]), (8, [-3.0, 0.0])]
+    usable = [
+        (0, [1.0, 0.0]), (9, [2.0, 5.0]), (7, [2.0]), (7, [2.0]), (8, [-1.0, 1.0]), (8, [-3.0, 0.0])
+    ]
     unusable = [None, [], [0.0, -0.0], [9.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [*usable, *enumerate(unusable, 1), (None, [5.0, 5.0])]
     vectors = with_clashing_columns(spark.createDataFrame(rows, VECTORS))

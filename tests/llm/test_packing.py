@@ -17,7 +17,9 @@ from tests.llm.corpus import odd_rows
 from tests.support import rows_of
 from viewloom.llm import bin_completion, packing, queries, tokens
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "'s", "'", "a", "é", "字", "1", "!", "🎉"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "'s", "'", "a", "é", "字", "1", "!", "🎉"
+]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +52,9 @@ def sequence_lengths(packed, capacity):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1)
+)
 def test_encoding_by_word_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     found = [ids.tolist() for ids in encoder.encode([text.encode() for text in texts])]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -59,9 +63,13 @@ def test_encoding_by_word_gives_the_tokenizers_ids(tokenizer, encoder, texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_special_tokens_huge_words_and_other_tokenizers_are_encoded_whole(name):
     definition = Path(tokens.default_tokenizer_path()).with_name(name).read_text("utf-8")
-    texts, plain = ["a  <|endoftext|> b", "Plain text", "ab" * 20_000, ""], Tokenizer.from_str(definition)
+    texts, plain = [
+        "a  <|endoftext|> b", "Plain text", "ab" * 20_000, ""
+    ], Tokenizer.from_str(definition)
     found = tokens.encoder_for(definition).encode([text.encode() for text in texts])
-    assert [ids.tolist() for ids in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in found] == [
+        plain.encode(t, add_special_tokens=False).ids for t in texts
+    ]
 
 
 def test_the_search_finds_the_optimum_where_best_fit_does_not():
@@ -73,7 +81,9 @@ def test_the_search_finds_the_optimum_where_best_fit_does_not():
         bins = bin_completion.pack(stock, spare_steps=100_000)
         assert sorted(size for items in bins for size in items) == sorted(sizes)
         assert max(map(sum, bins)) <= capacity
-        assert bin_completion.lower_bound(stock) <= len(bins) == brute_force.fewest_bins(sizes, capacity)
+        assert bin_completion.lower_bound(stock) <= len(bins) == brute_force.fewest_bins(
+            sizes, capacity
+        )
         improved += len(bins) < len(bin_completion.best_fit(stock))
     assert improved
 
@@ -86,16 +96,22 @@ def test_only_undominated_fillings_are_tried():
 
 def test_pools_pack_within_a_sequence_each_of_the_bound_even_without_ids(spark):
     lengths = np.random.default_rng(0).integers(40, 260, 6000)
-    pieces = pa.table({"doc_id": [None] * 3000 + list(range(3000)), "piece": [0] * 6000, "length": lengths})
+    pieces = pa.table(
+        {"doc_id": [None] * 3000 + list(range(3000)), "piece": [0] * 6000, "length": lengths}
+    )
     filled = sequence_lengths(packing.pack_pieces(spark.createDataFrame(pieces), 512, 2000), 512)
     assert sum(filled) == lengths.sum()
-    assert len(filled) <= lengths.sum() / 512 + 3 < len(bin_completion.best_fit(np.bincount(lengths, minlength=513)))
+    assert len(filled) <= lengths.sum() / 512 + 3 < len(
+        bin_completion.best_fit(np.bincount(lengths, minlength=513))
+    )
 
 
 def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, sample_documents, tokenizer):
     packed = queries.packed_pieces(spark, sample_dir).toArrow()
     docs = [(doc["doc_id"], doc["text"]) for doc in sample_documents]
-    assert Counter(rows_of(packed, *packed.column_names[:5])) == expected_pieces(tokenizer, docs, 2048)
+    assert Counter(rows_of(packed, *packed.column_names[:5])) == expected_pieces(
+        tokenizer, docs, 2048
+    )
     filled = sequence_lengths(packed, 2048)
     assert len(filled) < sum(filled) / 2048 + 2
 
@@ -104,7 +120,9 @@ def test_each_odd_row_is_a_document_of_its_own(odd_docs, tokenizer):
     packed = packing.pack_documents(odd_docs, 256)
     table, docs = packed.toArrow(), [row[:2] for row in odd_rows()]
     assert Counter(rows_of(table, *table.column_names[:5])) == expected_pieces(tokenizer, docs, 256)
-    assert all(zlib.crc32(np.array(ids, "<u4")) == crc for ids, crc in rows_of(table, "ids", "ids_crc32"))
+    assert all(
+        zlib.crc32(np.array(ids, "<u4")) == crc for ids, crc in rows_of(table, "ids", "ids_crc32")
+    )
     sequences = rows_of(packing.assemble_sequences(packed), "ids")
     assert sorted(len(ids) for (ids,) in sequences) == sorted(sequence_lengths(table, 256))
 

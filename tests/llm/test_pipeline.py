@@ -22,7 +22,10 @@ def results_by_stage(spark, docs, folder):
 
 
 def write_labels(folder, toxic):
-    table = pa.table({"doc_id": list(toxic), "toxic": list(toxic.values())}, pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}))
+    table = pa.table(
+        {"doc_id": list(toxic), "toxic": list(toxic.values())},
+        pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
+    )
     pq.write_table(table, folder / "labels.parquet")
 
 
@@ -40,12 +43,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     expected = {n: text for n, text in enumerate(texts) if n % 10 and n not in (291, 292)}
     assert by_key(different, "doc_id", "text") == expected
     expected[293] = texts[293].removeprefix(passage)
-    assert rows_of(unrepeated, "doc_id", "text", "n_chars") == [(n, t, len(t)) for n, t in expected.items()]
+    assert rows_of(unrepeated, "doc_id", "text", "n_chars") == [
+        (n, t, len(t)) for n, t in expected.items()
+    ]
 
     words, total = Counter(), sum(len(words_of(text)) for text in expected.values())
     for source, text in rows_of(mixed, "source", "text"):
         words[source] += len(words_of(text))
-    assert words == {f"site{n}": int(total * weight / 8 + 0.5) for n, weight in enumerate((5, 2, 1))}
+    assert words == {
+        f"site{n}": int(total * weight / 8 + 0.5) for n, weight in enumerate((5, 2, 1))
+    }
     assert rows_of(packed, "doc_id") == rows_of(mixed, "doc_id")
 
 

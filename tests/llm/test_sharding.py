@@ -29,7 +29,9 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
     names = list("vwxyz"[:dimensions])
     cells = np.array(list(product(range(1 << bits), repeat=dimensions)))
     grid = spark.createDataFrame(pa.table(dict(zip(names, cells.T, strict=True))))
-    walk = np.array(rows_of(grid.select(sharding.hilbert_index(names, bits).alias("index"), *names)))
+    walk = np.array(
+        rows_of(grid.select(sharding.hilbert_index(names, bits).alias("index"), *names))
+    )
     assert walk[:, 0].tolist() == list(range(len(cells)))
     assert set(np.abs(np.diff(walk[:, 1:], axis=0)).sum(axis=1)) == {1}
 

@@ -37,14 +37,18 @@ def test_every_word_decodes_to_one_or_six_codewords():
 @pytest.mark.parametrize("seed", range(5))
 def test_every_change_of_up_to_three_bits_keeps_a_key(seed):
     origin = random.Random(seed).getrandbits(64)
-    changes = [sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(64), n)]
+    changes = [
+        sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(64), n)
+    ]
     prints = signed([origin ^ change for change in changes])
     keys = pa.Table.from_batches(simhash._fuzzy_keys(pa.record_batch({"fingerprint": prints})))
     buckets, owners = keys["bucket"].to_numpy(), keys["fingerprint"].to_numpy()
     assert set(owners[np.isin(buckets, buckets[owners == prints[0]])]) == set(prints)
 
 
-@pytest.mark.parametrize("text", ["", "a", "A\tb", "É é\xa0e  x\x1cy", "a b c a b c", prose(1, 70_000)], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", "a", "A\tb", "É é\xa0e  x\x1cy", "a b c a b c", prose(1, 70_000)], ids=len
+)
 def test_fingerprints_follow_their_definition(text):
     assert simhash.simhash(text.encode()) % 2**64 == brute_force.fingerprint(text)
 
@@ -52,7 +56,10 @@ def test_fingerprints_follow_their_definition(text):
 def test_splitting_crowded_buckets_loses_no_link(spark):
     rng = random.Random(1)
     centre, unstable = rng.getrandbits(64), rng.sample(range(64), 30)
-    prints = {centre ^ sum(1 << bit for bit in rng.sample(unstable, rng.randint(2, 6))) for _ in range(700)}
+    prints = {
+        centre ^ sum(1 << bit for bit in rng.sample(unstable, rng.randint(2, 6)))
+        for _ in range(700)
+    }
     prints = dict(zip(signed(list(prints)).tolist(), prints, strict=True))
     rows = spark.createDataFrame(pa.table({"fingerprint": list(prints)}))
     found = by_key(simhash.link_fingerprints(rows, bucket_limit=60), "fingerprint", "root")

@@ -1,4 +1,4 @@
-"""Writing, indexing and reading web archives. All pages and the damage are made up for the tests."""
+"""Writing, indexing and reading web archives. The pages and damage are made up for the tests."""
 
 import gzip
 from pathlib import Path
@@ -43,7 +43,9 @@ def test_odd_pages_come_back_with_their_full_payloads(index):
 
 def test_the_index_tiles_each_archive_with_gzip_members(index):
     ends = {}
-    for archive, offset, length, digest in rows_of(index, "archive", "offset", "length", "payload_digest"):
+    for archive, offset, length, digest in rows_of(
+        index, "archive", "offset", "length", "payload_digest"
+    ):
         path = Path(urlparse(archive).path)
         assert offset == ends.get(path, 0)
         ends[path] = offset + length
@@ -75,7 +77,9 @@ def test_a_damaged_record_is_named(spark, tmp_path):
 
 
 def test_the_sample_survives_the_round_trip(spark, sample_dir):
-    assert_same_rows(queries.warc_round_trip(spark, sample_dir), defined(sample_dir, "page_payloads"))
+    assert_same_rows(
+        queries.warc_round_trip(spark, sample_dir), defined(sample_dir, "page_payloads")
+    )
 
 
 def test_no_pages_make_no_archives(spark, tmp_path):

@@ -132,7 +132,7 @@ def _substring_hashes(data: bytes, width: int) -> np.ndarray:
 
 
 def _anchors(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
-    """The anchors of a batch. Texts are hashed in overlapping pages that fit the processor cache."""
+    """The anchors of a batch. Texts are hashed in overlapping pages that fit the CPU cache."""
     docs, twins = batch["doc"].to_numpy(), batch["twin"].to_numpy()
     pages = (
         (row, start, text[start : start + _BYTES_HASHED_AT_ONCE + width - 1])

@@ -75,7 +75,9 @@ def judge_documents(
         .groupBy(*text)
         .agg(F.sort_array(F.collect_list("number")).alias("numbers"), F.sum("words").alias("lost"))
     )
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    failed = F.expr(
+        f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    )
     is_depleted = F.col("n_words") - F.zeroifnull("lost") < F.col("n_words") * min_kept_share
     return attach(measured, removed, **{name: F.col(name) for name in text}).select(
         *key,
@@ -88,7 +90,7 @@ def judge_documents(
 
 
 def apply_line_rules(docs: DataFrame, host: str = "source", **limits: float) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns, without boilerplate lines."""
+    """The rows that ``judge_documents`` keeps, with all columns, without boilerplate lines."""
     key, removed = _key(host), free_name("removed_lines", docs)
     verdicts = judge_documents(docs, host, **limits).where("kept")
     verdicts = verdicts.select(*key, F.col("removed_lines").alias(removed)).distinct()

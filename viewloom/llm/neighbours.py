@@ -8,7 +8,7 @@ that a crowd of vectors or queries overfills is cut into tiles, so nothing is ca
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -116,8 +116,8 @@ def nearest_neighbours(
     index = _tuned(index, vectors, sample, count, target_recall)
     _log.info("%d probes in each of %d tables: recall %.3f", index.probes, tables, index.recall)
 
-    entries = map_batches(spread(vectors), partial(_entries, index=index), _with(vectors, "bucket long"))
-    visits = map_batches(spread(queries), partial(_visits, index=index), _with(queries, "probes array<long>"))
+    entries = _per_cell(vectors, partial(_entries, index=index), "bucket long")
+    visits = _per_cell(queries, partial(_visits, index=index), "probes array<long>")
     search = partial(_search, index=index, count=count, tile=(vectors_per_tile, queries_per_tile))
     found = stored(search(entries, stored(visits)))
 
@@ -132,13 +132,15 @@ def nearest_neighbours(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    rows = vectors.where(is_finite & F.exists("embedding", lambda x: x != 0)).dropna(subset="vec_id")
+    rows = vectors.where(
+        is_finite & F.exists("embedding", lambda x: x != 0)
+    ).dropna(subset="vec_id")
     per_id = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     return per_id.agg(F.max("embedding").alias("embedding"))
 
 
-def _with(vectors: DataFrame, more: str) -> str:
-    return f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, cell long, {more}"
+def _per_cell(vectors: DataFrame, place: Callable, added: str) -> DataFrame:
+    return map_batches(spread(vectors), place, f"{vectors.schema.toDDL()}, cell long, {added}")
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
@@ -149,7 +151,7 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _tuned(index: Index, vectors: DataFrame, sample: pa.Table, count: int, target: float) -> Index:
-    """Find the sample's true neighbours among all vectors, and the probes that it takes to see them."""
+    """Find the sample's true neighbours among all vectors, and how many probes reach them."""
     sample = sample.sort_by("vec_id")
     compare = partial(_compare_with_sample, sample=sample, index=index, count=count)
     schema = f"{_PAIRS}, embedding {dict(vectors.dtypes)['embedding']}"
@@ -159,7 +161,8 @@ def _tuned(index: Index, vectors: DataFrame, sample: pa.Table, count: int, targe
     queries, neighbours = index.matrix(sample["embedding"]), index.matrix(truth["embedding"])
     asker = np.searchsorted(sample["vec_id"], truth["query_id"])
     cosines = np.asarray(truth["score"]) / np.linalg.norm(queries, axis=1)[asker] / index.radius
-    index = replace(index, cosine=float(np.clip(np.quantile(np.nan_to_num(cosines), 0.25), 0, 0.99)))
+    typical = np.quantile(np.nan_to_num(cosines), 0.25)
+    index = replace(index, cosine=float(np.clip(typical, 0, 0.99)))
 
     while True:
         index = replace(index, probes=index.probes * 4)
@@ -248,7 +251,7 @@ def _rerank(entries: pa.Table, visits: pa.Table, index: Index, count: int) -> pa
                 floor = np.maximum(floor, np.partition(scores, -count - 1)[:, -count - 1])
             query, vector = np.nonzero(scores >= (floor - margin[askers])[:, None])
             query, vector = askers[query], vector + first
-            exact = np.einsum("ij,ij->i", queries[query], vectors[vector])
+            exact = np.cumsum(queries[query] * vectors[vector], axis=1)[:, -1]
             other = query_ids[query] != ids[vector]
             found.add(query[other], ids[vector[other]], exact[other])
     query, vec_id, score = found.settle()
@@ -256,9 +259,10 @@ def _rerank(entries: pa.Table, visits: pa.Table, index: Index, count: int) -> pa
 
 
 def _meetings(buckets: np.ndarray, probes: pa.ListArray) -> Iterator[tuple[np.ndarray, int, int]]:
-    """Bounded blocks of the queries that probe a bucket, and of its rows in the sorted ``buckets``."""
+    """Bounded blocks of the queries that probe a bucket, and of its rows in ``buckets``."""
     order = np.argsort(probes.flatten(), kind="stable")
-    probed, askers = np.asarray(probes.flatten())[order], np.asarray(probes.value_parent_indices())[order]
+    probed = np.asarray(probes.flatten())[order]
+    askers = np.asarray(probes.value_parent_indices())[order]
     side = math.isqrt(_SCORES_AT_ONCE // 8)
     for start, length in zip(*runs(starts_run(probed)), strict=True):
         first, last = (buckets.searchsorted(probed[start], end) for end in ("left", "right"))

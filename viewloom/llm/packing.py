@@ -79,7 +79,7 @@ def pack_pieces(
     # Very many rows without an id of their own would all draw the same pool.
     crowded = items.groupBy("draw").count().where(F.col("count") > math.isqrt(pieces_per_pool))
     draw = F.when(F.isnull("count"), F.col("draw")).otherwise(F.xxhash64("serial"))
-    items = items.join(stored(crowded), "draw", "left").select("serial", "length", draw.alias("draw"))
+    items = items.join(stored(crowded), "draw", "left").withColumn("draw", draw).drop("count")
     place = partial(_place, capacity=capacity, pools=pools, spare_steps=spare_steps)
     places = map_parts(items, F.col("draw"), pools, place, _PLACES)
     return pieces.drop("sequence_id", "offset").join(places, "serial").drop("serial")
@@ -131,4 +131,6 @@ def _place(pool: pa.Table, capacity: int, pools: int, spare_steps: int) -> pa.Ta
     offset = before - np.repeat(before[np.cumsum(counts) - counts], counts)
     sequence = np.repeat(np.arange(len(bins)), counts) * pools + pool["part"][0].as_py()
     order = np.argsort(sizes, kind="stable")
-    return pa.table({"serial": pool["serial"], "sequence_id": sequence[order], "offset": offset[order]})
+    return pa.table(
+        {"serial": pool["serial"], "sequence_id": sequence[order], "offset": offset[order]}
+    )

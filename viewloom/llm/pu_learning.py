@@ -95,7 +95,11 @@ def estimate_prior(sizes: np.ndarray, histograms: np.ndarray) -> float:
 
 
 def _newton_step(
-    sums: np.ndarray, positive_mean: np.ndarray, weights: np.ndarray, prior: float, ridge: np.ndarray
+    sums: np.ndarray,
+    positive_mean: np.ndarray,
+    weights: np.ndarray,
+    prior: float,
+    ridge: np.ndarray,
 ) -> tuple[float, np.ndarray]:
     """The risk at ``weights``, and the step that minimises the larger of its two branches."""
     size, branches = len(weights), sums * [[prior], [1]]
@@ -131,7 +135,7 @@ def _means(
 
 
 def _histogram(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The scores' counts per bin, for two halves of the rows that a far decimal place tells apart."""
+    """The scores' counts per bin, for two halves of the rows, split by a far decimal place."""
     scores = np.arctan(x @ weights)
     half = np.floor(x.sum(axis=1) * 1e9) % 2
     return np.histogram2d(half, scores, (2, SCORE_BINS), [(0, 2), (-math.pi / 2, math.pi / 2)])[0]

@@ -1,4 +1,4 @@
-"""A quality score learned from trusted documents and the unlabelled corpus, without bad examples."""
+"""A quality score learned from trusted documents and the unlabelled corpus alone."""
 
 import math
 import operator
@@ -32,7 +32,9 @@ FEATURE_COUNT = len(CHARACTER_CLASSES) + 7
 # Added to the denominators, so that a few characters say little about a short text.
 _SMOOTHING_BYTES = 60
 _SMOOTHING_WORDS = 10
-_IN_CLASS = np.array([[chr(byte) in kind for byte in range(256)] for kind in CHARACTER_CLASSES], int)
+_IN_CLASS = np.array(
+    [[chr(byte) in kind for byte in range(256)] for kind in CHARACTER_CLASSES], int
+)
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 
 

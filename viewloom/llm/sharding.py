@@ -60,7 +60,9 @@ def assign_shards(
     rows = rows.withColumn("position", F.col("before"))
     if balance == "bytes":
         rows = prefix_sums(rows, ["position"], F.col("size"))
-    rows = rows.withColumn("shard", F.expr(f"int(cast(before AS decimal(20)) * {shards} div total)"))
+    rows = rows.withColumn(
+        "shard", F.expr(f"int(cast(before AS decimal(20)) * {shards} div total)")
+    )
 
     if balance == "bytes":
         firsts = rows.groupBy("shard").agg(F.min("position").alias("first"))
@@ -90,7 +92,8 @@ def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str] = DIME
 
 def read_shards(spark: SparkSession, path: str, ranges: Mapping[str, tuple]) -> DataFrame:
     """The stored rows within inclusive ``ranges`` of dimensions. Other shards are not opened."""
-    bounds, schema = spark.read.parquet(f"{path}/bounds"), spark.read.parquet(f"{path}/schema").schema
+    bounds = spark.read.parquet(f"{path}/bounds")
+    schema = spark.read.parquet(f"{path}/schema").schema
     for name, (low, high) in ranges.items():
         bounds = bounds.where((F.col(name)["low"] <= high) & (F.col(name)["high"] >= low))
     folders = [f"{path}/data/shard={shard}" for (shard,) in bounds.select("shard").collect()]
@@ -108,7 +111,9 @@ def hilbert_index(cells: Sequence[str], bits: int) -> Column:
     def descend(walk: Column, level: Column) -> Column:
         corner = sum(F.getbit(cell, level) * (1 << axis) for axis, cell in enumerate(cells))
         step = F.get(steps, (walk["step"] - walk["step"] % corners + corner).cast("int"))
-        return F.struct((walk["index"] * corners + step % corners).alias("index"), step.alias("step"))
+        return F.struct(
+            (walk["index"] * corners + step % corners).alias("index"), step.alias("step")
+        )
 
     start = F.expr("struct(0L AS index, 0L AS step)")
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, descend)["index"]
@@ -157,7 +162,8 @@ def _quantised(rows: DataFrame, axis: str, bits: int) -> Column:
     bounds = F.array(*(F.lit(row.low) for row in lowest))
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= F.col(axis), passed + step).otherwise(passed)
+        is_passed = F.get(bounds, passed + step - 1) <= F.col(axis)
+        return F.when(is_passed, passed + step).otherwise(passed)
 
     passed = F.aggregate(F.lit([1 << bit for bit in range(bits, -1, -1)]), F.lit(0), advance)
     return F.get(F.from_json(F.lit(str([0, *(row.cell for row in lowest)])), "array<int>"), passed)

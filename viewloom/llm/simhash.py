@@ -183,7 +183,8 @@ def _verified_links(keys: pa.Table, max_distance: int) -> pa.Table:
     at, links, pending = np.arange(len(prints)), [np.empty((2, 0), np.int64)], 0
     for step in range(1, sizes.max()):
         at = at[at + step < bucket_end[at]]
-        near = at[np.bitwise_count((prints[at] ^ prints[at + step]).view(np.uint64)) <= max_distance]
+        differing = (prints[at] ^ prints[at + step]).view(np.uint64)
+        near = at[np.bitwise_count(differing) <= max_distance]
         links.append(np.stack([prints[near], prints[near + step]]))
         pending += len(near)
         if pending > LINKS_PER_PART:

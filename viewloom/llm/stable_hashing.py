@@ -17,7 +17,7 @@ PERTURBATIONS = np.array([-1, 0, 1])
 
 @dataclass(frozen=True)
 class HashTables:
-    """Per table, ``directions`` and ``shifts`` of hashes ``floor((direction . x + shift) / width)``."""
+    """Per table, the parameters of its hashes ``floor((direction . x + shift) / width)``."""
 
     directions: np.ndarray
     shifts: np.ndarray

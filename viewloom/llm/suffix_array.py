@@ -33,7 +33,7 @@ class Interval:
 
 
 class EnhancedSuffixArray:
-    """Sorted ``suffixes``, the prefix each has in ``common`` with the last, and the symbols ``left``.
+    """Sorted ``suffixes``, their prefixes in ``common`` with the last, and the symbols ``left``.
 
     Positions count through all ``texts`` in order, each text followed by a terminator of its own.
     A text marked as ``copied`` also stands for identical texts that were left out. These share one

@@ -1,4 +1,4 @@
-"""Toxicity scores from gradient-boosted trees over a few dense features, calibrated isotonically."""
+"""Toxicity scores from gradient-boosted trees over dense features, calibrated isotonically."""
 
 import math
 from collections.abc import Iterable
@@ -31,7 +31,7 @@ THRESHOLD = 0.7
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The lexicon's ``terms``, and the trees with their calibration; None if nothing was labelled."""
+    """The lexicon's ``terms``, and the trees with their calibration; None without labels."""
 
     terms: frozenset[str]
     stages: PipelineModel | None

@@ -4,11 +4,13 @@ Archives are opened with ``pyarrow.fs``, so their folder can be on any store tha
 that all executors share.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -82,7 +84,9 @@ def write_archives(
         .agg(first.alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    rows = attach(spread(rows), stored(originals.drop("copies")), payload_digest=rows.payload_digest)
+    rows = attach(
+        spread(rows), stored(originals.drop("copies")), payload_digest=rows.payload_digest
+    )
 
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     write = partial(
@@ -152,7 +156,7 @@ def coalesce_ranges(
 
 
 def _fetch(wanted: DataFrame) -> DataFrame:
-    """Add the ``record`` at each row's location. A record that many rows want is split over tasks."""
+    """Add the ``record`` at each row's location. The rows of a hot record span tasks."""
     (total_bytes,) = wanted.agg(F.sum("length")).first()
     tasks = part_count(wanted, total_bytes or 0, BYTES_PER_TASK)
     ranged = wanted.repartitionByRange(tasks, "archive", "offset", F.xxhash64(*wanted.columns))
@@ -164,7 +168,7 @@ def _read_ranges(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     places = list(zip(*(batch[name].to_pylist() for name in _LOCATION), strict=True))
     for run in coalesce_ranges(places):
         archive, start, _ = places[run.start]
-        store, path = FileSystem.from_uri(archive)
+        store, path = _store_of(archive)
         with store.open_input_file(path) as file:
             data = memoryview(file.read_at(sum(places[run.stop - 1][1:]) - start, start))
         records = []
@@ -177,6 +181,11 @@ def _read_ranges(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch[run].append_column("record", pa.array(records, pa.struct(_RECORD)))
 
 
+def _store_of(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a URI as Hadoop writes it."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
+
+
 def _columns_of(record: warc_format.Record) -> tuple:
     return (
         record.number("page-id"),
@@ -197,9 +206,11 @@ def _write_partition(
         yield pa.RecordBatch.from_pylist(chunk, _INDEX)
 
 
-def _write_pages(pages: Iterator[dict], folder: str, date: str, archive_bytes: int) -> Iterator[dict]:
+def _write_pages(
+    pages: Iterator[dict], folder: str, date: str, archive_bytes: int
+) -> Iterator[dict]:
     """Write pages to archives of about ``archive_bytes``, and yield their index entries."""
-    store, path = FileSystem.from_uri(folder)
+    store, path = _store_of(folder)
     for first in pages:
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
         with store.open_output_stream(f"{path}/{name}", None, LARGEST_READ) as file:
@@ -208,7 +219,9 @@ def _write_pages(pages: Iterator[dict], folder: str, date: str, archive_bytes: i
                 kind = headers["WARC-Type"]
                 content = payload if kind == "response" else b""
                 length = file.write(warc_format.encode_record(headers, content, len(payload)))
-                yield page | {"record_type": kind, "archive": name, "offset": offset, "length": length}
+                yield page | {
+                    "record_type": kind, "archive": name, "offset": offset, "length": length
+                }
                 offset += length
                 if offset >= archive_bytes:
                     break

@@ -38,13 +38,15 @@ def target_uri(url: str | None) -> str:
 
 
 def encode_record(headers: dict[str, object], payload: bytes, payload_bytes: int) -> bytes:
-    """A gzip member with an HTTP response of ``payload_bytes``; a revisit leaves ``payload`` empty."""
+    """A gzip member with an HTTP response of ``payload_bytes``; a revisit has no ``payload``."""
     block = (
         b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         b"Content-Length: %d\r\n\r\n%b" % (payload_bytes, payload)
     )
     framing = {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    fields = (f"{name}: {value}" for name, value in (headers | framing).items() if value is not None)
+    fields = (
+        f"{name}: {value}" for name, value in (headers | framing).items() if value is not None
+    )
     head = "\r\n".join(["WARC/1.1", *fields]).encode()
     packer = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP)
     return packer.compress(head + _BLANK_LINE + block + _BLANK_LINE) + packer.flush()
