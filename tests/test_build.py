@@ -48,7 +48,9 @@ def test_a_build_stores_every_model_although_tests_fail(spark, warehouse, messy_
         stored = warehouse.table(LAYER_OF[name], name).read()
         assert_same_rows(stored, run_sql(messy_dir, sql_definition(name)))
 
-    settings = reports.ReportSettings(Dataset(spark, messy_dir).table("stop_words"), OBSERVED_PERIOD)
+    settings = reports.ReportSettings(
+        Dataset(spark, messy_dir).table("stop_words"), OBSERVED_PERIOD
+    )
     listed = reports.refresh_reports(warehouse, open_models(spark, messy_dir), settings)
     assert by_key(listed, "report", "row_count").keys() == reports.REPORTS.keys()
     for name in ("headline", "binge", "popularity", "top_terms", "launch_audience"):
@@ -59,10 +61,14 @@ def test_a_build_stores_every_model_although_tests_fail(spark, warehouse, messy_
 def test_every_indicator_is_among_the_refreshed_reports():
     queries = ready_made_queries().items()
     indicators = {name for name, query in queries if query.__module__ == "viewloom.kpis.queries"}
-    stored_as = {"kpi_buzz_corr": "buzz_correlation", "kpi_completion_device": "completion_by_device"}
+    stored_as = {
+        "kpi_buzz_corr": "buzz_correlation", "kpi_completion_device": "completion_by_device"
+    }
     stored_as |= {"kpi_dau_retention": "daily_retention", "kpi_genre_age": "genre_by_age"}
     stored_as |= {"kpi_sliced": "daily_figures"}
-    assert {stored_as.get(name, name.removeprefix("kpi_")) for name in indicators} == reports.KPIS.keys()
+    assert {
+        stored_as.get(name, name.removeprefix("kpi_")) for name in indicators
+    } == reports.KPIS.keys()
 
 
 def test_reports_ignore_deliveries_that_came_after_the_build(spark, warehouse, tmp_path):

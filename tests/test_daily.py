@@ -4,7 +4,6 @@ import json
 from datetime import date
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,10 +24,20 @@ LEAVING, STAYING = "0a0a0a0a-1111-2222-3333-444444444444", "0b0b0b0b-1111-2222-3
 def test_each_day_is_refused_or_built_and_its_views_outlive_the_run(spark, messy_dir, tmp_path):
     accepted = write_tables(tmp_path, stop_words=[{"stop_word": "les"}, {"stop_word": "on"}])
     for feed, reader in zip(FEEDS, READERS, strict=True):
-        pq.write_table(run_sql(messy_dir, sql_definition(reader)), f"{accepted}/{feed.table_name}.parquet")
-    tests = [row for name in ("staging", "base", "mart") for row in defined_rows(accepted, f"{name}_test_suite")]
+        pq.write_table(
+            run_sql(messy_dir, sql_definition(reader)), f"{accepted}/{feed.table_name}.parquet"
+        )
+    tests = [
+        row
+        for name in ("staging", "base", "mart")
+        for row in defined_rows(accepted, f"{name}_test_suite")
+    ]
     sizes = {row["model"]: row["row_count"] for row in defined_rows(accepted, "build_warehouse")}
-    files_of_the_day = [row for row in defined_rows(messy_dir, "register_sources") if row["ingestion_date"] == CUT_OFF]
+    files_of_the_day = [
+        row
+        for row in defined_rows(messy_dir, "register_sources")
+        if row["ingestion_date"] == CUT_OFF
+    ]
 
     first, second, third, last = rows_of(queries.daily_run(spark, messy_dir, env="prod"))
     assert second[1:] == third[1:] == ("feed_missing", 4, 0, 0, 0, 0, *first[-4:])
@@ -61,7 +70,9 @@ def test_an_incomplete_day_lands_nothing_and_names_the_feed(spark, lake, warehou
 @pytest.fixture
 def requests(spark):
     rows = [(f" {LEAVING}\t", None), (LEAVING, CUT_OFF), (STAYING, date(2025, 12, 5)), (" ", None)]
-    return spark.createDataFrame([*rows, (STAYING.upper(), None)], "user_id string, requested_on date")
+    return spark.createDataFrame(
+        [*rows, (STAYING.upper(), None)], "user_id string, requested_on date"
+    )
 
 
 @pytest.fixture
@@ -69,7 +80,9 @@ def tables(spark, warehouse):
     people = [(LEAVING, 1), (f"{LEAVING}\xa0", 2), (STAYING, 2), (STAYING, 2), ("", 2), (None, 2)]
     overlapping = STAYING[:-8] + LEAVING
     lines = [(f'{{"user_id": "{LEAVING}',), (overlapping,), (STAYING,), (LEAVING.upper(),)]
-    by_day, quarantine = warehouse.table("live", "people", "day"), warehouse.table("quarantine", "lines")
+    by_day, quarantine = warehouse.table("live", "people", "day"), warehouse.table(
+        "quarantine", "lines"
+    )
     for _ in range(2):
         by_day.replace(spark.createDataFrame(people, "user_id string, day int"), batch=7)
     quarantine.replace(spark.createDataFrame(lines, "line_text string"))
@@ -79,7 +92,9 @@ def tables(spark, warehouse):
 
 def test_a_stopped_erasure_is_finished_by_the_next(warehouse, requests, tables, fail_commit):
     def erase():
-        return rows_of(erasure.erase_users(warehouse, requests, CUT_OFF, "salt", warehouse.run_log("erase")))
+        return rows_of(
+            erasure.erase_users(warehouse, requests, CUT_OFF, "salt", warehouse.run_log("erase"))
+        )
 
     by_day, quarantine = tables
     with fail_commit(by_day), pytest.raises(OSError):
@@ -88,13 +103,16 @@ def test_a_stopped_erasure_is_finished_by_the_next(warehouse, requests, tables,
     assert erase() == [("lines", 2, 0, 2, 0), ("people", 6, 2, 4, 1)]
     assert (by_day.read([2]).count(), by_day.current().progress) == (4, {"batch": 7})
 
-    everything = f"FROM read_parquet('{warehouse.location.uri}/**/*.parquet', union_by_name = true, hive_partitioning = false)"
+    paths = Path(warehouse.location.uri).rglob("*.parquet")
+    everything = [pq.ParquetFile(path).read().to_pylist() for path in paths]
     log = warehouse.runs("erase")[-1]
-    assert LEAVING not in str(duckdb.sql(everything).fetchall()) + json.dumps(log.events())
+    assert LEAVING not in str(everything) + json.dumps(log.events())
     assert log.status() == "succeeded"
 
 
-def test_versions_of_other_runs_are_reported_and_not_removed(warehouse, requests, tables, tmp_path, monkeypatch):
+def test_versions_of_other_runs_are_reported_and_not_removed(
+    warehouse, requests, tables, tmp_path, monkeypatch
+):
     monkeypatch.setattr(files, "_made_in_this_run", set())
     requests.write.parquet(str(tmp_path / "requests"))
     (tmp_path / "salt").write_text("made up for the test")

@@ -227,8 +227,12 @@ def test_topics_separate_two_subjects_and_ignore_series_names(spark, tmp_path):
 
 def test_topics_count_every_mention_of_each_series(spark, messy_dir):
     result = queries.mention_topics(spark, messy_dir).groupBy("series_name").sum("mentions")
-    series = {row["content_id"]: row["series_name"] for row in defined_rows(messy_dir, "base_contents")}
-    expected = Counter(series.get(row["content_id"]) for row in defined_rows(messy_dir, "base_social_media"))
+    series = {
+        row["content_id"]: row["series_name"] for row in defined_rows(messy_dir, "base_contents")
+    }
+    expected = Counter(
+        series.get(row["content_id"]) for row in defined_rows(messy_dir, "base_social_media")
+    )
     del expected[None]
     assert by_key(result, "series_name", "sum(mentions)") == expected
 
@@ -244,9 +248,15 @@ def test_planted_themes_are_recovered_from_many_mentions_and_terms(spark):
     )
     contents = spark.range(3).selectExpr("string(id) AS content_id", "string(id) AS series_name")
     stop_words = spark.range(0).selectExpr("'' AS stop_word")
-    found = rows_of(topics.series_topics(mentions, contents, stop_words, 3), "topic_rank", "topic", "mentions")
-    assert sum(count for *_, count in found) == 42_000 and None not in {topic for _, topic, _ in found}
-    assert [(topic, count > 13_300) for _, topic, count in found[:3]] == [(0, True), (1, True), (2, True)]
+    found = rows_of(
+        topics.series_topics(mentions, contents, stop_words, 3), "topic_rank", "topic", "mentions"
+    )
+    assert sum(count for *_, count in found) == 42_000 and None not in {
+        topic for _, topic, _ in found
+    }
+    assert [
+        (topic, count > 13_300) for _, topic, count in found[:3]
+    ] == [(0, True), (1, True), (2, True)]
 
 
 @pytest.mark.parametrize("starts", [["2025-11-10"], ["2025-10-01"], ["2025-10-01", "2025-11-10"]])

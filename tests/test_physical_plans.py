@@ -66,7 +66,9 @@ def test_the_fact_is_built_without_shuffling_the_sessions(models, warehouse, set
     set_conf("spark.sql.autoBroadcastJoinThreshold", "4k")
     set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     sessions = warehouse.publish("intermediate", "viewing_enriched", models.viewing_enriched)
-    plan = final_plan(facts.fct_viewings(sessions, dimensions.series_listings(models.base_contents)))
+    plan = final_plan(
+        facts.fct_viewings(sessions, dimensions.series_listings(models.base_contents))
+    )
     assert plan.count("Join") == 1
     assert "Exchange" not in plan.split("BroadcastQueryStage")[0]
 

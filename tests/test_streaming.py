@@ -128,7 +128,9 @@ def test_a_file_with_an_old_modification_time_is_streamed(lake, warehouse):
         assert_stream_catches_up(lake, warehouse, VIEWING_LOGS)
 
 
-def test_a_delivery_that_is_landed_again_replaces_its_streamed_rows(spark, lake, warehouse, messy_dir):
+def test_a_delivery_that_is_landed_again_replaces_its_streamed_rows(
+    spark, lake, warehouse, messy_dir
+):
     logs = Dataset(spark, messy_dir).read(VIEWING_LOGS)
     for rows in (logs, logs.where(f"ingestion_date = '{TODAY}' AND os = 'ios'")):
         lake.land(VIEWING_LOGS, rows)

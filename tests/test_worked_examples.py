@@ -25,7 +25,13 @@ SMALL_SERVICE = {
         episode("a2", series_name="Aube", episode_number=2, release_date=SUNDAY),
         episode("a3", series_name="Aube", episode_number=3, genre="Action"),
         episode("a4", series_name="Aube", season_number=2, release_date=date(2025, 11, 23)),
-        episode("b1", series_name="Brume", genre="Comédie", production_type="Achat", release_date=SATURDAY),
+        episode(
+            "b1",
+            series_name="Brume",
+            genre="Comédie",
+            production_type="Achat",
+            release_date=SATURDAY,
+        ),
         episode(" a1", series_name="Aube\t", ingestion_date=EARLIER),
         episode("a3", series_name="Aube", ingestion_date=EARLIER),
         episode("gone", ingestion_date=EARLIER),
@@ -43,7 +49,9 @@ SMALL_SERVICE = {
         session("s2", "2025-10-04 22:30", 540.0, content_id="a2", device_type=" Smartphone"),
         session("s3", "2025-10-04 22:40", 300.0, content_id="a3", device_type="smartphone"),
         session("s4", "2025-10-05 00:00", 1200.0, content_id="b1"),
-        session("s5", "2025-10-05 22:00", 360.0, content_id="a1", user_id="u2", device_type="tablette"),
+        session(
+            "s5", "2025-10-05 22:00", 360.0, content_id="a1", user_id="u2", device_type="tablette"
+        ),
         session("s6", "2025-10-19 10:00", 600.0, content_id="b1", user_id="u2"),
     ],
     "raw_social_mentions": [
@@ -72,15 +80,29 @@ EXTREMES = {
 # For each query: the columns compared, the rows expected, and maybe a filter on the result.
 EXPECTED = {
     "kpi_headline": ("*", [(6, 2, 1.0, 1.0, 4, 4)]),
-    "kpi_sliced": ("*", [(SATURDAY, 3, 1, 0.4, 0.8), (SUNDAY, 1, 1, 0.1, 0.6), (None, 4, 2, 0.5, 0.75)]),
+    "kpi_sliced": (
+        "*", [(SATURDAY, 3, 1, 0.4, 0.8), (SUNDAY, 1, 1, 0.1, 0.6), (None, 4, 2, 0.5, 0.75)]
+    ),
     "kpi_unique_viewers": (
         "dimension_value, unique_viewers, views, reach",
-        [("Action", 1, 1, 0.5), ("Aube", 2, 4, 1), ("Aventure", 2, 3, 1), ("Brume", 2, 2, 1), ("Comédie", 2, 2, 1)],
+        [
+            ("Action", 1, 1, 0.5),
+            ("Aube", 2, 4, 1),
+            ("Aventure", 2, 3, 1),
+            ("Brume", 2, 2, 1),
+            ("Comédie", 2, 2, 1),
+        ],
         "dimension != 'content'",
     ),
     "kpi_hours_by_period": (
         "period_start, views, hours * 60",
-        [(FIRST_WEEK, 3, 24), (date(2025, 10, 1), 6, 60), (SUNDAY, 2, 26), (EMPTY_WEEK, 0, 0), (LAST, 1, 10)],
+        [
+            (FIRST_WEEK, 3, 24),
+            (date(2025, 10, 1), 6, 60),
+            (SUNDAY, 2, 26),
+            (EMPTY_WEEK, 0, 0),
+            (LAST, 1, 10),
+        ],
         "grain != 'day'",
     ),
     "kpi_top_programmes": (
@@ -95,7 +117,11 @@ EXPECTED = {
     ),
     "kpi_completion_device": (
         "*",
-        [("a1", "smartphone", 1, 1, 1), ("a1", "tablette", 1, 0.6, 0), ("a2", "smartphone", 1, 0.9, 1)],
+        [
+            ("a1", "smartphone", 1, 1, 1),
+            ("a1", "tablette", 1, 0.6, 0),
+            ("a2", "smartphone", 1, 0.9, 1),
+        ],
         "content_id < 'a3'",
     ),
     "kpi_binge": ("*", [("Aube", 2, 1, 1, 1, 3, 0.5), ("Brume", 2, 0, 0, 0, 0, 0)]),
@@ -111,7 +137,12 @@ EXPECTED = {
     ),
     "kpi_launch_audience": (
         "content_id, views_before_release, views_1d, views_7d, views_28d",
-        [("a2", 1, 0, 0, 0), ("b1", 0, 0, 1, 2), ("a4", 0, 0, 0, None), ("a1", 0, None, None, None)],
+        [
+            ("a2", 1, 0, 0, 0),
+            ("b1", 0, 0, 1, 2),
+            ("a4", 0, 0, 0, None),
+            ("a1", 0, None, None, None),
+        ],
         "content_id != 'a3'",
     ),
     "kpi_target_age_fit": (
@@ -135,7 +166,13 @@ EXPECTED = {
     "kpi_sentiment": ("*", [("Aube", 3, 2, 1, 0, 1 / 3)]),
     "kpi_top_terms": (
         "term_rank, term, occurrences, mentions",
-        [(1, "musiques", 3, 2), (2, "adore", 1, 1), (3, "nul", 1, 1), (4, "nulles", 1, 1), (5, "super", 1, 1)],
+        [
+            (1, "musiques", 3, 2),
+            (2, "adore", 1, 1),
+            (3, "nul", 1, 1),
+            (4, "nulles", 1, 1),
+            (5, "super", 1, 1),
+        ],
         "series_name = 'Aube'",
     ),
     "kpi_buzz_corr": (
@@ -190,17 +227,30 @@ EXPECTED = {
     ),
     "star_report": (
         "genre, device_type, views, hours * 60",
-        [("Action", "smartphone", 1, 5), ("Aventure", "smartphone", 2, 19), ("Comédie", "pc", 1, 20)],
+        [
+            ("Action", "smartphone", 1, 5),
+            ("Aventure", "smartphone", 2, 19),
+            ("Comédie", "pc", 1, 20),
+        ],
         "country = 'FR'",
     ),
     "user_history": (
         "user_id, version_no, country, valid_to",
-        [("u1", 1, "FR", SUNDAY), ("u1", 2, "CH", TODAY), ("u1", 3, "FR", None), ("u2", 1, "BE", None)],
+        [
+            ("u1", 1, "FR", SUNDAY),
+            ("u1", 2, "CH", TODAY),
+            ("u1", 3, "FR", None),
+            ("u2", 1, "BE", None),
+        ],
         "user_id < 'u3'",
     ),
     "catalogue_changes": (
         "content_id, change_type, changed_columns",
-        [("a3", "changed", "episode_number,genre"), ("b1", "added", None), ("gone", "removed", None)],
+        [
+            ("a3", "changed", "episode_number,genre"),
+            ("b1", "added", None),
+            ("gone", "removed", None),
+        ],
         f"ingestion_date = '{TODAY}' AND content_id NOT IN ('a2', 'a4')",
     ),
     "episode_drop_off": (
@@ -211,7 +261,11 @@ EXPECTED = {
     "stream_binge_alerts": ("*", [("u1", "Aube", SATURDAY, 3, at("2025-10-04 22:40"))]),
     "social_engagement": (
         "*",
-        [("a1", "TikTok", 2, 1, 10, 0, 10), ("a2", "TikTok", 1, 1, 4, 3, 7), ("b1", None, 1, 0, -2, 0, -2)],
+        [
+            ("a1", "TikTok", 2, 1, 10, 0, 10),
+            ("a2", "TikTok", 1, 1, 4, 3, 7),
+            ("b1", None, 1, 0, -2, 0, -2),
+        ],
     ),
     "profile_feeds": (
         "* EXCEPT (feed, ingestion_date, column_name)",
@@ -225,9 +279,15 @@ EXPECTED_AT_EXTREMES = {
         [("A", "FR", False, 10), ("A", None, True, 10)],
     ),
     "binge_runs": ("user_id, run_end, episodes", [("u1", None, 3)]),
-    "kpi_popularity": ("content_id, likes, likes_scaled", [("e2", HUGE, 0.5), ("e3", 0, 0), ("e1", None, 1)]),
-    "content_period_mart": ("content_id, likes", [("e2", HUGE), ("e3", 0), ("e1", None)], "grain = 'month'"),
-    "social_engagement": ("likes, shares, total_engagement", [(HUGE, 0, HUGE), (None, -2 * HUGE, 0)]),
+    "kpi_popularity": (
+        "content_id, likes, likes_scaled", [("e2", HUGE, 0.5), ("e3", 0, 0), ("e1", None, 1)]
+    ),
+    "content_period_mart": (
+        "content_id, likes", [("e2", HUGE), ("e3", 0), ("e1", None)], "grain = 'month'"
+    ),
+    "social_engagement": (
+        "likes, shares, total_engagement", [(HUGE, 0, HUGE), (None, -2 * HUGE, 0)]
+    ),
 }
 WORLDS = {"small": (SMALL_SERVICE, EXPECTED), "extreme": (EXTREMES, EXPECTED_AT_EXTREMES)}
 CASES = [(world, name) for world, (_, expected) in WORLDS.items() for name in expected]
@@ -236,7 +296,9 @@ CASES = [(world, name) for world, (_, expected) in WORLDS.items() for name in ex
 @pytest.fixture(scope="module")
 def answers(spark, tmp_path_factory):
     """The compared rows of every case. Small queries mostly wait, so they run a few at a time."""
-    folders = {name: write_tables(tmp_path_factory.mktemp(name), **WORLDS[name][0]) for name in WORLDS}
+    folders = {
+        name: write_tables(tmp_path_factory.mktemp(name), **WORLDS[name][0]) for name in WORLDS
+    }
 
     def run(world, name):
         columns, _, *condition = WORLDS[world][1][name]

@@ -7,7 +7,6 @@ from viewloom.operators.graphs import connected_components, pagerank
 from viewloom.operators.joins import lookup
 from viewloom.operators.ordered import with_previous
 from viewloom.operators.overlap import Overlaps
-from viewloom.operators.ranking import top_per_group
 from viewloom.session import materialise
 
 MIN_SHARED_VIEWERS = 5

@@ -51,7 +51,9 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Refuse an incomplete day, else ingest the new files, rebuild everything and test it all."""
     lake, warehouse = Lake(spark, args.lake, args.env), _warehouse(spark, args)
-    run = daily.run_day(lake, warehouse, args.run_date, _stop_words(spark, args), run_id=args.run_id)
+    run = daily.run_day(
+        lake, warehouse, args.run_date, _stop_words(spark, args), run_id=args.run_id
+    )
     return run.status == daily.PASSED
 
 

@@ -46,7 +46,9 @@ def series_topics(
 
     labels, names = literal_rows(about.sparkSession, [], "mention_id string, topic bigint"), []
     if not telling.isEmpty():
-        hashing = HashingTF(numFeatures=term_buckets, binary=True, inputCol="terms", outputCol="features")
+        hashing = HashingTF(
+            numFeatures=term_buckets, binary=True, inputCol="terms", outputCol="features"
+        )
         per_mention = lookup(occurrences, telling, "term", "left_semi").groupBy("mention_id")
         documents = hashing.transform(per_mention.agg(F.collect_list("term").alias("terms")))
         documents = materialise(documents.drop("terms"))
@@ -60,14 +62,18 @@ def series_topics(
         )
 
     labelled = about.join(labels, "mention_id", "left")
-    cells = materialise(labelled.groupBy("series_name", "topic").agg(F.count("*").alias("mentions")))
+    cells = materialise(
+        labelled.groupBy("series_name", "topic").agg(F.count("*").alias("mentions"))
+    )
     return _with_shares(cells, literal_rows(about.sparkSession, names, _TOPIC_SCHEMA))
 
 
 def _occurrences(mentions: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each mention's different terms, but for those of its series' name, which tell no theme."""
     terms = term_occurrences(mentions.withColumn("name_terms", words("series_name")), stop_words)
-    return terms.where("NOT array_contains(name_terms, term)").select("mention_id", "term").distinct()
+    return terms.where("NOT array_contains(name_terms, term)").select(
+        "mention_id", "term"
+    ).distinct()
 
 
 def _topic_names(model: LDAModel, hashing: HashingTF, usage: DataFrame) -> list[tuple]:
@@ -76,7 +82,9 @@ def _topic_names(model: LDAModel, hashing: HashingTF, usage: DataFrame) -> list[
     wanted = [bucket for row in described for bucket in row.termIndices]
     hashed = hashing.transform(usage.withColumn("terms", F.array("term")))
     hashed = hashed.withColumn("bucket", F.unwrap_udt("features")["indices"][0])
-    leaders = keep_first(hashed.where(F.col("bucket").isin(wanted)), ["bucket"], ["count DESC", "term"])
+    leaders = keep_first(
+        hashed.where(F.col("bucket").isin(wanted)), ["bucket"], ["count DESC", "term"]
+    )
     terms = dict(leaders.select("bucket", "term").collect())
     return [(row.topic, [terms[at] for at in row.termIndices if at in terms]) for row in described]
 
@@ -84,8 +92,12 @@ def _topic_names(model: LDAModel, hashing: HashingTF, usage: DataFrame) -> list[
 def _with_shares(cells: DataFrame, names: DataFrame) -> DataFrame:
     # A series has at most a row per topic, and so has the table of totals that is broadcast.
     of_series = Window.partitionBy("series_name")
-    totals = cells.groupBy("topic").agg(F.sum("mentions").alias("total")).join(names, "topic", "left")
-    totals = totals.selectExpr("topic AS theme", "topic_terms", "total / sum(total) OVER () AS overall")
+    totals = cells.groupBy("topic").agg(F.sum("mentions").alias("total")).join(
+        names, "topic", "left"
+    )
+    totals = totals.selectExpr(
+        "topic AS theme", "topic_terms", "total / sum(total) OVER () AS overall"
+    )
     share = F.col("mentions") / F.sum("mentions").over(of_series)
     rank = F.row_number().over(of_series.orderBy(F.isnull("topic"), F.desc("mentions"), "topic"))
     return cells.join(F.broadcast(totals), F.expr("topic <=> theme")).select(

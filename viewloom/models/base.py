@@ -94,11 +94,13 @@ def base_view_sql(feed: Feed, staging_view: str) -> str:
     values |= {name: whole.format(name) for name in feed.columns_of_type("double")}
     values |= {name: f"lower({values[name]})" for name in rule.lower_case}
     values |= {name: f"upper({values[name]})" for name in rule.upper_case}
+    cleaned = ", ".join(f"{value} AS {name}" for name, value in values.items())
     return f"""
         WITH cleaned AS (
-            SELECT {", ".join(f"{value} AS {name}" for name, value in values.items())}, ingestion_date
+            SELECT {cleaned}, ingestion_date
             FROM {staging_view}
-            WHERE {rule.usable} AND ingestion_date = (SELECT max(ingestion_date) FROM {staging_view})
+            WHERE {rule.usable}
+                AND ingestion_date = (SELECT max(ingestion_date) FROM {staging_view})
         ), numbered AS (
             SELECT *, row_number() OVER (
                 PARTITION BY {feed.id_column} ORDER BY {", ".join(preference(feed))}) AS position

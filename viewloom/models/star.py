@@ -59,6 +59,8 @@ def star_report(tables: Mapping[str, DataFrame], *attributes: str) -> DataFrame:
 def _listing_of_each_episode(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The series dimension, keyed by ``content_sk``."""
     listing, series = F.struct(*LISTING).alias("listing"), tables["dim_series"].drop("series_sk")
-    episodes = tables["base_contents"].select(surrogate_key("content_id").alias("content_sk"), listing)
+    episodes = tables["base_contents"].select(
+        surrogate_key("content_id").alias("content_sk"), listing
+    )
     joined = lookup(episodes, series.select("*", listing), "listing", "inner")
     return joined.select("content_sk", *series.columns)

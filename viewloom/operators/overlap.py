@@ -20,6 +20,7 @@ from viewloom.session import materialise, through_files
 TILE_SIZE = 64
 MOST_BUSY = 256
 
+_ANY_SIZE = 2**62
 _BEST_FIRST = ["similarity DESC", "shared DESC", "second"]
 
 
@@ -61,7 +62,7 @@ class Overlaps:
         return pairs.where(F.col("similarity") >= similarity).drop("either")
 
     def closest(self, count: int) -> DataFrame:
-        """For each ``first`` group its ``count`` best, by ``rank``: more shared, then name, wins a tie."""
+        """Each ``first`` group's ``count`` best by ``rank``; ties go by shared, then by name."""
         pairs = self._measured(self.candidates_for_closest(count))
         return top_per_group(pairs, ["first"], _BEST_FIRST, count, "rank").drop("either")
 
@@ -72,7 +73,9 @@ class Overlaps:
         largest = f"least(size, ceil(try_divide(busy, {similarity!r}D)) + busy - size)"
         limits = self._busy.selectExpr("member", "group", f"{largest} + 1 AS size", "'' AS name")
         pairs = self._through_busy(limits.where("size > 1"))
-        ordered = pairs.selectExpr("least(first, second) AS first", "greatest(first, second) AS second")
+        ordered = pairs.selectExpr(
+            "least(first, second) AS first", "greatest(first, second) AS second"
+        )
         return _merged(self._light, ordered)
 
     def candidates_for_closest(self, count: int) -> DataFrame:
@@ -81,7 +84,9 @@ class Overlaps:
         Pairs that share an ordinary member, and each busy member's smallest groups, give every
         group a provisional last place. Only partners small enough to beat that one are added.
         """
-        light = self._light.selectExpr("stack(2, first, second, second, first) AS (first, second)", "light")
+        light = self._light.selectExpr(
+            "stack(2, first, second, second, first) AS (first, second)", "light"
+        )
         if self._busy.isEmpty():
             return light
         smallest = top_per_group(self._busy, ["member"], ["size", "group"], count + 1, "place")
@@ -94,18 +99,21 @@ class Overlaps:
         known = materialise(_merged(light, seeds.drop("member")))
         last = top_per_group(self._measured(known), ["first"], _BEST_FIRST, count, "rank")
         last = last.where(F.col("rank") == count).withColumnRenamed("first", "group")
+        largest = "busy * either div shared + busy - size"
         limits = lookup(self._busy, last, "group", "left").selectExpr(
             "member",
             "group",
-            f"coalesce(busy * either div shared + busy - size + int(busy != shared), {2**62}) AS size",
+            f"coalesce({largest} + int(busy != shared), {_ANY_SIZE}) AS size",
             "if(busy = shared, second, '') AS name",
         )
         return _merged(known, self._through_busy(limits))
 
     def _through_busy(self, limits: DataFrame) -> DataFrame:
-        """Pair each ``group`` with its busy ``member``'s groups that precede a ``size`` and ``name``."""
+        """Pair each ``group`` with its ``member``'s groups before a ``size`` and ``name``."""
         listed = self._busy.selectExpr("member", "size", "group AS name", "1 AS is_listed")
-        both = listed.unionByName(limits.selectExpr("*", "0 AS is_listed"), allowMissingColumns=True)
+        both = listed.unionByName(
+            limits.selectExpr("*", "0 AS is_listed"), allowMissingColumns=True
+        )
         order = ["size", "name", "is_listed", "group"]
         placed = materialise(with_running_total(both, ["member"], order, "place", "is_listed"))
         wanted = placed.where("is_listed = 0 AND place > 0").repartition("group")
@@ -118,9 +126,13 @@ class Overlaps:
 
     def _measured(self, pairs: DataFrame) -> DataFrame:
         for side in ("first", "second"):
-            profile = self._profiles.selectExpr(f"group AS {side}", f"struct(size, mask) AS of_{side}")
+            profile = self._profiles.selectExpr(
+                f"group AS {side}", f"struct(size, mask) AS of_{side}"
+            )
             pairs = lookup(pairs, profile, side, "inner")
-        busy = " + ".join(f"bit_count(of_first.mask[{n}] & of_second.mask[{n}])" for n in self._words)
+        busy = " + ".join(
+            f"bit_count(of_first.mask[{n}] & of_second.mask[{n}])" for n in self._words
+        )
         return pairs.selectExpr(
             "first",
             "second",

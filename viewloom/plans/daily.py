@@ -47,7 +47,7 @@ def run_day(
     received: DataFrame | None = None,
     run_id: str | None = None,
 ) -> Outcome:
-    """Ingest the lake, rebuild all models and the word-cloud table, and run the tests of every layer.
+    """Ingest the lake, rebuild all models and the word-cloud table, and run every data test.
 
     The day's files are in the lake already, or among the ``received`` lines, which are then landed
     first. If a feed is missing, nothing is landed or built. Failed tests fail the run but leave the

@@ -18,7 +18,9 @@ from viewloom.storage.warehouse import Warehouse
 TEXT_COLUMNS = ("line_text", "bad_line", "record")
 UUIDS = r"(?=(\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}))"
 
-_REPORT = "table_name string, rows_before long, rows_removed long, rows_after long, users_removed long"
+_REPORT = (
+    "table_name string, rows_before long, rows_removed long, rows_after long, users_removed long"
+)
 
 
 class ErasureIncomplete(RuntimeError):
@@ -88,8 +90,10 @@ def _matches(rows: DataFrame, erased: DataFrame) -> DataFrame:
 
 
 def _references(rows: DataFrame) -> Column | None:
-    """An array of all the ways in which a row may name a user; None if the table has no such column."""
-    found = [F.regexp_extract_all(name, F.lit(UUIDS)) for name in TEXT_COLUMNS if name in rows.columns]
+    """An array of all that may name a user in a row; None if the table has no such column."""
+    found = [
+        F.regexp_extract_all(name, F.lit(UUIDS)) for name in TEXT_COLUMNS if name in rows.columns
+    ]
     if "user_id" in rows.columns:
         found.append(F.array(trim_space("user_id")))
     # The leading space keeps derived keys apart from ids, which are trimmed.

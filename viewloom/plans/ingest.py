@@ -113,12 +113,13 @@ def define_lasting_views(warehouse: Warehouse, as_of: date = date.max) -> None:
     for feed, staging, base in zip(FEEDS, LAYERS["staging"], LAYERS["base"], strict=True):
         table, columns = raw_table(warehouse, feed), ", ".join(feed.columns)
         deliveries = [f"SELECT inline(from_json('[]', 'array<struct<{feed.schema}>>'))"]
-        deliveries += [
-            f"SELECT {columns}, DATE '{day}' AS ingestion_date"
-            f" FROM parquet.`{Location(warehouse.spark, path).absolute_uri()}` WHERE bad_line IS NULL"
-            for path in table.paths(table.current())
-            if (day := date.fromisoformat(path.rpartition("=")[2])) <= as_of
-        ]
+        for path in table.paths(table.current()):
+            if (day := date.fromisoformat(path.rpartition("=")[2])) <= as_of:
+                folder = Location(warehouse.spark, path).absolute_uri()
+                deliveries.append(
+                    f"SELECT {columns}, DATE '{day}' AS ingestion_date"
+                    f" FROM parquet.`{folder}` WHERE bad_line IS NULL"
+                )
         source = warehouse.define_view("raw", feed.table_name, " UNION ALL ".join(deliveries))
         staged = warehouse.define_view("staging", staging, f"SELECT * FROM {source}")
         warehouse.define_view("base", base, base_view_sql(feed, staged))

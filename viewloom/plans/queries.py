@@ -145,13 +145,15 @@ def erase_users(spark: SparkSession, data_dir: str, cut_off: date = FILE_LOAD_DA
     warehouse = new_warehouse(spark)
     sessions = warehouse.publish("intermediate", "viewing_enriched", models.viewing_enriched)
     models.use("viewing_enriched", sessions)
+    export = privacy.pseudonymised_viewings(models.views, DEMO_SALT)
+    copied = ("raw_users", "raw_viewing_logs", "feed_lines")
     tables = [
-        *(("raw", name, dataset.table(name)) for name in ("raw_users", "raw_viewing_logs", "feed_lines")),
+        *(("raw", name, dataset.table(name)) for name in copied),
         ("marts", "dim_users", models.dim_users),
         ("marts", "fct_viewings", models.fct_viewings),
         ("marts", "mart_users", user_habits(models.base_users, models.views)),
         ("history", "user_history", history.user_history(models.stg_users)),
-        ("exports", "pseudonymised_viewings", privacy.pseudonymised_viewings(models.views, DEMO_SALT)),
+        ("exports", "pseudonymised_viewings", export),
     ]
     in_parallel(spark, lambda table: warehouse.publish(*table), tables)
     requests, log = dataset.table("erasure_requests"), warehouse.run_log("erase")

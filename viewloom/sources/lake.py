@@ -139,7 +139,9 @@ class Lake:
         Only the files of the chosen ``dates`` are listed and read.
         """
         days = self.dates(feed) if dates is None else sorted(set(dates) & set(self.dates(feed)))
-        return self.scan_files(feed, {day: [self.delivery(day, feed.file_name).uri] for day in days})
+        return self.scan_files(
+            feed, {day: [self.delivery(day, feed.file_name).uri] for day in days}
+        )
 
     def scan_files(self, feed: Feed, files: Mapping[date, Iterable[str]]) -> DataFrame:
         """Like ``scan``, for some ``files`` of each date's delivery."""
@@ -157,7 +159,9 @@ class Lake:
             lines = reader.text(foreign, lineSep="\n").selectExpr("*", _SOURCE_FILE)
             is_csv = feed.file_format == "csv"
             scans.append(parse_lines(feed, without_first_lines(lines) if is_csv else lines))
-        return union_all(scans or [literal_rows(self.spark, [], f"{feed.schema}, {_PARSED_EXTRAS}")])
+        return union_all(
+            scans or [literal_rows(self.spark, [], f"{feed.schema}, {_PARSED_EXTRAS}")]
+        )
 
     def read(self, feed: Feed, dates: Iterable[date] | None = None) -> DataFrame:
         """A feed's valid records, with the ``ingestion_date`` of their folder."""

@@ -57,9 +57,13 @@ def ingest_files(
         for table, rows in ((quarantine, rejected_lines), (records, accepted_rows)):
             if not holds_batch(table, batch_id):
                 known = table.current().progress.get("witnesses", {})
-                replaced = [day for day in map(str, files) if day in known and not exists(known[day])]
+                replaced = [
+                    day for day in map(str, files) if day in known and not exists(known[day])
+                ]
                 known |= {str(day): paths[0] for day, paths in files.items()}
-                table.replace_partitions(rows(feed, parsed), replaced, batch=batch_id, witnesses=known)
+                table.replace_partitions(
+                    rows(feed, parsed), replaced, batch=batch_id, witnesses=known
+                )
                 table.compact()
 
     records.create_if_absent(feed.schema)
@@ -114,7 +118,9 @@ def current_sessions(table: Table) -> DataFrame:
     rows = table.read(version=version)
     is_pending = F.col("batch") > version.progress.get("merged_batch", -1)
     changed = rows.where(is_pending)
-    unchanged = rows.where(~is_pending).join(changed.select("session_id"), "session_id", "left_anti")
+    unchanged = rows.where(~is_pending).join(
+        changed.select("session_id"), "session_id", "left_anti"
+    )
     return unchanged.unionByName(keep_first(changed, ["session_id"], ["batch DESC"]))
 
 
