@@ -8,11 +8,14 @@ All stages but the last return the columns they were given, with ``n_chars`` fol
 of the text. Every stage accepts an empty table, and reads a null text as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.llm import mixing, packing, queries, repeats, simhash, toxicity
 from viewloom.llm.frames import free_name, stored
+from viewloom.session import start_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +63,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and store a row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with the documents and labels tables")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(start_session(), args.data_dir)).write.parquet(args.output)
+
+
 def _with_lengths(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()

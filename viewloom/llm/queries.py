@@ -130,6 +130,20 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+READY_MADE = (
+    simhash_groups,
+    warc_round_trip,
+    packed_pieces,
+    quality_scores,
+    toxicity_scores,
+    source_mix,
+    line_rule_verdicts,
+    nearest_embeddings,
+    hilbert_shards,
+    repeat_removal,
+)
+
+
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
     return scored.select(
