@@ -34,7 +34,8 @@ def star_join(
         if (wanted := [name for name in rows.columns[1:] if name in attributes])
     ]
     columns = dict.fromkeys(["viewing_sk", *measures, *(key for key, _ in needed)])
-    facts, relisted = tables["fct_viewings"], relisted_series(tables["dim_series"])
+    facts = tables["fct_viewings"]
+    relisted = relisted_series(tables["dim_series"]).selectExpr("series_sk AS series_fk")
     repeated = lookup(facts, relisted, "series_fk", "left_semi").select(*columns).distinct()
     joined = lookup(facts, relisted, "series_fk", "left_anti").select(*columns).union(repeated)
     for key, rows in needed:
