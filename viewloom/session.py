@@ -27,6 +27,7 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
