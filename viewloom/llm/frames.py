@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from viewloom.session import default_settings, through_files
 
 WORD = r"[^\x20\x09-\x0D]+"
+WIDEST_SHUFFLE = 100_000
 
 # Once a step's result is in the shared folder, nothing reads that step's shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -70,6 +71,11 @@ def part_count(rows: DataFrame, amount: float, per_part: int) -> int:
     return max(partitions, math.ceil(amount / per_part))
 
 
+def task_count(rows: DataFrame, parts: int) -> int:
+    """A task per part, up to the width that a shuffle can bear; beyond it, tasks take several."""
+    return min(parts, part_count(rows, WIDEST_SHUFFLE, 1))
+
+
 def prefix_sums(
     rows: DataFrame, order: Sequence[str], amount: Column, within: Sequence[str] = ()
 ) -> DataFrame:

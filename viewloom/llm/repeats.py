@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from viewloom.llm.anchors import candidate_segments
 from viewloom.llm.arrays import merge_spans
-from viewloom.llm.frames import attach, free_name, part_count, stored, utf8
+from viewloom.llm.frames import attach, free_name, part_count, stored, task_count, utf8
 from viewloom.llm.suffix_array import EnhancedSuffixArray
 from viewloom.llm.tasks import chunks, per_row, ship_library, spread
 from viewloom.operators.joins import lookup
@@ -144,9 +144,10 @@ def _search(
         F.first("content").alias("content"),
     )
     (segment_bytes,) = segments.agg(F.sum("length")).first()
+    tasks = task_count(docs, part_count(docs, segment_bytes or 0, SEGMENT_BYTES_PER_PART))
     groups = (
         different.select("first.*", "route", "digest", "is_copied", "content")
-        .repartition(part_count(docs, segment_bytes or 0, SEGMENT_BYTES_PER_PART), "route")
+        .repartition(tasks, "route")
         .sortWithinPartitions("route")
     )
     ship_library(docs.sparkSession)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from viewloom.llm.frames import task_count
 from viewloom.session import scratch_folder
 
 _SMALLEST_SPLIT = 4 << 20
@@ -75,7 +76,7 @@ def map_parts(
     """
     ship_library(rows.sparkSession)
     dealt = rows.withColumn("part", F.pmod(key, F.lit(parts)).cast("int"))
-    grouped = dealt.repartitionById(parts, "part").groupBy("part")
+    grouped = dealt.repartitionById(task_count(rows, parts), "part").groupBy("part")
     return grouped.applyInArrow(lambda part: function(part), schema)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewloom.llm import warc_format
-from viewloom.llm.frames import attach, part_count, stored, utf8
+from viewloom.llm.frames import attach, part_count, stored, task_count, utf8
 from viewloom.llm.tasks import chunks, map_batches, ship_library, spread
 from viewloom.storage.files import Location
 
@@ -158,7 +158,7 @@ def coalesce_ranges(
 def _fetch(wanted: DataFrame) -> DataFrame:
     """Add the ``record`` at each row's location. The rows of a hot record span tasks."""
     (total_bytes,) = wanted.agg(F.sum("length")).first()
-    tasks = part_count(wanted, total_bytes or 0, BYTES_PER_TASK)
+    tasks = task_count(wanted, part_count(wanted, total_bytes or 0, BYTES_PER_TASK))
     ranged = wanted.repartitionByRange(tasks, "archive", "offset", F.xxhash64(*wanted.columns))
     schema = wanted.withColumn("record", F.lit(None).cast(from_arrow_schema(_RECORD))).schema
     return map_batches(ranged.sortWithinPartitions("archive", "offset"), _read_ranges, schema)
