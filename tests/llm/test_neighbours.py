@@ -9,7 +9,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import defined, with_clashing_columns
 from tests.support import rows_of
-from viewloom.llm import queries
+from viewloom.llm import neighbours, queries
 from viewloom.llm.neighbours import nearest_neighbours
 from viewloom.llm.stable_hashing import HashTables
 
@@ -27,7 +27,9 @@ def test_earlier_probes_find_more_neighbours():
     assert hits[0] > hits[1:4].mean() > hits[4:16].mean() > hits[16:].mean() > 0
 
 
-def test_the_sample_is_searched_with_high_recall(spark, sample_dir):
+@pytest.mark.parametrize("most_probes", [neighbours.MOST_PROBES, 1])
+def test_the_sample_is_searched_with_high_recall(spark, sample_dir, monkeypatch, most_probes):
+    monkeypatch.setattr(neighbours, "MOST_PROBES", most_probes)
     found = rows_of(queries.nearest_embeddings(spark, sample_dir))
     exact = rows_of(defined(sample_dir, "largest_inner_products"))
     assert [row[:2] for row in found] == [row[:2] for row in exact]

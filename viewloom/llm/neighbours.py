@@ -29,7 +29,8 @@ TUNING_QUERIES = 200
 VECTORS_PER_TILE = 100_000
 QUERIES_PER_TILE = 20_000
 VECTORS_PER_BUCKET = 64
-MOST_PROBES = 1 << 16
+# Where this many probes per table miss the target recall, the buckets are made larger instead.
+MOST_PROBES = 4096
 
 _SCORES_AT_ONCE = 1 << 19
 _PAIRS = "query_id long, vec_id long, score double"
@@ -165,7 +166,10 @@ def _tuned(index: Index, vectors: DataFrame, sample: pa.Table, count: int, targe
     index = replace(index, cosine=float(np.clip(typical, 0, 0.99)))
 
     while True:
-        index = replace(index, probes=index.probes * 4)
+        if index.probes < MOST_PROBES:
+            index = replace(index, probes=index.probes * 4)
+        else:
+            index = replace(index, tables=index.tables.coarser())
         needed = np.full(len(neighbours), np.inf)
         for table in range(len(index.tables)):
             buckets = index.buckets(table, neighbours)
@@ -174,12 +178,8 @@ def _tuned(index: Index, vectors: DataFrame, sample: pa.Table, count: int, targe
                 row, turn = np.nonzero(buckets[rows, None] == probed)
                 np.minimum.at(needed, rows[row], turn + 1)
         enough = np.quantile(needed, target, method="higher")
-        if enough <= index.probes or index.probes >= MOST_PROBES:
-            probes = int(min(enough, index.probes))
-            recall = float(np.mean(needed <= probes))
-            if recall < target:
-                _log.warning("recall is only %.3f; more tables would raise it", recall)
-            return replace(index, probes=probes, recall=recall)
+        if enough <= index.probes:
+            return replace(index, probes=int(enough), recall=float(np.mean(needed <= enough)))
 
 
 def _compare_with_sample(

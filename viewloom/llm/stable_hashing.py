@@ -32,6 +32,10 @@ class HashTables:
     def __len__(self) -> int:
         return len(self.shifts)
 
+    def coarser(self) -> "HashTables":
+        """The same tables with two hashes fewer. In the end each is a single bucket."""
+        return HashTables(self.directions[..., :-2], self.shifts[..., :-2])
+
     def buckets(self, table: int, points: np.ndarray) -> np.ndarray:
         """The bucket of each point in one table."""
         keys = np.full(len(points), table + 1, np.uint64)
