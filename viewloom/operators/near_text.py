@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewloom.operators.joins import lookup
+
 SEGMENTS = 512
 
 
@@ -13,18 +15,20 @@ def one_edit_apart(typed: DataFrame, known: DataFrame, segments: int = SEGMENTS)
     into up to ``segments`` segments. One edit touches one segment and leaves all that is before
     and after it intact, so the two texts meet in an equi-join on "the text without segment i".
     In all but very long texts a segment is one code point, and then only true matches meet,
-    however many texts are alike.
+    however many texts are alike. A signature travels with a hash of its text, not the text.
     """
     typed_length = F.length("typed")
     lengths = F.sequence(F.greatest(typed_length - 1, F.lit(1)), typed_length + 1)
-    probes = _signatures(typed.withColumn("length", F.explode(lengths)), F.col("typed"), segments)
-    entries = _signatures(known.withColumn("length", F.length("known")), F.col("known"), segments)
+    probes = _signatures(typed.withColumn("length", F.explode(lengths)), "typed", segments)
+    entries = _signatures(known.withColumn("length", F.length("known")), "known", segments)
     # Spark's size estimate ignores the explosion into signatures, so it must not pick a broadcast.
-    candidates = probes.join(entries.hint("merge"), "signature").select("typed", "known")
-    return candidates.where(F.levenshtein("typed", "known", 1) == 1).distinct()
+    pairs = probes.join(entries.hint("merge"), "signature").drop("signature").distinct()
+    for name, texts in (("typed", typed), ("known", known)):
+        pairs = lookup(pairs, texts.select(name, _hash_of(name)), f"{name}_hash", "inner")
+    return pairs.select("typed", "known").where(F.levenshtein("typed", "known", 1) == 1)
 
 
-def _signatures(texts: DataFrame, text: Column, segments: int) -> DataFrame:
+def _signatures(texts: DataFrame, text: str, segments: int) -> DataFrame:
     """Hash what surrounds each segment, cutting as for a known text of ``length`` code points."""
     length, segment = F.col("length").cast("long"), F.col("segment")
     count = F.least(length, F.lit(segments))
@@ -32,4 +36,8 @@ def _signatures(texts: DataFrame, text: Column, segments: int) -> DataFrame:
     after = (length - F.floor((segment + 1) * length / count)).cast("int")
     signature = F.xxhash64(length, segment, F.left(text, before), F.right(text, after))
     cuts = texts.withColumn("segment", F.explode(F.sequence(F.lit(0), count - 1)))
-    return cuts.select(text, signature.alias("signature"))
+    return cuts.select(_hash_of(text), signature.alias("signature"))
+
+
+def _hash_of(text: str) -> Column:
+    return F.xxhash64(text).alias(f"{text}_hash")
