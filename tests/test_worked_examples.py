@@ -32,7 +32,7 @@ SMALL_SERVICE = {
             production_type="Achat",
             release_date=SATURDAY,
         ),
-        episode(" a1", series_name="Aube\t", ingestion_date=EARLIER),
+        episode("a1", series_name=" Aube\t", ingestion_date=EARLIER),
         episode("a3", series_name="Aube", ingestion_date=EARLIER),
         episode("gone", ingestion_date=EARLIER),
     ],

@@ -47,13 +47,13 @@ def erase_users(
     until they have been purged.
     """
     tables = warehouse.tables() if tables is None else tables
-    names = [name for name, table in tables.items() if _references(table.read()) is not None]
+    names = [name for name, table in tables.items() if _identifiers(table.read()) is not None]
     due = requests.where(F.isnull("requested_on") | (F.col("requested_on") <= cut_off))
     users = due.select(trim_space("user_id").alias("user_id")).where("user_id != ''").distinct()
     forms = users.withColumns(
         {"user_fk": surrogate_key("user_id"), "user_pseudonym": pseudonym("user_id", salt)}
     )
-    forms = forms.select(F.explode(_references(forms)).alias("reference"), "user_id")
+    forms = forms.select(F.explode(_identifiers(forms)).alias("identifier"), "user_id")
 
     with temporary_files(forms) as erased:
         report = in_parallel(
@@ -70,8 +70,8 @@ def _erase(warehouse: Warehouse, layer: str, name: str, table: Table, erased: Da
     before = after = rows.count()
     with temporary_files(_matches(rows, erased)) as matches:
         if users := matches.select("user_id").distinct().count():
-            named = rows.withColumn("_references", _references(rows))
-            kept = lookup(named, matches, "_references", "left_anti").select(*rows.columns)
+            named = rows.withColumn("_identifiers", _identifiers(rows))
+            kept = lookup(named, matches, "_identifiers", "left_anti").select(*rows.columns)
             if table.partition_by:
                 table.replace(kept)
             else:
@@ -83,13 +83,13 @@ def _erase(warehouse: Warehouse, layer: str, name: str, table: Table, erased: Da
 
 
 def _matches(rows: DataFrame, erased: DataFrame) -> DataFrame:
-    """The different ``_references`` of rows that name an erased ``user_id``, with that id."""
-    different = rows.select(_references(rows).alias("_references")).distinct()
-    each = different.withColumn("reference", F.explode("_references"))
-    return lookup(each, erased, "reference", "inner").select("_references", "user_id")
+    """The different ``_identifiers`` of rows that name an erased ``user_id``, with that id."""
+    different = rows.select(_identifiers(rows).alias("_identifiers")).distinct()
+    each = different.withColumn("identifier", F.explode("_identifiers"))
+    return lookup(each, erased, "identifier", "inner").select("_identifiers", "user_id")
 
 
-def _references(rows: DataFrame) -> Column | None:
+def _identifiers(rows: DataFrame) -> Column | None:
     """An array of all that may name a user in a row; None if the table has no such column."""
     found = [
         F.regexp_extract_all(name, F.lit(UUIDS)) for name in TEXT_COLUMNS if name in rows.columns
