@@ -1,6 +1,7 @@
 """Writing, indexing and reading web archives. The pages and damage are made up for the tests."""
 
 import gzip
+import io
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +11,7 @@ from pyspark.errors import PythonException
 from tests.llm.corpus import defined, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 from viewloom.llm import queries, warc
+from viewloom.llm.warc_format import split_members
 
 PAGES = "page_id long, url string, html string"
 LONG, SHORT = "é" * 50, "x" * 99
@@ -32,7 +34,9 @@ ROWS = [
 @pytest.fixture(scope="module")
 def index(spark, tmp_path_factory):
     pages = with_clashing_columns(spark.createDataFrame([row[:3] for row in ROWS], PAGES))
-    return warc.write_archives(pages, str(tmp_path_factory.mktemp("warc")), archive_bytes=5000)
+    return warc.write_archives(
+        pages, str(tmp_path_factory.mktemp("warc") / "my crawl"), archive_bytes=5000
+    )
 
 
 def test_odd_pages_come_back_with_their_full_payloads(index):
@@ -60,6 +64,23 @@ def test_a_selected_revisit_is_resolved_from_outside_the_selection(index):
     assert rows_of(warc.read_pages(index, selected), "page_id", "payload") == [(5, LONG.encode())]
 
 
+def test_a_revisit_without_its_original_has_no_payload(index):
+    assert rows_of(warc.read_pages(index.where("page_id = 5")), "payload") == [(None,)]
+
+
+def test_an_index_can_be_rebuilt_from_the_archives_alone(spark, index):
+    folder = index.first().archive.rpartition("/")[0]
+    columns = [name for name in index.columns if name != "url"]
+    assert_same_rows(warc.index_archives(spark, folder).select(columns), index.select(columns))
+
+
+def test_a_cut_off_archive_is_refused():
+    members = [gzip.compress(prose(n, 20_000 * n).encode()) for n in range(3)]
+    assert list(split_members(io.BytesIO(b"".join(members)))) == members
+    with pytest.raises(ValueError, match="cut off"):
+        list(split_members(io.BytesIO(b"".join(members)[:-1])))
+
+
 def test_near_ranges_are_read_together():
     places = [("a", 0, 10), ("a", 10, 10), ("a", 25, 5), ("a", 36, 4), ("a", 40, 50), ("b", 90, 1)]
     runs = warc.coalesce_ranges(places, largest_gap=5, largest_read=40)

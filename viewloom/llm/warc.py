@@ -111,6 +111,16 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.withColumn("archive", F.concat_ws("/", archives, "archive"))
 
 
+def index_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_index``, for the ``.warc.gz`` files under ``path`` that came without an index.
+
+    Each record must be a gzip member of its own. Files are streamed, so they can be of any size.
+    """
+    options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": "true"}
+    files = spark.read.load(path, "binaryFile", **options).select("path")
+    return stored(map_batches(files, _index_files, from_arrow_schema(_INDEX)))
+
+
 def read_records(selected: DataFrame) -> DataFrame:
     """The records at some rows of an index, as stored: a revisit has an empty ``payload``.
 
@@ -121,18 +131,22 @@ def read_records(selected: DataFrame) -> DataFrame:
 
 
 def read_pages(index: DataFrame, selected: DataFrame | None = None) -> DataFrame:
-    """Like ``read_records``, for all or the ``selected`` rows, with the payload of revisits too."""
+    """Like ``read_records``, for all or the ``selected`` rows, with the payload of revisits too.
+
+    A revisit whose original is not in the ``index`` has a null payload.
+    """
     selected = index if selected is None else selected
     revisits = read_records(selected.where("record_type = 'revisit'")).drop("payload")
     responses = index.where("record_type = 'response'")
     places = responses.groupBy("payload_digest").agg(F.min(F.struct(*_LOCATION)).alias("place"))
     revisits = revisits.select(F.struct("*").alias("revisit"))
-    wanted = attach(revisits, places, payload_digest=F.col("revisit.payload_digest"))
-    wanted = stored(wanted.select("place.*", "revisit")).unionByName(
-        selected.where("record_type != 'revisit'").select(*_LOCATION), allowMissingColumns=True
-    )
-    page = F.coalesce("revisit", F.col("record").dropFields("payload"))
-    return _fetch(wanted).select(page.alias("page"), "record.payload").select("page.*", "payload")
+    revisits = stored(attach(revisits, places, payload_digest=F.col("revisit.payload_digest")))
+    others = selected.where("record_type != 'revisit'").select(*_LOCATION)
+    resolved = revisits.where("place IS NOT NULL").select("place.*", "revisit")
+    fetched = _fetch(resolved.unionByName(others, allowMissingColumns=True))
+    page = F.coalesce("revisit", F.col("record").dropFields("payload")).alias("page")
+    orphans = revisits.where("place IS NULL").selectExpr("revisit", "binary(NULL)")
+    return fetched.select(page, "record.payload").union(orphans).select("page.*", "payload")
 
 
 def coalesce_ranges(
@@ -197,13 +211,34 @@ def _columns_of(record: warc_format.Record) -> tuple:
     )
 
 
+def _index_files(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for archive in batch["path"].to_pylist():
+        yield from _in_batches(_entries_of(archive))
+
+
+def _entries_of(archive: str) -> Iterator[dict]:
+    (store, path), offset = _store_of(archive), 0
+    with store.open_input_stream(path, None, LARGEST_READ) as file:
+        try:
+            for member in warc_format.split_members(file):
+                columns = _columns_of(warc_format.decode_record(member))
+                place = {"archive": archive, "offset": offset, "length": len(member)}
+                yield dict(zip(_RECORD.names, columns, strict=True)) | place | {"payload": None}
+                offset += len(member)
+        except ValueError as error:
+            raise ValueError(f"{archive} at {offset}: {error}") from error
+
+
+def _in_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(entries, lambda _: 1, _ENTRIES_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(chunk, _INDEX)
+
+
 def _write_partition(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, archive_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in batches for page in batch.to_pylist())
-    entries = _write_pages(pages, folder, date, archive_bytes)
-    for chunk in chunks(entries, lambda _: 1, _ENTRIES_AT_ONCE):
-        yield pa.RecordBatch.from_pylist(chunk, _INDEX)
+    return _in_batches(_write_pages(pages, folder, date, archive_bytes))
 
 
 def _write_pages(

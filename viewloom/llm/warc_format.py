@@ -3,7 +3,9 @@
 import hashlib
 import uuid
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -11,6 +13,7 @@ UNKNOWN_URL = "about:blank"
 COMPRESSION_LEVEL = 4
 
 _GZIP = 16 + zlib.MAX_WBITS
+_READ_BYTES = 1 << 15
 _BLANK_LINE = b"\r\n\r\n"
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 
@@ -69,3 +72,20 @@ def decode_record(member: bytes | memoryview) -> Record:
     if is_checkable and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError("the payload does not match its digest")
     return Record(headers, payload)
+
+
+def split_members(file: BinaryIO) -> Iterator[bytes]:
+    """The gzip members of a file, one at a time. A damaged or cut-off one raises ``ValueError``."""
+    ahead = b""
+    while ahead := ahead or file.read(_READ_BYTES):
+        unpacker, parts = zlib.decompressobj(_GZIP), []
+        while not unpacker.eof:
+            if not (ahead := ahead or file.read(_READ_BYTES)):
+                raise ValueError("the last gzip member is cut off")
+            try:
+                unpacker.decompress(ahead)
+            except zlib.error as error:
+                raise ValueError(f"damaged gzip member: {error}") from error
+            parts.append(ahead[: len(ahead) - len(unpacker.unused_data)])
+            ahead = unpacker.unused_data
+        yield b"".join(parts)
