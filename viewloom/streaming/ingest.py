@@ -125,9 +125,13 @@ def current_sessions(table: Table) -> DataFrame:
 
 
 def _merge_changes(table: Table, batch_id: int, most_rows: int) -> None:
-    """Leave one row per session. The only batch of a new table is that already."""
+    """Leave one row per session. The only batch of a new table is that already.
+
+    What the last merge superseded is expired only now, which gave its readers time to finish.
+    """
     version = table.current()
     if version.kept:
+        table.expire()
         rows = current_sessions(table).withColumn("batch", F.lit(batch_id).cast("long"))
         tasks = math.ceil(most_rows / SESSIONS_PER_TASK)
         tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
