@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -15,23 +16,26 @@ from pyspark.sql.types import DataType
 
 from viewloom.llm.frames import task_count
 from viewloom.session import scratch_folder
+from viewloom.storage.files import unique_name
 
 _SMALLEST_SPLIT = 4 << 20
 _shipped: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors on which it is not installed."""
-    if spark.sparkContext in _shipped:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    target = scratch_folder(spark) / "viewloom-modules.zip"
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.absolute_uri())
-    _shipped.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext in _shipped:
+            return
+        package, content = Path(__file__).parents[1], io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        target = scratch_folder(spark) / f"{unique_name('viewloom-')}.zip"
+        target.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(target.absolute_uri())
+        _shipped.add(spark.sparkContext)
 
 
 def spread(rows: DataFrame) -> DataFrame:
