@@ -101,8 +101,8 @@ def run_sql(folder, statement):
     """The result of a DuckDB statement over a folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 
