@@ -2,10 +2,10 @@
 
 import random
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.support import run_sql
 from viewloom.definitions import sql_definition
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -65,7 +65,4 @@ def documents(spark, texts, **columns):
 
 def defined(folder, name):
     """The result of a SQL definition over a folder's corpus tables."""
-    with duckdb.connect() as connection:
-        for table in ("documents", "pages", "embeddings"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return connection.sql(sql_definition(name)).to_arrow_table()
+    return run_sql(folder, sql_definition(name))
