@@ -64,6 +64,17 @@ def test_tiles_unequal_norms_and_crowds_keep_recall_on_queries_not_tuned_on(spar
     assert len(found) == 158 and hits >= 0.9 * 1580
 
 
+def test_passes_over_the_tables_change_no_result_even_among_ties(spark):
+    matrix = np.random.default_rng(2).integers(-2, 3, (1500, 8)).astype(float)
+    rows = spark.createDataFrame(pa.table({"vec_id": range(1500), "embedding": list(matrix)}))
+    asked = rows.where("vec_id % 10 = 0")
+    one_by_one, together = (
+        rows_of(nearest_neighbours(rows, asked, 10, tables=3, tables_per_pass=per_pass))
+        for per_pass in (1, 3)
+    )
+    assert one_by_one == together and len(together) == 1500
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [
         (0, [1.0, 0.0]), (9, [2.0, 5.0]), (7, [2.0]), (7, [2.0]), (8, [-1.0, 1.0]), (8, [-3.0, 0.0])

@@ -4,6 +4,9 @@ One more coordinate puts all vectors on a sphere, where the largest inner produc
 distance (Neyshabur and Srebro, 2015). Every vector goes into one bucket per table. Buckets are
 gathered in cells of bounded size, and a query travels once to each cell in which it probes. A cell
 that a crowd of vectors or queries overfills is cut into tiles, so nothing is capped.
+
+Each table shuffles a copy of the vectors, so the tables are searched a few at a time. A pass frees
+its disk when it ends, and tells the next which score each query's candidates have to reach.
 """
 
 import logging
@@ -22,8 +25,10 @@ from viewloom.llm.frames import stored
 from viewloom.llm.stable_hashing import HashTables
 from viewloom.llm.tasks import map_batches, spread
 from viewloom.operators.joins import lookup
+from viewloom.session import temporary_files
 
 TABLES = 12
+TABLES_PER_PASS = 2
 TARGET_RECALL = 0.96
 TUNING_QUERIES = 200
 VECTORS_PER_TILE = 100_000
@@ -82,6 +87,7 @@ def nearest_neighbours(
     count: int = 20,
     target_recall: float = TARGET_RECALL,
     tables: int = TABLES,
+    tables_per_pass: int = TABLES_PER_PASS,
     tuning_queries: int = TUNING_QUERIES,
     vectors_per_tile: int = VECTORS_PER_TILE,
     queries_per_tile: int = QUERIES_PER_TILE,
@@ -94,11 +100,14 @@ def nearest_neighbours(
     The number of probes is the smallest that reaches ``target_recall`` against brute force on up
     to ``tuning_queries`` queries. A query whose buckets hold too few vectors is searched
     exhaustively, so it has fewer than ``count`` results only if there are no more.
+    ``tables_per_pass`` trades disk for the number of jobs; it and the tile sizes change no result.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number,
     take no part. Of several vectors with one id the greatest counts, shorter vectors are padded
     with zeros, and other columns are ignored.
     """
+    if min(count, tables, tables_per_pass, tuning_queries) < 1 or not 0 < target_recall <= 1:
+        raise ValueError("counts must be positive, and target_recall above 0 and at most 1")
     # Only the smallest ids of identical vectors can be among anyone's results.
     twins = Window.partitionBy("embedding").orderBy("vec_id")
     vectors = _usable(vectors).withColumn("copy", F.row_number().over(twins))
@@ -117,18 +126,70 @@ def nearest_neighbours(
     index = _tuned(index, vectors, sample, count, target_recall)
     _log.info("%d probes in each of %d tables: recall %.3f", index.probes, tables, index.recall)
 
-    entries = _per_cell(vectors, partial(_entries, index=index), "bucket long")
-    visits = _per_cell(queries, partial(_visits, index=index), "probes array<long>")
-    search = partial(_search, index=index, count=count, tile=(vectors_per_tile, queries_per_tile))
-    found = stored(search(entries, stored(visits)))
-
-    complete = found.where(F.col("rank") == count).selectExpr("query_id AS vec_id")
-    short = stored(queries.join(complete, "vec_id", "left_anti"))
+    search = _Search(index, count, vectors_per_tile, queries_per_tile)
+    found = search.in_tables(vectors, queries, tables_per_pass)
+    short = stored(_with_floors(queries, found, count).where(F.col("floor") == -math.inf))
     if short.isEmpty():
         return found
-    everything = vectors.selectExpr("*", "0L AS cell", "0L AS bucket")
-    rest = search(everything, short.selectExpr("*", "0L AS cell", "array(0L) AS probes"))
-    return found.join(short.selectExpr("vec_id AS query_id"), "query_id", "left_anti").union(rest)
+    found = found.join(short.selectExpr("vec_id AS query_id"), "query_id", "left_anti")
+    return found.union(search.exhaustively(vectors, short))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The ``count`` best vectors of each query, compared in tiles of bounded size."""
+
+    index: Index
+    count: int
+    vectors_per_tile: int
+    queries_per_tile: int
+
+    def in_tables(self, vectors: DataFrame, queries: DataFrame, per_pass: int) -> DataFrame:
+        """The best among the probed buckets of all tables."""
+        sizes = map_batches(vectors, partial(_cell_sizes, index=self.index), "cell long, size long")
+        sizes = stored(sizes.groupBy("cell").agg(F.sum("size").alias("size")))
+        numbers, found = range(len(self.index.tables)), None
+        for first in numbers[::per_pass]:
+            some = {"index": self.index, "tables": numbers[first : first + per_pass]}
+            entries = _per_cell(vectors, partial(_entries, **some), "bucket long")
+            askers = spread(_with_floors(queries, found, self.count))
+            visits = _per_cell(askers, partial(_visits, **some), "probes array<long>")
+            with temporary_files(visits) as visits:
+                pairs = self._compare(entries, sizes, visits)
+                pairs = pairs if found is None else pairs.union(found.drop("rank"))
+                found = stored(_best(pairs, self.count))
+        return found
+
+    def exhaustively(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
+        """The best among all vectors, as if they shared one bucket."""
+        entries = vectors.selectExpr("*", "0L AS cell", "0L AS bucket")
+        sizes = entries.groupBy("cell").agg(F.count("*").alias("size"))
+        visits = queries.selectExpr("*", "0L AS cell", "array(0L) AS probes")
+        return _best(self._compare(entries, sizes, visits), self.count)
+
+    def _compare(self, entries: DataFrame, sizes: DataFrame, visits: DataFrame) -> DataFrame:
+        """Bring each cell's vectors and queries together, and score the candidates of each tile."""
+        visitors = visits.groupBy("cell").count()
+        rows = F.ceil(F.col("size") / self.vectors_per_tile).alias("rows")
+        columns = F.ceil(F.col("count") / self.queries_per_tile).alias("columns")
+        grid = stored(sizes.join(visitors, "cell").select("cell", rows, columns))
+
+        def tiled(side: DataFrame, own: str, other: str):
+            place: dict[str, Column] = {own: F.pmod(F.xxhash64("vec_id"), F.col(own))}
+            side = lookup(side, grid, "cell", "inner").withColumns(place)
+            side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            return side.toDF(*side.columns).groupBy("cell", "rows", "columns")
+
+        tiles = tiled(entries, "rows", "columns").cogroup(tiled(visits, "columns", "rows"))
+        return tiles.applyInArrow(lambda a, b: _rerank(a, b, self.index, self.count), _PAIRS)
+
+
+def _with_floors(queries: DataFrame, found: DataFrame | None, count: int) -> DataFrame:
+    """Add the ``floor``: a query's lowest score once it has ``count``, else minus infinity."""
+    if found is None:
+        return queries.withColumn("floor", F.lit(-math.inf))
+    last = found.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS floor")
+    return queries.join(last, "vec_id", "left").fillna(-math.inf, "floor")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -141,7 +202,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _per_cell(vectors: DataFrame, place: Callable, added: str) -> DataFrame:
-    return map_batches(spread(vectors), place, f"{vectors.schema.toDDL()}, cell long, {added}")
+    return map_batches(vectors, place, f"{vectors.schema.toDDL()}, cell long, {added}")
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
@@ -187,25 +248,33 @@ def _compare_with_sample(
 ) -> Iterator[pa.RecordBatch]:
     entries = pa.table(batch).sort_by("vec_id")
     visits = sample.append_column("probes", pa.array([[0]] * len(sample)))
+    visits = visits.append_column("floor", pa.array([-math.inf] * len(sample)))
     pairs = _rerank(entries.append_column("bucket", [[0] * len(batch)]), visits, index, count)
     rows = np.searchsorted(entries["vec_id"], pairs["vec_id"])
     yield from pairs.append_column("embedding", entries["embedding"].take(rows)).to_batches()
 
 
-def _entries(batch: pa.RecordBatch, index: Index) -> Iterator[pa.RecordBatch]:
+def _cell_sizes(batch: pa.RecordBatch, index: Index) -> Iterator[pa.RecordBatch]:
     vectors = index.matrix(batch["embedding"])
     for table in range(len(index.tables)):
+        cells, sizes = np.unique_counts(index.cells(table, index.buckets(table, vectors)))
+        yield pa.record_batch({"cell": cells, "size": sizes})
+
+
+def _entries(batch: pa.RecordBatch, index: Index, tables: range) -> Iterator[pa.RecordBatch]:
+    vectors = index.matrix(batch["embedding"])
+    for table in tables:
         buckets = index.buckets(table, vectors)
         cells = pa.array(index.cells(table, buckets))
         yield batch.append_column("cell", cells).append_column("bucket", pa.array(buckets))
 
 
-def _visits(batch: pa.RecordBatch, index: Index) -> Iterator[pa.RecordBatch]:
+def _visits(batch: pa.RecordBatch, index: Index, tables: range) -> Iterator[pa.RecordBatch]:
     """A row per query and cell, with the buckets that the query probes there."""
     step = max(1, _SCORES_AT_ONCE // 4 // index.probes)
     for some in (batch.slice(start, step) for start in range(0, len(batch), step)):
         queries = index.matrix(some["embedding"])
-        for table in range(len(index.tables)):
+        for table in tables:
             probed = index.probed(table, queries)
             by_cell = np.argsort(index.cells(table, probed), axis=1, kind="stable")
             query = np.repeat(np.arange(len(probed)), probed.shape[1])
@@ -217,27 +286,9 @@ def _visits(batch: pa.RecordBatch, index: Index) -> Iterator[pa.RecordBatch]:
             yield visits.append_column("probes", probes)
 
 
-def _search(
-    entries: DataFrame, visits: DataFrame, index: Index, count: int, tile: tuple[int, int]
-) -> DataFrame:
-    """Bring each cell's vectors and queries together, in tiles of about ``tile`` of each."""
-    rows = entries.groupBy("cell").agg(F.ceil(F.count("*") / tile[0]).alias("rows"))
-    columns = visits.groupBy("cell").agg(F.ceil(F.count("*") / tile[1]).alias("columns"))
-    grid = stored(rows.join(columns, "cell"))
-
-    def tiled(side: DataFrame, own: str, other: str):
-        place: dict[str, Column] = {own: F.pmod(F.xxhash64("vec_id"), F.col(own))}
-        side = lookup(side, grid, "cell", "inner").withColumns(place)
-        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return side.toDF(*side.columns).groupBy("cell", "rows", "columns")
-
-    tiles = tiled(entries, "rows", "columns").cogroup(tiled(visits, "columns", "rows"))
-    return _best(tiles.applyInArrow(lambda a, b: _rerank(a, b, index, count), _PAIRS), count)
-
-
 def _rerank(entries: pa.Table, visits: pa.Table, index: Index, count: int) -> pa.Table:
-    """Each query's ``count`` best among the vectors in the buckets that it probes."""
-    query_ids, found = visits["vec_id"].to_numpy(), _Shortlists(len(visits), count)
+    """Each query's ``count`` best in the buckets that it probes, if they reach its ``floor``."""
+    query_ids, found = visits["vec_id"].to_numpy(), _Shortlists(visits["floor"].to_numpy(), count)
     if entries.num_rows and visits.num_rows:
         entries = entries.sort_by("bucket")
         ids, buckets = entries["vec_id"].to_numpy(), entries["bucket"].to_numpy()
@@ -274,8 +325,8 @@ def _meetings(buckets: np.ndarray, probes: pa.ListArray) -> Iterator[tuple[np.nd
 class _Shortlists:
     """The best ``count`` candidates of each query so far, and the ``floor`` to get among them."""
 
-    def __init__(self, queries: int, count: int):
-        self.floor, self._count, self._waiting = np.full(queries, -np.inf), count, 0
+    def __init__(self, floor: np.ndarray, count: int):
+        self.floor, self._count, self._waiting = floor.copy(), count, 0
         self._parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
 
     def add(self, query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
@@ -289,6 +340,6 @@ class _Shortlists:
         order = np.lexsort([vec_id, -score, query])
         place = ragged_range(runs(starts_run(query[order]))[1])
         kept, last = order[place < self._count], order[place == self._count - 1]
-        self.floor[query[last]] = score[last]
+        np.maximum.at(self.floor, query[last], score[last])
         self._parts, self._waiting = [(query[kept], vec_id[kept], score[kept])], 0
         return self._parts[0]
