@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import assert_extras_kept, documents, odd_rows
@@ -64,11 +65,26 @@ def test_shards_of_equal_bytes_are_pruned_on_every_dimension(spark, tmp_path):
         assert found.count() == sum(5 <= value <= 15 for value in values)
 
 
+def test_a_large_shard_is_written_as_runs_that_are_pruned_one_by_one(spark, tmp_path):
+    sharded = spark.sql("SELECT 0 shard, id slot, id year, 'extra' part FROM range(250)")
+    sharding.write_shards(sharded.repartition(3), str(tmp_path), ["year"], rows_per_file=100)
+    files = sorted(tmp_path.glob("data/*/*.parquet"))
+    slots = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in files]
+    assert slots == [list(range(0, 100)), list(range(100, 200)), list(range(200, 250))]
+
+    found = sharding.read_shards(spark, str(tmp_path), {"year": (120, 121)})
+    assert rows_of(found) == [(0, 120, 120, "extra"), (0, 121, 121, "extra")]
+    assert len(found.inputFiles()) == 1
+    assert sharding.read_shards(spark, str(tmp_path), {"year": (300, 400)}).isEmpty()
+
+
 def test_every_odd_row_gets_a_slot(odd_docs):
     sharded = sharding.assign_shards(odd_docs, 24).toArrow()
     assert_extras_kept(sharded, replaced=["size", "shard"])
     assert list(rows_per_shard(sharded).values()) == [1] * len(odd_rows())
 
 
-def test_no_documents_make_no_shards(no_docs):
-    assert sharding.assign_shards(no_docs, 24).isEmpty()
+def test_no_documents_make_no_shards(spark, no_docs, tmp_path):
+    sharded = sharding.assign_shards(no_docs, 24)
+    sharding.write_shards(sharded, str(tmp_path))
+    assert sharded.isEmpty() and sharding.read_shards(spark, str(tmp_path), {}).isEmpty()

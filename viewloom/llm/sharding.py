@@ -10,12 +10,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewloom.llm.frames import attach, prefix_sums, stored, utf8
+from viewloom.llm.frames import attach, free_name, prefix_sums, stored, utf8
 from viewloom.session import in_parallel
 
 ROW_OVERHEAD = 8
 MOST_DIMENSIONS = 5
 MOST_BITS = 12
+ROWS_PER_FILE = 100_000
 DIMENSIONS = ("source", "lang", "size")
 
 
@@ -76,28 +77,41 @@ def assign_shards(
     return rows.select(row.alias("row")).select("row.*")
 
 
-def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str] = DIMENSIONS) -> None:
-    """Store a result of ``assign_shards`` in a new folder: a file per shard, and their bounds."""
-    spark = sharded.sparkSession
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(f"{path}/data")
+def write_shards(
+    sharded: DataFrame,
+    path: str,
+    dimensions: Sequence[str] = DIMENSIONS,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
+    """Store a result of ``assign_shards`` in a new folder, with the bounds of each file.
+
+    A shard is cut into files of ``rows_per_file`` consecutive slots, so many tasks write a large
+    one. Each file is itself a run of the curve, and can be skipped by itself. Their folders sort
+    by shard and then by slot.
+    """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be positive")
+    part = free_name("part", sharded)
+    label = F.format_string("%05d-%07d", "shard", F.expr(f"slot div {rows_per_file}"))
+    rows = sharded.withColumn(part, label).repartition(part).sortWithinPartitions(part, "slot")
+    rows.write.partitionBy(part).parquet(f"{path}/data")
     sharded.limit(0).write.parquet(f"{path}/schema")
-    written = spark.read.schema(sharded.schema).parquet(f"{path}/data")
-    bounds = [
-        F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name)
-        for name in dimensions
-    ]
-    written.groupBy("shard").agg(*bounds).write.parquet(f"{path}/bounds")
+
+    written = sharded.sparkSession.read.schema(rows.schema).parquet(f"{path}/data")
+    folder = F.concat(F.lit(f"{part}="), part).alias("folder")
+    low = F.struct(*(F.min(name).alias(name) for name in dimensions)).alias("low")
+    high = F.struct(*(F.max(name).alias(name) for name in dimensions)).alias("high")
+    written.groupBy(folder).agg(low, high).write.parquet(f"{path}/bounds")
 
 
 def read_shards(spark: SparkSession, path: str, ranges: Mapping[str, tuple]) -> DataFrame:
-    """The stored rows within inclusive ``ranges`` of dimensions. Other shards are not opened."""
+    """The stored rows within inclusive ``ranges`` of dimensions. Other files are not opened."""
     bounds = spark.read.parquet(f"{path}/bounds")
     schema = spark.read.parquet(f"{path}/schema").schema
     for name, (low, high) in ranges.items():
-        bounds = bounds.where((F.col(name)["low"] <= high) & (F.col(name)["high"] >= low))
-    folders = [f"{path}/data/shard={shard}" for (shard,) in bounds.select("shard").collect()]
-    rows = spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders)
+        bounds = bounds.where((F.col("low")[name] <= high) & (F.col("high")[name] >= low))
+    folders = [f"{path}/data/{folder}" for (folder,) in bounds.select("folder").collect()]
+    rows = spark.read.schema(schema).parquet(*folders)
     for name, (low, high) in ranges.items():
         rows = rows.where(F.col(name).between(low, high))
     return rows
