@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. Its
 result is stored as Parquet in the shared folder and read again by the next, so a lost executor
-costs part of one stage at most.
+costs part of one stage at most. ``resume`` keeps those results in a folder of your choice, so that
+a run can also go on after the whole application was lost.
 
 All stages but the last return the columns they were given, with ``n_chars`` following any change
 of the text. Every stage accepts an empty table, and reads a null text as an empty one.
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.llm import mixing, packing, queries, repeats, simhash, toxicity
-from viewloom.llm.frames import free_name, stored
+from viewloom.llm.frames import free_name, releasing_shuffles, stored
 from viewloom.session import start_session
+from viewloom.storage.files import Location
+from viewloom.storage.tables import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,13 +66,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """``run``, with each stage's result kept in ``work_dir``. Stages finished there are skipped.
+
+    A stage counts as finished only once all its files are written. A folder belongs to one input:
+    that of another ``sf_dir`` is refused, and changed tables need a new one.
+    """
+    docs = queries.read_table(spark, sf_dir, "documents")
+    source = Location(spark, sf_dir).absolute_uri()
+    for name, stage in STAGES:
+        table = Table(Location(spark, work_dir) / name)
+        if not table.exists():
+            result = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                table.replace(result, source=source)
+        elif table.current().progress["source"] != source:
+            raise ValueError(f"{work_dir} holds a run over other tables than {sf_dir}")
+        docs = table.read()
+    return docs
+
+
 def main() -> None:
     """Run the pipeline from the command line, and store a row per training sequence."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder with the documents and labels tables")
     parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and skip finished ones")
     args = parser.parse_args()
-    packing.assemble_sequences(run(start_session(), args.data_dir)).write.parquet(args.output)
+    spark, folder = start_session(), args.data_dir
+    pieces = resume(spark, folder, args.work_dir) if args.work_dir else run(spark, folder)
+    packing.assemble_sequences(pieces).write.parquet(args.output)
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:

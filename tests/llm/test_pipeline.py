@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.brute_force import words_of
@@ -65,6 +66,30 @@ def test_odd_rows_pass_through_every_stage_with_their_columns(spark, odd_docs, t
     assert set(rows_of(packed, "doc_id")) == set(rows_of(tables[-1], "doc_id"))
 
 
+def test_a_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    started, work = [], str(tmp_path / "work")
+
+    def keeping(condition):
+        def stage(_, docs, __):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, crash = ("first", keeping("doc_id > 0")), "assert_true(doc_id < 2, 'lost') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping(crash))])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.resume(spark, str(tmp_path), work)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("doc_id < 2"))])
+    assert rows_of(corpus_pipeline.resume(spark, str(tmp_path), work)) == [(1, "b", "en", "web")]
+    assert started == ["doc_id > 0", crash, "doc_id < 2"]
+
+    documents(spark, ["d"]).write.parquet(str(tmp_path / "other" / "documents.parquet"))
+    with pytest.raises(ValueError, match="other tables"):
+        corpus_pipeline.resume(spark, str(tmp_path / "other"), work)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, no_docs, tmp_path):
     write_labels(tmp_path, {1: 1})
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewloom.session import default_settings, through_files
@@ -52,9 +53,14 @@ def attach(rows: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:
     return left.drop(*values).join(right, key, "left").drop(key)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a write that ends frees the disk that its shuffles took."""
+    return default_settings(spark, _RELEASE_SHUFFLES)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and free the disk that their shuffles took."""
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(rows.sparkSession):
         return through_files(rows)
 
 
