@@ -9,6 +9,7 @@ import pytest
 from tests.support import final_plan, rows_of
 from viewloom.curation.catalogue import episodes_by_series_key
 from viewloom.kpis import production
+from viewloom.marts import summaries
 from viewloom.models import base, dimensions, enriched, facts
 from viewloom.models.queries import fct_viewings
 from viewloom.operators.snapshots import newest_delivery
@@ -78,6 +79,15 @@ def test_computed_models_are_reread_with_pruned_columns(models):
     assert "ReadSchema: struct<device_type:string,os:string>" in plan
 
 
+def test_views_are_copied_into_periods_only_after_their_last_shuffle(models):
+    plan = final_plan(
+        summaries.content_periods(models.views, models.base_social_media, models.base_contents)
+    )
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    by_viewer = [keys for keys in shuffles if keys.startswith("user_id") and "content_id" in keys]
+    assert len(by_viewer) == 2 and not any("grain" in keys for keys in by_viewer)
+
+
 def test_stored_facts_are_sorted_by_date_within_each_file(spark, sample_dir):
     for path in fct_viewings(spark, sample_dir).inputFiles():
         dates = pq.ParquetFile(urlparse(path).path).read()["date_fk"].to_pylist()
