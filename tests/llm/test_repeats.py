@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -91,6 +92,39 @@ def test_groups_list_every_occurrence_not_only_neighbours(spark):
     }
 
 
+def test_groups_are_maximal_across_frequent_and_borrowed_passages(spark):
+    rng, hot = random.Random(5), prose("hot", 25)
+    passages = [hot, *(prose(f"part {n}", rng.randint(8, 40)) for n in range(25))]
+    texts = [" ".join(rng.choices(passages, k=5)) for _ in range(40)]
+    texts += [f"{prose(n, 4)} {hot} {prose(-n - 1, 4)}" for n in range(70)]
+    long = f"{prose('head', 900)} {hot} {texts[0]} {prose('tail', 900)}"
+    across_pages = f"{rng.randbytes(16_370).hex()} {hot} "
+    texts += [long, f"<{long}>", f"<{long}>{prose('end', 20)}", f"<{long}>{prose('end', 20)}"]
+    texts += [across_pages]
+    groups = defaultdict(set)
+    for repeat_id, length, *place in rows_of(repeats.maximal_repeats(documents(spark, texts))):
+        groups[repeat_id, length].add(tuple(place))
+
+    texts, listed, later = [text.encode() for text in texts], [], set()
+    for (_, length), places in groups.items():
+        (doc, start), *others = sorted(places)
+        listed.append(texts[doc][start : start + length])
+        pattern = re.compile(b"(?=%b)" % re.escape(listed[-1]))
+        assert places == {
+            (n, match.start()) for n, text in enumerate(texts) for match in pattern.finditer(text)
+        }
+        assert len({texts[n][:at][-1:] or n for n, at in places}) > 1
+        assert len({texts[n][at + length :][:1] or n for n, at in places}) > 1
+        later |= {(n, byte) for n, at in others for byte in range(at, at + length)}
+    assert len(set(listed)) == len(listed) and {long.encode(), texts[-2]} <= set(listed)
+    assert later == {
+        (n, byte)
+        for n, (_, spans) in enumerate(brute_force.without_repeats(texts, 100))
+        for start, length in spans
+        for byte in range(start, start + length)
+    }
+
+
 def test_removal_from_the_sample_equals_brute_force(spark, sample_dir, sample_documents):
     texts = [doc["text"].encode() for doc in sample_documents]
     expected = [
@@ -121,9 +155,16 @@ def test_odd_rows_all_stay_and_only_later_copies_are_cut(odd_docs):
     assert sorted(rows_of(result, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
 
 
+def test_odd_rows_share_one_group(odd_docs):
+    found = rows_of(repeats.maximal_repeats(odd_docs), "length", "doc_id")
+    size = len(odd_rows()[0][1].encode())
+    assert len(found) == 4 and set(found) == {(size, key) for key in (1, 2, 2**62, None)}
+
+
 def test_a_cut_inside_a_character_leaves_valid_text():
     assert repeats._kept_text("aéb".encode(), [[0, 2]]) == "b"
 
 
 def test_no_documents_have_no_repeats(no_docs):
     assert repeats.remove_repeats(no_docs).isEmpty()
+    assert repeats.maximal_repeats(no_docs).isEmpty()

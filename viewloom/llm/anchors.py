@@ -190,11 +190,13 @@ def _route_anchors(parcels: pa.Table) -> pa.Table:
 
 
 def _cut(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    """Cut out the text of the routed runs. Neighbours bound for one origin become one segment."""
+    """Cut out the text of the routed runs. Neighbours with the same route become one segment."""
     row, found = batch["runs"].value_parent_indices().to_numpy(), batch["runs"].flatten()
     order = np.lexsort([found.field("start").to_numpy(), row])
     start, windows, route, is_frequent = (np.asarray(field)[order] for field in found.flatten())
-    opens = starts_run(row, route) | is_frequent | (start != np.roll(start + windows, 1))
+    # Periodic text stays in short runs, which are identical and so are sorted only once.
+    is_periodic = is_frequent & (np.roll(windows, 1) == LONGEST_RUN)
+    opens = starts_run(row, route) | is_periodic | (start != np.roll(start + windows, 1))
     end = (start + windows)[np.roll(opens, -1)] + width - 1
     yield _segments(batch, row[opens], start[opens], end, route[opens])
 

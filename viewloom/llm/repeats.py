@@ -5,7 +5,7 @@ segments are counted before they are shuffled, so a passage in a billion documen
 Each group gets an enhanced suffix array, whose stack scan gives its maximal repeats.
 
 A repeat that runs through several groups is found as a chain of overlapping pieces, which cover
-the same bytes. ``maximal_repeats`` joins the pieces that have the same occurrences.
+the same bytes. ``maximal_repeats`` grows the pieces back into whole repeats.
 
 Documents are ordered by ``doc_id``, null last, and different texts under one id by a hash. Rows
 that agree in id and text are one document. A null text is empty.
@@ -19,12 +19,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.llm.anchors import candidate_segments
 from viewloom.llm.arrays import merge_spans
 from viewloom.llm.frames import attach, free_name, part_count, stored, task_count, utf8
+from viewloom.llm.repeat_groups import grown_to_maximal
 from viewloom.llm.suffix_array import EnhancedSuffixArray
 from viewloom.llm.tasks import chunks, per_row, ship_library, spread
 from viewloom.operators.joins import lookup
@@ -36,7 +37,10 @@ SEGMENT_BYTES_PER_PART = 16 << 20
 _BYTES_SORTED_AT_ONCE = 1 << 16
 _OCCURRENCES_AT_ONCE = 1 << 16
 _LAST_ID = 2**63 - 1
-_FINDINGS = "doc long, twin long, start long, length long, repeat_id long, copies_of binary"
+# A finding lies ``shift`` bytes into the segment at ``start``, or into each of its copies.
+_FINDINGS = (
+    "doc long, twin long, start long, shift long, length long, repeat_id long, copies_of binary"
+)
 _CUT = "struct<kept: binary, spans: array<struct<start: long, length: long>>>"
 
 # Turns the segments of a suffix array into arrays of positions, lengths and repeat ids.
@@ -46,17 +50,17 @@ Report = Callable[[EnhancedSuffixArray, list[bytes], int], Iterator[np.ndarray]]
 def maximal_repeats(
     docs: DataFrame, min_length: int = MIN_LENGTH, group_bytes: int = GROUP_BYTES
 ) -> DataFrame:
-    """Every occurrence of every maximal repeat of at least ``min_length`` bytes.
+    """Maximal repeats of at least ``min_length`` bytes, each with all its occurrences.
 
-    The columns are ``repeat_id``, ``length``, ``doc_id`` and ``start``, in bytes. Periodic text has
-    many overlapping repeats, and all are listed. If a repeat contains a passage that first occurs
-    elsewhere or is frequent, its parts before and after that passage are listed separately.
+    The columns are ``repeat_id``, ``length``, ``doc_id`` and ``start``, in bytes. The repeats cover
+    every repeated string of that length. One whose every such string also occurs elsewhere may be
+    left out, as other repeats cover it. In text that repeats itself with a short period for
+    hundreds of bytes, only some of the overlapping occurrences are listed.
     """
-    found, _ = _search(docs, min_length, group_bytes, _all_occurrences)
-    found = stored(found)
+    found, key = _search(docs, min_length, group_bytes, _all_occurrences)
+    groups = grown_to_maximal(stored(found), _contents(docs, key).distinct())
     doc_id = F.when(F.col("twin") >= 0, F.col("doc")).alias("doc_id")
-    joined = lookup(found.drop("length"), _chains(found), "repeat_id", "inner")
-    return joined.select("repeat_id", "length", doc_id, "start")
+    return groups.select("repeat_id", "length", doc_id, "start")
 
 
 def remove_repeats(
@@ -87,25 +91,6 @@ def without_repeats(
     return rows.withColumn("text", F.coalesce(text, F.col("text"))).drop(spans)
 
 
-def _chains(pieces: DataFrame) -> DataFrame:
-    """The first ``repeat_id`` and the whole ``length`` of each chain of overlapping pieces.
-
-    Pieces have the same occurrences if those lie at the same distances from the first.
-    """
-    firsts = pieces.groupBy("repeat_id").agg(F.expr("min(struct(doc, twin, start)).start AS first"))
-    chain = Window.partitionBy("occurrences").orderBy("first", "repeat_id")
-    reach = F.max("end").over(chain.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.col("first") > reach), F.col("repeat_id"))
-    return (
-        lookup(pieces, firsts, "repeat_id", "inner")
-        .groupBy("repeat_id", "first", F.expr("first + length AS end"))
-        .agg(F.expr("bit_xor(xxhash64(doc, twin, start - first)) AS occurrences"))
-        .withColumn("repeat_id", F.last(opens, ignorenulls=True).over(chain))
-        .groupBy("repeat_id")
-        .agg(F.expr("max(end) - min(first) AS length"))
-    )
-
-
 def _with_spans(docs: DataFrame, min_length: int, group_bytes: int) -> tuple[DataFrame, str]:
     """``docs`` with a column of the spans to remove, null if there are none, and its name."""
     found, key = _search(docs, min_length, group_bytes, _later_occurrences)
@@ -114,6 +99,10 @@ def _with_spans(docs: DataFrame, min_length: int, group_bytes: int) -> tuple[Dat
     return attach(docs, spans, **key), name
 
 
+def _contents(docs: DataFrame, key: dict[str, Column]) -> DataFrame:
+    return docs.select(*key.values(), utf8("text")).toDF(*key, "content")
+
+
 def _text_to_cut(spans: str) -> Column:
     """Only texts that lose something travel to Python."""
     return F.when(F.col(spans).isNotNull(), utf8("text"))
@@ -134,7 +123,7 @@ def _search(
         text_hash = F.shiftrightunsigned(F.xxhash64(utf8("text")), 1)
         twin = F.when(F.isnull("doc_id"), F.bitwise_not(text_hash)).otherwise(text_hash)
     key = {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), "twin": twin}
-    texts = docs.select(*key.values(), utf8("text")).toDF(*key, "content")
+    texts = _contents(docs, key)
     texts = texts.distinct() if id_count < row_count else spread(texts)
 
     segments = candidate_segments(texts, total_bytes or 0, min_length, group_bytes)
@@ -155,11 +144,12 @@ def _search(
     found = stored(groups.mapInArrow(scan, _FINDINGS))
 
     for_copies = found.where("copies_of IS NOT NULL").selectExpr(
-        "copies_of AS digest", "struct(doc, twin, start) AS first", "length", "repeat_id"
+        "copies_of AS digest", "struct(doc, twin, start) AS first", "shift", "length", "repeat_id"
     )
     copies = lookup(segments.select(*key, "start", "digest"), for_copies, "digest", "inner")
     copies = copies.where("struct(doc, twin, start) != first").drop("digest", "first")
-    return found.where("copies_of IS NULL").drop("copies_of").unionByName(copies), key
+    found = found.where("copies_of IS NULL").drop("copies_of").unionByName(copies)
+    return found.withColumn("start", F.expr("start + shift")).drop("shift"), key
 
 
 def _scan_groups(
@@ -179,7 +169,8 @@ def _scan_groups(
                 {
                     "doc": docs[text],
                     "twin": twins[text],
-                    "start": starts[text] + offset,
+                    "start": starts[text],
+                    "shift": offset,
                     "length": lengths,
                     "repeat_id": repeat_ids,
                     "copies_of": digests.take(pa.array(text, mask=~is_for_copies)),
@@ -201,7 +192,12 @@ def _all_occurrences(
         passages = (joined[repeat.first : repeat.first + repeat.length] for repeat in some)
         ids = np.fromiter(map(xxhash.xxh64_intdigest, passages), np.uint64).view(np.int64)
         per_repeat = [[repeat.length for repeat in some], ids]
-        yield np.vstack([np.hstack(positions), np.repeat(per_repeat, [*map(len, positions)], 1)])
+        found = np.vstack([np.hstack(positions), np.repeat(per_repeat, [*map(len, positions)], 1)])
+        # Copies have a suffix only at their start, but share all that lies further in as well.
+        text, offset, _ = index.locate(found[0])
+        in_copies = found[:, index.copied[text] & (offset > 0)]
+        in_copies[0] += index.size
+        yield np.hstack([found, in_copies])
 
 
 def _later_occurrences(

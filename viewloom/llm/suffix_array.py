@@ -45,7 +45,7 @@ class EnhancedSuffixArray:
         ends = np.cumsum(lengths + 1) - 1
         symbols = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int32) + len(texts)
         symbols[ends] = np.arange(len(texts))
-        self.starts, self.size = ends - lengths, len(symbols)
+        self.starts, self.size, self.copied = ends - lengths, len(symbols), np.array(copied)
 
         suffixes, ranks = _sort_suffixes(symbols)
         left = symbols[suffixes - 1]
