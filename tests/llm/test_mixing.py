@@ -7,7 +7,7 @@ import pytest
 from tests.llm.brute_force import words_of
 from tests.llm.corpus import assert_extras_kept, defined, documents, odd_rows, prose
 from tests.support import assert_same_rows, final_plan, rows_of
-from viewloom.llm import mixing, queries
+from viewloom.llm import frames, mixing, queries
 
 
 def taken_per_source(plan):
@@ -59,6 +59,22 @@ def test_the_mix_of_odd_rows_has_exactly_the_planned_words(odd_docs):
     assert words == {None: 3 * sizes[None], "a": int(sizes.total() / 2 - 3 * sizes[None] + 0.5)}
 
 
+def test_a_row_that_is_repeated_very_often_spans_several_ranges(spark, monkeypatch, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    store, range_sizes = frames.stored, Counter()
+
+    def measured(rows):
+        rows = store(rows)
+        range_sizes.update(rows_of(rows, "range"))
+        return rows
+
+    monkeypatch.setattr(frames, "stored", measured)
+    docs = spark.range(2000).selectExpr("7L AS doc_id", "'a b c' AS text", "'web' AS source")
+    plan = mixing.plan_mix(docs, {"web": 1}, share=1 / 3)
+    assert Counter(rows_of(plan, "taken")) == {(3,): 666, (2,): 1, (0,): 1333}
+    assert range_sizes.total() == 2000 and max(range_sizes.values()) < 1000
+
+
 def test_no_documents_make_an_empty_mix(no_docs):
     assert mixing.mix_sources(no_docs, (5, 2, 1)).isEmpty()
 

@@ -40,11 +40,14 @@ def plan_mix(
         raise ValueError("a mix needs weights and a share of 0 or more, and at least one epoch")
     columns = document_key() | {"source": F.col("source").cast("string")}
     rows = docs.withColumns(columns | {"size": word_count("text")}).select(*columns, "size")
-    rows = stored(rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash")))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
+    # The last sort key lets the ranges split a row that is repeated very many times.
+    order = ["draw", "doc_id", "text_hash", "serial"]
+    rows = stored(rows.withColumn("serial", F.monotonically_increasing_id()))
 
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = _targets(stored(_weighted(sources, weights)), share, max_epochs)
-    summed = prefix_sums(rows, ["draw", "doc_id", "text_hash"], F.col("size"), within=["source"])
+    summed = prefix_sums(rows, order, F.col("size"), within=["source"])
     budget = "bigint(round(target))"
     taken = F.expr(
         f"if(source_size = 0, 0, size * ({budget} div source_size)"
