@@ -22,6 +22,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str)
     return rows.join(table, ["_route", *keys], how).drop("_route")
 
 
+def rows_not_in(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The ``rows`` that ``table`` lacks, compared in all their columns; nulls equal each other.
+
+    An anti join can broadcast only its right side. So ``table`` is first cut down to the rows that
+    both have, and few ``rows`` cost a scan of it but no shuffle.
+    """
+    row = F.struct(*rows.columns).alias("row")
+    wanted = rows.select(row)
+    shared = table.select(row).join(wanted, "row", "left_semi")
+    return wanted.join(shared, "row", "left_anti").select("row.*")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, with columns matched by name."""
     return reduce(lambda first, second: first.unionByName(second), tables)

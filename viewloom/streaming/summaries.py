@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from viewloom.functions.dates import utc_date
 from viewloom.functions.numbers import total
 from viewloom.functions.viewing import BINGE_EPISODES
-from viewloom.operators.joins import lookup
+from viewloom.operators.joins import lookup, rows_not_in
 from viewloom.operators.ordered import summarise_runs
 from viewloom.operators.ranking import top_per_group
+from viewloom.session import temporary_files
 from viewloom.storage.tables import Table, partitions_of
 from viewloom.streaming import events
 from viewloom.streaming.runner import holds_batch, start
@@ -164,7 +165,10 @@ def _start_logged(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not holds_batch(log, batch_id):
-            log.append(_not_yet_in(log, batch), batch=batch_id)
+            # Stored with their true size, few arrivals are broadcast and the log is not shuffled.
+            with temporary_files(batch.distinct()) as arrived:
+                logged = log.read(log.partitions_in(arrived))
+                log.append(rows_not_in(arrived, logged), batch=batch_id)
         weeks = partitions_of(log.current().written)
         rows, replaced = refresh(log, weeks) if weeks else (table.read([]), [])
         table.replace_partitions(rows, replaced, batch=batch_id)
@@ -177,11 +181,3 @@ def _fact_log(table: Table, facts: DataFrame) -> Table:
     log = Table(table.location / "facts", partition_by="week")
     log.create_if_absent(facts.schema)
     return log
-
-
-def _not_yet_in(log: Table, batch: DataFrame) -> DataFrame:
-    """A set difference by aggregation, which merges the copies of a row before the shuffle."""
-    logged = log.read(log.partitions_in(batch)).withColumn("is_new", F.lit(False))
-    both = logged.unionByName(batch.withColumn("is_new", F.lit(True)))
-    facts = both.groupBy(*batch.columns).agg(F.every("is_new").alias("is_new"))
-    return facts.where("is_new").drop("is_new")
