@@ -1,6 +1,8 @@
 """The properties of the physical plans that large inputs depend on."""
 
 import re
+from datetime import date
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -12,7 +14,10 @@ from viewloom.kpis import production
 from viewloom.marts import summaries
 from viewloom.models import base, dimensions, enriched, facts
 from viewloom.models.queries import fct_viewings
+from viewloom.operators.joins import rows_not_in
 from viewloom.operators.snapshots import newest_delivery
+from viewloom.plans import ingest
+from viewloom.session import literal_rows, through_files
 from viewloom.sources.dataset import Dataset
 from viewloom.sources.feeds import VIEWING_LOGS
 from viewloom.workspace import open_models
@@ -42,6 +47,26 @@ def test_only_the_newest_partition_is_read(spark, sample_dir, tmp_path):
     )
 
 
+def test_older_ingested_deliveries_are_not_opened_to_find_the_newest(lake, warehouse):
+    days = [date(2025, 11, day) for day in (1, 2, 3, 4)]
+    lines = [f'{{"session_id": "{name}", "watch_duration_seconds": 60}}' for name in "abcd"]
+    lines[2] = "not a record"
+    for day, line in zip(days, lines, strict=True):
+        lake.delivery(day, VIEWING_LOGS.file_name).write_bytes(line.encode())
+    ingest.ingest_feed(lake, warehouse, VIEWING_LOGS)
+    # The oldest delivery is damaged for the test, so that any read of it fails.
+    (oldest,) = ingest.raw_table(warehouse, VIEWING_LOGS).read(days[:1]).inputFiles()
+    Path(urlparse(oldest).path).write_bytes(b"not a Parquet file")
+
+    def sessions(as_of):
+        models = ingest.ingested_models(warehouse, as_of, as_of)
+        return rows_of(models.base_viewing_logs, "session_id")
+
+    assert sessions(days[3]) == [("d",)]
+    assert sessions(days[2]) == [("b",)]
+    assert sessions(date(2025, 10, 31)) == []
+
+
 def test_copies_are_dropped_before_the_one_shuffle(models):
     plan = final_plan(base.clean_delivery(VIEWING_LOGS, models.stg_viewing_logs))
     _, before_shuffle = plan.split("Exchange hashpartitioning")
@@ -74,6 +99,17 @@ def test_the_fact_is_built_without_shuffling_the_sessions(models, warehouse, set
     assert "Exchange" not in plan.split("BroadcastQueryStage")[0]
 
 
+def test_few_rows_are_looked_for_without_shuffling_the_table(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "4k")
+    set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    table = through_files(spark.range(20_000).selectExpr("id", "nullif(id % 2, 0) AS odd"))
+    arrived = [(1, 1), (2, None), (3, None), (None, None)]
+    new = rows_not_in(through_files(literal_rows(spark, arrived, "id long, odd long")), table)
+    assert set(rows_of(new)) == {(3, None), (None, None)}
+    _, below_semi_join = re.split(r"BroadcastHashJoin .* LeftSemi", final_plan(new))
+    assert "Exchange hashpartitioning" not in below_semi_join
+
+
 def test_computed_models_are_reread_with_pruned_columns(models):
     plan = final_plan(models.compute("base_viewing_logs").dim_devices)
     assert "ReadSchema: struct<device_type:string,os:string>" in plan

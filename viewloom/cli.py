@@ -21,7 +21,7 @@ from viewloom.storage.runs import SUCCEEDED
 from viewloom.storage.warehouse import ENVIRONMENTS, Warehouse
 from viewloom.streaming.ingest import ingest_files
 from viewloom.streaming.jobs import LIVE_JOBS
-from viewloom.workspace import OBSERVED_PERIOD
+from viewloom.workspace import OBSERVED_PERIOD, open_models
 
 SHOWN_ROWS = 50
 
@@ -156,7 +156,9 @@ def _reader(spark: SparkSession, args: argparse.Namespace) -> FeedReader:
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> Models:
-    return Models(spark, _reader(spark, args), args.run_date, as_of=args.run_date)
+    if args.data_dir:
+        return open_models(spark, args.data_dir, args.run_date, as_of=args.run_date)
+    return ingest.ingested_models(_warehouse(spark, args), args.run_date, as_of=args.run_date)
 
 
 def _show(rows: DataFrame) -> None:

@@ -1,6 +1,8 @@
 """Staging and base models: each feed validated, trimmed, typed and reduced to a row per id."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from viewloom.functions.numbers import nearest_integer
 from viewloom.functions.text import WHITE_SPACE, trim_space
 from viewloom.operators.ranking import keep_first
-from viewloom.operators.snapshots import newest_delivery
+from viewloom.operators.snapshots import newest_delivery, newest_listed_delivery
 from viewloom.sources.feeds import CONTENTS, MENTIONS, USERS, VIEWING_LOGS, Feed
 
 # Spark sorts NaN above every number, so "> 0" alone would let it through.
@@ -53,9 +55,13 @@ def staging_model(feed: Feed, raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*feed.columns, "date(ingestion_date) AS ingestion_date")
 
 
-def base_model(feed: Feed, staged: DataFrame) -> DataFrame:
-    """The feed's newest delivery, cleaned, with one row per id."""
-    return clean_delivery(feed, newest_delivery(staged))
+def base_model(feed: Feed, staged: DataFrame, dates: Iterable[date] | None = None) -> DataFrame:
+    """The feed's newest delivery, cleaned, with one row per id.
+
+    Giving the ``dates`` of the feed's partitions saves the scan for the newest one.
+    """
+    delivery = newest_delivery(staged) if dates is None else newest_listed_delivery(staged, dates)
+    return clean_delivery(feed, delivery)
 
 
 def clean_delivery(feed: Feed, delivery: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """How the models feed one another."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -27,17 +27,24 @@ SORTED_BY = {"viewing_enriched": "viewing_date", "fct_viewings": "date_fk"}
 class Models(Mapping[str, DataFrame]):
     """Every model as a lazy DataFrame over one source of raw feeds, by attribute or by name.
 
-    With ``as_of``, deliveries after that date are invisible. ``use`` puts a stored copy in a
-    model's place, and models that are first asked for afterwards build on that copy.
+    With ``as_of``, deliveries after that date are invisible. ``partitions`` has the dates of the
+    feeds that are stored by delivery. ``use`` puts a stored copy in a model's place, and models
+    that are first asked for afterwards build on that copy.
     """
 
     def __init__(
-        self, spark: SparkSession, read: FeedReader, run_date: date, as_of: date | None = None
+        self,
+        spark: SparkSession,
+        read: FeedReader,
+        run_date: date,
+        as_of: date | None = None,
+        partitions: Mapping[Feed, Sequence[date]] | None = None,
     ):
         self.spark = spark
         self.run_date = run_date
         self._read = read
         self.as_of = as_of
+        self._partitions = partitions or {}
         self._stored: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -53,7 +60,7 @@ class Models(Mapping[str, DataFrame]):
 
     def on(self, as_of: date) -> "Models":
         """The same models as they were on another date."""
-        return Models(self.spark, self._read, self.run_date, as_of)
+        return Models(self.spark, self._read, self.run_date, as_of, self._partitions)
 
     def for_storage(self, name: str) -> DataFrame:
         """A model's rows, in the order in which its files should hold them."""
@@ -76,6 +83,9 @@ class Models(Mapping[str, DataFrame]):
         """The visible raw rows of a feed."""
         return delivered_by(self._read(feed), self.as_of)
 
+    def _cleaned(self, feed: Feed, staged: DataFrame) -> DataFrame:
+        return base.base_model(feed, staged, self._partitions.get(feed))
+
     @cached_property
     def stg_contents(self) -> DataFrame:
         return base.staging_model(CONTENTS, self.raw(CONTENTS))
@@ -94,19 +104,19 @@ class Models(Mapping[str, DataFrame]):
 
     @cached_property
     def base_contents(self) -> DataFrame:
-        return base.base_model(CONTENTS, self.stg_contents)
+        return self._cleaned(CONTENTS, self.stg_contents)
 
     @cached_property
     def base_users(self) -> DataFrame:
-        return base.base_model(USERS, self.stg_users)
+        return self._cleaned(USERS, self.stg_users)
 
     @cached_property
     def base_viewing_logs(self) -> DataFrame:
-        return base.base_model(VIEWING_LOGS, self.stg_viewing_logs)
+        return self._cleaned(VIEWING_LOGS, self.stg_viewing_logs)
 
     @cached_property
     def base_social_media(self) -> DataFrame:
-        return base.base_model(MENTIONS, self.stg_social_mentions)
+        return self._cleaned(MENTIONS, self.stg_social_mentions)
 
     @cached_property
     def viewing_enriched(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Choosing among, and comparing, the dated deliveries of a feed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -31,6 +31,16 @@ def newest_delivery(rows: DataFrame, as_of: date | None = None) -> DataFrame:
     return rows.where(F.col("ingestion_date") == newest)
 
 
+def newest_listed_delivery(rows: DataFrame, partitions: Iterable[date]) -> DataFrame:
+    """``newest_delivery`` of a table whose ``partitions`` are known, without a scan for the date.
+
+    A partition can be without rows, as when all its lines were rejected. So they are tried newest
+    first, each only until it gives a row, and older ones are never opened.
+    """
+    deliveries = (delivered_on(rows, day) for day in sorted(partitions, reverse=True))
+    return next((delivery for delivery in deliveries if not delivery.isEmpty()), rows.limit(0))
+
+
 def with_adjacent_deliveries(rows: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Add the ``previous_date`` and ``next_date`` on which the feed was delivered.
 

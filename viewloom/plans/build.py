@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewloom.models.base import with_loaded_at
 from viewloom.models.graph import LAYER_OF, LAYERS, Models
-from viewloom.plans.ingest import ingest_feed
+from viewloom.plans.ingest import ingest_feed, ingested_models
 from viewloom.quality.suites import run_suite
 from viewloom.session import in_parallel, literal_rows
 from viewloom.sources.feeds import FEEDS, FeedReader
@@ -54,8 +54,8 @@ def load_from_lake(
     missing = lake.missing_feeds(newest)
     log.record("feeds_landed", FAILED if missing else SUCCEEDED, date=newest, missing=missing)
 
-    raw = in_parallel(lake.spark, lambda feed: ingest_feed(lake, warehouse, feed), FEEDS)
-    models = Models(lake.spark, dict(zip(FEEDS, raw, strict=True)).get, run_date, as_of)
+    in_parallel(lake.spark, lambda feed: ingest_feed(lake, warehouse, feed), FEEDS)
+    models = ingested_models(warehouse, run_date, as_of)
     build_tables(warehouse, models, log)
     run_suite(warehouse, models, "marts", log)
     return models

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from viewloom.models.graph import LAYERS, Models
+from viewloom.models.graph import LAYERS
 from viewloom.operators.joins import union_all
 from viewloom.operators.snapshots import delivered_on
 from viewloom.plans import build, ingest
@@ -58,8 +58,8 @@ def run_day(
     if missing := _land_if_complete(lake, run_date, received):
         outcome = Outcome(FEED_MISSING, missing)
     else:
-        raw = in_parallel(lake.spark, lambda feed: ingest.ingest_feed(lake, warehouse, feed), FEEDS)
-        models = Models(lake.spark, dict(zip(FEEDS, raw, strict=True)).get, run_date, run_date)
+        in_parallel(lake.spark, lambda feed: ingest.ingest_feed(lake, warehouse, feed), FEEDS)
+        models = ingest.ingested_models(warehouse, run_date, as_of=run_date)
         build.register_views(warehouse, models)
         if warehouse.use_catalog:
             ingest.define_lasting_views(warehouse, run_date)

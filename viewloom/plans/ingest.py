@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.models.base import base_view_sql, staging_model
-from viewloom.models.graph import LAYERS
+from viewloom.models.graph import LAYERS, Models
 from viewloom.operators.joins import union_all
 from viewloom.sources.feeds import FEEDS, Feed
 from viewloom.sources.lake import Lake
 from viewloom.sources.parsing import accepted_rows, rejected_lines
 from viewloom.storage.files import Location
-from viewloom.storage.tables import Table
+from viewloom.storage.tables import Table, partitions_of
 from viewloom.storage.warehouse import ENVIRONMENTS, Warehouse, sql_name
 
 logger = logging.getLogger(__name__)
@@ -80,6 +80,20 @@ def ingested_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return accepted_rows(feed, raw_table(warehouse, feed).read())
 
 
+def ingested_models(warehouse: Warehouse, run_date: date, as_of: date | None = None) -> Models:
+    """The models over the deliveries that have been ingested by now."""
+    versions = {feed: raw_table(warehouse, feed).current() for feed in FEEDS}
+    partitions = {
+        feed: [date.fromisoformat(day) for day in partitions_of(version.folders)]
+        for feed, version in versions.items()
+    }
+
+    def read(feed: Feed) -> DataFrame:
+        return accepted_rows(feed, raw_table(warehouse, feed).read(version=versions[feed]))
+
+    return Models(warehouse.spark, read, run_date, as_of, partitions)
+
+
 def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
     """The stored lines of a feed that could not be read."""
     return warehouse.table("quarantine", f"rejected_{feed.name}", "ingestion_date")
