@@ -116,3 +116,8 @@ def test_a_table_is_broadcast_by_its_measured_size(spark, monkeypatch, most_byte
     monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", most_bytes)
     rows, table = (spark.createDataFrame([("k" * 1000,)], "key string") for _ in range(2))
     assert len(shuffles(rows.join(joins.broadcast_if_small(table), "key"))) == expected
+
+
+def test_a_large_batch_of_sessions_is_shuffled_and_written_once(spark, feeds, writes):
+    assert_as_defined(spark, feeds, "stream_enriched_upsert")
+    assert shuffles_by(writes, "session_id", "batch") == [1, 1, 1]

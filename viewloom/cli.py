@@ -125,7 +125,8 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Keep one live table up to date from the files that land in the lake."""
     job, lake = LIVE_JOBS[args.table], Lake(spark, args.lake, args.env)
     models = _models(spark, args).compute(*job.lookups)
-    job.start(_warehouse(spark, args), lake.read_stream, models, args.every).awaitTermination()
+    lookups = {name: models.for_lookup(name) for name in job.lookups}
+    job.start(_warehouse(spark, args), lake.read_stream, lookups, args.every).awaitTermination()
     return True
 
 

@@ -126,9 +126,9 @@ class Table:
         if scattered := [value for value, count in pieces.items() if count > most_writes]:
             self.replace_partitions(self.read(scattered), scattered)
 
-    def draft(self, rows: DataFrame, **progress) -> Version:
+    def draft(self, rows: DataFrame, rows_per_file: int | None = None, **progress) -> Version:
         """Write a replacement for the whole table. Readers don't see it until it is committed."""
-        written = self._write(rows)
+        written = self._write(rows, rows_per_file)
         return self.current().successor(rows.schema, [], written, progress)
 
     def commit(self, version: Version) -> Version:
@@ -159,14 +159,15 @@ class Table:
                 step //= 2
         return number
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, rows_per_file: int | None = None) -> list[str]:
         """Write to a new folder. It is named like a partition, so all writes scan together."""
         target = self._data.new_child("write=w")
         name = target.uri.rpartition("/")[2]
+        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         if not self.partition_by:
-            rows.write.parquet(target.uri)
+            rows.write.options(**options).parquet(target.uri)
             return [name]
         if self._rebalance:
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(target.uri)
+        rows.write.options(**options).partitionBy(self.partition_by).parquet(target.uri)
         return [f"{name}/{partition}" for partition in target.names()]

@@ -16,7 +16,7 @@ from viewloom.sources.feeds import VIEWING_LOGS, Feed
 from viewloom.sources.lake import Lake
 from viewloom.sources.parsing import accepted_rows, rejected_lines
 from viewloom.storage.files import Location
-from viewloom.storage.tables import Table
+from viewloom.storage.tables import Table, Version
 from viewloom.storage.warehouse import Warehouse
 from viewloom.streaming.runner import holds_batch, start
 
@@ -77,6 +77,7 @@ def upsert_enriched_sessions(
 
     Stored and arriving rows compete by one total order, so the order of arrival does not matter.
     A batch enriches and appends only the arrivals that win, as a partition ``batch`` of its own.
+    A batch with more rows than the table is merged into it at once, with one shuffle and one write.
     """
     arrivals = clean_rows(VIEWING_LOGS, logs)
     newest_first = ["ingestion_date DESC", *preference(VIEWING_LOGS), "batch"]
@@ -95,16 +96,25 @@ def upsert_enriched_sessions(
     def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("batch", F.lit(batch_id).cast("long"))
 
+    def rewrite(batch: DataFrame, batch_id: int) -> None:
+        table.expire()
+        rivals = table.read().unionByName(enrich(numbered(batch, batch_id)))
+        winners = numbered(keep_first(rivals, ["session_id"], newest_first), batch_id)
+        _commit_merged(table, table.draft(winners, SESSIONS_PER_TASK), batch_id)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         progress = table.current().progress
+        merged, pending = progress.get("merged_rows", 0), progress.get("pending_rows", 0)
+        if batch.count() > merged + pending:
+            rewrite(batch, batch_id)
+            return
         # Stored with their true size, few arrivals are broadcast and the table is not shuffled.
         with temporary_files(numbered(batch, batch_id)) as arrived:
             rivals = table.read().select(*arrived.columns).join(arrived, "session_id", "left_semi")
             winners = keep_first(rivals.union(arrived), ["session_id"], newest_first)
             changes = materialise(winners.where(F.col("batch") == batch_id))
-        pending = progress.get("pending_rows", 0) + changes.count()
+        pending += changes.count()
         version = table.append(enrich(changes), batch=batch_id, pending_rows=pending)
-        merged = progress.get("merged_rows", 0)
         if pending > merged or len(version.folders) > MOST_PENDING_BATCHES:
             _merge_changes(table, batch_id, merged + pending)
 
@@ -136,6 +146,11 @@ def _merge_changes(table: Table, batch_id: int, most_rows: int) -> None:
         tasks = math.ceil(most_rows / SESSIONS_PER_TASK)
         tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
         version = table.draft(rows.repartition(tasks, "session_id"))
+    _commit_merged(table, version, batch_id)
+
+
+def _commit_merged(table: Table, version: Version, batch_id: int) -> None:
     merged = table.read(version=version)
     progress = {"merged_batch": batch_id, "merged_rows": merged.count(), "pending_rows": 0}
+    progress["batch"] = batch_id
     table.commit(table.current().successor(merged.schema, [], version.written, progress))

@@ -25,10 +25,11 @@ def _replayed(spark: SparkSession, data_dir: str, job: jobs.LiveJob) -> DataFram
         return Replay(feed, models.raw(feed), Location(spark, new_folder(spark, "replay")), WAVES)
 
     replays = dict(zip(job.feeds, in_parallel(spark, hold_back, job.feeds), strict=True))
+    lookups = {name: models.for_lookup(name) for name in job.lookups}
     for _ in range(WAVES):
         for replay in replays.values():
             replay.release_next_wave()
-        job.start(warehouse, lambda feed: replays[feed].stream(), models).awaitTermination()
+        job.start(warehouse, lambda feed: replays[feed].stream(), lookups).awaitTermination()
     return job.read(warehouse)
 
 
