@@ -121,3 +121,48 @@ def test_a_table_is_broadcast_by_its_measured_size(spark, monkeypatch, most_byte
 def test_a_large_batch_of_sessions_is_shuffled_and_written_once(spark, feeds, writes):
     assert_as_defined(spark, feeds, "stream_enriched_upsert")
     assert shuffles_by(writes, "session_id", "batch") == [1, 1, 1]
+
+
+@pytest.fixture
+def as_on_a_cluster(spark, monkeypatch):
+    """A session whose tasks are sized by bytes alone, as when the input outgrows the cores."""
+    monkeypatch.setattr("viewloom.session._is_single_machine", lambda _: False)
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    other.conf.set("spark.sql.shuffle.partitions", "16")
+    return tune(other)
+
+
+def many_views(spark):
+    """Made-up views with ids so long that they shuffle some 25 MB."""
+    long_id = "array_join(transform(sequence(1, 20), n -> sha2(concat(id, '-', n), 512)), '')"
+    return spark.range(10_000).selectExpr(
+        f"{long_id} AS user_id",
+        "string(id % 9) AS content_id",
+        "DATE '2025-11-01' AS viewing_date",
+        "'pc' AS device_type",
+        "'Original' AS production_type",
+        "600L AS watch_duration_seconds",
+        "1D AS completion_rate",
+    )
+
+
+def tasks_that_copy_views(monkeypatch, mart, *inputs):
+    roll_up, tasks = summaries.roll_up, []
+
+    def watched(views, finest, to_cells, *others, **options):
+        def counted(sums):
+            tasks.append(sums.rdd.getNumPartitions())
+            return to_cells(sums)
+
+        return roll_up(views, finest, counted, *others, **options)
+
+    monkeypatch.setattr(summaries, "roll_up", watched)
+    mart(*inputs)
+    return min(tasks)
+
+
+def test_views_are_copied_into_periods_in_small_tasks(as_on_a_cluster, feeds, monkeypatch):
+    models = open_models(as_on_a_cluster, feeds)
+    inputs = many_views(as_on_a_cluster), models.base_social_media, models.base_contents
+    assert tasks_that_copy_views(monkeypatch, summaries.content_periods, *inputs) > 1

@@ -20,7 +20,9 @@ LARGEST_MEASURED_BROADCAST = "64m"
 # Joins are planned from measured sizes: a small side is broadcast, one with small partitions is
 # hashed so that the other need not be sorted, and a hot key is split over tasks.
 # Files hold mostly hexadecimal ids, which Zstandard halves and Snappy hardly shrinks.
+# Tasks are sized by compressed bytes, which take some twenty times the room in an aggregation.
 RUNTIME_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,7 +37,6 @@ RUNTIME_SETTINGS = {
 
 # Smaller tasks keep a few cores evenly busy, and a local disk is listed faster without a job.
 SINGLE_MACHINE_SETTINGS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
