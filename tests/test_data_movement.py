@@ -166,3 +166,11 @@ def test_views_are_copied_into_periods_in_small_tasks(as_on_a_cluster, feeds, mo
     models = open_models(as_on_a_cluster, feeds)
     inputs = many_views(as_on_a_cluster), models.base_social_media, models.base_contents
     assert tasks_that_copy_views(monkeypatch, summaries.content_periods, *inputs) > 1
+
+
+def test_a_large_batch_shuffles_its_facts_once_for_the_log_and_once_for_the_visits(
+    spark, feeds, writes
+):
+    assert_as_defined(spark, feeds, "stream_user_visits")
+    assert shuffles_by(writes, "user_id", "session_id", "week") == [1, 1, 1]
+    assert shuffles_by(writes, "user_id", "first_start") == [1, 1, 1]

@@ -126,16 +126,20 @@ def summarise_runs(
     remember: Sequence[str],
     continues: Column,
     aggregates: Sequence[Column],
+    condense: Callable[[DataFrame, list[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """A row per key and unbroken run of its rows, with the ``aggregates`` over that run.
 
     ``continues`` says whether a row extends the run of the row before, whose ``remember`` columns
-    it reads as ``previous.<name>``. Null counts as a break.
+    it reads as ``previous.<name>``. Null counts as a break. ``condense`` is given the rows and the
+    columns that identify a run, and returns the rows to aggregate in their place.
     """
 
     def summarise(part: DataFrame, by: Ordering) -> DataFrame:
         part = by.with_previous(part, "previous", F.struct(*remember))
         part = by.with_running_total(part, "_run", F.when(continues, 0).otherwise(1))
+        if condense:
+            part = condense(part, [*keys, "_run"])
         return part.groupBy(*keys, "_run").agg(*aggregates).drop("_run")
 
     return in_key_order(rows, keys, order, summarise)

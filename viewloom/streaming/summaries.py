@@ -4,6 +4,8 @@ Such a summary needs the facts behind it for as long as rows may be late. As str
 account's facts would be one huge value. So each job keeps them in a Parquet log beside its table.
 A batch adds the facts that the log lacks, and only the summaries that those touch are recomputed.
 Deliveries repeat nearly everything, so that is a small part, and their order does not matter.
+Picking those summaries out costs more than it saves when a batch is large, as in a backfill. Its
+weeks are then recomputed whole.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewloom.functions.dates import utc_date
 from viewloom.functions.numbers import total
 from viewloom.functions.viewing import BINGE_EPISODES
-from viewloom.operators.joins import lookup, rows_not_in
+from viewloom.operators.joins import different_rows_not_in, lookup, rows_not_in
 from viewloom.operators.ordered import summarise_runs
 from viewloom.operators.ranking import top_per_group
 from viewloom.session import temporary_files
@@ -24,6 +26,8 @@ from viewloom.storage.tables import Table, partitions_of
 from viewloom.streaming import events
 from viewloom.streaming.runner import holds_batch, start
 
+# A batch is large if it has more than this share of the rows that the log holds for its weeks.
+LARGE_SHARE = 0.25
 VISIT_GAP_MINUTES = 60
 USER_VISITS = (
     "user_id string, first_start timestamp, last_start timestamp, "
@@ -99,20 +103,23 @@ def user_visits(logs: DataFrame, table: Table, every: str | None = None) -> Stre
     """
 
     def refresh(log: Table, weeks: list[str]) -> tuple[DataFrame, list[str]]:
-        users = log.read_last_write().select("user_id").distinct()
         boundary = date.fromisoformat(weeks[0]) - timedelta(weeks=1)
         logged = partitions_of(log.current().folders)
         reopened = [week for week in logged if week >= str(boundary)]
-        facts = lookup(log.read(reopened), users, "user_id", "left_semi")
-        stored = table.read(reopened)
+        facts, stored, kept = log.read(reopened), table.read(reopened), table.read([])
+        ongoing = stored.where(utc_date("first_start") < boundary)
+        if not _is_large(log.read_last_write(), facts):
+            users = log.read_last_write().select("user_id").distinct()
+            facts = lookup(facts, users, "user_id", "left_semi")
+            kept = lookup(stored, users, "user_id", "left_anti")
+            ongoing = ongoing.join(users, "user_id")
 
-        ongoing = stored.where(utc_date("first_start") < boundary).join(users, "user_id")
         (since,) = ongoing.select(F.min(events.week_of(utc_date("first_start")))).first()
         if since:
             older = log.read(week for week in logged if str(since) <= week < str(boundary))
             older = lookup(older, ongoing.select("user_id", "first_start"), "user_id", "inner")
             facts = facts.unionByName(older.where("start_timestamp >= first_start")[facts.columns])
-        return lookup(stored, users, "user_id", "left_anti").unionByName(_visits(facts)), reopened
+        return kept.unionByName(_visits(facts)), reopened
 
     starts = events.timely_user_sessions(logs).select(
         "user_id", "start_timestamp", "session_id", "content_id", events.week_of("event_date")
@@ -122,6 +129,18 @@ def user_visits(logs: DataFrame, table: Table, every: str | None = None) -> Stre
 
 
 def _visits(facts: DataFrame) -> DataFrame:
+    def different_ids(rows: DataFrame, visit: list[str]) -> DataFrame:
+        """Two distinct counts in one aggregation would shuffle two more copies of every row."""
+        ids = "stack(2, session_id, NULL, NULL, content_id) AS (session_id, content_id)"
+        return (
+            rows.selectExpr(*visit, "start_timestamp", ids)
+            .groupBy(*visit, "session_id", "content_id")
+            .agg(
+                F.expr("min(start_timestamp) AS first_start"),
+                F.expr("max(start_timestamp) AS last_start"),
+            )
+        )
+
     visits = summarise_runs(
         facts,
         keys=["user_id"],
@@ -131,11 +150,12 @@ def _visits(facts: DataFrame) -> DataFrame:
             f"start_timestamp < previous.start_timestamp + INTERVAL {VISIT_GAP_MINUTES} MINUTES"
         ),
         aggregates=[
-            F.expr("min(start_timestamp) AS first_start"),
-            F.expr("max(start_timestamp) AS last_start"),
-            F.expr("count(DISTINCT session_id) AS sessions"),
-            F.expr("count(DISTINCT content_id) AS episodes"),
+            F.expr("min(first_start) AS first_start"),
+            F.expr("max(last_start) AS last_start"),
+            F.expr("count(session_id) AS sessions"),
+            F.expr("count(content_id) AS episodes"),
         ],
+        condense=different_ids,
     )
     return visits.select("*", events.week_of(utc_date("last_start")))
 
@@ -150,6 +170,8 @@ def _start_daily(
     """Keep a summary whose rows depend only on facts with the same ``scope``: a key and a day."""
 
     def refresh(log: Table, weeks: list[str]) -> tuple[DataFrame, list[str]]:
+        if _is_large(log.read_last_write(), log.read(weeks)):
+            return summarise(log.read(weeks)), weeks
         touched = log.read_last_write().select(*scope).distinct()
         fresh = summarise(lookup(log.read(weeks), touched, scope, "left_semi"))
         return fresh.unionByName(lookup(table.read(weeks), touched, scope, "left_anti")), weeks
@@ -163,12 +185,20 @@ def _start_logged(
 ) -> StreamingQuery:
     log = _fact_log(table, facts)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not holds_batch(log, batch_id):
+    def log_new_facts(batch: DataFrame, batch_id: int) -> None:
+        logged = log.read(log.partitions_in(batch))
+        if _is_large(batch, logged):
+            # Each task has enough facts for files of its own, so they are not gathered by week.
+            as_grouped = Table(log.location, log.partition_by, rebalance=False)
+            as_grouped.append(different_rows_not_in(batch, logged), batch=batch_id)
+        else:
             # Stored with their true size, few arrivals are broadcast and the log is not shuffled.
             with temporary_files(batch.distinct()) as arrived:
-                logged = log.read(log.partitions_in(arrived))
                 log.append(rows_not_in(arrived, logged), batch=batch_id)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not holds_batch(log, batch_id):
+            log_new_facts(batch, batch_id)
         weeks = partitions_of(log.current().written)
         rows, replaced = refresh(log, weeks) if weeks else (table.read([]), [])
         table.replace_partitions(rows, replaced, batch=batch_id)
@@ -177,6 +207,10 @@ def _start_logged(
     return start(facts, table, apply, every)
 
 
+def _is_large(rows: DataFrame, logged: DataFrame) -> bool:
+    return rows.count() > LARGE_SHARE * logged.count()
+
+
 def _fact_log(table: Table, facts: DataFrame) -> Table:
     log = Table(table.location / "facts", partition_by="week")
     log.create_if_absent(facts.schema)
