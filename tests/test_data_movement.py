@@ -174,3 +174,9 @@ def test_a_large_batch_shuffles_its_facts_once_for_the_log_and_once_for_the_visi
     assert_as_defined(spark, feeds, "stream_user_visits")
     assert shuffles_by(writes, "user_id", "session_id", "week") == [1, 1, 1]
     assert shuffles_by(writes, "user_id", "first_start") == [1, 1, 1]
+
+
+def test_an_erasure_shuffles_only_the_identifiers_that_match(spark, feeds, writes):
+    assert_as_defined(spark, feeds, "erase_users")
+    searches = [plan for written, plan in writes if "_identifiers" in written]
+    assert searches == [[["_identifiers", "user_id"]]] * 9

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewloom.functions.keys import pseudonym, surrogate_key
 from viewloom.functions.text import trim_space
-from viewloom.operators.joins import lookup
+from viewloom.operators.joins import broadcast_if_small, lookup
 from viewloom.session import in_parallel, literal_rows, temporary_files
 from viewloom.storage.runs import RunLog
 from viewloom.storage.tables import Table
@@ -55,7 +55,8 @@ def erase_users(
     )
     forms = forms.select(F.explode(_identifiers(forms)).alias("identifier"), "user_id")
 
-    with temporary_files(forms) as erased:
+    with temporary_files(forms) as stored_forms:
+        erased = broadcast_if_small(stored_forms)
         report = in_parallel(
             warehouse.spark, lambda name: _erase(warehouse, *name, tables[name], erased), names
         )
@@ -71,7 +72,8 @@ def _erase(warehouse: Warehouse, layer: str, name: str, table: Table, erased: Da
     with temporary_files(_matches(rows, erased)) as matches:
         if users := matches.select("user_id").distinct().count():
             named = rows.withColumn("_identifiers", _identifiers(rows))
-            kept = lookup(named, matches, "_identifiers", "left_anti").select(*rows.columns)
+            kept = lookup(named, broadcast_if_small(matches), "_identifiers", "left_anti")
+            kept = kept.select(*rows.columns)
             if table.partition_by:
                 table.replace(kept)
             else:
@@ -84,9 +86,9 @@ def _erase(warehouse: Warehouse, layer: str, name: str, table: Table, erased: Da
 
 def _matches(rows: DataFrame, erased: DataFrame) -> DataFrame:
     """The different ``_identifiers`` of rows that name an erased ``user_id``, with that id."""
-    different = rows.select(_identifiers(rows).alias("_identifiers")).distinct()
-    each = different.withColumn("identifier", F.explode("_identifiers"))
-    return lookup(each, erased, "identifier", "inner").select("_identifiers", "user_id")
+    named = rows.select(_identifiers(rows).alias("_identifiers"))
+    each = named.withColumn("identifier", F.explode_outer("_identifiers"))
+    return lookup(each, erased, "identifier", "inner").select("_identifiers", "user_id").distinct()
 
 
 def _identifiers(rows: DataFrame) -> Column | None:

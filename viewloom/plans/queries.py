@@ -143,6 +143,7 @@ def erase_users(spark: SparkSession, data_dir: str, cut_off: date = FILE_LOAD_DA
     """Store the tables that name users, erase those who asked for it, and count what went."""
     dataset, models = Dataset(spark, data_dir), open_models(spark, data_dir)
     warehouse = new_warehouse(spark)
+    models.compute("base_contents", "base_users", "base_viewing_logs")
     sessions = warehouse.publish("intermediate", "viewing_enriched", models.viewing_enriched)
     models.use("viewing_enriched", sessions)
     export = privacy.pseudonymised_viewings(models.views, DEMO_SALT)
