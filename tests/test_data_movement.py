@@ -180,3 +180,10 @@ def test_an_erasure_shuffles_only_the_identifiers_that_match(spark, feeds, write
     assert_as_defined(spark, feeds, "erase_users")
     searches = [plan for written, plan in writes if "_identifiers" in written]
     assert searches == [[["_identifiers", "user_id"]]] * 9
+
+
+def test_a_build_cleans_only_the_feeds_that_its_tables_need(spark, feeds, warehouse, writes):
+    models = open_models(spark, feeds)
+    build.build_tables(warehouse, models, warehouse.run_log("build"), only=["dim_users"])
+    assert models.dim_users.count() == 6
+    assert not any("content_id" in written for written, _ in writes)

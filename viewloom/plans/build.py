@@ -24,6 +24,17 @@ WAVES = (
 TABLES = tuple(name for wave in WAVES for name in wave)
 RETRIES = 2
 
+# The models that each table is made from.
+SOURCES = {
+    "viewing_enriched": ("base_contents", "base_users", "base_viewing_logs"),
+    "dim_users": ("base_users",),
+    "dim_devices": ("base_viewing_logs",),
+    "dim_date": (),
+    "fct_viewings": ("viewing_enriched", "base_contents"),
+    "dim_series": ("viewing_enriched", "base_contents"),
+    "dim_content": ("viewing_enriched", "base_contents", "base_social_media"),
+}
+
 
 def build_warehouse(
     warehouse: Warehouse, models: Models, log: RunLog, publish_after_tests: bool = False
@@ -38,7 +49,7 @@ def build_warehouse(
         results = _test_then_publish(warehouse, models, log)
     else:
         build_tables(warehouse, models, log)
-        results = run_suite(warehouse, models, "all", log)
+        results = run_suite(warehouse, models.compute(*LAYERS["base"]), "all", log)
     return _summary(results)
 
 
@@ -114,8 +125,9 @@ def _build_unfinished(
         stored = warehouse.table(LAYER_OF[name], name).read()
         models.use(name, warehouse.register(LAYER_OF[name], name, stored))
     due = set(only) - finished
-    if due:
-        models.compute(*LAYERS["base"])
+    needed = {source for name in due for source in SOURCES.get(name, ())} - finished
+    needed |= {source for name in needed for source in SOURCES.get(name, ())}
+    models.compute(*(name for name in LAYERS["base"] if name in needed))
     for wave in WAVES:
         in_parallel(warehouse.spark, store, [name for name in wave if name in due])
 
