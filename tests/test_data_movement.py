@@ -187,3 +187,22 @@ def test_a_build_cleans_only_the_feeds_that_its_tables_need(spark, feeds, wareho
     build.build_tables(warehouse, models, warehouse.run_log("build"), only=["dim_users"])
     assert models.dim_users.count() == 6
     assert not any("content_id" in written for written, _ in writes)
+
+
+def test_recommendations_are_made_from_numbers_and_equal_those_from_names(
+    spark, feeds, warehouse, monkeypatch
+):
+    views, plain, kinds = open_models(spark, feeds).views, recommend.recommend, set()
+    starts = views.groupBy("user_id", "series_name").agg({"start_timestamp": "min"})
+    history = recommend.in_starting_order(starts.toDF("user_id", "series_name", "first_start"))
+    expected = plain(history, recommend.most_watched_unseen(history, 2), 2).toArrow()
+
+    def watched(history, *others):
+        kinds.update(kind for _, kind in history.dtypes)
+        return plain(history, *others)
+
+    monkeypatch.setattr(recommend, "recommend", watched)
+    monkeypatch.setattr(recommend, "NEIGHBOURS_PER_PAGE", 1)
+    stored = recommend.publish_recommendations(warehouse, views, support.TODAY, 2)
+    support.assert_same_rows(stored, expected)
+    assert kinds == {"bigint"} and expected.num_rows == 12

@@ -27,7 +27,8 @@ def recommend_series(
     spark: SparkSession, data_dir: str, cut_off: date = VIEWS_CUT_OFF
 ) -> DataFrame:
     """Five series that each viewer has not seen and is likely to take up."""
-    views = open_models(spark, data_dir).views
+    models = open_models(spark, data_dir)
+    views = models.compute("base_contents", "base_users", "base_viewing_logs").views
     return recommend.publish_recommendations(session_warehouse(spark), views, cut_off)
 
 

@@ -11,16 +11,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.operators.joins import lookup, union_all
+from viewloom.operators.joins import broadcast_if_small, lookup, union_all
 from viewloom.operators.ordered import Ordering, in_key_order, with_running_total
 from viewloom.operators.ranking import top_per_group
-from viewloom.session import materialise
+from viewloom.session import materialise, through_files
 from viewloom.storage.warehouse import Warehouse
 
 # Added to a series' number of links, so that one with few viewers has little say.
 SHRINKAGE = 10
 # Votes are whole numbers, so that equal sums tie exactly in whatever order they are added.
 VOTES_PER_SERIES = 1_000_000
+# Neighbours are looked up this many at a time, so that a viewer does not send a row for each.
+NEIGHBOURS_PER_PAGE = 64
 
 _PAIR = ["user_id", "series_name"]
 
@@ -31,8 +33,9 @@ def publish_recommendations(
     """Learn from the views before ``cut_off``, and store ``count`` unseen series per viewer.
 
     Later views serve only to log the hit rate, beside that of offering the most watched series.
+    Viewers and series go by numbers meanwhile, which are much shorter to shuffle than their names.
     """
-    first_views = materialise(
+    first_views = through_files(
         views.where("series_name IS NOT NULL")
         .groupBy(*_PAIR)
         .agg(
@@ -40,11 +43,15 @@ def publish_recommendations(
             (F.min("viewing_date") < cut_off).alias("in_history"),
         )
     )
+    numbers = {name: _numbered_values(first_views, name) for name in _PAIR}
+    first_views = _translated(first_views, numbers, "value", "number")
     history = materialise(in_starting_order(first_views.where("in_history")))
     popular = materialise(most_watched_unseen(history, count))
-    stored = warehouse.publish("ml", "series_recommendations", recommend(history, popular, count))
+    offered = through_files(recommend(history, popular, count))
+    named = _translated(offered, numbers, "number", "value")
+    stored = warehouse.publish("ml", "series_recommendations", named)
     later = first_views.where("NOT in_history")
-    warehouse.run_log("recommend_series").finish(True, **_hits(history, later, stored, popular))
+    warehouse.run_log("recommend_series").finish(True, **_hits(history, later, offered, popular))
     return stored
 
 
@@ -66,9 +73,16 @@ def recommend(history: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     links, totals = neighbours(history)
     seen = history.groupBy("user_id").agg(F.count("*").alias("seen"))
     ballots = lookup(lookup(history, seen, "user_id", "inner"), totals, "series_name", "inner")
-    places = f"explode(sequence(1L, least(seen + {count}, degree))) AS place"
-    ballots = ballots.selectExpr(*_PAIR, "all_links", places)
-    votes = lookup(ballots, links, ["series_name", "place"], "inner").selectExpr(
+    ballots = ballots.withColumn("places", F.expr(f"least(seen + {count}, degree)"))
+    each_page = f"explode(sequence(0L, (places - 1) div {NEIGHBOURS_PER_PAGE})) AS page"
+    ballots = ballots.selectExpr(*_PAIR, "all_links", "places", each_page)
+    page = F.expr(f"(place - 1) div {NEIGHBOURS_PER_PAGE}").alias("page")
+    pages = links.groupBy("series_name", page).agg(
+        F.expr("collect_list(struct(place, neighbour, links)) AS closest")
+    )
+    consulted = lookup(ballots, pages, ["series_name", "page"], "inner")
+    consulted = consulted.select("user_id", "all_links", "places", F.inline("closest"))
+    votes = consulted.where("place <= places").selectExpr(
         "user_id",
         "neighbour AS series_name",
         f"links * {VOTES_PER_SERIES} div (all_links + {SHRINKAGE}) AS votes",
@@ -112,6 +126,23 @@ def most_watched_unseen(history: DataFrame, count: int) -> DataFrame:
     return _best_unseen(offers, history, count)
 
 
+def _numbered_values(rows: DataFrame, name: str) -> DataFrame:
+    """Each ``value`` of a column with a ``number`` that sorts as it does, so ties fall the same."""
+    values = rows.select(F.col(name).alias("value")).distinct()
+    return broadcast_if_small(
+        through_files(values.orderBy("value").withColumn("number", F.monotonically_increasing_id()))
+    )
+
+
+def _translated(rows: DataFrame, numbers: dict[str, DataFrame], old: str, new: str) -> DataFrame:
+    """Swap values for their numbers, or back, in each column that ``numbers`` has a table for."""
+    columns = rows.columns
+    for name, table in numbers.items():
+        joined = lookup(rows, table.withColumnRenamed(old, name), name, "left")
+        rows = joined.withColumn(name, F.col(new)).select(*columns)
+    return rows
+
+
 def _best_unseen(offers: DataFrame, history: DataFrame, count: int) -> DataFrame:
     """Add up the offers. What was seen joins them without votes, which rules its series out."""
     unseen = (
