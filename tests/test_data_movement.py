@@ -206,3 +206,13 @@ def test_recommendations_are_made_from_numbers_and_equal_those_from_names(
     stored = recommend.publish_recommendations(warehouse, views, support.TODAY, 2)
     support.assert_same_rows(stored, expected)
     assert kinds == {"bigint"} and expected.num_rows == 12
+
+
+def test_series_viewers_take_one_shuffle(spark):
+    first, second = date(2025, 11, 1), date(2025, 11, 2)
+    seen = [("a", first, "e1"), ("a", second, "e1"), ("a", second, "e2"), ("a", second, "e2")]
+    seen += [("b", None, "e1"), ("b", None, None), ("b", None, "e3"), ("b", first, "e2")]
+    views = spark.createDataFrame(seen, "user_id string, viewing_date date, content_id string")
+    viewers = enriched.series_viewers(views.selectExpr("*", "'Renard' AS series_name"))
+    assert len(shuffles(viewers)) == 1
+    assert support.rows_of(viewers) == [("Renard", "a", 2), ("Renard", "b", 3)]

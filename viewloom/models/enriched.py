@@ -98,18 +98,23 @@ def _with_user_and_episode(
 def series_viewers(views: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """A row per series and viewer, with the most different episodes they watched on one day.
 
-    Repeat views are removed first, with partial aggregation. What is left of one viewer and series
-    is at most the series' episodes on each day, so both counts can share one shuffle.
+    Repeat views are removed before the one shuffle. What is left of one viewer and series is at
+    most the series' episodes on each day. Once sorted, the episodes of a day form one streak.
     """
+    streak = "if(view.viewing_date <=> so_far.day, so_far.streak, 0L) + 1"
+    longest_streak = f"""aggregate(
+        watched,
+        struct(date(NULL) AS day, 0L AS streak, 0L AS longest),
+        (so_far, view) -> struct(
+            view.viewing_date AS day,
+            {streak} AS streak,
+            greatest(so_far.longest, {streak}) AS longest),
+        so_far -> so_far.longest)"""
     viewer = ["series_name", "user_id", *also_by]
     return (
-        views.select(*viewer, "viewing_date", "content_id")
-        .distinct()
-        .repartition(*viewer)
-        .groupBy(*viewer, "viewing_date")
-        .count()
-        .groupBy(*viewer)
-        .agg(F.max("count").alias("most_episodes_in_a_day"))
+        views.groupBy(*viewer)
+        .agg(F.expr("sort_array(collect_set(struct(viewing_date, content_id))) AS watched"))
+        .selectExpr(*viewer, f"{longest_streak} AS most_episodes_in_a_day")
     )
 
 
