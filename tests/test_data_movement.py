@@ -216,3 +216,8 @@ def test_series_viewers_take_one_shuffle(spark):
     viewers = enriched.series_viewers(views.selectExpr("*", "'Renard' AS series_name"))
     assert len(shuffles(viewers)) == 1
     assert support.rows_of(viewers) == [("Renard", "a", 2), ("Renard", "b", 3)]
+
+
+def test_views_are_copied_into_the_cube_in_small_tasks(as_on_a_cluster, monkeypatch):
+    views = many_views(as_on_a_cluster)
+    assert tasks_that_copy_views(monkeypatch, summaries.dashboard_cube, views) > 1
