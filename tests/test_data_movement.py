@@ -221,3 +221,8 @@ def test_series_viewers_take_one_shuffle(spark):
 def test_views_are_copied_into_the_cube_in_small_tasks(as_on_a_cluster, monkeypatch):
     views = many_views(as_on_a_cluster)
     assert tasks_that_copy_views(monkeypatch, summaries.dashboard_cube, views) > 1
+
+
+def test_failing_records_are_picked_without_a_shuffle_by_their_keys(spark, feeds, writes):
+    assert_as_defined(spark, feeds, "failing_test_rows")
+    assert [plan for written, plan in writes if "record" in written] == [[["test"]]]

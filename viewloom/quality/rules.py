@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.operators.joins import lookup, union_all
+from viewloom.operators.joins import broadcast_if_small, lookup, union_all
+from viewloom.session import through_files
 from viewloom.sources.parsing import LOSSLESS_JSON
 
 TEST_KEY = ["model", "column_name", "test_name"]
@@ -131,7 +132,9 @@ def _failing_records(
         violation = rule.violation
         if violation is None:
             violation = f"_fails_{number}"
-            offending = _offending_values(models, rows, rule).withColumn(violation, F.lit(True))
+            # Stored with their true size, few values are broadcast and no record is shuffled.
+            offending = broadcast_if_small(through_files(_offending_values(models, rows, rule)))
+            offending = offending.withColumn(violation, F.lit(True))
             flagged = lookup(flagged, offending, rule.column, "left")
         outcomes.append(f"if({violation}, struct({_identity(name, rule)}), NULL)")
     failed = flagged.selectExpr(*rows.columns, f"explode(array({', '.join(outcomes)})) AS _test")
