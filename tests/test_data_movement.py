@@ -226,3 +226,10 @@ def test_views_are_copied_into_the_cube_in_small_tasks(as_on_a_cluster, monkeypa
 def test_failing_records_are_picked_without_a_shuffle_by_their_keys(spark, feeds, writes):
     assert_as_defined(spark, feeds, "failing_test_rows")
     assert [plan for written, plan in writes if "record" in written] == [[["test"]]]
+
+
+def test_the_star_schema_is_tested_without_shuffling_sessions_for_a_join(spark, feeds, writes):
+    assert_as_defined(spark, feeds, "mart_test_suite")
+    assert shuffles_by(writes, "_hash", "_hash") == [1]
+    assert shuffles_by(writes, "_route", "user_country") == [0]
+    assert shuffles_by(writes, "user_id", "total_viewers") == [1]
