@@ -233,3 +233,9 @@ def test_the_star_schema_is_tested_without_shuffling_sessions_for_a_join(spark,
     assert shuffles_by(writes, "_hash", "_hash") == [1]
     assert shuffles_by(writes, "_route", "user_country") == [0]
     assert shuffles_by(writes, "user_id", "total_viewers") == [1]
+
+
+def test_binge_alerts_are_counted_and_timed_in_one_aggregation(spark, feeds, writes):
+    assert support.defined_rows(feeds, "stream_binge_alerts")
+    assert_as_defined(spark, feeds, "stream_binge_alerts")
+    assert shuffles_by(writes, "user_id", "reached_at") == [2, 2, 2]

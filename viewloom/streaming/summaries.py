@@ -20,7 +20,6 @@ from viewloom.functions.numbers import total
 from viewloom.functions.viewing import BINGE_EPISODES
 from viewloom.operators.joins import different_rows_not_in, lookup, rows_not_in
 from viewloom.operators.ordered import summarise_runs
-from viewloom.operators.ranking import top_per_group
 from viewloom.session import temporary_files
 from viewloom.storage.tables import Table, partitions_of
 from viewloom.streaming import events
@@ -51,10 +50,14 @@ def binge_alerts(
             .groupBy(*sitting, "content_id")
             .agg(F.min("start_timestamp").alias("reached_at"))
         )
-        earliest = top_per_group(episodes, sitting, ["reached_at"], BINGE_EPISODES, "nth")
-        counts = episodes.groupBy(*sitting).agg(F.count("reached_at").alias("episodes"))
-        alerts = earliest.where(F.col("nth") == BINGE_EPISODES).join(counts, sitting)
-        return alerts.select(*sitting, "episodes", "reached_at")
+        # A sitting's list is no longer than its series has episodes.
+        starts = F.expr("sort_array(collect_list(reached_at)) AS starts")
+        alerts = episodes.groupBy(*sitting).agg(starts).where(F.size("starts") >= BINGE_EPISODES)
+        return alerts.select(
+            *sitting,
+            F.size("starts").cast("long").alias("episodes"),
+            F.get("starts", BINGE_EPISODES - 1).alias("reached_at"),
+        )
 
     starts = events.timely_user_sessions(logs).select(
         "user_id",
