@@ -239,3 +239,8 @@ def test_binge_alerts_are_counted_and_timed_in_one_aggregation(spark, feeds, wri
     assert support.defined_rows(feeds, "stream_binge_alerts")
     assert_as_defined(spark, feeds, "stream_binge_alerts")
     assert shuffles_by(writes, "user_id", "reached_at") == [2, 2, 2]
+
+
+def test_logged_sessions_are_counted_without_shuffling_their_ids(spark, feeds, writes):
+    assert_as_defined(spark, feeds, "stream_buzz_and_views")
+    assert shuffles_by(writes, "session_id", "likes") == [0, 0, 0]

@@ -79,9 +79,11 @@ def buzz_and_views(
     cell = ["content_id", "event_date"]
 
     def summarise(facts: DataFrame) -> DataFrame:
+        # The log holds a session once per cell, but a mention once for each count of its likes.
+        posts = facts.where("mention_id IS NOT NULL").groupBy(*cell, "week", "mention_id")
         return (
-            facts.groupBy(*cell, "week", "session_id", "mention_id")
-            .agg(F.max("likes_count").alias("likes"))
+            posts.agg(F.max("likes_count").alias("likes"))
+            .unionByName(facts.where("mention_id IS NULL"), allowMissingColumns=True)
             .groupBy(*cell, "week")
             .agg(
                 F.expr("count(session_id) AS sessions"),
