@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import support
-from viewloom.marts import summaries
+from viewloom.marts import rollup, summaries
 from viewloom.ml import recommend
 from viewloom.models import enriched
 from viewloom.operators import joins, ranking
@@ -223,6 +223,37 @@ def test_views_are_copied_into_the_cube_in_small_tasks(as_on_a_cluster, monkeypa
     assert tasks_that_copy_views(monkeypatch, summaries.dashboard_cube, views) > 1
 
 
+@pytest.mark.parametrize("views_per_core", [200_000, 300_000])
+def test_more_views_are_copied_by_more_tasks_not_by_larger_ones(spark, monkeypatch, views_per_core):
+    count = views_per_core * spark.sparkContext.defaultParallelism
+    view = many_views(spark).drop("user_id").limit(1)
+    views = spark.range(count).selectExpr("string(id % 1000) AS user_id").crossJoin(view)
+    assert count / tasks_that_copy_views(monkeypatch, summaries.dashboard_cube, views) <= 100_000
+
+
+@pytest.mark.parametrize("expected_views", [None, 0, 400])
+def test_the_expected_number_of_views_changes_no_figure(spark, feeds, monkeypatch, expected_views):
+    monkeypatch.setattr(rollup, "VIEWS_PER_TASK", 10)
+    cube = summaries.dashboard_cube(open_models(spark, feeds).views, expected_views=expected_views)
+    support.assert_same_rows(cube, support.run_sql(feeds, support.sql_definition("dashboard_cube")))
+
+
+@pytest.mark.parametrize("name", ["dashboard_cube", "content_period_mart"])
+def test_a_mart_sorts_only_the_sessions_whose_id_repeats(spark, tmp_path, monkeypatch, name):
+    logs = [support.session(f"s{n}") for n in range(9)] + [support.session("s0", seconds=90.0)]
+    tables = {"raw_users": [support.user("u1")], "raw_contents": [support.episode("e1")]}
+    numbered, sorted_sessions = ranking._numbered, []
+
+    def watched(rows, keys, *others):
+        if keys == ["session_id"]:
+            sorted_sessions.append(rows.count())
+        return numbered(rows, keys, *others)
+
+    monkeypatch.setattr(ranking, "_numbered", watched)
+    assert_as_defined(spark, support.write_tables(tmp_path, raw_viewing_logs=logs, **tables), name)
+    assert sorted_sessions == [2]
+
+
 def test_failing_records_are_picked_without_a_shuffle_by_their_keys(spark, feeds, writes):
     assert_as_defined(spark, feeds, "failing_test_rows")
     assert [plan for written, plan in writes if "record" in written] == [[["test"]]]

@@ -8,8 +8,9 @@ from viewloom.workspace import open_models, session_warehouse
 
 def content_period_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored performance of each episode per day, week and month."""
-    models = open_models(spark, data_dir)
-    mart = summaries.content_periods(models.views, models.base_social_media, models.base_contents)
+    models = open_models(spark, data_dir).find_repeated_sessions()
+    inputs = models.views, models.base_social_media, models.base_contents
+    mart = summaries.content_periods(*inputs, expected_views=models.count_log_rows())
     return session_warehouse(spark).publish("marts", "content_period_mart", mart)
 
 
@@ -22,7 +23,8 @@ def mart_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored answer to every setting of the dashboard's filters."""
-    cube = summaries.dashboard_cube(open_models(spark, data_dir).views)
+    models = open_models(spark, data_dir).find_repeated_sessions()
+    cube = summaries.dashboard_cube(models.views, expected_views=models.count_log_rows())
     return session_warehouse(spark).publish("marts", "dashboard_cube", cube)
 
 
