@@ -266,6 +266,13 @@ def test_the_star_schema_is_tested_without_shuffling_sessions_for_a_join(spark,
     assert shuffles_by(writes, "user_id", "total_viewers") == [1]
 
 
+def test_the_star_schema_is_tested_from_one_copy_of_the_sessions(spark, feeds, writes):
+    assert_as_defined(spark, feeds, "mart_test_suite")
+    assert sum("start_timestamp" in written for written, _ in writes) == 1
+    assert not any("mention_text" in written for written, _ in writes)
+    assert shuffles_by(writes, "_route", "failing_rows") == [0]
+
+
 def test_binge_alerts_are_counted_and_timed_in_one_aggregation(spark, feeds, writes):
     assert support.defined_rows(feeds, "stream_binge_alerts")
     assert_as_defined(spark, feeds, "stream_binge_alerts")

@@ -30,8 +30,11 @@ def base_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether dashboards can trust the star schema: the tests of its keys and values."""
-    models = open_models(spark, data_dir).compute(*LAYERS["base"]).compute("viewing_enriched")
-    return _run(models.compute(*LAYERS["marts"]), "marts")
+    models = open_models(spark, data_dir).find_repeated_sessions()
+    models.compute("base_contents", "base_users").compute("viewing_enriched")
+    # The facts follow from the stored sessions without a shuffle, so they need no copy.
+    dimensions = (name for name in LAYERS["marts"] if name != "fct_viewings")
+    return _run(models.compute(*dimensions), "marts")
 
 
 def failing_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
