@@ -10,9 +10,11 @@ from pathlib import Path
 import pytest
 
 from tests.support import TODAY, assert_same_rows, rows_of, run_sql, session, user, write_tables
+from viewloom.cli import main
 from viewloom.plans import ingest, landing, queries
 from viewloom.sources.dataset import Dataset
 from viewloom.sources.feeds import FEEDS, MENTIONS, USERS, VIEWING_LOGS
+from viewloom.sources.lake import Lake
 
 YESTERDAY = date(2025, 11, 29)
 
@@ -28,6 +30,10 @@ def part_files(lake, day, feed):
     return sorted(Path(lake.delivery(day, feed.file_name).uri).glob("part-*"))
 
 
+def stored_bytes(lake):
+    return sum(path.stat().st_size for path in Path(lake.location.uri).rglob("part-*"))
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_every_row_survives_landing(spark, lake, messy_dir, compression):
     read = Dataset(spark, messy_dir).read
@@ -70,6 +76,52 @@ def test_landing_again_replaces_one_delivery_and_warns_of_gaps(spark, lake, tmp_
     assert "2025-11-30 lack contents.csv, social_media_mentions.json" in caplog.text
 
 
+def test_json_feeds_are_stored_as_gzip_of_the_same_text(spark, lake, messy_dir, tmp_path):
+    read, plain = Dataset(spark, messy_dir).read, Lake(spark, str(tmp_path / "plain"), "dev")
+    dates = landing.land_feeds(lake, read)
+    assert dates == landing.land_feeds(plain, read, "none") and all(dates.values())
+    for feed, days in dates.items():
+        unpack = gzip.decompress if feed.file_format == "json" else bytes
+        for day in days:
+            stored = [unpack(path.read_bytes()) for path in part_files(lake, day, feed)]
+            assert stored == [path.read_bytes() for path in part_files(plain, day, feed)]
+
+
+def test_landing_twice_takes_less_room_than_the_text_once(spark, lake, tmp_path, monkeypatch):
+    logs = [session(f"s{n}") for n in range(500)]
+    monkeypatch.setattr(queries, "new_lake", lambda spark, env: lake)
+    manifest = queries.land_daily_feeds(spark, write_tables(tmp_path / "in", raw_viewing_logs=logs))
+    (current,) = part_files(lake, TODAY, VIEWING_LOGS)
+    (replaced,) = Path((lake.location / "replaced").uri).rglob("part-*")
+    assert replaced.read_bytes() == current.read_bytes()
+    assert rows_of(manifest, "row_count", "size_bytes") == [(500, current.stat().st_size)]
+    plain = Lake(spark, str(tmp_path / "plain"), "dev")
+    plain.land(VIEWING_LOGS, lake.read(VIEWING_LOGS), "none")
+    assert stored_bytes(lake) < stored_bytes(plain)
+
+
+def test_a_compressed_delivery_replaces_a_plain_one_beside_older_ones(spark, lake, tmp_path):
+    logs = [session("old", ingestion_date=YESTERDAY), session("first")]
+    first = write_tables(tmp_path / "first", raw_viewing_logs=logs)
+    landing.land_feeds(lake, Dataset(spark, first).read, "none")
+    second = write_tables(tmp_path / "second", raw_viewing_logs=[session("second")])
+    landing.land_feeds(lake, Dataset(spark, second).read)
+    parts = part_files(lake, YESTERDAY, VIEWING_LOGS) + part_files(lake, TODAY, VIEWING_LOGS)
+    assert [path.suffix for path in parts] == [".json", ".gz"]
+    assert rows_of(lake.read(VIEWING_LOGS), "session_id") == [("old",), ("second",)]
+
+
+@pytest.mark.parametrize(
+    ("flags", "suffixes"),
+    [([], [".csv", ".gz"]), (["--gzip"], [".gz", ".gz"]), (["--no-gzip"], [".csv", ".json"])],
+)
+def test_the_land_command_compresses_as_asked(lake, tmp_path, flags, suffixes):
+    tables = write_tables(tmp_path / "in", raw_users=[user("u1")], raw_viewing_logs=[session("s1")])
+    assert main(["land", "--lake", str(tmp_path / "lake"), "--data-dir", tables, *flags]) == 0
+    parts = part_files(lake, TODAY, USERS) + part_files(lake, TODAY, VIEWING_LOGS)
+    assert [path.suffix for path in parts] == suffixes
+
+
 def test_the_manifest_counts_what_the_source_holds(spark, messy_dir):
     manifest = queries.land_daily_feeds(spark, messy_dir)
     expected = " UNION ALL ".join(

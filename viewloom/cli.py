@@ -43,7 +43,7 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> bool:
         return delivered_on(rows, args.date) if args.date else rows
 
     lake = Lake(spark, args.lake, args.env)
-    landing.land_feeds(lake, read, "gzip" if args.gzip else "none")
+    landing.land_feeds(lake, read, {True: "gzip", False: "none"}.get(args.gzip))
     _show(lake.inventory().orderBy("ingestion_date", "file_name", ascending=False))
     return True
 
@@ -196,7 +196,11 @@ def _parser() -> argparse.ArgumentParser:
             lake,
             tables,
             option("--date", type=date.fromisoformat, help="land only this delivery"),
-            option("--gzip", action="store_true"),
+            option(
+                "--gzip",
+                action=argparse.BooleanOptionalAction,
+                help="compress all feeds, or none; by default only the JSON feeds",
+            ),
         ],
         _load: [*target, lake, run_date, run_id, stop_words],
         _build: [*from_raw, run_id, option("--publish-after-tests", action="store_true")],

@@ -14,14 +14,26 @@ from viewloom.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
+# The JSON feeds make up most of the lake, and repeat every column name in every record.
+DEFAULT_COMPRESSION = {"csv": "none", "json": "gzip"}
+
 
 class ArchiveMismatch(RuntimeError):
     """The archive does not hold exactly the rows of its source."""
 
 
-def land_feeds(lake: Lake, read: FeedReader, compression: str = "none") -> dict[Feed, list[date]]:
-    """Land every delivery that ``read`` gives, and warn about dates that still lack a feed."""
-    dates = in_parallel(lake.spark, lambda feed: lake.land(feed, read(feed), compression), FEEDS)
+def land_feeds(
+    lake: Lake, read: FeedReader, compression: str | None = None
+) -> dict[Feed, list[date]]:
+    """Land every delivery that ``read`` gives, and warn about dates that still lack a feed.
+
+    JSON lines are stored with gzip and CSV as plain text, unless ``compression`` is given for all.
+    """
+
+    def land(feed: Feed) -> list[date]:
+        return lake.land(feed, read(feed), compression or DEFAULT_COMPRESSION[feed.file_format])
+
+    dates = in_parallel(lake.spark, land, FEEDS)
     for day in sorted(set().union(*dates)):
         if missing := lake.missing_feeds(day):
             logger.warning("the deliveries of %s lack %s", day, ", ".join(missing))
